@@ -1,0 +1,182 @@
+"""Run one stage, or all three, from the command line.
+
+Secrets are read from JSON files, never from arguments, which other users of a machine can see.
+"""
+
+from __future__ import annotations
+
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from starforge.model.config import load_model
+from starforge.operators.file_versions import ALL_NEW, ANY_NEW
+from starforge.plans.gold import GoldResult, build_gold
+from starforge.plans.ingest import Landing, discover_tables, ingest_files, ingest_service, snapshot_database
+from starforge.plans.refresh import refresh_warehouse
+from starforge.plans.silver import build_silver
+from starforge.runtime import build_session
+from starforge.sales.model import SALES
+from starforge.sources.databases import Database, JdbcDatabase, ParquetDatabase
+from starforge.sources.delimited import LATIN1, UTF8
+from starforge.sources.deliveries import SilverFolder
+from starforge.sources.layers import Layer
+from starforge.sources.paged_service import PageClient, PagedService, SignIn
+from starforge.storage.warehouse import Warehouse
+from starforge.streaming.runner import StreamRun
+from starforge.streaming.star import refresh_star
+
+FORMATS = {"latin1": LATIN1, "utf8": UTF8, "parquet": None}
+
+
+def discover(spark: SparkSession, args: Namespace) -> None:
+    """List a JDBC database's tables beside the allow-list."""
+    discover_tables(_jdbc(spark, args), _allow_list(args)).orderBy("table_name").show(1000, truncate=False)
+
+
+def ingest_database(spark: SparkSession, args: Namespace) -> None:
+    """Land the allowed tables of a database in the raw layer."""
+    snapshot_database(_database(spark, args), _allow_list(args), _raw(spark, args)).show(1000)
+
+
+def ingest_pages(spark: SparkSession, args: Namespace) -> None:
+    """Land the records of a paged JSON service in the raw layer."""
+    sign_in = SignIn(args.sign_in_url, _secrets(args.credentials)) if args.sign_in_url else None
+    service, schema = PagedService(spark, PageClient(args.url)), args.model.sources[args.table]
+    _print_landing(ingest_service(service, sign_in, args.table, schema, _raw(spark, args)))
+
+
+def ingest_folder(spark: SparkSession, args: Namespace) -> None:
+    """Land the UTF-8 delimited files of a folder in the raw layer."""
+    _print_landing(ingest_files(args.folder, args.table, args.model.sources[args.table], _raw(spark, args)))
+
+
+def silver(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the silver tables if the raw layer has new files."""
+    layers = _raw(spark, args), _silver(spark, args)
+    result = build_silver(args.model, *layers, policy=args.policy, refuse_fanout=args.refuse_fanout)
+    print("built" if result.built else "skipped: nothing new")
+
+
+def gold(spark: SparkSession, args: Namespace) -> None:
+    """Load unseen silver files into the warehouse."""
+    source = SilverFolder(_silver(spark, args), args.newest_wins)
+    _print_gold(build_gold(source, _warehouse(spark, args), export=not args.no_export))
+
+
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Run ingest, silver and gold."""
+    stores = _raw(spark, args), _silver(spark, args), _warehouse(spark, args)
+    result = refresh_warehouse(_database(spark, args), _allow_list(args), *stores, export=not args.no_export)
+    result.ingest.show(1000)
+    _print_gold(result.gold)
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Load silver runs into the warehouse as they arrive in an inbox."""
+    run = StreamRun(args.checkpoint, args.interval)
+    refresh_star(args.inbox, _warehouse(spark, args), run, export=not args.no_export).awaitTermination()
+
+
+_DATABASE = {
+    "--database": {"required": True, "help": "a JDBC URL, or a folder with one <table>.parquet each"},
+    "--owner": {"help": "whose tables to read from a JDBC database"},
+    "--credentials": {"help": "JSON file with the JDBC properties, such as user and password"},
+    "--connections": {"type": int, "default": 8, "help": "JDBC connections per table"},
+    "--table-prefix": {"default": "", "help": "what the file names in a folder start with"},
+    "--allow": {"nargs": "+", "help": "tables to land; by default the model's sources"},
+}
+_SERVICE = {
+    "--url": {"required": True},
+    "--sign-in-url": {},
+    "--credentials": {"help": "JSON file to post to the sign-in URL"},
+}
+_TABLE = {"--table": {"required": True, "help": "the source table that the records stack onto"}}
+_RAW = {"--raw": {"required": True}, "--raw-format": {"choices": FORMATS, "default": "latin1"}}
+_SILVER = {"--silver": {"required": True}, "--silver-format": {"choices": FORMATS, "default": "parquet"}}
+_GATE = {
+    "--policy": {"choices": (ANY_NEW, ALL_NEW), "default": ANY_NEW},
+    "--refuse-fanout": {"action": "store_true", "help": "fail if a lookup table repeats a key"},
+}
+_CONFLICTS = {"--newest-wins": {"action": "store_true", "help": "of a key's differing rows, take the last"}}
+_WAREHOUSE = {"--warehouse": {"required": True}, "--no-export": {"action": "store_true"}}
+_STREAM = {
+    "--inbox": {"required": True},
+    "--checkpoint": {"required": True},
+    "--interval": {"help": "such as '10 minutes'; without it, stop when the inbox is done"},
+}
+
+COMMANDS = {
+    discover: _DATABASE,
+    ingest_database: _DATABASE | _RAW,
+    ingest_pages: _SERVICE | _TABLE | _RAW,
+    ingest_folder: {"--folder": {"required": True}} | _TABLE | _RAW,
+    silver: _RAW | _SILVER | _GATE,
+    gold: _SILVER | _WAREHOUSE | _CONFLICTS,
+    refresh: _DATABASE | _RAW | _SILVER | _WAREHOUSE,
+    stream: _STREAM | _WAREHOUSE,
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(prog="starforge", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for run, options in COMMANDS.items():
+        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__)
+        command.set_defaults(run=run)
+        command.add_argument("--model", type=load_model, default=SALES, help="model file; by default sales")
+        for flag, settings in options.items():
+            command.add_argument(flag, **settings)
+    args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starforge").setLevel(logging.INFO)
+    args.run(SparkSession.getActiveSession() or build_session(), args)
+
+
+def _secrets(path: str | None) -> dict[str, str]:
+    return json.loads(Path(path).read_text(encoding="utf-8")) if path else {}
+
+
+def _jdbc(spark: SparkSession, args: Namespace) -> JdbcDatabase:
+    if not args.owner or not args.database.startswith("jdbc:"):
+        raise SystemExit("reading a catalog needs a JDBC URL as --database, and --owner")
+    properties = _secrets(args.credentials)
+    return JdbcDatabase(spark, args.database, args.owner, properties, connections=args.connections)
+
+
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    if args.database.startswith("jdbc:"):
+        return _jdbc(spark, args)
+    return ParquetDatabase(spark, args.database, args.table_prefix)
+
+
+def _allow_list(args: Namespace) -> list[str]:
+    return args.allow or list(args.model.sources)
+
+
+def _raw(spark: SparkSession, args: Namespace) -> Layer:
+    return Layer(spark, args.raw, FORMATS[args.raw_format])
+
+
+def _silver(spark: SparkSession, args: Namespace) -> Layer:
+    return Layer(spark, args.silver, FORMATS[args.silver_format])
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.model, args.warehouse)
+
+
+def _print_landing(landing: Landing) -> None:
+    print(f"landed {landing.landed.count()} records, quarantined {landing.quarantined.count()}")
+
+
+def _print_gold(result: GoldResult) -> None:
+    print(f"loaded: {', '.join(result.loaded) or 'nothing new'}")
+    for name, summary in result.exports.items():
+        print(f"exported {summary.row_count} rows of {name}")
+        if summary.row_count:
+            summary.preview.show()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,12 +53,15 @@ def preview(rows: DataFrame, order_by: Sequence[str] = (), size: int = 5) -> Dat
 
 @dataclass(frozen=True)
 class Summary:
-    """What a load reports about a table: its size and its first rows."""
+    """What a load reports about a table: its size and its first rows, each computed on request."""
 
     table: DataFrame
-    row_count: int
     order_by: Sequence[str] = ()
 
+    @cached_property
+    def row_count(self) -> int:
+        return self.table.count()
+
     @property
     def preview(self) -> DataFrame:
         return preview(self.table, self.order_by)
@@ -65,4 +69,4 @@ class Summary:
 
 def summarize(rows: DataFrame, order_by: Sequence[str] = ()) -> Summary:
     """Count and preview a table. An empty one gives 0 and an empty preview."""
-    return Summary(rows, rows.count(), order_by)
+    return Summary(rows, order_by)

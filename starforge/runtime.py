@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -12,7 +13,7 @@ from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
@@ -74,11 +75,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_with(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint `rows` and evaluate the aggregates in `measures` in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    saved = checkpoint(rows.observe(observation, *named))
-    return saved, observation.get
+    """Checkpoint `rows`, and evaluate the aggregates in `measures` as JSON values in the same pass."""
+    # A named observation, because in Spark 4.1 an `Observation` object leaves the caller's session
+    # unserializable, after which fitted MLlib models fail in it.
+    named = (measure.alias(name) for name, measure in measures.items())
+    observed = rows.observe("measures", *named)
+    saved = checkpoint(observed)
+    found = observed._jdf.queryExecution().observedMetrics().apply("measures")
+    return saved, json.loads(found.json())
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

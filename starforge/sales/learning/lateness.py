@@ -1,14 +1,13 @@
 """The chance that an order ships after its required date."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.numbers import total
-from starforge.runtime import checkpoint_with
+from starforge.runtime import checkpoint_with, work_folder
 from starforge.sales.amounts import last_order_date, orders_with_totals
 from starforge.sales.tables import SalesTables
 
@@ -44,12 +43,18 @@ def late_shipment_risk(spark: SparkSession, folder: str) -> DataFrame:
         hasher = FeatureHasher(
             inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
         )
-        regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4)
-        scored = Pipeline(stages=[hasher, regression]).fit(training).transform(scored)
+        scored = _fit(hasher.transform(training)).transform(hasher.transform(scored))
         risk = vector_to_array(F.col("probability"))[1]
     return scored.select("order_id", "was_late", risk.alias("risk"))
 
 
+def _fit(training: DataFrame) -> LogisticRegressionModel:
+    """Fit and store the model. Reloading drops its training summary, which tasks cannot be sent."""
+    path = work_folder(training.sparkSession, "lateness-model")
+    LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4).fit(training).save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def _features() -> dict[str, Column]:
     def magnitude(value: Column) -> Column:
         return F.round(F.log1p(F.greatest(value, F.lit(0))) * 4) / 4

@@ -126,12 +126,11 @@ class RecordedRuns:
         )
         files = listing.where(is_new)
         rows = self.rows.join(files, VERSION, "left_semi") if found.pop("any_seen") else self.rows
-        wanted = {(each.name, False) for each in model.dimensions}
-        wanted |= {(each.name, True) for each in model.facts}
-        tables = {}
-        for name, is_fact in wanted.intersection(map(tuple, found.pop("delivered"))):
-            own = rows.where((F.col("table_name") == name) & (F.col("is_fact") == is_fact))
-            tables[name] = own.select(*model.silver_schema(name), "run_at", "row_id")
+        facts, delivered, tables = {fact.name for fact in model.facts}, found.pop("delivered"), {}
+        for name in model.targets:
+            if {"table_name": name, "is_fact": name in facts} in delivered:
+                own = (F.col("table_name") == name) & (F.col("is_fact") == (name in facts))
+                tables[name] = rows.where(own).select(*model.silver_schema(name), "run_at", "row_id")
         return Delivery(tables, files, row_order=("run_at", "row_id"), **found)
 
 

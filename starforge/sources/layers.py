@@ -85,10 +85,14 @@ class Layer:
         return self.read_paths([self.path_of(table)], schema).rows.select(*schema)
 
     def read_stacked(self, table: str, schema: Schema, others: Collection[str] = ()) -> TableRead:
-        """Read a table with all that stacks on it. Finding nothing is an error."""
+        """Read a table with all that stacks on it.
+
+        Finding nothing is an error, and so is finding what a failed or running write leaves: taking
+        that for an empty table would empty the warehouse's dates downstream.
+        """
         paths = self.stacked_paths(table, others)
-        if not paths:
-            raise FileNotFoundError(f"nothing starts with {self.path_of(table)}")
+        if not paths or self._is_unfinished(self._name_prefix + table):
+            raise FileNotFoundError(f"there is no complete table at {self.path_of(table)}")
         found = self.read_paths(paths, schema)
         return replace(found, rows=found.rows.select(*schema))
 
@@ -134,6 +138,12 @@ class Layer:
         """Replace a side table, such as a quarantine, that no table's prefix matches."""
         return save_table(rows.hint("rebalance"), self.audit_path(name))
 
+    def _is_unfinished(self, name: str) -> bool:
+        if not self.folder.exists(name):
+            return False
+        has_files = self.folder.last(f"{literal_glob(name)}/[!_.]*") is not None
+        return not has_files or self.folder.exists(f"{name}/_temporary")
+
     def _foreign_records(self, paths: Sequence[str]) -> DataFrame:
         files = self.files_at(paths)
         is_large = F.col("size_bytes") > WHOLE_FILE_BYTES

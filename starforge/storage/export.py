@@ -4,24 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starforge.schemas import Schema, ddl
 from starforge.storage.paths import literal_glob
 
 
-def write_export(rows: DataFrame, path: str, partition_by: Sequence[str]) -> int:
-    """Replace the whole export by gzip Parquet, and count the rows while writing them.
+def write_export(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the whole export by gzip Parquet.
 
     The overwrite is static whatever the session says, so no partition of an older export remains.
     """
-    written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=list(partition_by) or None, compression="gzip"
-    )
-    return written.get["rows"]
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by) or None, compression="gzip")
 
 
 def read_export(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

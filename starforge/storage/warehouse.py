@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starforge.model import Fact, StarModel
 from starforge.operators.calendar import calendar
 from starforge.operators.facts import accepted_rows, lookup_keys, rejected_rows
-from starforge.operators.flatten import Summary, flatten
+from starforge.operators.flatten import Summary, flatten, summarize
 from starforge.runtime import concurrently, persisted
 from starforge.schemas import schema_of
 from starforge.storage.dimension_table import DimensionTable
@@ -104,12 +104,12 @@ class Warehouse:
         """
         versions = self._versions(fact)
         if not versions[fact.name] or self._export_stamp(fact).get("versions") == versions:
-            return Summary(self.read_export(fact).limit(0), 0)
+            return summarize(self.read_flat(fact).limit(0))
         flat = flatten(self.read_fact(fact), fact, self.read_dimensions(fact), fact.export_by)
-        row_count = write_export(flat, self.export_path(fact), fact.export_by)
+        write_export(flat, self.export_path(fact), fact.export_by)
         stamp = json.dumps({"schema": schema_of(flat), "versions": versions})
         Folder(self.spark, self.export_path(fact)).write_line(EXPORT_STAMP, stamp)
-        return Summary(self.read_export(fact), row_count, fact.carried)
+        return summarize(self.read_export(fact), fact.carried)
 
     def read_export(self, fact: Fact) -> DataFrame:
         """The last finished export; empty if there is none."""
