@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from starforge.errors import KeyConflictError
 from starforge.functions.conditions import all_of, changed
 from starforge.model import Dimension
-from starforge.operators.joins import null_safe_join
+from starforge.operators.joins import null_safe_join, repeated_keys
 from starforge.operators.ordering import assign_keys
 from starforge.operators.rows import latest_per_key, union_all
-from starforge.runtime import checkpoint_with
+from starforge.runtime import broadcast_if_within_limit, checkpoint, measure
 from starforge.schemas import empty_frame, schema_of
 
 _STORED = "_stored_"
+_KEY_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -87,10 +88,19 @@ def batch_members(batch: DataFrame, dimension: Dimension, order_by: Sequence[str
     return with_derived(members, dimension).select(dimension.member_columns)
 
 
+def require_unique_keys(members: DataFrame, dimension: Dimension) -> None:
+    """Refuse members unless each has a natural key and a surrogate of its own."""
+    if not members.where(F.isnull(dimension.surrogate_key)).isEmpty():
+        raise KeyConflictError(f"{dimension.name} has a member without {dimension.surrogate_key}")
+    for keys in (dimension.natural_key, [dimension.surrogate_key]):
+        repeated = repeated_keys(members, keys, null_safe=True).select(*keys).first()
+        if repeated:
+            raise KeyConflictError(f"{dimension.name} has several members with {repeated.asDict()}")
+
+
 def max_key(stored: DataFrame, dimension: Dimension) -> int:
     """The highest surrogate in use; 0 for an empty dimension."""
-    top = stored.select(dimension.surrogate_key).orderBy(F.desc(dimension.surrogate_key)).first()
-    return top[0] if top else 0
+    return measure(stored, highest=F.max(dimension.surrogate_key))["highest"] or 0
 
 
 def new_members(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
@@ -137,11 +147,12 @@ class DimensionChanges:
     @property
     def unchanged(self) -> DataFrame:
         key = self.dimension.surrogate_key
-        kept = self.before.join(self.updated.select(key), key, "left_anti")
-        return kept.select(self.dimension.columns)
+        outdated = broadcast_if_within_limit(self.updated.select(key), _KEY_BYTES * self.update_count)
+        return self.before.join(outdated, key, "left_anti").select(self.dimension.columns)
 
     def after(self) -> DataFrame:
-        return union_all([self.unchanged, self.updated, self.inserted])
+        known = [self.unchanged, self.updated] if self.update_count else [self.before]
+        return union_all([self.inserted, *known])
 
     def actions(self) -> DataFrame:
         """The surrogate and `action` of each member that was inserted or updated."""
@@ -175,17 +186,17 @@ def find_changes(
         for name in dimension.attributes
     }
     touched = pairs.where(F.when(is_new, insert).otherwise(rule.applies))
-    touched, counts = checkpoint_with(
-        touched.withColumns(values).select(dimension.columns),
-        inserts=F.count_if(is_new),
-        updates=F.count(surrogate),
-    )
-
-    highest = max_key(stored, dimension) if stored is not None and counts["inserts"] else 0
-    arrivals = touched.where(is_new if counts["inserts"] else F.lit(False))
-    inserted = assign_keys(arrivals, dimension.natural_key, surrogate, highest, counts["inserts"])
-    updated = touched.where(~is_new)
-    return DimensionChanges(dimension, before, inserted, updated, counts["inserts"], counts["updates"])
+    touched = checkpoint(touched.withColumns(values).select(dimension.columns))
+
+    inserts, updates, highest = measure(
+        union_all([touched.select(is_new.alias("is_new")), before.select(surrogate)]),
+        inserts=F.count_if("is_new"),
+        updates=F.count_if(~F.col("is_new")),
+        highest=F.max(surrogate),
+    ).values()
+    arrivals = touched.where(is_new) if inserts else touched.limit(0)
+    inserted = assign_keys(arrivals, dimension.natural_key, surrogate, highest or 0, inserts)
+    return DimensionChanges(dimension, before, inserted, touched.where(~is_new), inserts, updates)
 
 
 def upsert_dimension(

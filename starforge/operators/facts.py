@@ -33,21 +33,22 @@ def is_accepted(fact: Fact) -> Column:
     return all_of(F.isnotnull(key) for key in fact.surrogate_keys)
 
 
+def with_load_time(rows: DataFrame, fact: Fact, loaded_at: datetime) -> DataFrame:
+    """Stamp all rows of a batch with the same time."""
+    return rows.withColumn(fact.load_time_column, time_literal(loaded_at))
+
+
 def accepted_rows(looked_up: DataFrame, fact: Fact, loaded_at: datetime) -> DataFrame:
     """The rows that found all their members, as stored: without natural keys, with load time."""
-    stamped = looked_up.withColumn(fact.load_time_column, time_literal(loaded_at))
-    return stamped.where(is_accepted(fact)).select(fact.columns)
+    return with_load_time(looked_up.where(is_accepted(fact)), fact, loaded_at).select(fact.columns)
 
 
 def rejected_rows(looked_up: DataFrame, fact: Fact, loaded_at: datetime) -> DataFrame:
     """The other rows as they came, with the names of the `missing_dimensions`."""
     by_name = sorted(fact.dimensions, key=lambda dimension: dimension.name)
     missing = all_labels({each.name: F.isnull(each.surrogate_key) for each in by_name})
-    return looked_up.where(~is_accepted(fact)).select(
-        *fact.batch_columns,
-        time_literal(loaded_at).alias(fact.load_time_column),
-        missing.alias("missing_dimensions"),
-    )
+    rejected = with_load_time(looked_up.where(~is_accepted(fact)), fact, loaded_at)
+    return rejected.select(*fact.batch_columns, fact.load_time_column, missing.alias("missing_dimensions"))
 
 
 def load_fact(

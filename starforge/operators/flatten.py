@@ -9,46 +9,37 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.model import Dimension, Fact
-from starforge.runtime import fits_broadcast
+from starforge.model import Fact
+from starforge.operators.ordering import assign_keys
 
+PREVIEW_ROWS = 5
 
-def flatten(
-    rows: DataFrame, fact: Fact, dimensions: Mapping[str, DataFrame], cluster_by: Sequence[str] = ()
-) -> DataFrame:
-    """Give each fact row the natural keys and attributes of its members. No row is added or lost.
 
-    `cluster_by` gathers rows by some fact columns, for a partitioned write; a value with many rows
-    is split over several tasks. Dimensions small enough to broadcast are joined after that shuffle,
-    so their attributes never cross the network once per fact row.
-    """
-    small = [each for each in fact.dimensions if fits_broadcast(dimensions[each.name])]
-    large = [each for each in fact.dimensions if each not in small]
+def with_members(rows: DataFrame, fact: Fact, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Add to fact rows the columns of the given dimensions, named as in the flat table."""
+    linked = {dimension.name: dimension for dimension in fact.dimensions}
+    for name, members in dimensions.items():
+        renamed = {old: new for old, new in fact.flat_names(linked[name]).items() if old != new}
+        rows = rows.join(members.withColumnsRenamed(renamed), linked[name].surrogate_key, "left")
+    return rows
 
-    def with_members(rows: DataFrame, chosen: Sequence[Dimension]) -> DataFrame:
-        for dimension in chosen:
-            members = dimensions[dimension.name].withColumnsRenamed(fact.flat_names(dimension))
-            rows = rows.join(members, dimension.surrogate_key, "left")
-        return rows
 
-    rows = with_members(rows, large)
-    if cluster_by:
-        rows = rows.hint("rebalance", *cluster_by)
-    return with_members(rows, small).select(fact.flat_columns)
+def flatten(rows: DataFrame, fact: Fact, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Give each fact row the natural keys and attributes of its members. No row is added or lost."""
+    linked = {dimension.name: dimensions[dimension.name] for dimension in fact.dimensions}
+    return with_members(rows, fact, linked).select(fact.flat_columns)
 
 
-def preview(rows: DataFrame, order_by: Sequence[str] = (), size: int = 5) -> DataFrame:
+def preview(rows: DataFrame, order_by: Sequence[str] = (), size: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows by `order_by`, nulls last, numbered from 1 in `preview_no`.
 
-    The remaining columns break ties, so the same table always gives the same preview.
+    The remaining columns break ties, so the same table always gives the same preview. The table
+    isn't sorted: each task keeps only its own first rows.
     """
     columns = list(dict.fromkeys([*order_by, *rows.columns]))
     first = rows.orderBy(*map(F.asc_nulls_last, columns)).limit(size)
-    sort_key = F.struct(*(part for name in columns for part in (F.isnull(name), name)))
-    listed = first.agg(F.sort_array(F.collect_list(sort_key)).alias("rows"))
-    numbered = listed.select(F.posexplode("rows").alias("position", "row"))
-    values = (F.col("row")[name].alias(name) for name in rows.columns)
-    return numbered.select((F.col("position") + 1).alias("preview_no"), *values)
+    numbered = assign_keys(first, columns, "preview_no", row_count=size)
+    return numbered.select(F.col("preview_no").cast("int"), *rows.columns)
 
 
 @dataclass(frozen=True)
@@ -62,9 +53,22 @@ class Summary:
     def row_count(self) -> int:
         return self.table.count()
 
-    @property
+    @cached_property
     def preview(self) -> DataFrame:
-        return preview(self.table, self.order_by)
+        return preview(self._near_the_top(), self.order_by)
+
+    def report(self) -> DataFrame:
+        """Both in one table: the preview, with `total_rows` on each of its rows."""
+        return self.preview.withColumn("total_rows", F.lit(self.row_count).cast("bigint"))
+
+    def _near_the_top(self) -> DataFrame:
+        """Rule out most rows by the leading sort column alone, so their other columns aren't read."""
+        if not self.order_by:
+            return self.table
+        leading = F.col(self.order_by[0])
+        top = self.table.select(leading).orderBy(leading.asc_nulls_last()).take(PREVIEW_ROWS)
+        bound = top[-1][0] if top else None
+        return self.table if bound is None else self.table.where(leading <= bound)
 
 
 def summarize(rows: DataFrame, order_by: Sequence[str] = ()) -> Summary:

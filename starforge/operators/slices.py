@@ -24,12 +24,23 @@ def delete_slices(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     return null_safe_join(rows, sent, [column], "left_anti")
 
 
-def newest_slices(rows: DataFrame, column: str, version: str) -> DataFrame:
-    """Of each slice, all rows with that slice's greatest `version`."""
-    newest = rows.groupBy(column).agg(F.max(version).alias(version))
+def newest_slices(rows: DataFrame, column: str, version: str, among: DataFrame | None = None) -> DataFrame:
+    """The rows that have their slice's greatest `version`, judged `among` other rows if given."""
+    newest = _newest_versions(rows if among is None else among, column, version)
     return null_safe_join(rows, _per_slice(newest, column), [column, version], "left_semi")
 
 
+def overtaken_slices(stored: DataFrame, batch: DataFrame, column: str, version: str) -> DataFrame:
+    """The values of the stored slices for which `batch` holds a greater `version`."""
+    sent = _newest_versions(batch, column, version).withColumnRenamed(version, "_sent")
+    both = null_safe_join(_newest_versions(stored, column, version), _per_slice(sent, column), [column])
+    return both.where(F.col("_sent") > F.col(version)).select(column)
+
+
+def _newest_versions(rows: DataFrame, column: str, version: str) -> DataFrame:
+    return rows.groupBy(column).agg(F.max(version).alias(version))
+
+
 def _per_slice(summary: DataFrame, column: str) -> DataFrame:
     """Broadcast one row per slice if slices are dates: even a century has only 36,525 of them.
 

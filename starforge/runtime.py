@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import json
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from operator import call
 from threading import Lock
 from typing import Any, TypeVar
 
@@ -19,18 +20,24 @@ from pyspark.sql import functions as F
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Recommended for speed. No result depends on them, so any other session works too.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load generates more classes than the default cache holds, and the next needs the same.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
 
+_BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
+_ONE_MACHINE = re.compile(r"local(\[.*\])?")
+
 _checkpoint_dir_lock = Lock()
 
 
@@ -57,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     with _checkpoint_dir_lock:
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+            if not configured and not _ONE_MACHINE.fullmatch(context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(configured or _process_folder().name)
     return (configured or context.getCheckpointDir()).rstrip("/")
@@ -74,38 +81,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_with(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint `rows`, and evaluate the aggregates in `measures` as JSON values in the same pass."""
-    # A named observation, because in Spark 4.1 an `Observation` object leaves the caller's session
-    # unserializable, after which fitted MLlib models fail in it.
-    named = (measure.alias(name) for name, measure in measures.items())
-    observed = rows.observe("measures", *named)
-    saved = checkpoint(observed)
-    found = observed._jdf.queryExecution().observedMetrics().apply("measures")
-    return saved, json.loads(found.json())
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a flat summary now, and have joins broadcast it if its measured size allows.
-
-    Spark guesses an aggregate's size from its input, and would shuffle the large side of a join
-    before learning better. A summary that turns out large is joined by shuffle as usual.
-    """
-    lengths = [F.coalesce(F.octet_length(n), F.lit(0)) for n, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(lengths, F.lit(8 * len(rows.columns)))
-    saved, found = checkpoint_with(rows, size=F.sum(row_bytes))
-    return F.broadcast(saved) if (found["size"] or 0) <= broadcast_limit(rows.sparkSession) else saved
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def measure(rows: DataFrame, /, **aggregates: Column) -> dict[str, Any]:
+    """Evaluate named aggregates over all of `rows`, in one pass."""
+    (found,) = rows.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items())).collect()
+    return found.asDict()
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark will broadcast a stored table by itself, going by the size of its files."""
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= broadcast_limit(table.sparkSession)
+def checkpoint_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint `rows` and `measure` what was saved, so the figures hold for every later use."""
+    saved = checkpoint(rows)
+    return saved, measure(saved, **aggregates)
 
 
 @contextmanager
@@ -118,9 +103,31 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * _BYTE_UNITS[unit]
+
+
+def broadcast_if_within_limit(rows: DataFrame, size_bytes: int) -> DataFrame:
+    """Have joins broadcast rows of a known size if the session allows it, and shuffle them if not."""
+    return F.broadcast(rows) if size_bytes <= broadcast_limit(rows.sparkSession) else rows
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a summary without nested columns now, and broadcast it if its measured size allows.
+
+    Spark guesses an aggregate's size from its input, and would shuffle the large side of a join
+    before learning better. A summary that turns out large is joined by shuffle as usual.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * len(rows.columns)
+    saved, found = checkpoint_with(rows, size=F.sum(row_bytes))
+    return broadcast_if_within_limit(saved, found["size"] or 0)
+
+
+def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `job` for each item at the same time, so that small jobs don't leave the cluster idle.
 
     Results keep the order of `items`. An error is raised only once no job is running any more.
@@ -128,3 +135,8 @@ def concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """`concurrently` for a few different steps that don't depend on one another."""
+    return concurrently(spark, call, steps)

@@ -31,8 +31,7 @@ def fact_replace_slices(spark: SparkSession, folder: str) -> DataFrame:
     history = tables.silver_tables(ORDER_LINES.name)[ORDER_LINES.name]
     fact.replace(history.withColumn(LOAD_TIME, time_literal(SNAPSHOT_TIME)))
     backlog = tables.fact_rows().withColumnRenamed("run_at", LOAD_TIME)
-    newest = newest_slices(backlog.select(*history.columns, LOAD_TIME), DATE, LOAD_TIME)
-    fact.replace(newest, dates=backlog)
+    fact.replace(newest_slices(backlog.select(*history.columns, LOAD_TIME), DATE, LOAD_TIME))
     return fact.read()
 
 

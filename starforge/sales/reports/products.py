@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starforge.functions.conditions import first_label
 from starforge.functions.numbers import or_zero, total
 from starforge.operators.ordering import running_sums
-from starforge.runtime import persisted
 from starforge.sales.amounts import exact_revenue, last_order_date, sold_lines
 from starforge.sales.tables import SalesTables
 
@@ -39,9 +38,11 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Rank products by revenue and class them A, B or C by their running share of all of it."""
     lines = sold_lines(SalesTables(spark, folder)).where("product_id IS NOT NULL")
     earners = lines.groupBy("product_id").agg(F.sum(exact_revenue()).alias("revenue"))
-    with persisted(earners.where("revenue > 0")) as products:
-        order, sums = [F.desc("revenue"), F.asc("product_id")], {"place": F.lit(1)}
-        ranked, totals = running_sums(products, order, sums | {"upto": F.col("revenue")})
+    ranked, totals = running_sums(
+        earners.where("revenue > 0"),
+        order=[F.desc("revenue"), F.asc("product_id")],
+        values={"place": F.lit(1), "upto": F.col("revenue")},
+    )
     before = F.col("upto") - F.col("revenue")
     classes = {name: before * 100 < totals["upto"] * limit for name, limit in CLASS_LIMITS.items()}
     return ranked.select(

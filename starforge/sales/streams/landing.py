@@ -10,6 +10,7 @@ from starforge.sales.model import SILVER_FACT_SCHEMA, SOURCES
 from starforge.sales.tables import SalesTables
 from starforge.sources.delimited import LATIN1
 from starforge.sources.files import under_prefix
+from starforge.storage.keyed import KeyedTable
 from starforge.storage.table import StoredTable
 from starforge.streaming.ingest import append_files, keep_latest_records
 from starforge.streaming.parent_child import ParentChildJoin
@@ -30,8 +31,8 @@ def stream_raw_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_api_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each customer's latest record, and how often it was seen, from the service's responses."""
     work = work_folder(spark, "service-customers")
-    latest = StoredTable(spark, f"{work}/customers")
-    job = partial(keep_latest_records, schema=SOURCES["customers"], key="customer_id", table=latest)
+    latest = KeyedTable(spark, f"{work}/customers", "customer_id")
+    job = partial(keep_latest_records, schema=SOURCES["customers"], table=latest)
     replay([SalesTables(spark, folder).responses()], job, work)
     return latest.read()
 

@@ -15,7 +15,7 @@ def export_summary(spark: SparkSession, folder: str) -> DataFrame:
     order_by = ["order_id", "product_id", *line]
     summary = summarize(tables.orders_with_lines().select(*order_by, "order_date", "customer_id"))
     # Looking up names neither adds nor loses rows, so only the preview needs them.
-    named = summary.preview.withColumn("total_rows", F.lit(summary.row_count).cast("bigint"))
+    named = summary.report()
     for table, key, name in [
         ("customers", "customer_id", "company_name"),
         ("products", "product_id", "product_name"),

@@ -24,9 +24,10 @@ from starforge.functions.text import beyond_latin1
 from starforge.schemas import Schema, ddl
 from starforge.sources.files import scanned_path
 from starforge.storage.paths import literal_glob
+from starforge.storage.scratch import Keep
 
 # A byte order mark, and what it looks like when its bytes are read as Latin-1.
-BYTE_ORDER_MARKS = ("﻿", "ï»¿")
+BYTE_ORDER_MARKS = ("\ufeff", "ï»¿")
 
 QUARANTINE_SCHEMA = {
     "file_path": "string",
@@ -148,6 +149,11 @@ class TypedRecords:
 
     rows: DataFrame
 
+    def kept(self, keep: Keep) -> TypedRecords:
+        """Parse the records once for both uses below. Only bad ones take their raw text along."""
+        raw_text = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("header", "fields")}
+        return TypedRecords(keep(self.rows.withColumns(raw_text)))
+
     @property
     def good(self) -> DataFrame:
         return self.rows.where("reason IS NULL").drop("header", "fields", "reason", "column_name")

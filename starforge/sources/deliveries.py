@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import time_literal
 from starforge.model import StarModel
-from starforge.operators.file_versions import unseen, with_seen
+from starforge.operators.file_versions import unseen
 from starforge.operators.rows import union_all
 from starforge.runtime import checkpoint_with
 from starforge.schemas import Schema
@@ -30,6 +30,8 @@ RUN_SCHEMA = {
     "is_fact": "boolean",
     "row_id": "bigint",
 }
+# Of a member's recorded rows, the last in this order is the newest.
+RUN_ORDER = ("run_at", "row_id")
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,7 @@ class SilverFolder:
     def deliver(self, model: StarModel, entries: DataFrame) -> Delivery:
         facts = [fact.name for fact in model.facts]
         listing = union_all(self._listing(name, name in facts) for name in model.targets)
-        files, found = checkpoint_with(unseen(listing, entries), **_measures(F.lit(True)))
+        files, found = checkpoint_with(unseen(listing, entries), **_measures())
         # Spark plans every scan from a list of paths, so these would be gathered in any case.
         uris = files.groupBy("table_name").agg(F.collect_list("uri")).collect()
         tables = {name: self._read(paths, model.silver_schema(name), files) for name, paths in uris}
@@ -82,7 +84,7 @@ class SilverFolder:
         return files.select(*VERSION, "uri", *labels)
 
     def _read(self, uris: list[str], schema: Schema, files: DataFrame) -> DataFrame:
-        found = self.layer.read_paths(uris, schema)
+        found = self.layer.read_paths(uris, schema, with_places=self.newest_wins)
         bad = found.quarantined is not None and found.quarantined.first()
         if bad:
             # Loading the rest would replace whole dates by a part of their rows.
@@ -117,29 +119,24 @@ class RecordedRuns:
             yield run_at, RecordedRuns(self.rows.where(F.col("run_at") == time_literal(run_at)))
 
     def deliver(self, model: StarModel, entries: DataFrame) -> Delivery:
-        is_new = ~F.col("seen")
-        listing, found = checkpoint_with(
-            with_seen(self.rows.select(*VERSION, "table_name", "is_fact").distinct(), entries),
-            any_seen=F.bool_or("seen"),
-            delivered=F.collect_set(F.when(is_new, F.struct("table_name", "is_fact"))),
-            **_measures(is_new),
-        )
-        files = listing.where(is_new)
-        rows = self.rows.join(files, VERSION, "left_semi") if found.pop("any_seen") else self.rows
-        facts, delivered, tables = {fact.name for fact in model.facts}, found.pop("delivered"), {}
-        for name in model.targets:
-            if {"table_name": name, "is_fact": name in facts} in delivered:
-                own = (F.col("table_name") == name) & (F.col("is_fact") == (name in facts))
-                tables[name] = rows.where(own).select(*model.silver_schema(name), "run_at", "row_id")
-        return Delivery(tables, files, row_order=("run_at", "row_id"), **found)
-
-
-def _measures(is_new: Column) -> dict[str, Column]:
-    """Aggregates over a listing that fill a delivery's counts and name."""
-    is_new_fact = is_new & F.col("is_fact")
-    digest = F.bit_xor(F.when(is_new_fact, F.xxhash64(*VERSION)))
+        """Each table that has an unseen file, whole: a date's rows may be spread over all its files."""
+        listing = self.rows.select(*VERSION, "table_name", "is_fact").distinct()
+        pending = F.collect_set(F.struct("table_name", "is_fact"))
+        files, found = checkpoint_with(unseen(listing, entries), pending=pending, **_measures())
+        facts, tables = {fact.name for fact in model.facts}, {}
+        for name, is_fact in found.pop("pending"):
+            if name in model.targets and is_fact == (name in facts):
+                own = self.rows.where((F.col("table_name") == name) & (F.col("is_fact") == is_fact))
+                tables[name] = own.select(*model.silver_schema(name), *RUN_ORDER)
+        return Delivery(tables, files, row_order=RUN_ORDER, **found)
+
+
+def _measures() -> dict[str, Column]:
+    """Aggregates over a listing of unseen files that fill a delivery's counts and name."""
+    is_fact = F.col("is_fact")
+    digest = F.bit_xor(F.when(is_fact, F.xxhash64(*VERSION)))
     return {
-        "dimension_files": F.count_if(is_new & ~F.col("is_fact")),
-        "fact_files": F.count_if(is_new_fact),
+        "dimension_files": F.count_if(~is_fact),
+        "fact_files": F.count_if(is_fact),
         "name": F.hex(F.coalesce(digest, F.lit(0))),
     }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from starforge.sources.delimited import Dialect, apply_schema, scan_records, spl
 from starforge.sources.files import files_at, scanned_path, under_prefix
 from starforge.sources.snapshots import HEADER_FILE, scan_snapshot, unencodable, write_snapshot
 from starforge.storage.paths import Folder, literal_glob
+from starforge.storage.scratch import Keep, recompute
 from starforge.storage.table import save_table
 
 # Larger files from other systems are streamed instead of being held in memory whole.
@@ -31,7 +32,6 @@ class TableRead:
 
     rows: DataFrame
     quarantined: DataFrame | None = None
-    from_text: bool = True
 
 
 class Layer:
@@ -82,10 +82,12 @@ class Layer:
         """Read one table that this library wrote; it is empty if it was never written."""
         if not self.has(table):
             return empty_frame(self.spark, schema)
-        return self.read_paths([self.path_of(table)], schema).rows.select(*schema)
+        return self.read_paths([self.path_of(table)], schema).rows
 
-    def read_stacked(self, table: str, schema: Schema, others: Collection[str] = ()) -> TableRead:
-        """Read a table with all that stacks on it.
+    def read_stacked(
+        self, table: str, schema: Schema, others: Collection[str] = (), keep: Keep = recompute
+    ) -> TableRead:
+        """Read a table with all that stacks on it. What is parsed from text goes through `keep`.
 
         Finding nothing is an error, and so is finding what a failed or running write leaves: taking
         that for an empty table would empty the warehouse's dates downstream.
@@ -93,31 +95,29 @@ class Layer:
         paths = self.stacked_paths(table, others)
         if not paths or self._is_unfinished(self._name_prefix + table):
             raise FileNotFoundError(f"there is no complete table at {self.path_of(table)}")
-        found = self.read_paths(paths, schema)
-        return replace(found, rows=found.rows.select(*schema))
+        return self.read_paths(paths, schema, keep=keep)
+
+    def read_paths(
+        self, paths: Sequence[str], schema: Schema, with_places: bool = False, keep: Keep = recompute
+    ) -> TableRead:
+        """Read files or folders of this layer by column name, if asked with where each row stood."""
+
+        def declared(scan: DataFrame) -> DataFrame:
+            return scan.select(*schema, *(self._place_in_scan() if with_places else ()))
 
-    def read_paths(self, paths: Sequence[str], schema: Schema) -> TableRead:
-        """Read files or folders of this layer by column name, with each row's place."""
         if self.dialect is None:
-            reader = self.spark.read.schema(ddl(schema))
-            scan = reader.parquet(*map(literal_glob, paths))
-            return TableRead(self._placed(scan, schema), from_text=False)
+            return TableRead(declared(self.spark.read.schema(ddl(schema)).parquet(*map(literal_glob, paths))))
 
-        complete = {name.partition("/")[0] for name in self.folder.glob(f"*/{HEADER_FILE}")}
-        snapshots, foreign = defaultdict(list), []
-        for path in paths:
-            name = self._relative(path).partition("/")[0]
-            (snapshots[name] if name in complete else foreign).append(path)
-        scans = (
-            scan_snapshot(self.spark, self.folder / name, schema, self.dialect, files)
+        snapshots, foreign = self._by_origin(paths)
+        parts = [
+            keep(declared(scan_snapshot(self.spark, self.folder / name, schema, self.dialect, files)))
             for name, files in snapshots.items()
-        )
-        parts = [self._placed(scan, schema) for scan in scans]
+        ]
         if not foreign:
             return TableRead(union_all(parts))
-        records = apply_schema(self._foreign_records(foreign), schema)
-        place = F.col("file_path").alias(FROM_FILE), F.col("record_no").alias(POSITION)
-        parts.append(records.good.select(*schema, *place))
+        records = apply_schema(self._foreign_records(foreign), schema).kept(keep)
+        good = records.good.withColumnsRenamed({"file_path": FROM_FILE, "record_no": POSITION})
+        parts.append(good.select(*schema, *((FROM_FILE, POSITION) if with_places else ())))
         return TableRead(union_all(parts), records.quarantined)
 
     def cannot_hold(self, rows: DataFrame) -> Column:
@@ -144,7 +144,20 @@ class Layer:
         has_files = self.folder.last(f"{literal_glob(name)}/[!_.]*") is not None
         return not has_files or self.folder.exists(f"{name}/_temporary")
 
+    def _by_origin(self, paths: Sequence[str]) -> tuple[dict[str, list[str]], list[str]]:
+        """Tell the paths inside each of this library's snapshots from those of other systems."""
+        complete = {name.partition("/")[0] for name in self.folder.glob(f"*/{HEADER_FILE}")}
+        snapshots, foreign = defaultdict(list), []
+        for path in paths:
+            name = self._relative(path).partition("/")[0]
+            if name in complete:
+                snapshots[name].append(path)
+            else:
+                foreign.append(path)
+        return snapshots, foreign
+
     def _foreign_records(self, paths: Sequence[str]) -> DataFrame:
+        """Split small files in memory, and stream through large ones in one scan per header."""
         files = self.files_at(paths)
         is_large = F.col("size_bytes") > WHOLE_FILE_BYTES
         by_header = defaultdict(list)
@@ -158,11 +171,10 @@ class Layer:
         )
         return union_all([small, *large])
 
-    def _placed(self, scan: DataFrame, schema: Schema) -> DataFrame:
+    def _place_in_scan(self) -> tuple[Column, Column]:
         # A delimited file is read by one task from start to end, so generated ids rise within it.
         number = F.monotonically_increasing_id() if self.dialect else F.col("_metadata.row_index")
-        path = scanned_path(self._base)
-        return scan.select(*schema, path.alias(FROM_FILE), number.alias(POSITION))
+        return scanned_path(self._base).alias(FROM_FILE), number.alias(POSITION)
 
     def _relative(self, path: str) -> str:
         return path.removeprefix(f"{self.folder.path}/")

@@ -12,6 +12,7 @@ from starforge.schemas import Schema
 from starforge.sources.delimited import LATIN1, Dialect, read_records
 from starforge.sources.files import under_prefix
 from starforge.sources.layers import Layer, TableRead
+from starforge.storage.scratch import Keep, recompute
 
 
 @dataclass(frozen=True)
@@ -30,9 +31,13 @@ class StackedLayer:
         listings = [self.base.files(tables), *(self._files_of(name, tables) for name in tables)]
         return union_all(files.select("file_path", "modified_at") for files in listings)
 
-    def read_stacked(self, table: str, schema: Schema, others: Collection[str] = ()) -> TableRead:
-        own = self.base.read_stacked(table, schema, others)
-        records = read_records(self._files_of(table, others), schema, self.dialect)
+    def read_stacked(
+        self, table: str, schema: Schema, others: Collection[str] = (), keep: Keep = recompute
+    ) -> TableRead:
+        own, files = self.base.read_stacked(table, schema, others, keep), self._files_of(table, others)
+        if files.isEmpty():
+            return own
+        records = read_records(files, schema, self.dialect).kept(keep)
         rows = own.rows.unionByName(records.good.select(*schema))
         set_aside = [each for each in (own.quarantined, records.quarantined) if each is not None]
         return TableRead(rows, union_all(set_aside))

@@ -1,10 +1,12 @@
-"""A dimension in storage."""
+"""A dimension in storage, partitioned by ranges of its surrogate key."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.model import Dimension
 from starforge.operators.dimensions import (
@@ -12,10 +14,15 @@ from starforge.operators.dimensions import (
     UpdateRule,
     batch_members,
     find_changes,
+    require_unique_keys,
     with_derived,
 )
-from starforge.schemas import Schema, empty_frame
-from starforge.storage.table import StoredTable
+from starforge.runtime import measure
+from starforge.schemas import Schema, empty_frame, schema_of
+from starforge.storage.table import PARTITION, StoredTable
+
+# Stored tables are laid out by this number, so it cannot change while any exist.
+MEMBERS_PER_RANGE = 2_000_000
 
 
 class DimensionTable:
@@ -35,9 +42,15 @@ class DimensionTable:
         nothing = with_derived(empty_frame(self.table.spark, self._schema), self.dimension)
         return nothing.select(self.dimension.columns)
 
-    def upsert(
-        self, batch: DataFrame, order_by: Sequence[str] = (), insert: bool = True
-    ) -> DimensionChanges:
+    def adopt(self, members: DataFrame) -> None:
+        """Create the table from another warehouse's members, keeping the surrogates they have."""
+        if self.table.exists():
+            raise FileExistsError(f"{self.dimension.name} has members already")
+        members = members.select(self.dimension.columns).to(self.read().schema)
+        require_unique_keys(members, self.dimension)
+        self._write(members, rewritten=())
+
+    def upsert(self, batch: DataFrame, order_by: Sequence[str] = (), insert: bool = True) -> DimensionChanges:
         """Merge a batch in, of each key the row that is greatest by `order_by`."""
         return self.merge(batch_members(batch, self.dimension, order_by), insert=insert)
 
@@ -46,12 +59,26 @@ class DimensionTable:
     ) -> DimensionChanges:
         """Merge one row per key in, creating the table if it is absent.
 
-        New members alone are appended. Rows that change nothing, or no rows, write nothing.
+        New members are appended, and only the ranges that hold an updated member are rewritten.
+        Rows that change nothing, or no rows, write nothing.
         """
         stored = self.table.read() if self.table.exists() else None
         changes = find_changes(stored, members, self.dimension, rule, insert)
-        if changes.update_count:
-            self.table.overwrite(changes.after().hint("rebalance"))
-        elif changes.insert_count:
-            self.table.append(changes.inserted)
+        if changes.insert_count or changes.update_count:
+            rewritten = {*self._updated_ranges(changes), *self.table.crowded_partitions()}
+            affected = self.table.read_or_empty(schema_of(changes.before), rewritten)
+            self._write(replace(changes, before=affected).after(), rewritten)
         return changes
+
+    def _updated_ranges(self, changes: DimensionChanges) -> list[str]:
+        ranges = self.table.partitions() if changes.update_count else []
+        if len(ranges) <= 1:
+            return ranges
+        return measure(changes.updated, ranges=F.collect_set(self._range()))["ranges"]
+
+    def _write(self, members: DataFrame, rewritten: Collection[str]) -> None:
+        ranged = members.withColumn(PARTITION, self._range()).hint("rebalance", PARTITION)
+        self.table.replace(ranged, rewritten)
+
+    def _range(self) -> Column:
+        return F.floor(F.col(self.dimension.surrogate_key) / MEMBERS_PER_RANGE).cast("string")

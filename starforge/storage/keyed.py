@@ -1,0 +1,39 @@
+"""A stored table with one row per key, for frequent small upserts into many rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starforge.operators.rows import latest_per_key
+from starforge.storage.table import MicroBatch, StoredTable
+
+_WRITTEN_IN = "written_in_version"
+
+
+class KeyedTable:
+    """An upsert only appends its own rows, and reading takes each key's last one.
+
+    The whole table is rewritten, without the outdated rows, only after many upserts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str) -> None:
+        self.table = StoredTable(spark, path)
+        self.key = key
+
+    def read(self) -> DataFrame:
+        rows = self.table.read()
+        current = rows if self.table.folder_count() == 1 else self._last_per_key(rows)
+        return current.drop(_WRITTEN_IN)
+
+    def upsert(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
+        """Let `rows`, one per key, replace the stored rows of their keys. Other keys stay."""
+        stamped = rows.withColumn(_WRITTEN_IN, F.lit(self.table.version() + 1).cast("bigint"))
+        if self.table.crowded_partitions():
+            self.table.overwrite(self._last_per_key(self.table.read().unionByName(stamped)), batch)
+        else:
+            self.table.append(stamped, batch)
+
+    def _last_per_key(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name != self.key]
+        return latest_per_key(rows, [self.key], values, [_WRITTEN_IN]).select(rows.columns)

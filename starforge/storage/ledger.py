@@ -22,9 +22,6 @@ from starforge.storage.table import StoredTable
 SILVER_STAGE = "from-rawdata-to-silver"
 GOLD_STAGE = "from-silver-to-gold"
 
-# Every commit adds a folder. Beyond this many they are merged, to keep reading cheap.
-MAX_FOLDERS = 32
-
 
 class Ledger:
     """The ledger table at `path`. An absent one is empty; any other read error is raised."""
@@ -63,7 +60,7 @@ class Ledger:
         return found["rows"]
 
     def _append(self, entries: DataFrame) -> None:
-        if self.table.folder_count() < MAX_FOLDERS:
-            self.table.append(entries)
-        else:
+        if self.table.crowded_partitions():
             self.table.overwrite(self.table.read().unionByName(entries).hint("rebalance"))
+        else:
+            self.table.append(entries)

@@ -40,6 +40,10 @@ class Folder:
         """Only a missing file is False; any other failure raises."""
         return self._fs.exists(self._at(name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         return [self._name_of(status) for status in self._matches(pattern)]
 

@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.runtime import work_folder
 from starforge.storage.paths import Folder, literal_glob
 
+# What a reader does with a costly frame that will be used more than once, such as `Scratch.keep`.
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def recompute(rows: DataFrame) -> DataFrame:
+    """The `Keep` that stores nothing."""
+    return rows
+
 
 class Scratch(Folder):
     """A new folder with a random name inside the shared folder, removed when the block ends."""

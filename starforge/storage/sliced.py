@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.slices import delete_slices, keep_slices, newest_slices, slice_values
-from starforge.runtime import checkpoint_with
+from starforge.operators.slices import delete_slices, keep_slices, newest_slices, overtaken_slices
+from starforge.runtime import measure
 from starforge.schemas import schema_of
-from starforge.storage.table import PARTITION, MicroBatch, StoredTable
+from starforge.storage.table import PARTITION, Draft, MicroBatch, StoredTable
 
 PERIOD_FORMATS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}
 UNDATED = "undated"
@@ -20,7 +20,7 @@ class SlicedTable:
     """Rows partitioned by the day, month or year of `column`; null is a date like any other.
 
     Choose the shortest `period` that still gives files of a useful size. With `day`, replacing a
-    date copies no other stored row. Methods read their input twice, so cache a costly one.
+    date copies no other stored row.
     """
 
     def __init__(self, spark: SparkSession, path: str, column: str, period: str = "month") -> None:
@@ -33,10 +33,9 @@ class SlicedTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def read_dates(self, rows: DataFrame) -> DataFrame:
-        """Read the stored rows of the dates in `rows`, opening no other period's files."""
-        dates, periods = self._dates_in(rows)
-        return keep_slices(self.table.read(periods), dates, self.column)
+    def read_dates(self, dates: DataFrame) -> DataFrame:
+        """Read the stored rows of the dates that occur in `dates`, opening no other period's files."""
+        return keep_slices(self.table.read(self._periods_in(dates)), dates, self.column)
 
     def read_ends(self) -> DataFrame:
         """Read the first and the last period, which is enough to find the range of dates."""
@@ -45,59 +44,61 @@ class SlicedTable:
         in_order = all(name[0].isdigit() for name in dated)
         return self.table.read(dated[:1] + dated[-1:] if in_order else dated)
 
-    def replace(
-        self, rows: DataFrame, dates: DataFrame | None = None, batch: MicroBatch | None = None
-    ) -> None:
-        """Delete the dates in `dates`, by default those in `rows`, and insert `rows` in one step."""
+    def replace(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
+        """Delete the dates that occur in `rows` and insert `rows`, in one step. Reads `rows` once."""
+        if not self.table.has_taken(batch):
+            self.swap_in(self.write_draft(rows), batch)
 
-        def swap(stored: DataFrame, sent: DataFrame) -> DataFrame:
-            if self.period == "day":
-                return rows
-            return delete_slices(stored, sent, self.column).unionByName(rows)
+    def write_draft(self, rows: DataFrame, elsewhere: Column | None = None) -> Draft:
+        """Write rows by period, or under the partition name `elsewhere` where that isn't null."""
+        partition = self._period() if elsewhere is None else F.coalesce(elsewhere, self._period())
+        # Rebalancing gives a quiet period one file and splits a busy one over many tasks.
+        return self.table.write_draft(rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION))
 
-        if self.table.exists():
-            self._rewrite(rows if dates is None else dates, swap, batch)
-        else:
-            self.table.append(self._partitioned(rows), batch)
+    def swap_in(self, draft: Draft, batch: MicroBatch | None = None) -> None:
+        """Let the rows of a draft replace the stored rows of their dates."""
+        self._publish([draft], self.table.read_draft(draft), draft.folders, batch)
 
     def delete(self, dates: DataFrame) -> None:
         """Delete every row whose date occurs in `dates`. An emptied period disappears."""
-        if self.table.exists():
-            self._rewrite(dates, lambda stored, sent: delete_slices(stored, sent, self.column))
+        periods = set(self._periods_in(dates)).intersection(self.table.partitions())
+        if periods:
+            self._publish([], dates, periods)
 
     def merge_newest(self, rows: DataFrame, version: str, batch: MicroBatch | None = None) -> None:
         """Add `rows`, then keep for each date only the rows with its greatest `version`.
 
         So a newer version replaces a date, the same version adds to it and an older one is ignored.
+        Only periods with a replaced date are rewritten; the others are appended to.
         """
+        periods = [] if self.table.has_taken(batch) else self._periods_in(rows)
+        if not periods:
+            return
+        schema, rewritten = schema_of(rows), set(periods).intersection(self.table.crowded_partitions())
+        stored = self.table.read_or_empty(schema, periods)
+        if self.table.exists():
+            rewritten.update(self._periods_in(overtaken_slices(stored, rows, self.column, version)))
+        candidates = rows.unionByName(self.table.read_or_empty(schema, rewritten))
+        current = newest_slices(candidates, self.column, version, among=rows.unionByName(stored))
+        self.table.publish([self.write_draft(current)], rewritten, batch)
 
-        def merge(stored: DataFrame, _: DataFrame) -> DataFrame:
-            return newest_slices(stored.unionByName(rows), self.column, version)
-
-        self._rewrite(rows, merge, batch)
-
-    def _rewrite(
+    def _publish(
         self,
-        rows: DataFrame,
-        change: Callable[[DataFrame, DataFrame], DataFrame],
+        drafts: Sequence[Draft],
+        deleted: DataFrame,
+        periods: Collection[str],
         batch: MicroBatch | None = None,
     ) -> None:
-        """Replace the periods that `rows` touch by `change(their stored rows, the dates)`."""
-        dates, periods = self._dates_in(rows)
-        if periods:
-            stored = self.table.read_or_empty(schema_of(rows), periods)
-            self.table.replace(self._partitioned(change(stored, dates)), periods, batch)
+        """Publish drafts in place of the `deleted` dates, carrying over the rest of their `periods`."""
+        shared = set(periods).intersection(self.table.partitions()) - {UNDATED}
+        if shared and self.period != "day":
+            others = delete_slices(self.table.read(shared), deleted, self.column)
+            drafts = [*drafts, self.write_draft(others)]
+        self.table.publish(drafts, periods, batch)
 
-    def _dates_in(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The distinct dates of `rows` and their periods. The calendar bounds the number of both."""
-        dates, found = checkpoint_with(
-            slice_values(rows, self.column), periods=F.collect_set(self._period())
-        )
-        return dates, list(found["periods"])
+    def _periods_in(self, rows: DataFrame) -> list[str]:
+        """The calendar bounds their number, however many rows there are."""
+        return measure(rows, periods=F.collect_set(self._period()))["periods"]
 
     def _period(self) -> Column:
         return F.coalesce(F.date_format(self.column, PERIOD_FORMATS[self.period]), F.lit(UNDATED))
-
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a quiet period one file and splits a busy one over many tasks.
-        return rows.withColumn(PARTITION, self._period()).hint("rebalance", PARTITION)

@@ -1,15 +1,15 @@
 """A Parquet table that can be rewritten from its own rows without risking them.
 
 Spark's overwrite deletes before it writes, so a failed job would lose the table it was merging
-into. Here every write goes to a new folder, and only then a small numbered file says which folders
-make up the table. Until that file exists, readers see the table as it was.
+into. Here Spark writes to a new folder each time, and only then a small numbered file says which
+folders make up the table. Until that file exists, readers see the table as it was.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -20,6 +20,9 @@ from starforge.storage.paths import Folder, literal_glob
 
 # Rows that carry this text column are stored in one folder per value of it.
 PARTITION = "storage_partition"
+# Every append adds a folder. A partition that has this many is worth rewriting as one.
+MAX_FOLDERS = 32
+
 _UNPARTITIONED = ""
 
 
@@ -30,6 +33,21 @@ class MicroBatch(NamedTuple):
     number: int
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written but not yet part of their table: the folder of each partition."""
+
+    schema: dict[str, str]
+    folders: dict[str, str]
+
+    def only(self, partitions: Collection[str], columns: Iterable[str] | None = None) -> Draft:
+        """A part of the same files."""
+        return Draft(
+            {name: self.schema[name] for name in columns or self.schema},
+            {name: folder for name, folder in self.folders.items() if name in partitions},
+        )
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -37,6 +55,10 @@ class _Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
+    def folders_of(self, partitions: Collection[str] | None = None) -> list[str]:
+        chosen = self.folders if partitions is None else set(partitions)
+        return [folder for name in sorted(chosen) for folder in self.folders.get(name, ())]
+
 
 class StoredTable:
     """A table at `path` with one writer at a time. Frames read from it stay valid after writes."""
@@ -44,11 +66,11 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
+        self._last_read: _Version | None = None
 
     def version(self) -> int:
         """How many writes the table has taken."""
-        name = self._folder.last("_versions/*.json")
-        return int(name.removeprefix("_versions/").removesuffix(".json")) if name else 0
+        return self._current().number
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -56,8 +78,17 @@ class StoredTable:
     def partitions(self) -> list[str]:
         return sorted(self._current().folders)
 
+    def crowded_partitions(self) -> list[str]:
+        """The partitions that appends have spread over too many folders."""
+        return [name for name, folders in self._current().folders.items() if len(folders) >= MAX_FOLDERS]
+
     def folder_count(self) -> int:
-        return sum(map(len, self._current().folders.values()))
+        return len(self._current().folders_of())
+
+    def size_bytes(self) -> int:
+        """An upper bound: the size of all writes that still hold some of the table's rows."""
+        writes = {folder.partition("/")[0] for folder in self._current().folders_of()}
+        return sum(map(self._folder.size_of, writes))
 
     def has_taken(self, batch: MicroBatch | None) -> bool:
         return batch is not None and self._current().batches.get(batch.stream, -1) >= batch.number
@@ -67,15 +98,7 @@ class StoredTable:
         current = self._current()
         if not current.number:
             raise FileNotFoundError(f"there is no table at {self._folder.path}")
-        chosen = current.folders if partitions is None else set(partitions)
-        paths = [
-            literal_glob(self._folder / folder)
-            for partition in sorted(chosen)
-            for folder in current.folders.get(partition, ())
-        ]
-        if not paths:
-            return empty_frame(self.spark, current.schema)
-        return self.spark.read.schema(ddl(current.schema)).parquet(*paths)
+        return self._scan(current.schema, current.folders_of(partitions))
 
     def read_or_empty(self, schema: Schema, partitions: Collection[str] | None = None) -> DataFrame:
         return self.read(partitions) if self.exists() else empty_frame(self.spark, schema)
@@ -86,52 +109,72 @@ class StoredTable:
     def overwrite(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
         self.replace(rows, self.partitions(), batch)
 
-    def upsert(self, rows: DataFrame, key: str, batch: MicroBatch | None = None) -> None:
-        """Replace the stored rows that have a `key` of `rows`, and keep the others."""
-        others = self.read_or_empty(schema_of(rows)).join(rows.select(key), key, "left_anti")
-        self.overwrite(rows.unionByName(others).hint("rebalance"), batch)
+    def replace(self, rows: DataFrame, partitions: Collection[str], batch: MicroBatch | None = None) -> None:
+        """Drop `partitions` and add `rows` in one step. Creates the table if it is absent."""
+        if not self.has_taken(batch):
+            self.publish([self.write_draft(rows)], partitions, batch)
+
+    def write_draft(self, rows: DataFrame) -> Draft:
+        """Write rows for the next version, where no reader of the table sees them yet."""
+        name, schema = f"{self._draft_prefix()}-{uuid.uuid4().hex[:8]}", schema_of(rows)
+        if schema.pop(PARTITION, None) is None:
+            rows.write.parquet(self._folder / name)
+            return Draft(schema, {_UNPARTITIONED: name})
+        rows.write.partitionBy(PARTITION).parquet(self._folder / name)
+        return Draft(schema, self._partition_folders(name))
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        return self._scan(draft.schema, list(draft.folders.values()))
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str], batch: MicroBatch | None = None
+    def publish(
+        self, drafts: Sequence[Draft], dropped: Collection[str] = (), batch: MicroBatch | None = None
     ) -> None:
-        """Drop `partitions` and add `rows` in one step. Creates the table if it is absent."""
-        if self.has_taken(batch):
-            return
-        current, schema, dropped = self._current(), schema_of(rows.drop(PARTITION)), set(partitions)
+        """Drop the partitions in `dropped` and add the drafts, all at once or not at all."""
+        current, prefix = self._current(), self._draft_prefix()
         folders = {name: paths for name, paths in current.folders.items() if name not in dropped}
-        if folders and schema != current.schema:
-            raise ValueError(f"{self._folder.path} holds {ddl(current.schema)}, not {ddl(schema)}")
-        for partition, folder in self._write(rows, current.number + 1).items():
-            folders[partition] = [*folders.get(partition, ()), folder]
+        schema = current.schema if folders or not drafts else drafts[0].schema
+        for draft in drafts:
+            if draft.schema != schema:
+                raise ValueError(f"{self._folder.path} holds {ddl(schema)}, not {ddl(draft.schema)}")
+            for partition, folder in draft.folders.items():
+                if not folder.startswith(prefix):
+                    raise RuntimeError(f"another job wrote to {self._folder.path} in the meantime")
+                folders[partition] = [*folders.get(partition, ()), folder]
         batches = current.batches | ({batch.stream: batch.number} if batch else {})
         version = _Version(current.number + 1, schema, folders, batches)
         self._folder.write_line(_version_file(version.number), json.dumps(asdict(version)))
+        self._last_read = version
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes. Removing them is left to the owner."""
-        current = self._current()
-        used = {folder for folders in current.folders.values() for folder in folders}
-        settled = (name for name in self._folder.glob("v*") if name < f"v{current.number + 1:010d}")
-        written = (folder for name in settled for folder in self._partition_folders(name).values())
-        return [self._folder / folder for folder in written if folder not in used]
+        used, in_progress = set(self._current().folders_of()), self._draft_prefix()
+        return [
+            self._folder / folder
+            for name in self._folder.glob("v*")
+            if name < in_progress
+            for folder in self._partition_folders(name).values() or [name]
+            if folder not in used
+        ]
 
     def _current(self) -> _Version:
-        number = self.version()
-        if not number:
-            return _Version()
-        return _Version(**json.loads(self._folder.read_line(_version_file(number))))
-
-    def _write(self, rows: DataFrame, number: int) -> dict[str, str]:
-        name = f"v{number:010d}-{uuid.uuid4().hex[:8]}"
-        if PARTITION not in rows.columns:
-            rows.write.parquet(self._folder / name)
-            return {_UNPARTITIONED: name}
-        rows.write.partitionBy(PARTITION).parquet(self._folder / name)
-        return {key: path for key, path in self._partition_folders(name).items() if key}
+        known = self._last_read
+        if known is None or self._folder.exists(_version_file(known.number + 1)):
+            name = self._folder.last("_versions/*.json")
+            known = _Version(**json.loads(self._folder.read_line(name))) if name else _Version()
+            self._last_read = known
+        return known
+
+    def _draft_prefix(self) -> str:
+        return f"v{self.version() + 1:010d}"
+
+    def _scan(self, schema: Schema, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, schema)
+        paths = [literal_glob(self._folder / folder) for folder in folders]
+        return self.spark.read.schema(ddl(schema)).parquet(*paths)
 
     def _partition_folders(self, name: str) -> dict[str, str]:
-        folders = self._folder.glob(f"{name}/{PARTITION}=*")
-        return {folder.rpartition("=")[2]: folder for folder in folders} or {_UNPARTITIONED: name}
+        return {folder.rpartition("=")[2]: folder for folder in self._folder.glob(f"{name}/{PARTITION}=*")}
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

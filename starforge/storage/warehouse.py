@@ -2,30 +2,26 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.model import Fact, StarModel
 from starforge.operators.calendar import calendar
-from starforge.operators.facts import accepted_rows, lookup_keys, rejected_rows
-from starforge.operators.flatten import Summary, flatten, summarize
-from starforge.runtime import concurrently, persisted
-from starforge.schemas import schema_of
+from starforge.operators.facts import is_accepted, lookup_keys, rejected_rows, with_load_time
+from starforge.operators.flatten import Summary, flatten, summarize, with_members
+from starforge.runtime import broadcast_limit, concurrently, side_by_side
 from starforge.storage.dimension_table import DimensionTable
-from starforge.storage.export import read_export, write_export
+from starforge.storage.export import Export
 from starforge.storage.ledger import Ledger
 from starforge.storage.paths import Folder
 from starforge.storage.sliced import SlicedTable
 from starforge.storage.table import PARTITION, StoredTable
 
-# Written into a finished export: its schema, and the table versions that it was made from.
-EXPORT_STAMP = "_export.json"
+# The partition of a fact's draft that holds the rows without a member. It is never published.
+_REJECTED = "rejected"
 
 
 class Warehouse:
@@ -40,9 +36,7 @@ class Warehouse:
         self.folder = Folder(spark, path)
         self.ledger = Ledger(spark, self.folder / "audit/ledger")
         self.dimensions = {
-            each.name: DimensionTable(
-                spark, self.folder / each.name, each, model.silver_schema(each.name)
-            )
+            each.name: DimensionTable(spark, self.folder / each.name, each, model.silver_schema(each.name))
             for each in model.dimensions
         }
         self.facts = {
@@ -62,10 +56,25 @@ class Warehouse:
         """The fact joined to its dimensions as they are now."""
         return flatten(self.read_fact(fact), fact, self.read_dimensions(fact))
 
+    def read_export(self, fact: Fact) -> DataFrame:
+        """The last finished export; empty if there is none."""
+        export = self.export(fact)
+        return self.read_flat(fact).limit(0) if export.made_from() is None else export.read()
+
     def rejects(self, fact: Fact) -> StoredTable:
         """The side table of fact rows that lacked a member."""
         return StoredTable(self.spark, self.folder / f"audit/rejects/{fact.name}")
 
+    def export(self, fact: Fact) -> Export:
+        return Export(self.spark, self.folder / f"export/{fact.name}", fact.export_by)
+
+    def adopt(self, tables: Mapping[str, DataFrame]) -> None:
+        """Start from the dimensions and facts of another warehouse, so that no surrogate changes."""
+        concurrently(self.spark, lambda name: self.dimensions[name].adopt(tables[name]), self.dimensions)
+        for fact in self.model.facts:
+            rows = tables[fact.name].select(fact.columns).to(self.read_fact(fact).schema)
+            self.facts[fact.name].replace(rows)
+
     def load_dimensions(self, batches: Mapping[str, DataFrame], order_by: Sequence[str] = ()) -> None:
         """Upsert, side by side, each dimension that `batches` has rows for."""
 
@@ -77,51 +86,65 @@ class Warehouse:
     def load_fact(self, fact: Fact, batch: DataFrame, loaded_at: datetime, batch_name: str) -> None:
         """Replace the dates of the batch's accepted rows, and keep its rejected rows aside.
 
-        Loading a batch of the same name again leaves both tables with the same rows.
+        The batch is read and looked up once: a single write puts accepted rows into their final files
+        and rejected ones beside them. Loading a batch of the same name again changes no row.
         """
-        with persisted(lookup_keys(batch, fact, self.read_dimensions(fact))) as looked_up:
-            rejected = rejected_rows(looked_up, fact, loaded_at).hint("rebalance")
-            labelled = rejected.withColumn(PARTITION, F.lit(batch_name))
-            writes = [
-                partial(self.facts[fact.name].replace, accepted_rows(looked_up, fact, loaded_at)),
-                partial(self.rejects(fact).replace, labelled, [batch_name]),
-            ]
-            concurrently(self.spark, call, writes)
+        stored, is_rejected = self.facts[fact.name], ~is_accepted(fact)
+        looked_up = with_load_time(lookup_keys(batch, fact, self.read_dimensions(fact)), fact, loaded_at)
+        # Only rejected rows need their natural keys, and a column of nulls takes no room in Parquet.
+        natural_keys = [name for name in fact.batch_columns if name not in fact.columns]
+        slim = looked_up.withColumns({name: F.when(is_rejected, F.col(name)) for name in natural_keys})
+        draft = stored.write_draft(slim, elsewhere=F.when(is_rejected, _REJECTED))
+
+        def swap_in_accepted() -> None:
+            stored.swap_in(draft.only(draft.folders.keys() - {_REJECTED}, fact.columns))
+
+        def set_aside_rejected() -> None:
+            rows = rejected_rows(stored.table.read_draft(draft.only([_REJECTED])), fact, loaded_at)
+            self.rejects(fact).replace(rows.withColumn(PARTITION, F.lit(batch_name)), [batch_name])
+
+        side_by_side(self.spark, swap_in_accepted, set_aside_rejected)
 
     def publish_calendar(self, fact: Fact) -> None:
         """Create or replace the fact's calendar view, over the whole range that is stored."""
         stored = self.facts[fact.name]
-        if fact.calendar and stored.table.exists():
-            calendar(stored.read_ends(), fact.slice_column).createOrReplaceTempView(fact.calendar)
-
-    def export_path(self, fact: Fact) -> str:
-        return self.folder / f"export/{fact.name}"
+        if fact.calendar:
+            rows = stored.read_ends() if stored.table.exists() else self.read_fact(fact)
+            calendar(rows, fact.slice_column).createOrReplaceTempView(fact.calendar)
+
+    def publish_views(self) -> None:
+        """Let the session's SQL query every dimension, fact and calendar by name, as it is now."""
+        for name, dimension in self.dimensions.items():
+            dimension.read().createOrReplaceTempView(name)
+        for fact in self.model.facts:
+            self.read_fact(fact).createOrReplaceTempView(fact.name)
+            self.publish_calendar(fact)
 
     def refresh_export(self, fact: Fact) -> Summary:
         """Rewrite the flat export if the fact or a dimension changed since the last finished one.
 
         The summary is of what this call wrote, so it is empty if the export was current.
         """
-        versions = self._versions(fact)
-        if not versions[fact.name] or self._export_stamp(fact).get("versions") == versions:
+        versions = {each.name: self.dimensions[each.name].table.version() for each in fact.dimensions}
+        versions[fact.name] = self.facts[fact.name].table.version()
+        export = self.export(fact)
+        if not versions[fact.name] or export.made_from() == versions:
             return summarize(self.read_flat(fact).limit(0))
-        flat = flatten(self.read_fact(fact), fact, self.read_dimensions(fact), fact.export_by)
-        write_export(flat, self.export_path(fact), fact.export_by)
-        stamp = json.dumps({"schema": schema_of(flat), "versions": versions})
-        Folder(self.spark, self.export_path(fact)).write_line(EXPORT_STAMP, stamp)
-        return summarize(self.read_export(fact), fact.carried)
+        export.write(self.rows_to_export(fact), versions)
+        return summarize(export.read(), fact.carried)
 
-    def read_export(self, fact: Fact) -> DataFrame:
-        """The last finished export; empty if there is none."""
-        stamp = self._export_stamp(fact)
-        if not stamp:
-            return self.read_flat(fact).limit(0)
-        return read_export(self.spark, self.export_path(fact), stamp["schema"])
+    def rows_to_export(self, fact: Fact) -> DataFrame:
+        """`read_flat`, gathered by the export's partitions.
 
-    def _export_stamp(self, fact: Fact) -> dict:
-        folder = Folder(self.spark, self.export_path(fact))
-        return json.loads(folder.read_line(EXPORT_STAMP)) if folder.exists(EXPORT_STAMP) else {}
-
-    def _versions(self, fact: Fact) -> dict[str, int]:
-        versions = {each.name: self.dimensions[each.name].table.version() for each in fact.dimensions}
-        return versions | {fact.name: self.facts[fact.name].table.version()}
+        Spark broadcasts the small dimensions. Joining them after the last shuffle keeps their
+        attributes from crossing the network once per fact row.
+        """
+        small, large = {}, {}
+        for name, members in self.read_dimensions(fact).items():
+            if self.dimensions[name].table.size_bytes() <= broadcast_limit(self.spark):
+                small[name] = members
+            else:
+                large[name] = members
+        rows = with_members(self.read_fact(fact), fact, large)
+        gathered = self.export(fact).gather(rows, self.facts[fact.name].table.size_bytes())
+        return with_members(gathered, fact, small).select(fact.flat_columns)

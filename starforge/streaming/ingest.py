@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starforge.schemas import Schema
 from starforge.sources.delimited import Dialect, TypedRecords, read_records
 from starforge.sources.pages import latest_records
+from starforge.storage.keyed import KeyedTable
 from starforge.storage.table import MicroBatch, StoredTable
 from starforge.streaming.runner import StreamRun
 
@@ -32,7 +33,7 @@ def append_files(
 
 
 def keep_latest_records(
-    responses: DataFrame, schema: Schema, key: str, table: StoredTable, run: StreamRun
+    responses: DataFrame, schema: Schema, table: KeyedTable, run: StreamRun
 ) -> StreamingQuery:
     """Keep each key's latest record, when it was first and last seen, and its `sightings`.
 
@@ -44,5 +45,10 @@ def keep_latest_records(
         F.max("fetched_at").alias("last_seen_at"),
         F.count("*").alias("sightings"),
     ]
-    changed = latest_records(responses, schema, key, *seen)
-    return run.start(changed, lambda rows, batch: table.upsert(rows, key, batch), "update")
+
+    def upsert(changed: DataFrame, batch: MicroBatch) -> None:
+        # Spark saves its state only as the rows are computed, so a replay must compute them too.
+        changed.write.format("noop").mode("append").save()
+        table.upsert(changed.hint("rebalance"), batch)
+
+    return run.start(latest_records(responses, schema, table.key, *seen), upsert, "update")

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starforge.runtime import concurrently
 from starforge.schemas import schema_of
 from starforge.storage.paths import Folder
 from starforge.streaming.runner import StreamRun, parquet_stream
 
 WAVES = 3
 
+# Streams don't look into a folder whose name starts with an underscore.
+_WAITING = "_waiting"
+
 
 def replay(
     tables: Sequence[DataFrame], job: Callable[..., StreamingQuery], folder: str, waves: int = WAVES
@@ -23,12 +27,18 @@ def replay(
     `job` gets one stream per table and `run`. It is started anew for each wave and stops when that
     is done, so every wave but the first resumes from the checkpoint.
     """
-    spark = tables[0].sparkSession
-    work = Folder(spark, folder)
-    inboxes = {work / f"inbox-{number}": rows for number, rows in enumerate(tables)}
+    work = Folder(tables[0].sparkSession, folder)
+    inboxes = {f"inbox-{number}": rows for number, rows in enumerate(tables)}
+
+    def prepare(inbox: str) -> DataFrame:
+        rows = inboxes[inbox]
+        dealt = rows.withColumn("wave", F.pmod(F.xxhash64(*rows.columns), F.lit(waves)))
+        dealt.write.partitionBy("wave").parquet(work / f"{inbox}/{_WAITING}")
+        return parquet_stream(work.spark, work / inbox, schema_of(rows))
+
+    streams = concurrently(work.spark, prepare, inboxes)
     for wave in range(waves):
-        for inbox, rows in inboxes.items():
-            wave_of_row = F.pmod(F.xxhash64(*rows.columns), F.lit(waves))
-            rows.where(wave_of_row == wave).write.mode("append").parquet(inbox)
-        streams = (parquet_stream(spark, inbox, schema_of(rows)) for inbox, rows in inboxes.items())
+        for inbox in inboxes:
+            for waiting in work.glob(f"{inbox}/{_WAITING}/wave={wave}"):
+                work.publish(waiting, f"{inbox}/wave-{wave}")
         job(*streams, run=StreamRun(work / "checkpoint")).awaitTermination()

@@ -57,8 +57,6 @@ class StreamRun:
             # The id is kept in the checkpoint, so it changes exactly when the numbering restarts.
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             with persisted(rows):
-                # State is saved only for partitions that are computed, even if the sink skips them.
-                rows.write.format("noop").mode("append").save()
                 sink(rows, MicroBatch(query_id, number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -43,6 +43,6 @@ def maintain_totals(
     def update(rows: DataFrame, batch: MicroBatch) -> None:
         partials.merge_newest(condense(rows), version, batch)
         if partials.table.exists():
-            totals.replace(finish(partials.read_dates(rows)), dates=rows, batch=batch)
+            totals.replace(finish(partials.read_dates(rows)), batch)
 
     return run.start(stream, update)

@@ -39,16 +39,10 @@ def test_slices_need_not_be_dates(frame):
     assert bag(delete_slices(rows, frame("region string", ("n",), (None,)), "region")) == bag([("s", 1)])
 
 
-@pytest.mark.parametrize("limit, shuffle_comes_first", [("10m", True), ("-1", False)])
-def test_small_dimensions_are_joined_after_the_export_shuffle(
-    frame, dimensions, configure, limit, shuffle_comes_first
-):
+def test_flattening_keeps_every_row_and_adds_its_members(frame, dimensions):
     batch = frame(SALE_SCHEMA, (1, JAN_1, "ann", 5), (2, None, None, None))
-    rows = load_fact(None, batch, SALES, dimensions, MONDAY).checkpoint()
-    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
-    flat = flatten(rows, SALES, dimensions, cluster_by=["day"])
-    plan = final_plan(flat)
-    assert (plan.index("Join") < plan.index("REBALANCE")) == shuffle_comes_first
+    flat = flatten(load_fact(None, batch, SALES, dimensions, MONDAY), SALES, dimensions)
+    assert flat.columns == SALES.flat_columns
     assert bag(flat, "order_id", "code", "note") == bag([(1, "ann", "first"), (2, None, None)])
 
 
@@ -70,10 +64,13 @@ def test_there_is_no_calendar_without_dates(frame):
     assert calendar(frame("d date", (None,)), "d").isEmpty()
 
 
-def test_a_preview_is_in_order_with_nulls_last_and_repeats_kept(frame):
+@pytest.mark.parametrize("order_by", [[], ["a"]])
+def test_a_preview_is_in_order_with_nulls_last_and_repeats_kept(frame, order_by):
     rows = frame("a int, b int", (None, 0), (2, None), (2, 1), (1, 1), (1, 1), (3, 0), (4, 0)).repartition(4)
-    summary = summarize(rows)
+    summary = summarize(rows, order_by)
     assert summary.row_count == 7
     assert bag(summary.preview) == bag([(1, 1, 1), (2, 1, 1), (3, 2, 1), (4, 2, None), (5, 3, 0)])
-    nothing = summarize(rows.limit(0))
+    few = summarize(rows.where("b = 0"), order_by)
+    assert bag(few.report()) == bag([(1, 3, 0, 3), (2, 4, 0, 3), (3, None, 0, 3)])
+    nothing = summarize(rows.limit(0), order_by)
     assert (nothing.row_count, nothing.preview.count()) == (0, 0)

@@ -5,7 +5,7 @@ import pytest
 from starforge.operators.file_versions import gate_measures, is_watched, unseen, with_novelty, with_seen
 from starforge.sales.ledgers.takeover import take_unseen_rows
 from starforge.sources.text_ledger import read_text_ledger
-from starforge.storage import ledger as ledger_module
+from starforge.storage import table as table_module
 from starforge.storage.ledger import Ledger
 from tests.shop import MONDAY, TUESDAY
 from tests.support import bag
@@ -64,7 +64,7 @@ def test_an_unreadable_ledger_is_not_taken_for_an_empty_one(frame, ledger, tmp_p
 
 
 def test_many_commits_are_merged_without_losing_one(frame, ledger, monkeypatch):
-    monkeypatch.setattr(ledger_module, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(table_module, "MAX_FOLDERS", 2)
     for number in range(4):
         ledger.commit(frame(LISTING, (str(number), MONDAY)), "one", datetime(2025, 1, 1))
     assert (ledger.entries().count(), ledger.table.folder_count()) == (4, 2)

@@ -3,7 +3,10 @@ from pathlib import Path
 import pytest
 
 from starforge.errors import KeyConflictError
+from starforge.storage import dimension_table as dimension_module
+from starforge.storage import table as table_module
 from starforge.storage.dimension_table import DimensionTable
+from starforge.storage.keyed import KeyedTable
 from starforge.storage.sliced import SlicedTable
 from starforge.storage.table import MicroBatch, StoredTable
 from tests.shop import CUSTOMER_SCHEMA, CUSTOMERS, FEB_1, JAN_1, JAN_2, MAR_1
@@ -51,6 +54,35 @@ def test_rows_of_another_schema_are_not_mixed_in(spark, table):
         table.append(spark.range(2).selectExpr("CAST(id AS string) AS id"))
 
 
+def test_a_table_sees_what_another_instance_wrote(spark, tmp_path):
+    reader, writer = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    assert not reader.exists()
+    for _ in range(2):
+        writer.append(spark.range(1))
+    assert (reader.version(), reader.read().count()) == (2, 2)
+
+
+def test_a_draft_is_invisible_and_refused_once_another_writer_got_ahead(spark, tmp_path):
+    slow, fast = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    draft = slow.write_draft(spark.range(5))
+    assert not fast.exists()
+    fast.append(spark.range(1))
+    with pytest.raises(RuntimeError, match="another job"):
+        slow.publish([draft])
+    assert slow.read().count() == 1
+
+
+def test_upserts_append_until_the_table_is_crowded(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_FOLDERS", 2)
+    keyed, expected, folder_counts = KeyedTable(spark, str(tmp_path), "id"), {}, []
+    for rows in [{1: "a", 2: "a", None: "a"}, {1: None, 3: "b"}, {None: "c", 3: "c"}, {2: "d"}]:
+        keyed.upsert(frame("id int, value string", *rows.items()))
+        expected |= rows
+        assert bag(keyed.read()) == bag(list(expected.items()))
+        folder_counts.append(keyed.table.folder_count())
+    assert folder_counts == [1, 2, 1, 2]
+
+
 def test_a_micro_batch_is_taken_once_per_stream(spark, table):
     for batch in [MicroBatch("a", 0), MicroBatch("a", 0), MicroBatch("a", 1), MicroBatch("b", 0)]:
         table.append(spark.range(1), batch)
@@ -92,6 +124,15 @@ def test_a_period_whose_dates_are_all_deleted_disappears(frame, tmp_path):
     assert table.read().dtypes == [("day", "date"), ("n", "bigint")] and table.read().isEmpty()
 
 
+def test_merging_rewrites_only_the_periods_in_which_a_date_is_overtaken(frame, tmp_path):
+    table = sliced(frame, tmp_path)
+    before = set(table.read().inputFiles())
+    table.merge_newest(frame(DATED, (JAN_1, 2), (JAN_1, 1), (FEB_1, 1), (MAR_1, 0)), "n")
+    assert bag(table.read()) == bag([(JAN_1, 2), (JAN_2, 1), (FEB_1, 1), (FEB_1, 1), (MAR_1, 1), (None, 1)])
+    (rewritten,) = before.difference(table.read().inputFiles())
+    assert "=2024-01/" in rewritten
+
+
 def test_the_range_of_dates_needs_only_the_outer_periods(frame, tmp_path):
     assert set(bag(sliced(frame, tmp_path).read_ends(), "day")) == {(JAN_1,), (JAN_2,), (MAR_1,)}
 
@@ -111,3 +152,15 @@ def test_a_dimension_writes_only_what_a_batch_changes(spark, frame, tmp_path):
     customers.upsert(frame(CUSTOMER_SCHEMA, ("ann", "2", None)))
     assert first_files < set(customers.read().inputFiles())
     assert bag(customers.read()) == bag([("bob", "1", None, 1), ("ann", "2", None, 2)])
+
+
+def test_an_update_rewrites_only_its_range_of_surrogates(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(dimension_module, "MEMBERS_PER_RANGE", 2)
+    customers = DimensionTable(spark, str(tmp_path), CUSTOMERS, CUSTOMER_SCHEMA)
+    customers.upsert(frame(CUSTOMER_SCHEMA, *((code, "old", None) for code in "abcd")))
+    before = set(customers.read().inputFiles())
+    customers.upsert(frame(CUSTOMER_SCHEMA, ("b", "new", None), ("e", "new", None)))
+    (rewritten,) = before.difference(customers.read().inputFiles())
+    assert "=1/" in rewritten
+    expected = [("a", "old", 1), ("b", "new", 2), ("c", "old", 3), ("d", "old", 4), ("e", "new", 5)]
+    assert bag(customers.read().drop("note")) == bag(expected)

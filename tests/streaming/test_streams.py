@@ -9,6 +9,7 @@ from starforge import LATIN1, Warehouse
 from starforge.schemas import schema_of
 from starforge.sources.deliveries import RecordedRuns
 from starforge.sources.pages import RESPONSE_SCHEMA
+from starforge.storage.keyed import KeyedTable
 from starforge.storage.sliced import SlicedTable
 from starforge.storage.table import MicroBatch, StoredTable
 from starforge.streaming.dimensions import UnorderedDimension
@@ -83,8 +84,8 @@ def test_late_member_rows_change_only_what_they_are_first_for(spark, frame, feed
 
 
 def test_a_late_response_is_counted_but_does_not_win(spark, frame, feed, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "table"))
-    job = partial(keep_latest_records, schema={"id": "string", "v": "string"}, key="id", table=table)
+    table = KeyedTable(spark, str(tmp_path / "table"), "id")
+    job = partial(keep_latest_records, schema={"id": "string", "v": "string"}, table=table)
     # Made-up responses; the last is cut off on purpose.
     feed(job, frame(RESPONSE_SCHEMA, (1, 1, 1, TUESDAY, 200, '{"data": [{"id": "a"}, {"id": "b"}, {"v": "x"}]}')))
     late = (2, 2, 1, MONDAY, 200, '{"data": [{"id": "a", "v": "old"}]}')

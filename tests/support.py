@@ -15,10 +15,11 @@ def bag(rows, *columns):
 
 
 def connect(folder):
-    """A DuckDB connection with one view per Parquet file of the folder."""
+    """A DuckDB connection with one view per Parquet table of the folder, be it a file or a folder."""
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
-        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 

@@ -5,7 +5,14 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.runtime import broadcast_if_small, checkpoint_with, concurrently, shared_folder, work_folder
+from starforge.runtime import (
+    broadcast_if_small,
+    broadcast_limit,
+    checkpoint_with,
+    concurrently,
+    shared_folder,
+    work_folder,
+)
 from starforge.storage.scratch import Scratch
 from tests.support import final_plan
 
@@ -15,9 +22,10 @@ def test_work_happens_in_the_configured_shared_folder(spark):
     assert work_folder(spark, "job") != work_folder(spark, "job")
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 
@@ -35,6 +43,12 @@ def test_a_summary_is_broadcast_only_if_it_measures_small(spark, configure, size
     assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
 
 
+@pytest.mark.parametrize("setting, size", [("-1", -1), ("100b", 100), ("2k", 2048), ("10MB", 10 * 2**20)])
+def test_the_broadcast_limit_is_read_in_any_unit(spark, configure, setting, size):
+    configure({"spark.sql.autoBroadcastJoinThreshold": setting})
+    assert broadcast_limit(spark) == size
+
+
 def test_a_failed_job_is_raised_after_the_others_have_finished(spark):
     failed, finished = Event(), []
 
