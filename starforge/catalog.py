@@ -1,0 +1,32 @@
+"""The ready-made jobs by name, for listing and running them from the command line."""
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starforge import sales, wholesale
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every public function of the sales and wholesale packages that takes `spark` and `folder`."""
+    jobs = {}
+    for package in (sales, wholesale):
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            jobs.update(inspect.getmembers(importlib.import_module(found.name), _is_job))
+    return jobs
+
+
+def purpose(job: Job) -> str:
+    return inspect.getdoc(job).splitlines()[0]
+
+
+def _is_job(member: object) -> bool:
+    is_public_function = inspect.isfunction(member) and not member.__name__.startswith("_")
+    return is_public_function and list(inspect.signature(member).parameters) == ["spark", "folder"]

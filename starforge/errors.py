@@ -13,5 +13,9 @@ class UnencodableTextError(ValueError):
     """Some text cannot be written in the encoding asked for."""
 
 
+class UnfinishedTableError(FileNotFoundError):
+    """A table is still being written, or its last write failed."""
+
+
 class ServiceError(RuntimeError):
     """A paged service refused the sign-in or gave no usable first page."""

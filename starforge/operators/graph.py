@@ -7,9 +7,8 @@ pass at most.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.numbers import or_zero
@@ -24,25 +23,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     itself and its neighbours in a pseudo-random order, which shrinks every component by a constant
     factor per pass, be it a long chain or a star.
     """
-    edges = checkpoint(edges.toDF("a", "b"))
-    labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    labels = labels.withColumn("label", F.col("node"))
-    for step in count():
-        merges = checkpoint(_first_neighbours(edges, step))
-        labels = checkpoint(_relabel(labels, "label", merges))
-        a, b = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    edges, passes = checkpoint(edges.toDF("a", "b")), []
+    while not passes or not edges.isEmpty():
+        merges = checkpoint(_first_neighbours(edges, step=len(passes)))
         contracted = _relabel(_relabel(edges, "a", merges), "b", merges).where("a <> b")
-        edges, left = checkpoint_with(contracted.select(a, b).distinct(), edges=F.count("*"))
-        if not left["edges"]:
-            break
-    components = labels.groupBy("label").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
+        edges = checkpoint(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        passes.append(merges)
+
+    # Going back from the last and smallest pass joins the table of all nodes only once.
+    labels = passes.pop()
+    for merges in reversed(passes):
+        labels = _relabel(merges, "new", labels)
+    labels = checkpoint(labels.selectExpr("old AS node", "new AS label"))
+    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return null_safe_join(labels, components, ["label"]).drop("label")
 
 
 def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    def rank(node: str):
+    """Per node, `old`, the first of itself and its neighbours in this step's order, `new`."""
+
+    def rank(node: str) -> Column:
         # Going by the nodes' own order first collapses stars around a least node at once.
         draw = F.xxhash64(node, F.lit(step)) if step else F.lit(0)
         return F.struct(draw.alias("draw"), F.col(node).alias("node"))
@@ -54,8 +54,9 @@ def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.withColumnRenamed("old", column), column, "left")
-    return joined.withColumn(column, F.coalesce("new", column)).drop("new")
+    """Replace the nodes in `column` by what `merges` turns them into, if it has them."""
+    joined = rows.join(merges.selectExpr(f"old AS {column}", "new AS merged"), column, "left")
+    return joined.withColumn(column, F.coalesce("merged", column)).drop("merged")
 
 
 def roll_up(nodes: DataFrame, key: str, parent: str, values: Sequence[str]) -> DataFrame:

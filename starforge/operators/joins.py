@@ -28,7 +28,11 @@ def null_safe_join(
     how: str = "inner",
     right_on: Sequence[str] | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which null matches null. Keeps the left side's keys."""
+    """An inner, left, semi or anti join in which null matches null. Keeps the left side's keys.
+
+    It is also the join to use against an aggregate of a hot key. A plain join would reuse the
+    aggregate's partitioning, and Spark splits hot keys only where it has shuffled both sides.
+    """
     hidden = [f"_right_key_{position}" for position in range(len(on))]
     right = right.withColumnsRenamed(dict(zip(right_on or on, hidden, strict=True)))
     return left.join(right, keys_match(on, hidden, null_safe=True), how).drop(*hidden)

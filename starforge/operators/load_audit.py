@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.functions.conditions import all_labels
+from starforge.functions.conditions import all_labels, all_of
 from starforge.functions.numbers import or_zero
 from starforge.model import Fact
 from starforge.operators.joins import null_safe_join
+from starforge.operators.rows import latest_per_key
 from starforge.runtime import broadcast_if_small
 
 
@@ -19,17 +20,33 @@ def with_missing_dimensions(
 ) -> DataFrame:
     """List in `missing_dimensions` those that hadn't been sent the row's key by the row's time.
 
-    The list is empty for a row that the load accepts.
+    The list is empty for a row that the load accepts. `members_known_now` tells whether all the
+    row's keys were delivered in the end.
     """
-    missing, looked_up = {}, rows
+    looked_up, since = rows, {}
     for link in fact.links:
         name, keys = link.dimension.name, link.dimension.natural_key
-        since = f"_known_to_{name}"
-        known = deliveries[name].groupBy(*keys).agg(F.min(time).alias(since))
+        since[name] = f"_known_to_{name}"
+        known = deliveries[name].groupBy(*keys).agg(F.min(time).alias(since[name]))
         looked_up = null_safe_join(looked_up, known, link.columns, "left", right_on=keys)
-        missing[name] = F.isnull(since) | (F.col(since) > F.col(time))
-    listed = all_labels(dict(sorted(missing.items()))).alias("missing_dimensions")
-    return looked_up.select(*rows.columns, listed)
+    missing = {name: F.isnull(at) | (F.col(at) > F.col(time)) for name, at in sorted(since.items())}
+    return looked_up.select(
+        *rows.columns,
+        all_labels(missing).alias("missing_dimensions"),
+        all_of(map(F.isnotnull, since.values())).alias("members_known_now"),
+    )
+
+
+def slices_to_resend(checked: DataFrame, column: str, time: str) -> DataFrame:
+    """The slices of `with_missing_dimensions` whose last load rejected rows that would pass now."""
+    rejected = F.col("missing_dimensions") != ""
+    counts = {
+        "received": F.count("*"),
+        "rejected": F.count_if(rejected),
+        "recoverable": F.count_if(rejected & F.col("members_known_now")),
+    }
+    loads = checked.groupBy(column, time).agg(*(count.alias(name) for name, count in counts.items()))
+    return latest_per_key(loads, [column], [time, *counts], [time]).where("recoverable > 0")
 
 
 def slice_balance(checked: DataFrame, column: str, time: str) -> DataFrame:

@@ -37,6 +37,14 @@ def overtaken_slices(stored: DataFrame, batch: DataFrame, column: str, version:
     return both.where(F.col("_sent") > F.col(version)).select(column)
 
 
+def slice_fingerprints(rows: DataFrame, column: str) -> DataFrame:
+    """Per slice, a `row_count` and a `digest` that don't depend on the order of its rows."""
+    # The hash skips nulls, so without the flags a value could move to a null's column unnoticed.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    digest = F.sum(row_hash.cast("decimal(38,0)"))
+    return rows.groupBy(column).agg(F.count("*").alias("row_count"), digest.alias("digest"))
+
+
 def _newest_versions(rows: DataFrame, column: str, version: str) -> DataFrame:
     return rows.groupBy(column).agg(F.max(version).alias(version))
 

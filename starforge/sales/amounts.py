@@ -30,6 +30,12 @@ def sold_lines(tables: SalesTables) -> DataFrame:
     return tables.source("order_details").join(tables.source("orders"), "order_id")
 
 
+def ordered_products(tables: SalesTables) -> DataFrame:
+    """Each product of each order once, with that order's columns."""
+    products = tables.source("order_details").select("order_id", "product_id").dropna().distinct()
+    return products.join(tables.source("orders"), "order_id")
+
+
 def with_category(lines: DataFrame, tables: SalesTables) -> DataFrame:
     """Add the product's `category_id`, null if the product is unknown."""
     return lines.join(tables.source("products").select("product_id", "category_id"), "product_id", "left")

@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.history import lookup_as_of
-from starforge.operators.load_audit import slice_balance, slice_changes, with_missing_dimensions
+from starforge.operators.load_audit import (
+    slice_balance,
+    slice_changes,
+    slices_to_resend,
+    with_missing_dimensions,
+)
 from starforge.runtime import work_folder
 from starforge.sales.model import DIMENSIONS, ORDER_LINES, PRODUCTS, SILVER_FACT_SCHEMA
-from starforge.sales.tables import DELIVERY_ORDER, SalesTables
+from starforge.sales.tables import SalesTables
+from starforge.sources.deliveries import RUN_ORDER
 from starforge.storage.table import save_table
 
 # What makes two order lines the same. Stock is left out, since it changes with every run.
@@ -16,7 +22,7 @@ LINE_IDENTITY = ("order_id", "product_id", "shipped_date", "unit_price", "quanti
 def fact_lookup_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the fact rows that a load would leave out, with the dimensions that lack a key."""
     rejects = _checked_rows(SalesTables(spark, folder)).where("missing_dimensions <> ''")
-    return save_table(rejects, work_folder(spark, "rejects"))
+    return save_table(rejects.drop("members_known_now"), work_folder(spark, "rejects"))
 
 
 def fact_load_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,6 +30,14 @@ def fact_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return slice_balance(_checked_rows(SalesTables(spark, folder)), "order_date", "run_at")
 
 
+def fact_dates_to_resend(spark: SparkSession, folder: str) -> DataFrame:
+    """The order dates that would gain rows if sent again, because their late members have come.
+
+    Rejected rows aren't retried, so they stay out of the fact until their whole date comes again.
+    """
+    return slices_to_resend(_checked_rows(SalesTables(spark, folder)), "order_date", "run_at")
+
+
 def fact_run_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The order lines that each run added to or removed from a date that was sent before."""
     return slice_changes(SalesTables(spark, folder).fact_rows(), "order_date", "run_at", LINE_IDENTITY)
@@ -33,7 +47,7 @@ def fact_as_of_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivered fact row with its product's name and status at load time, and today."""
     tables = SalesTables(spark, folder)
     rows = tables.fact_rows().select("run_at", "order_id", "order_date", "product_id", "quantity")
-    found = lookup_as_of(rows, tables.deliveries(PRODUCTS), PRODUCTS, *DELIVERY_ORDER)
+    found = lookup_as_of(rows, tables.deliveries(PRODUCTS), PRODUCTS, *RUN_ORDER)
     return found.withColumnsRenamed({"product_name_then": "name_then", "product_name_now": "name_now"})
 
 

@@ -9,7 +9,7 @@ from starforge.operators.joins import null_safe_join
 from starforge.operators.ordering import assign_keys
 from starforge.operators.rows import union_all
 from starforge.runtime import broadcast_if_small, checkpoint, checkpoint_with
-from starforge.sales.amounts import last_order_date, sold_lines
+from starforge.sales.amounts import last_order_date, ordered_products
 from starforge.sales.tables import SalesTables
 
 HELD_OUT_DAYS = 180
@@ -30,19 +30,18 @@ PURCHASE = ["customer_id", "item"]
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Five new products per customer, learned without the last 180 days so those can judge them."""
     tables = SalesTables(spark, folder)
-    lines = sold_lines(tables).where(F.col("order_date") <= last_order_date(tables) - HELD_OUT_DAYS)
-    return recommend(lines.dropna(subset=["customer_id", "product_id"]))
+    is_training = F.col("order_date") <= last_order_date(tables) - HELD_OUT_DAYS
+    return recommend(ordered_products(tables).where(is_training & F.isnotnull("customer_id")))
 
 
-def recommend(lines: DataFrame) -> DataFrame:
-    """Rank the products that each customer hasn't bought, and keep the best five.
+def recommend(purchases: DataFrame) -> DataFrame:
+    """From one row per order and product, rank what each customer hasn't bought and keep the best five.
 
     A product's score is its share of buyers plus its affinity: how many more baskets with it the
     customer's purchases predict than chance would. The result is the exact top five without scoring
     every pair, since a product without affinity can only place among the five most popular left.
     """
-    items = lines.selectExpr("customer_id", "order_id AS basket", "product_id AS item")
-    items = checkpoint(items.distinct())
+    items = checkpoint(purchases.selectExpr("customer_id", "order_id AS basket", "product_id AS item"))
     bought = checkpoint(items.groupBy(PURCHASE).count())
     customers, found = checkpoint_with(
         bought.groupBy("customer_id").agg(F.count("*").alias("products")), customers=F.count("*")

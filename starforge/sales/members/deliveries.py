@@ -20,7 +20,8 @@ from starforge.operators.placeholders import (
 from starforge.operators.rows import key_text, union_all
 from starforge.runtime import checkpoint, concurrently, work_folder
 from starforge.sales.model import CUSTOMERS, DIMENSIONS, ORDER_LINES, SALES
-from starforge.sales.tables import DELIVERY_ORDER, SalesTables
+from starforge.sales.tables import SalesTables
+from starforge.sources.deliveries import RUN_ORDER
 from starforge.storage.dimension_table import DimensionTable
 
 
@@ -46,7 +47,7 @@ def dimension_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version that each customer's tracked values went through, and when it held."""
     deliveries = SalesTables(spark, folder).deliveries(CUSTOMERS)
-    return member_versions(deliveries, CUSTOMERS, *DELIVERY_ORDER)
+    return member_versions(deliveries, CUSTOMERS, *RUN_ORDER)
 
 
 def dimension_inferred_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +79,7 @@ def load_with_placeholders(
     stored = DimensionTable(spark, path, allowing_placeholders(dimension), schema)
     for run_at in run_times:
         in_run = F.col("run_at") == time_literal(run_at)
-        members = batch_members(deliveries.where(in_run), dimension, DELIVERY_ORDER)
+        members = batch_members(deliveries.where(in_run), dimension, RUN_ORDER)
         incoming = with_placeholders(members, uses.where(in_run), link, run_at)
         stored.merge(incoming, fill_placeholders(dimension, run_at))
     return stored

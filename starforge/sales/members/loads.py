@@ -20,8 +20,9 @@ from starforge.operators.dimensions import (
 from starforge.operators.joins import null_safe_join
 from starforge.runtime import work_folder
 from starforge.sales.model import CUSTOMERS, PRODUCTS, SUPPLIERS
-from starforge.sales.tables import DELIVERY_ORDER, SalesTables
+from starforge.sales.tables import SalesTables
 from starforge.schemas import schema_of
+from starforge.sources.deliveries import RUN_ORDER
 from starforge.storage.dimension_table import DimensionTable
 
 CUSTOMER_STAGING_VIEW = "stg_clientes"
@@ -43,7 +44,7 @@ def dimension_new_members(spark: SparkSession, folder: str) -> DataFrame:
     tables = SalesTables(spark, folder)
     stored = _first_load(PRODUCTS, tables.source("products"))
     highest = max_key(stored.read(), PRODUCTS)
-    incoming = batch_members(tables.deliveries(PRODUCTS), PRODUCTS, DELIVERY_ORDER)
+    incoming = batch_members(tables.deliveries(PRODUCTS), PRODUCTS, RUN_ORDER)
     stored.merge(new_members(incoming, stored.read(), PRODUCTS))
     added = stored.read().where(F.col(PRODUCTS.surrogate_key) > highest)
     return added.select(PRODUCTS.surrogate_key, *PRODUCTS.member_columns)
@@ -56,16 +57,16 @@ def dimension_changed_members(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = SalesTables(spark, folder)
     stored = tables.source("customers")
-    incoming = batch_members(tables.deliveries(CUSTOMERS), CUSTOMERS, DELIVERY_ORDER)
+    incoming = batch_members(tables.deliveries(CUSTOMERS), CUSTOMERS, RUN_ORDER)
     matched_members(incoming, stored, CUSTOMERS).createOrReplaceTempView(CUSTOMER_STAGING_VIEW)
-    return tracked_differences(incoming, stored, CUSTOMERS)
+    return tracked_differences(spark.table(CUSTOMER_STAGING_VIEW), stored, CUSTOMERS)
 
 
 def dimension_update_tracked(spark: SparkSession, folder: str) -> DataFrame:
     """Overwrite the suppliers that changed, insert none, and return the whole dimension."""
     tables = SalesTables(spark, folder)
     stored = _first_load(SUPPLIERS, tables.source("suppliers"))
-    stored.upsert(tables.deliveries(SUPPLIERS), DELIVERY_ORDER, insert=False)
+    stored.upsert(tables.deliveries(SUPPLIERS), RUN_ORDER, insert=False)
     return stored.read()
 
 
@@ -73,7 +74,7 @@ def dimension_upsert_null_safe(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert customers, counting changes to or from null too, and tell each member's `action`."""
     tables, key = SalesTables(spark, folder), CUSTOMERS.surrogate_key
     stored = _first_load(replace(CUSTOMERS, null_safe=True), tables.source("customers"))
-    changes = stored.upsert(tables.deliveries(CUSTOMERS), DELIVERY_ORDER)
+    changes = stored.upsert(tables.deliveries(CUSTOMERS), RUN_ORDER)
     return stored.read().join(changes.actions(), key, "left").fillna({"action": "unchanged"})
 
 

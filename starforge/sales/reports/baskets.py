@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.baskets import frequent_pairs, frequent_sets
 from starforge.runtime import checkpoint
-from starforge.sales.amounts import sold_lines
+from starforge.sales.amounts import ordered_products
 from starforge.sales.tables import SalesTables
 
 MIN_PAIR_BASKETS = 3
@@ -38,6 +38,5 @@ def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _basket_items(tables: SalesTables) -> tuple[DataFrame, int]:
-    lines = sold_lines(tables).selectExpr("order_id AS basket", "product_id AS item")
-    items = checkpoint(lines.where("item IS NOT NULL").distinct())
+    items = checkpoint(ordered_products(tables).selectExpr("order_id AS basket", "product_id AS item"))
     return items, items.select("basket").distinct().count()

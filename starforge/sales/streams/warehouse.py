@@ -9,8 +9,9 @@ from starforge.functions.numbers import total
 from starforge.runtime import work_folder
 from starforge.sales.amounts import revenue
 from starforge.sales.model import CUSTOMERS, ORDER_LINES, SALES, SILVER_FACT_SCHEMA
-from starforge.sales.tables import DELIVERY_ORDER, SalesTables
+from starforge.sales.tables import SalesTables
 from starforge.schemas import schema_of
+from starforge.sources.deliveries import RUN_ORDER
 from starforge.storage.sliced import SlicedTable
 from starforge.storage.warehouse import Warehouse
 from starforge.streaming.dimensions import UnorderedDimension
@@ -52,7 +53,7 @@ def stream_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the customer dimension current from member rows in any order, with stable surrogates."""
     work, rows = work_folder(spark, "customers"), SalesTables(spark, folder).deliveries(CUSTOMERS)
     path = f"{work}/{CUSTOMERS.name}"
-    customers = UnorderedDimension(spark, path, CUSTOMERS, schema_of(rows), *DELIVERY_ORDER)
+    customers = UnorderedDimension(spark, path, CUSTOMERS, schema_of(rows), *RUN_ORDER)
     replay([rows], customers.maintain, work)
     return customers.read()
 

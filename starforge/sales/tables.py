@@ -15,7 +15,7 @@ from starforge.operators.wide import denormalize, split_star
 from starforge.sales.model import DIMENSIONS, ORDER_LINES, SALES, SILVER_FACT_SCHEMA, SOURCES
 from starforge.schemas import Schema, ddl
 from starforge.sources.databases import ParquetDatabase
-from starforge.sources.deliveries import RecordedRuns
+from starforge.sources.deliveries import RUN_ORDER, RecordedRuns
 from starforge.sources.layers import Layer
 from starforge.sources.pages import RESPONSE_SCHEMA
 from starforge.sources.stacked import StackedLayer
@@ -24,8 +24,6 @@ from starforge.storage.paths import literal_glob
 DATABASE_PREFIX = "oltp_"
 # When the database dump counts as loaded; the recorded runs come after it.
 SNAPSHOT_TIME = datetime(2025, 1, 1)
-# Of a member's recorded rows, the last in this order is the newest.
-DELIVERY_ORDER = ("run_at", "row_id")
 
 _RUN_COLUMNS = {"run_at": "timestamp_ntz", "file_path": "string", "modified_at": "timestamp_ntz"}
 
@@ -100,7 +98,7 @@ class SalesTables:
     def deliveries(self, dimension: Dimension) -> DataFrame:
         """The recorded rows of one dimension."""
         own = self.dimension_rows().where(F.col("dim_name") == dimension.name)
-        return own.select(*SALES.silver_schema(dimension.name), *DELIVERY_ORDER)
+        return own.select(*SALES.silver_schema(dimension.name), *RUN_ORDER)
 
     def runs(self) -> RecordedRuns:
         return RecordedRuns.stack(self.dimension_rows(), {ORDER_LINES.name: self.fact_rows()})

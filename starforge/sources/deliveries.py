@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import time_literal
 from starforge.model import StarModel
-from starforge.operators.file_versions import unseen
+from starforge.operators.file_versions import unseen, with_seen
 from starforge.operators.rows import union_all
-from starforge.runtime import checkpoint_with
+from starforge.runtime import checkpoint, checkpoint_with, concurrently, measure
 from starforge.schemas import Schema
 from starforge.sources.layers import FROM_FILE, POSITION, Layer
 
@@ -71,20 +71,32 @@ class SilverFolder:
     def deliver(self, model: StarModel, entries: DataFrame) -> Delivery:
         facts = [fact.name for fact in model.facts]
         listing = union_all(self._listing(name, name in facts) for name in model.targets)
-        files, found = checkpoint_with(unseen(listing, entries), **_measures())
-        # Spark plans every scan from a list of paths, so these would be gathered in any case.
-        uris = files.groupBy("table_name").agg(F.collect_list("uri")).collect()
-        tables = {name: self._read(paths, model.silver_schema(name), files) for name, paths in uris}
+        listing = checkpoint(with_seen(listing, entries))
+        files = listing.where("NOT seen")
+        found = measure(files, pending=F.collect_set("table_name"), **_measures())
+
+        def read(table: str) -> DataFrame:
+            own = listing.where(F.col("table_name") == table)
+            if own.where("seen").isEmpty():
+                paths = [self.layer.path_of(table)]
+            else:
+                # Files were added beside loaded ones. Spark plans any scan from such a list of paths.
+                paths = [row.uri for row in own.where("NOT seen").select("uri").collect()]
+            return self._read(paths, model.silver_schema(table), files)
+
+        pending = found.pop("pending")
+        tables = dict(zip(pending, concurrently(self.layer.spark, read, pending), strict=True))
         row_order = (_MODIFIED_AT, FROM_FILE, POSITION) if self.newest_wins else ()
         return Delivery(tables, files, row_order=row_order, **found)
 
     def _listing(self, table: str, is_fact: bool) -> DataFrame:
-        files = self.layer.files_at([self.layer.path_of(table)] if self.layer.has(table) else [])
+        paths = [self.layer.path_of(table)] if self.layer.has(table) else []
+        self.layer.require_finished(paths)
         labels = F.lit(table).alias("table_name"), F.lit(is_fact).alias("is_fact")
-        return files.select(*VERSION, "uri", *labels)
+        return self.layer.files_at(paths).select(*VERSION, "uri", *labels)
 
-    def _read(self, uris: list[str], schema: Schema, files: DataFrame) -> DataFrame:
-        found = self.layer.read_paths(uris, schema, with_places=self.newest_wins)
+    def _read(self, paths: list[str], schema: Schema, files: DataFrame) -> DataFrame:
+        found = self.layer.read_paths(paths, schema, with_places=self.newest_wins)
         bad = found.quarantined is not None and found.quarantined.first()
         if bad:
             # Loading the rest would replace whole dates by a part of their rows.

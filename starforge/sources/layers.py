@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.errors import UnfinishedTableError
 from starforge.operators.rows import union_all
 from starforge.schemas import Schema, ddl, empty_frame
 from starforge.sources.delimited import Dialect, apply_schema, scan_records, split_records
@@ -89,14 +90,24 @@ class Layer:
     ) -> TableRead:
         """Read a table with all that stacks on it. What is parsed from text goes through `keep`.
 
-        Finding nothing is an error, and so is finding what a failed or running write leaves: taking
-        that for an empty table would empty the warehouse's dates downstream.
+        Finding nothing is an error: most likely the layer's path is wrong.
         """
         paths = self.stacked_paths(table, others)
-        if not paths or self._is_unfinished(self._name_prefix + table):
-            raise FileNotFoundError(f"there is no complete table at {self.path_of(table)}")
+        if not paths:
+            raise FileNotFoundError(f"there is no table at {self.path_of(table)}")
+        self.require_finished(paths)
         return self.read_paths(paths, schema, keep=keep)
 
+    def require_finished(self, paths: Sequence[str]) -> None:
+        """Refuse what a failed or running write leaves of a table.
+
+        Taking that for the whole table would replace the warehouse's dates by a part of their rows.
+        """
+        for name in map(self._relative, paths):
+            emptied = self.folder.is_claimed(name) and not self.folder.last(f"{literal_glob(name)}/[!_.]*")
+            if emptied or self.folder.exists(f"{name}/_temporary"):
+                raise UnfinishedTableError(f"there is no complete table at {self.folder / name}")
+
     def read_paths(
         self, paths: Sequence[str], schema: Schema, with_places: bool = False, keep: Keep = recompute
     ) -> TableRead:
@@ -106,7 +117,8 @@ class Layer:
             return scan.select(*schema, *(self._place_in_scan() if with_places else ()))
 
         if self.dialect is None:
-            return TableRead(declared(self.spark.read.schema(ddl(schema)).parquet(*map(literal_glob, paths))))
+            reader = self.spark.read.schema(ddl(schema))
+            return TableRead(declared(reader.parquet(*map(literal_glob, paths))))
 
         snapshots, foreign = self._by_origin(paths)
         parts = [
@@ -126,10 +138,11 @@ class Layer:
 
     def write(self, table: str, rows: DataFrame, checked: bool = False) -> None:
         """Replace one table. Pass `checked` for rows already tested with `cannot_hold`."""
+        path = self.folder.claim(self._name_prefix + table)
         if self.dialect is None:
-            rows.write.mode("overwrite").parquet(self.path_of(table))
+            rows.write.mode("overwrite").parquet(path)
         else:
-            write_snapshot(rows, self.path_of(table), self.dialect, checked)
+            write_snapshot(rows, path, self.dialect, checked)
 
     def audit_path(self, name: str) -> str:
         return self.folder / f"_audit/{name}"
@@ -138,12 +151,6 @@ class Layer:
         """Replace a side table, such as a quarantine, that no table's prefix matches."""
         return save_table(rows.hint("rebalance"), self.audit_path(name))
 
-    def _is_unfinished(self, name: str) -> bool:
-        if not self.folder.exists(name):
-            return False
-        has_files = self.folder.last(f"{literal_glob(name)}/[!_.]*") is not None
-        return not has_files or self.folder.exists(f"{name}/_temporary")
-
     def _by_origin(self, paths: Sequence[str]) -> tuple[dict[str, list[str]], list[str]]:
         """Tell the paths inside each of this library's snapshots from those of other systems."""
         complete = {name.partition("/")[0] for name in self.folder.glob(f"*/{HEADER_FILE}")}

@@ -63,10 +63,3 @@ def scan_snapshot(
     )
     missing = {name: F.lit(None).cast(kind) for name, kind in schema.items() if name not in header}
     return reader.csv([literal_glob(each) for each in files or [path]]).withColumns(missing)
-
-
-def read_snapshot(
-    spark: SparkSession, path: str, schema: Schema, dialect: Dialect = LATIN1
-) -> DataFrame:
-    """Read the declared columns of a snapshot by name. A value of another type is an error."""
-    return scan_snapshot(spark, path, schema, dialect).select(*schema)

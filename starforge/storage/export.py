@@ -5,47 +5,36 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from starforge.schemas import ddl, schema_of
 from starforge.storage.paths import Folder, literal_glob
 
 # Written last, so it marks an export as finished: its schema and the table versions it was made from.
 STAMP_FILE = "_export.json"
-# A table up to this size has no partition that would be too much for one task.
-ONE_TASK_BYTES = 32 * 1024 * 1024
 
 
 class Export:
-    """Gzip Parquet at `path`, in one folder per value of `partition_by`."""
+    """Gzip Parquet under `parent` and `name`, in one folder per value of `partition_by`."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
-        self.folder = Folder(spark, path)
-        self.partition_by = list(partition_by)
+    def __init__(self, parent: Folder, name: str, partition_by: Sequence[str] = ()) -> None:
+        self._parent = parent
+        self._name = name
+        self._partition_by = list(partition_by)
+        self.folder = Folder(parent.spark, parent / name)
 
     def made_from(self) -> dict[str, int] | None:
         """The `versions` given to the last write, or None if no write has finished."""
         return self._stamp()["versions"] if self.folder.exists(STAMP_FILE) else None
 
-    def gather(self, rows: DataFrame, size_bytes: int) -> DataFrame:
-        """Bring each partition's rows together, so that not every task writes a file into every folder.
-
-        A large table is rebalanced, which splits a partition with many rows over several tasks. Spark
-        would leave all files of a small one to a single task, so that is spread over the cores.
-        """
-        if not self.partition_by:
-            return rows
-        if size_bytes > ONE_TASK_BYTES:
-            return rows.hint("rebalance", *self.partition_by)
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *self.partition_by)
-
     def write(self, rows: DataFrame, versions: Mapping[str, int]) -> None:
         """Replace the whole export.
 
         The overwrite is static whatever the session says, so no partition of an older export remains.
         """
+        path = self._parent.claim(self._name)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.folder.path, partitionBy=self.partition_by or None, compression="gzip")
+        writer.parquet(path, partitionBy=self._partition_by or None, compression="gzip")
         self.folder.write_line(STAMP_FILE, json.dumps({"schema": schema_of(rows), "versions": versions}))
 
     def read(self) -> DataFrame:

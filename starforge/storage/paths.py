@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Holds an empty file for each subfolder that this library created and may therefore overwrite.
+_CLAIMS = "_claimed"
+
 
 def literal_glob(path: str) -> str:
     """Escape a path for readers that would expand wildcards in it."""
@@ -72,6 +75,17 @@ class Folder:
             stream.close()
         self.publish(draft, name)
 
+    def claim(self, name: str) -> str:
+        """Return the path of a subfolder to overwrite, refusing one that this library didn't create."""
+        if not self.is_claimed(name):
+            if self.exists(name):
+                raise FileExistsError(f"{self / name} comes from elsewhere and will not be overwritten")
+            self.write_line(f"{_CLAIMS}/{name}", "")
+        return self / name
+
+    def is_claimed(self, name: str) -> bool:
+        return self.exists(f"{_CLAIMS}/{name}")
+
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name. Never replaces anything."""
         if self.exists(name):

@@ -12,7 +12,10 @@ from starforge.model import Fact, StarModel
 from starforge.operators.calendar import calendar
 from starforge.operators.facts import is_accepted, lookup_keys, rejected_rows, with_load_time
 from starforge.operators.flatten import Summary, flatten, summarize, with_members
-from starforge.runtime import broadcast_limit, concurrently, side_by_side
+from starforge.operators.skew import SALT, with_salt
+from starforge.operators.slices import delete_slices, keep_slices, slice_fingerprints
+from starforge.runtime import broadcast_limit, checkpoint, concurrently, side_by_side
+from starforge.schemas import schema_of
 from starforge.storage.dimension_table import DimensionTable
 from starforge.storage.export import Export
 from starforge.storage.ledger import Ledger
@@ -20,6 +23,9 @@ from starforge.storage.paths import Folder
 from starforge.storage.sliced import SlicedTable
 from starforge.storage.table import PARTITION, StoredTable
 
+# Exporting a fact up to this size is mostly opening files, which rebalancing would leave to one task.
+SMALL_FACT_BYTES = 4 * 1024 * 1024
+
 # The partition of a fact's draft that holds the rows without a member. It is never published.
 _REJECTED = "rejected"
 
@@ -66,7 +72,7 @@ class Warehouse:
         return StoredTable(self.spark, self.folder / f"audit/rejects/{fact.name}")
 
     def export(self, fact: Fact) -> Export:
-        return Export(self.spark, self.folder / f"export/{fact.name}", fact.export_by)
+        return Export(Folder(self.spark, self.folder / "export"), fact.name, fact.export_by)
 
     def adopt(self, tables: Mapping[str, DataFrame]) -> None:
         """Start from the dimensions and facts of another warehouse, so that no surrogate changes."""
@@ -105,6 +111,25 @@ class Warehouse:
 
         side_by_side(self.spark, swap_in_accepted, set_aside_rejected)
 
+    def load_changed_dates(self, fact: Fact, batch: DataFrame, loaded_at: datetime, batch_name: str) -> None:
+        """`load_fact` for full snapshots: dates whose rows are as last time keep them and their load time.
+
+        One scan fingerprints every date, and only the changed ones are looked up, shuffled and written.
+        A date with rejected rows never counts as unchanged, since its members may have come by now.
+        """
+        stored, date = self.facts[fact.name].table, fact.slice_column
+        fingerprints = StoredTable(self.spark, self.folder / f"audit/fingerprints/{fact.name}")
+        sent = checkpoint(slice_fingerprints(batch.select(fact.batch_columns), date))
+        # Fingerprints are filed under the fact's version, so any write that bypassed them voids them.
+        known = fingerprints.read_or_empty(schema_of(sent), [str(stored.version())])
+        changed = sent.subtract(known)
+        if changed.isEmpty():
+            return
+        self.load_fact(fact, keep_slices(batch, changed, date), loaded_at, batch_name)
+        loaded_whole = delete_slices(sent, self.rejects(fact).read([batch_name]), date)
+        current = delete_slices(known, sent, date).unionByName(loaded_whole).hint("rebalance")
+        fingerprints.overwrite(current.withColumn(PARTITION, F.lit(str(stored.version()))))
+
     def publish_calendar(self, fact: Fact) -> None:
         """Create or replace the fact's calendar view, over the whole range that is stored."""
         stored = self.facts[fact.name]
@@ -134,17 +159,21 @@ class Warehouse:
         return summarize(export.read(), fact.carried)
 
     def rows_to_export(self, fact: Fact) -> DataFrame:
-        """`read_flat`, gathered by the export's partitions.
+        """`read_flat`, gathered by partition so that not every task writes a file into every folder.
 
         Spark broadcasts the small dimensions. Joining them after the last shuffle keeps their
         attributes from crossing the network once per fact row.
         """
-        small, large = {}, {}
-        for name, members in self.read_dimensions(fact).items():
-            if self.dimensions[name].table.size_bytes() <= broadcast_limit(self.spark):
-                small[name] = members
-            else:
-                large[name] = members
-        rows = with_members(self.read_fact(fact), fact, large)
-        gathered = self.export(fact).gather(rows, self.facts[fact.name].table.size_bytes())
-        return with_members(gathered, fact, small).select(fact.flat_columns)
+        if not fact.export_by:
+            return self.read_flat(fact)
+        members, limit = self.read_dimensions(fact), broadcast_limit(self.spark)
+        small = {name: members[name] for name in members if self.dimensions[name].table.size_bytes() <= limit}
+        large = {name: members[name] for name in members if name not in small}
+
+        rows, cores = self.read_fact(fact), self.spark.sparkContext.defaultParallelism
+        if self.facts[fact.name].table.size_bytes() <= SMALL_FACT_BYTES:
+            rows = with_members(rows, fact, large).repartition(cores, *fact.export_by)
+        else:
+            salted = with_salt(rows, fact.export_by, cores)
+            rows = with_members(salted, fact, large).hint("rebalance", *fact.export_by, SALT)
+        return with_members(rows, fact, small).select(fact.flat_columns)

@@ -4,6 +4,7 @@ import pytest
 
 from starforge import calendar, delete_slices, flatten, load_fact, summarize
 from starforge.operators.facts import lookup_keys, rejected_rows
+from starforge.operators.integrity import audit_star
 from starforge.operators.slices import newest_slices
 from tests.shop import JAN_1, JAN_2, JAN_3, JAN_4, MONDAY, SALE_SCHEMA, SALES, TUESDAY
 from tests.support import bag, final_plan
@@ -46,6 +47,22 @@ def test_flattening_keeps_every_row_and_adds_its_members(frame, dimensions):
     assert bag(flat, "order_id", "code", "note") == bag([(1, "ann", "first"), (2, None, None)])
 
 
+def test_the_audit_counts_repeated_keys_orphans_and_unused_members(frame):
+    members = [("ann", 1), (None, 2), (None, 3), ("bob", 3), ("idle", 5)]
+    rows = frame("customer_key bigint", *zip([1, 1, 2, 3, 9, 9, None]))
+    audit = audit_star(rows, SALES, {"customer": frame("code string, customer_key bigint", *members)})
+    assert audit.first().asDict() == {
+        "dim_name": "customer",
+        "members": 5,
+        "highest_key": 5,
+        "unused_members": 1,
+        "repeated_natural_keys": 1,
+        "repeated_surrogates": 1,
+        "orphan_rows": 3,
+        "sound": False,
+    }
+
+
 def test_the_calendar_agrees_with_python_over_every_kind_of_year(frame):
     first, last = date(1995, 1, 1), date(2023, 12, 31)
     expected = [

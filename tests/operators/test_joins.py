@@ -5,6 +5,7 @@ from starforge import Join, JoinTree, denormalize, split_star
 from starforge.errors import ModelError
 from starforge.operators.joins import drop_matching, join_suffixed, left_join_many, null_safe_join
 from starforge.operators.rows import latest_per_key, union_all
+from starforge.operators.skew import SALT, with_salt
 from starforge.operators.wide import repeated_lookup_keys
 from tests.shop import CUSTOMER_ROWS, ROWS, SALE_ROWS, SHOP, source_tables
 from tests.support import bag, final_plan
@@ -80,6 +81,13 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(configure, skewed):
     assert "skew=true" in final_plan(null_safe_join(skewed, skewed.groupBy("key").count(), ["key"]))
 
 
+def test_salt_splits_a_hot_group_evenly_and_leaves_the_others_whole(skewed):
+    salted = with_salt(skewed, ["key"], tasks=8)
+    pieces = dict(salted.where("key = 0").groupBy(SALT).count().collect())
+    assert pieces == pytest.approx(dict.fromkeys(range(4), 5_000), rel=0.1)
+    assert bag(salted.where("key <> 0"), SALT) == bag([(0,)] * 20_000)
+
+
 def test_tables_stack_by_name(frame):
     stacked = union_all([frame("a int, b int", (1, 2)), frame("b int, a int", (2, 1)), frame("b int", (3,))])
     assert bag(stacked) == bag([(1, 2), (1, 2), (None, 3)])

@@ -65,6 +65,13 @@ def test_other_systems_files_stack_on_a_snapshot_by_prefix(frame, raw, folder, m
     assert bag(found.quarantined, "file_path", "reason") == bag(faults)
 
 
+def test_a_folder_that_came_from_elsewhere_is_not_overwritten(frame, raw, folder):
+    theirs = write_file(folder / "things/theirs.csv", b"id\n1\n")
+    with pytest.raises(FileExistsError, match="things"):
+        raw.write("things", frame(SCHEMA, (2, "ours")))
+    assert theirs.exists()
+
+
 def test_a_table_without_files_is_an_error(raw):
     with pytest.raises(FileNotFoundError, match="orders"):
         raw.read_stacked("orders", SCHEMA)

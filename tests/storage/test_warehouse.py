@@ -3,8 +3,19 @@ from pyspark.sql import functions as F
 
 from starforge import Warehouse
 from starforge.errors import KeyConflictError
-from starforge.storage import export as export_module
-from tests.shop import CUSTOMER_SCHEMA, JAN_1, JAN_2, JAN_3, MONDAY, SALE_SCHEMA, SALES, SHOP, TUESDAY
+from starforge.storage import warehouse as warehouse_module
+from tests.shop import (
+    CUSTOMER_SCHEMA,
+    JAN_1,
+    JAN_2,
+    JAN_3,
+    MONDAY,
+    SALE_SCHEMA,
+    SALES,
+    SHOP,
+    TUESDAY,
+    WEDNESDAY,
+)
 from tests.support import bag, final_plan
 
 MEMBERS = "code string, phone string, note string, customer_key int"
@@ -38,11 +49,34 @@ def test_a_fact_load_computes_each_incoming_row_once(spark, frame, warehouse):
     assert bag(warehouse.rejects(SALES).read()) == bag([("eve", 1, 3, JAN_1, TUESDAY, "customer")])
 
 
+def test_a_snapshot_reloads_only_dates_that_changed_or_had_rejects(frame, warehouse):
+    steady = [(1, JAN_1, "ann", 5), (1, JAN_1, "ann", 5), (3, JAN_3, "late", 1), (4, JAN_3, "ann", 1)]
+    warehouse.load_changed_dates(SALES, frame(SALE_SCHEMA, *steady, (7, None, None, None)), MONDAY, "a")
+    warehouse.load_dimensions({"customer": frame(CUSTOMER_SCHEMA, ("late", None, None))})
+    # The same value has moved to another column, and the other rows come in another order.
+    snapshot = frame(SALE_SCHEMA, (None, None, None, 7), *reversed(steady))
+    warehouse.load_changed_dates(SALES, snapshot, TUESDAY, "b")
+    expected = [(1, MONDAY), (1, MONDAY), (3, TUESDAY), (4, TUESDAY), (None, TUESDAY)]
+    assert bag(warehouse.read_fact(SALES), "order_id", "loaded_at") == bag(expected)
+
+    version = warehouse.facts["sale"].table.version()
+    warehouse.load_changed_dates(SALES, snapshot, WEDNESDAY, "c")
+    assert warehouse.facts["sale"].table.version() == version
+
+
+def test_fingerprints_do_not_outlive_another_write_to_the_fact(frame, warehouse):
+    snapshot = frame(SALE_SCHEMA, (1, JAN_1, "ann", 5))
+    warehouse.load_changed_dates(SALES, snapshot, MONDAY, "a")
+    warehouse.facts["sale"].delete(snapshot)
+    warehouse.load_changed_dates(SALES, snapshot, TUESDAY, "b")
+    assert bag(warehouse.read_fact(SALES), "order_id", "loaded_at") == bag([(1, TUESDAY), (2, MONDAY)])
+
+
 @pytest.mark.parametrize("limit, shuffle_comes_first", [("10m", True), ("-1", False)])
 def test_small_dimensions_are_joined_after_the_export_shuffle(
     warehouse, configure, monkeypatch, limit, shuffle_comes_first
 ):
-    monkeypatch.setattr(export_module, "ONE_TASK_BYTES", 0)
+    monkeypatch.setattr(warehouse_module, "SMALL_FACT_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": limit})
     flat = warehouse.rows_to_export(SALES)
     plan = final_plan(flat)

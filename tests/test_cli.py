@@ -1,25 +1,80 @@
+import shlex
+
 import pytest
 
+from starforge import Warehouse
 from starforge.cli import main
 from starforge.definitions import sql_definition
-from tests.support import connect, write_file
+from starforge.sales.model import ORDER_LINES, SALES
+from tests.support import assert_matches_sql, connect, write_file
 
 
-def test_the_stages_run_one_after_another(spark, small_tables, tmp_path, capsys):
-    def run(command):
-        main(command.split())
+@pytest.fixture
+def run(spark, capsys):
+    def call(command):
+        main(shlex.split(command))
         return capsys.readouterr().out
 
+    return call
+
+
+@pytest.fixture
+def fact_rows(small_tables):
+    return len(connect(small_tables).sql(sql_definition("silver_build")).fetchall())
+
+
+def test_the_stages_run_one_after_another(run, small_tables, fact_rows, tmp_path):
     raw, silver = f"--raw {tmp_path}/raw --raw-format utf8", f"--silver {tmp_path}/silver"
     assert run(f"ingest-database --database {small_tables} --table-prefix oltp_ {raw}").count("landed|") == 8
     # A made-up product list with one broken record.
     write_file(tmp_path / "drop/list.csv", b"product_id;product_name\n-1;Tea\nx;Jam\n")
-    assert "landed 1 records, quarantined 1" in run(f"ingest-folder --folder {tmp_path}/drop --table products {raw}")
+    landing = run(f"ingest-folder --folder {tmp_path}/drop --table products {raw}")
+    assert "landed 1 records, quarantined 1" in landing
     assert [run(f"silver {raw} {silver}") for _ in range(2)] == ["built\n", "skipped: nothing new\n"]
-    expected = len(connect(small_tables).sql(sql_definition("silver_build")).fetchall())
-    assert f"exported {expected} rows of fato_pedidos" in run(f"gold {silver} --warehouse {tmp_path}/gold")
+
+    gold = f"--warehouse {tmp_path}/gold"
+    assert f"exported {fact_rows} rows of fato_pedidos" in run(f"gold {silver} {gold}")
+    assert run(f"check {gold}").count("true|") == 6
+    statement = "SELECT count(*) FROM fato_pedidos JOIN dim_produtos USING (id_dim_produto)"
+    assert f"{fact_rows}|" in run(f"sql {gold} '{statement}'")
+
+
+def test_a_refresh_that_skips_unchanged_dates_keeps_the_export(run, small_tables, fact_rows, tmp_path):
+    stores = f"--raw {tmp_path}/raw --raw-format parquet --silver {tmp_path}/silver --warehouse {tmp_path}/gold"
+    refresh = f"refresh --database {small_tables} --table-prefix oltp_ {stores} --skip-unchanged"
+    assert f"exported {fact_rows} rows" in run(refresh)
+    assert "exported 0 rows" in run(refresh)
+
+
+def test_the_check_fails_on_an_adopted_fact_without_members(spark, run, tmp_path):
+    blank = Warehouse(spark, SALES, str(tmp_path / "blank"))
+    one_row = spark.range(1).toDF("order_id").unionByName(blank.read_fact(ORDER_LINES), True)
+    for name, rows in (blank.read_dimensions(ORDER_LINES) | {ORDER_LINES.name: one_row}).items():
+        rows.write.parquet(str(tmp_path / f"old/{name}.parquet"))
+    run(f"adopt --tables {tmp_path}/old --warehouse {tmp_path}/gold")
+    with pytest.raises(SystemExit, match="faults"):
+        run(f"check --warehouse {tmp_path}/gold")
+
+
+def test_a_job_is_run_by_name_into_a_new_folder(spark, run, small_tables, tmp_path):
+    output = str(tmp_path / "calendar")
+    run(f"run calendar_dimension --tables {small_tables} --output {output}")
+    saved = spark.read.parquet(output).toArrow()
+    assert_matches_sql(saved, sql_definition("calendar_dimension"), small_tables)
+
+
+def test_the_help_tells_what_each_job_is_for(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "--help"])
+    assert "sales_cube: Store sales by year" in capsys.readouterr().out
+
+
+def test_a_schema_is_drafted_from_files(run, tmp_path):
+    # A made-up price list.
+    write_file(tmp_path / "list.csv", b"code;price;since\n007;1.5;2024-02-29\n8;2;\n")
+    assert run(f"draft-schema --folder {tmp_path}") == "code: string\nprice: double\nsince: date\n"
 
 
-def test_a_catalog_needs_an_owner(spark):
+def test_a_catalog_needs_an_owner(run):
     with pytest.raises(SystemExit, match="--owner"):
-        main(["discover", "--database", "jdbc:postgresql://example.invalid/shop"])
+        run("discover --database jdbc:postgresql://example.invalid/shop")
