@@ -1,10 +1,12 @@
 """Build and maintain dimensional warehouses on Spark from a declared model."""
 
 from starforge.model import ColumnMatrix, Dimension, Fact, Join, JoinTree, Link, StarModel
+from starforge.model.config import load_model
 from starforge.operators.calendar import calendar
 from starforge.operators.dimensions import update_tracked, upsert_dimension
 from starforge.operators.facts import load_fact
 from starforge.operators.flatten import flatten, summarize
+from starforge.operators.integrity import audit_star
 from starforge.operators.slices import delete_slices
 from starforge.operators.wide import denormalize, split_star
 from starforge.plans.gold import build_gold
@@ -16,6 +18,8 @@ from starforge.sources.databases import JdbcDatabase, ParquetDatabase
 from starforge.sources.delimited import LATIN1, UTF8, Dialect
 from starforge.sources.layers import Layer
 from starforge.storage.warehouse import Warehouse
+from starforge.streaming.runner import StreamRun
+from starforge.streaming.star import refresh_star
 
 __all__ = [
     "LATIN1",
@@ -31,7 +35,9 @@ __all__ = [
     "Link",
     "ParquetDatabase",
     "StarModel",
+    "StreamRun",
     "Warehouse",
+    "audit_star",
     "build_gold",
     "build_session",
     "build_silver",
@@ -42,6 +48,8 @@ __all__ = [
     "ingest_files",
     "ingest_service",
     "load_fact",
+    "load_model",
+    "refresh_star",
     "refresh_warehouse",
     "snapshot_database",
     "split_star",

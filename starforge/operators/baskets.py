@@ -60,6 +60,7 @@ def frequent_sets(items: DataFrame, min_count: int) -> DataFrame:
     paired = broadcast_if_small(level.select(F.explode("items").alias("item")).distinct())
     contents = items.join(paired, "item", "left_semi").groupBy("basket").agg(_sorted_items())
     weighted = contents.where(F.size("content") > 2).groupBy("content").count()
+    # Baskets with the same content are followed as one, weighted by their `count`.
     found = checkpoint(weighted).withColumn("last", F.explode("content"))
     found = _extend(found.withColumn("items", F.array("last")), steps)
 
@@ -74,6 +75,7 @@ def frequent_sets(items: DataFrame, min_count: int) -> DataFrame:
 
 
 def _extend(found: DataFrame, steps: DataFrame) -> DataFrame:
+    """Grow each set found in a basket's `content` by every next item that the basket also holds."""
     longer = found.join(steps, "last").where(F.array_contains("content", F.col("next")))
     items = F.array_append("items", F.col("next")).alias("items")
     return longer.select("content", "count", items, F.col("next").alias("last"))
@@ -88,12 +90,14 @@ def _count(pairs: DataFrame) -> DataFrame:
 
 
 def _pairs_inside(blocks: DataFrame) -> DataFrame:
+    """The pairs whose items stand in the same block. They are counted before any shuffle."""
     firsts = blocks.select("content", F.posexplode("content").alias("position", "item_a"))
     later = F.slice("content", F.col("position") + 2, F.size("content"))
     return firsts.select("item_a", F.explode(later).alias("item_b"))
 
 
 def _pairs_across(blocks: DataFrame) -> DataFrame:
+    """The pairs whose items stand in two blocks of one basket; each two blocks are a row of their own."""
     partner = F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block")
     later = blocks.where("block > 0").select("basket", partner, F.col("content").alias("others"))
     tiles = later.join(blocks, ["basket", "block"])
@@ -114,6 +118,7 @@ def _count_with_probes(sized: DataFrame, min_count: int, block_items: int) -> Da
     blocks = rest.groupBy("basket", block).agg(_sorted_items())
     met = checkpoint(_count(_pairs_inside(blocks).unionByName(_pairs_across(blocks))))
 
+    # A pair was missed in exactly those baskets that were set aside for one of its items.
     in_large = sized.where("size IS NOT NULL").select("basket", "item")
     hits = union_all(
         met.select(PAIR)

@@ -12,7 +12,7 @@ DAY = "calendar_date"
 
 def days_spanned(rows: DataFrame, column: str) -> Column:
     """A scalar subquery for the array of all days from the least to the greatest date."""
-    return rows.agg(date_series(F.to_date(F.min(column)), F.to_date(F.max(column)))).scalar()
+    return rows.agg(_span(column)).scalar()
 
 
 def each_day(groups: DataFrame, days: Column) -> DataFrame:
@@ -34,11 +34,14 @@ def calendar(rows: DataFrame, column: str) -> DataFrame:
         "week": sunday_week(DAY),
         "day_of_year": F.dayofyear(DAY),
     }
-    span = date_series(F.to_date(F.min(column)), F.to_date(F.max(column)))
-    days = rows.agg(span.alias("days")).select(F.explode("days").alias(DAY))
+    days = rows.agg(_span(column).alias("days")).select(F.explode("days").alias(DAY))
     return days.select(
         DAY,
         *(number.cast("bigint").alias(name) for name, number in numbers.items()),
         *(F.trunc(DAY, unit).alias(f"first_day_of_{unit}") for unit in ("month", "quarter", "year")),
         week_ending_on(DAY).alias("week_ending_on"),
     )
+
+
+def _span(column: str) -> Column:
+    return date_series(F.to_date(F.min(column)), F.to_date(F.max(column)))

@@ -43,7 +43,7 @@ def stored_value(attribute: str) -> Column:
 def overwrite_tracked(dimension: Dimension) -> UpdateRule:
     """If any tracked attribute changed, all of them take the incoming values, nulls included."""
     incoming = {name: F.col(name) for name in dimension.tracked}
-    applies = changed(((stored_value(n), new) for n, new in incoming.items()), dimension.null_safe)
+    applies = changed(((stored_value(name), new) for name, new in incoming.items()), dimension.null_safe)
     if not dimension.null_safe:
         # As in a SQL MERGE on `=`, the null member is never updated.
         applies &= all_of(F.isnotnull(key) for key in dimension.natural_key)
@@ -188,6 +188,7 @@ def find_changes(
     touched = pairs.where(F.when(is_new, insert).otherwise(rule.applies))
     touched = checkpoint(touched.withColumns(values).select(dimension.columns))
 
+    # One pass counts the changes and finds the highest surrogate in use.
     inserts, updates, highest = measure(
         union_all([touched.select(is_new.alias("is_new")), before.select(surrogate)]),
         inserts=F.count_if("is_new"),

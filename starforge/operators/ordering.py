@@ -71,16 +71,18 @@ def rank_scores(rows: DataFrame, measures: Mapping[str, Column], levels: int) ->
     values = rows.select(F.posexplode(F.array(*measures.values())).alias("measure", "value"))
     counted = values.groupBy("measure", "value").count()
     ranked, totals = running_sums(counted, [F.asc("measure"), F.asc("value")], {"upto": F.col("count")})
+
+    # The running sum passes through all measures in turn, and each of them counts every row once.
     row_count = totals["upto"] // len(measures) or 1
     smaller = F.col("upto") - F.col("count") - F.col("measure").cast("bigint") * row_count
-    steps = F.call_function("div", smaller * levels, F.lit(row_count))
-    starts = ranked.groupBy("measure", steps.alias("steps")).agg(F.min("value")).collect()
-
-    def score(at: int, value: Column) -> Column:
-        reached = [F.when(value >= least, steps + 1) for of, steps, least in starts if of == at]
-        return F.array_max(F.array(F.lit(1), *reached))
-
-    return rows.withColumns({name: score(at, measures[name]) for at, name in enumerate(measures)})
+    level = F.call_function("div", smaller * levels, F.lit(row_count)) + 1
+    thresholds = ranked.groupBy("measure", level.alias("level")).agg(F.min("value").alias("least")).collect()
+
+    scores = {}
+    for position, (name, value) in enumerate(measures.items()):
+        reached = [F.when(value >= row.least, row.level) for row in thresholds if row.measure == position]
+        scores[name] = F.array_max(F.array(F.lit(1), *reached))
+    return rows.withColumns(scores)
 
 
 def _in_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:

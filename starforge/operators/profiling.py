@@ -21,11 +21,11 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each table is read once. Equal values are counted before the shuffle and examined once after it.
     """
-    column = ["table_name", "column_name", "is_text"]
-    listed = [(t, n, kind == "string") for t, rows in tables.items() for n, kind in rows.dtypes]
     spark = next(iter(tables.values())).sparkSession
+    column = {"table_name": "string", "column_name": "string", "is_text": "boolean"}
+    listed = [(table, name, kind == "string") for table in tables for name, kind in tables[table].dtypes]
     # One weightless cell per column makes sure that an empty table is reported too.
-    declared = report_frame(spark, listed, dict(zip(column, ["string", "string", "boolean"])))
+    declared = report_frame(spark, listed, column)
     cells = union_all(_cells(name, rows) for name, rows in tables.items())
     counted = cells.groupBy(*column, "value").count().unionByName(declared, allowMissingColumns=True)
 
@@ -39,7 +39,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         "quoted_count": rows_where(value.rlike(NEEDS_QUOTES)),
         "max_length": F.max(F.length(value)).cast("bigint"),
     }
-    profile = counted.groupBy(column).agg(
+    profile = counted.groupBy(*column).agg(
         total("count").alias("row_count"),
         rows_where(value.isNull()).alias("null_count"),
         F.count(value).alias("distinct_count"),
@@ -49,6 +49,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _cells(table: str, rows: DataFrame) -> DataFrame:
+    """One row per cell of a table, with its `value` as text."""
     # Adding zero turns -0.0 into 0.0, which would otherwise be spelled as another value.
     spelled = [
         (F.col(name) + 0.0 if kind in ("float", "double") else F.col(name)).cast("string").alias(name)
@@ -70,7 +71,7 @@ def latin1_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         "first_code_point": text.first_code_point_beyond_latin1("value"),
     }
     return values.where(text.beyond_latin1("value")).select(
-        "row_key", "column_name", *(each.cast("bigint").alias(n) for n, each in findings.items())
+        "row_key", "column_name", *(found.cast("bigint").alias(name) for name, found in findings.items())
     )
 
 
@@ -97,19 +98,19 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
     A first pass keeps a fixed-size summary of frequent items, which can name too many candidates
     but misses none. The second counts only those, so rare values are never shuffled.
     """
-    summary = rows.stat.freqItems(list(columns), share / 2).first()
-    counted = [
-        F.struct(
+    frequent = dict(zip(columns, rows.stat.freqItems(list(columns), share / 2).first(), strict=True))
+
+    def candidate(name: str) -> Column:
+        is_frequent = F.col(name).isin([value for value in frequent[name] if value is not None])
+        return F.struct(
             F.lit(name).alias("column_name"),
-            (F.isnull(name) | is_candidate).alias("is_candidate"),
-            F.when(is_candidate, F.col(name).cast("string")).alias("key_value"),
+            (F.isnull(name) | is_frequent).alias("is_candidate"),
+            F.when(is_frequent, F.col(name).cast("string")).alias("key_value"),
         )
-        for name, found in zip(columns, summary)
-        for is_candidate in [F.col(name).isin([value for value in found if value is not None])]
-    ]
+
     table_rows = rows.agg(F.count("*")).scalar()
     return (
-        rows.select(F.inline(F.array(*counted)))
+        rows.select(F.inline(F.array(*map(candidate, columns))))
         .where("is_candidate")
         .groupBy("column_name", "key_value")
         .agg(F.count("*").alias("key_rows"))
@@ -125,10 +126,9 @@ def compare_tables(
 
     `status` is `<name>_only`, `same` or `different`, and the last has `differing_columns`.
     """
-    (first, left), (second, right) = (
-        (name, rows.select(*keys, F.struct(*compared).alias(name))) for name, rows in tables.items()
-    )
-    differing = all_labels({n: ~F.col(first)[n].eqNullSafe(F.col(second)[n]) for n in compared})
+    first, second = tables
+    left, right = (tables[side].select(*keys, F.struct(*compared).alias(side)) for side in (first, second))
+    differing = all_labels({name: ~F.col(first)[name].eqNullSafe(F.col(second)[name]) for name in compared})
     status = first_label(
         {
             f"{first}_only": F.isnull(second),

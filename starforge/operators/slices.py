@@ -25,7 +25,7 @@ def delete_slices(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
 
 
 def newest_slices(rows: DataFrame, column: str, version: str, among: DataFrame | None = None) -> DataFrame:
-    """The rows that have their slice's greatest `version`, judged `among` other rows if given."""
+    """The rows that have their slice's greatest `version`, looked for `among` other rows if given."""
     newest = _newest_versions(rows if among is None else among, column, version)
     return null_safe_join(rows, _per_slice(newest, column), [column, version], "left_semi")
 

@@ -74,9 +74,14 @@ def _label(origin: SourceColumn) -> str:
 
 
 class _WideTable:
-    def __init__(
-        self, tables: Mapping[str, DataFrame], tree: JoinTree, unique: Collection[str] = ()
-    ) -> None:
+    """Builds the joins behind a selection of wide columns.
+
+    Spark drops unused columns by itself, but not unused joins, since it doesn't know which keys are
+    unique. Nor does it remove repeats before a join, which shrinks a dimension's input from all lines
+    to the keys in use.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame], tree: JoinTree, unique: Collection[str] = ()) -> None:
         self._tables = tables
         self._tree = tree
         self._unique = set(unique)
@@ -88,9 +93,10 @@ class _WideTable:
         """Select wide columns under new names, with or without repeated rows."""
         origins = {name: self.origins[column] for name, column in selection.items()}
         rows = self._rows(self._tree, frozenset(origins.values()), distinct)
-        return rows.selectExpr(*(f"{_label(o)} AS {quoted(name)}" for name, o in origins.items()))
+        return rows.selectExpr(*(f"{_label(origin)} AS {quoted(name)}" for name, origin in origins.items()))
 
     def _rows(self, tree: JoinTree, needed: frozenset[SourceColumn], distinct: bool) -> DataFrame:
+        """The `needed` columns of a tree, found by taking off its last join."""
         if not tree.joins:
             aliases = (f"{quoted(origin.column)} AS {_label(origin)}" for origin in sorted(needed))
             rows = self._tables[tree.table].selectExpr(*aliases)
@@ -114,6 +120,7 @@ class _WideTable:
     def _joined(
         self, earlier: JoinTree, join: Join, needed: frozenset[SourceColumn], distinct_left: bool
     ) -> DataFrame:
+        """Apply `join` to the `earlier` ones, carrying only its keys and the `needed` columns."""
         left_origins = earlier.columns(self._schemas)
         left_keys = [left_origins[name] for name in join.on]
         right_keys = [SourceColumn(join.table, name) for name in join.right_keys]

@@ -15,8 +15,8 @@ HELD_OUT_MONTHS = 6
 def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast each category's last six months from the earlier ones.
 
-    The `actual` quantity and the plain training mean, `baseline`, stand beside the `forecast` to
-    judge it by. The windows see one row per category and month.
+    The `actual` quantity and the plain training mean, `baseline`, stand beside the `forecast` for
+    comparison. The windows see one row per category and month.
     """
     category, month = Window.partitionBy("category_id"), month_number("month_start")
     is_training = month <= F.max(month).over(category) - HELD_OUT_MONTHS

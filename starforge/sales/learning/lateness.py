@@ -18,7 +18,7 @@ HASHED_FEATURES = 1 << 12
 def late_shipment_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Score the last 365 days' orders with a logistic regression learned from earlier shipments.
 
-    `was_late` is the outcome where it is known, to judge the `risk` by. The features take few
+    `was_late` is the outcome where it is known, to compare the `risk` with. The features take few
     distinct values, so the training set is their weighted combinations, not the orders.
     """
     tables, features = SalesTables(spark, folder), _features()

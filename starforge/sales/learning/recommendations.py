@@ -28,7 +28,7 @@ PURCHASE = ["customer_id", "item"]
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Five new products per customer, learned without the last 180 days so those can judge them."""
+    """Five new products per customer, learned without the last 180 days so those can test them."""
     tables = SalesTables(spark, folder)
     is_training = F.col("order_date") <= last_order_date(tables) - HELD_OUT_DAYS
     return recommend(ordered_products(tables).where(is_training & F.isnotnull("customer_id")))

@@ -29,7 +29,7 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     )
     if not stats["customers"]:
         return customers.withColumn("segment", F.lit(1))
-    scaled = ((log - stats[f"mean_{n}"]) / (stats[f"spread_{n}"] or 1) for n, log in logs.items())
+    scaled = ((log - stats[f"mean_{name}"]) / (stats[f"spread_{name}"] or 1) for name, log in logs.items())
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:

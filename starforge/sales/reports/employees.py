@@ -32,10 +32,16 @@ def employee_quarter_ranking(spark: SparkSession, folder: str) -> DataFrame:
         "place": F.rank().over(quarter.orderBy(F.desc("revenue"))),
         "share": F.try_divide(amount, F.sum("revenue").over(quarter).cast("double")),
     }
-    before = Window.partitionBy("employee_id").orderBy(month_number("quarter_start"))
+    # A range of months, not a lag: a seller may have had no orders in the quarter before.
+    in_time = Window.partitionBy("employee_id").orderBy(month_number("quarter_start"))
     return sales.withColumns(standing).select(
-        *["quarter_start", "employee_id", "full_name", "order_count", amount, "place"],
-        F.max("place").over(before.rangeBetween(-3, -3)).alias("previous_place"),
+        "quarter_start",
+        "employee_id",
+        "full_name",
+        "order_count",
+        amount,
+        "place",
+        F.max("place").over(in_time.rangeBetween(-3, -3)).alias("previous_place"),
         "share",
     )
 

@@ -25,7 +25,12 @@ def order_header_fact(spark: SparkSession, folder: str) -> DataFrame:
         "revenue": F.sum(revenue()),
     }
     headers = orders_with_totals(SalesTables(spark, folder), **totals).select(
-        *["order_id", "customer_id", "employee_id", "order_date", "freight", *totals],
+        "order_id",
+        "customer_id",
+        "employee_id",
+        "order_date",
+        "freight",
+        *totals,
         (F.col("revenue") + or_zero("freight")).alias("order_total"),
         F.datediff("shipped_date", "order_date").alias("days_to_ship"),
     )
@@ -52,11 +57,12 @@ def shipper_service_levels(spark: SparkSession, folder: str) -> DataFrame:
             F.count_if(F.col("shipped_date") > F.col("required_date")).alias("late_orders"),
         )
     )
-    timed, whole = F.sum(F.when(F.isnotnull("days"), F.col("order_count"))), Window.partitionBy(group)
-    ranked = histogram.withColumns({"upto": timed.over(whole.orderBy("days")), "of": timed.over(whole)})
+    timed = F.sum(F.when(F.isnotnull("days"), F.col("order_count")))
+    month = Window.partitionBy(group)
+    ranked = histogram.withColumns({"as_fast": timed.over(month.orderBy("days")), "timed": timed.over(month)})
 
     def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("upto") * 100 >= F.col("of") * percent, F.col("days")))
+        return F.min(F.when(F.col("as_fast") * 100 >= F.col("timed") * percent, F.col("days")))
 
     sums = ["order_count", "freight", "shipped_orders", "late_orders"]
     return ranked.groupBy(group).agg(
@@ -85,6 +91,8 @@ def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _backlog_changes(orders: DataFrame) -> DataFrame:
+    """Three rows per order that is ever open: it opens, turns overdue and ships. A day may be null."""
+
     def before_shipping(day: Column) -> Column:
         return F.when(F.isnull("shipped_date") | (day < F.col("shipped_date")), day)
 

@@ -33,7 +33,8 @@ def stream_star_refresh(spark: SparkSession, folder: str) -> DataFrame:
     work = work_folder(spark, "star")
     warehouse, inbox = Warehouse(spark, SALES, f"{work}/gold"), f"{work}/inbox"
     runs = [run for _, run in SalesTables(spark, folder).runs().one_by_one()]
-    for arrivals in filter(None, [runs[: len(runs) // 2], runs[len(runs) // 2 :]]):
+    half = len(runs) // 2
+    for arrivals in filter(None, [runs[:half], runs[half:]]):
         for run in arrivals:
             send_runs(run, inbox)
         refresh_star(inbox, warehouse, StreamRun(f"{work}/checkpoint")).awaitTermination()

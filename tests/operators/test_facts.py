@@ -7,7 +7,7 @@ from starforge.operators.facts import lookup_keys, rejected_rows
 from starforge.operators.integrity import audit_star
 from starforge.operators.slices import newest_slices
 from tests.shop import JAN_1, JAN_2, JAN_3, JAN_4, MONDAY, SALE_SCHEMA, SALES, TUESDAY
-from tests.support import bag, final_plan
+from tests.support import bag
 
 
 @pytest.fixture
@@ -17,8 +17,14 @@ def dimensions(frame):
 
 
 def test_a_batch_replaces_exactly_the_dates_of_its_accepted_rows(frame, dimensions):
-    old = [(1, JAN_1, "ann", 1), (2, JAN_1, "ann", 1), (3, JAN_2, "ann", 1), (4, JAN_4, "ann", 1), (5, None, "ann", 1)]
-    new = [(6, JAN_1, None, 2), (7, JAN_3, "ann", 2), (7, JAN_3, "ann", 2), (8, JAN_4, "Ann", 2), (9, None, "ann", 2)]
+    old = [(order, day, "ann", 1) for order, day in enumerate([JAN_1, JAN_1, JAN_2, JAN_4, None], start=1)]
+    new = [
+        (6, JAN_1, None, 2),
+        (7, JAN_3, "ann", 2),
+        (7, JAN_3, "ann", 2),
+        (8, JAN_4, "Ann", 2),
+        (9, None, "ann", 2),
+    ]
     stored = load_fact(None, frame(SALE_SCHEMA, *old), SALES, dimensions, MONDAY)
     after = load_fact(stored, frame(SALE_SCHEMA, *new), SALES, dimensions, TUESDAY)
 
@@ -30,7 +36,8 @@ def test_a_batch_replaces_exactly_the_dates_of_its_accepted_rows(frame, dimensio
 
 
 def test_rejected_rows_keep_their_keys_and_name_what_is_missing(frame, dimensions):
-    looked_up = lookup_keys(frame(SALE_SCHEMA, (1, JAN_1, "ann ", 5), (2, JAN_1, "ann", 5)), SALES, dimensions)
+    batch = frame(SALE_SCHEMA, (1, JAN_1, "ann ", 5), (2, JAN_1, "ann", 5))
+    looked_up = lookup_keys(batch, SALES, dimensions)
     assert bag(rejected_rows(looked_up, SALES, MONDAY)) == bag([("ann ", 5, 1, JAN_1, MONDAY, "customer")])
 
 

@@ -41,13 +41,18 @@ def test_a_placeholder_is_filled_in_and_keeps_its_surrogate(spark, frame, tmp_pa
 
     def load(at, members, buyers):
         sent, uses = frame(CUSTOMER_SCHEMA, *members), frame("buyer string", *zip(buyers))
-        table.merge(with_placeholders(sent, uses, Link(CUSTOMERS, ("buyer",)), at), fill_placeholders(CUSTOMERS, at))
+        incoming = with_placeholders(sent, uses, Link(CUSTOMERS, ("buyer",)), at)
+        table.merge(incoming, fill_placeholders(CUSTOMERS, at))
 
     load(MONDAY, [("bob", "2", "b")], ["ann", "bob", None])
     load(TUESDAY, [("ann", "1", "a")], ["ann", "bob", None])
     load(WEDNESDAY, [("ann", "9", "ignored")], [])
     assert bag(table.read()) == bag(
-        [("ann", "9", "a", MONDAY, TUESDAY, 1), ("bob", "2", "b", None, None, 2), (None, None, None, MONDAY, None, 3)]
+        [
+            ("ann", "9", "a", MONDAY, TUESDAY, 1),
+            ("bob", "2", "b", None, None, 2),
+            (None, None, None, MONDAY, None, 3),
+        ]
     )
 
 

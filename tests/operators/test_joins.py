@@ -22,7 +22,8 @@ SHUFFLE_AND_SPLIT_EARLY = {
 @pytest.fixture
 def skewed(spark):
     """Rows of which half have the key 0."""
-    return spark.range(0, 40_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "rand(1) AS load")
+    ids = spark.range(0, 40_000, numPartitions=8)
+    return ids.selectExpr("if(id % 2 = 0, 0, id) AS key", "rand(1) AS load")
 
 
 def test_clashing_names_get_suffixes_and_can_be_dropped(frame):
@@ -52,7 +53,8 @@ def test_cuts_equal_projections_of_the_wide_table_when_lookup_keys_repeat(frame)
     assert bag(targets["sale"]) == bag(wide, "order_id", "day", "buyer", "amount")
     assert bag(targets["customer"]) == bag(wide.select("buyer", "phone", "note").distinct())
     assert targets["sale"].count() == len(SALE_ROWS) + 3
-    assert bag(repeated_lookup_keys(tables, SHOP.joins)) == bag([("customers", "ann", 2), ("customers", "bob", 2)])
+    repeated = repeated_lookup_keys(tables, SHOP.joins)
+    assert bag(repeated) == bag([("customers", "ann", 2), ("customers", "bob", 2)])
 
 
 def test_a_cut_does_not_read_tables_that_cannot_change_it(frame):
@@ -94,5 +96,6 @@ def test_tables_stack_by_name(frame):
 
 
 def test_the_latest_row_is_taken_whole_with_its_nulls(frame):
-    rows = frame("k string, v string, at int", ("a", "old", 1), ("a", None, 2), (None, "x", 1), (None, "y", 3))
+    versions = [("a", "old", 1), ("a", None, 2), (None, "x", 1), (None, "y", 3)]
+    rows = frame("k string, v string, at int", *versions)
     assert bag(latest_per_key(rows, ["k"], ["v"], ["at"])) == bag([("a", None), (None, "y")])

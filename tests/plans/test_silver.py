@@ -52,7 +52,8 @@ def test_stacked_sources_are_reported_and_can_be_refused(raw, silver, tmp_path):
 
     result = build_silver(SHOP, raw, silver)
     assert bag(result.repeated_keys) == bag([("customers", "bob", 2)])
-    assert bag(result.quarantined, "file_path", "reason") == bag([("raw/customers_x/more.csv", "field_count")])
+    quarantined = bag(result.quarantined, "file_path", "reason")
+    assert quarantined == bag([("raw/customers_x/more.csv", "field_count")])
     assert bag(silver.read("sale", SALE_SCHEMA)) == bag([*SALE_ROWS, SALE_ROWS[2]])
 
 

@@ -29,7 +29,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, large_tables):
     for row in found:
         values, size = groups[row[:2]], row.order_count
         for name, share in VALUE_QUANTILES.items():
-            near = [value for rank, value in enumerate(values, 1) if abs(rank - share * size) <= size / 200 + 1]
+            leeway = size / 200 + 1
+            near = [value for rank, value in enumerate(values, 1) if abs(rank - share * size) <= leeway]
             assert pytest.approx(row[name]) in near
 
 

@@ -90,7 +90,11 @@ def test_recommendations_get_more_hits_than_best_sellers(spark, large_tables):
 
 def test_recommendations_equal_scoring_every_product_for_every_customer(frame):
     draw = random.Random(2)
-    baskets = [(f"c{draw.randrange(40)}", {0, n, n ^ 1, draw.randrange(30)}) for n in draw.choices(range(30), k=90)]
+    # Each basket has the best seller, a product with its partner, and one product by chance.
+    baskets = [
+        (f"c{draw.randrange(40)}", {0, product, product ^ 1, draw.randrange(30)})
+        for product in draw.choices(range(30), k=90)
+    ]
     baskets += [("nearly all", set(range(28))), ("all", set(range(30))), ("only the hit", {0})]
     counts = Counter(item for _, items in baskets for item in items)
     together = Counter(pair for _, items in baskets for pair in permutations(items, 2))
@@ -102,7 +106,8 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(frame):
         both, chance = together[item, partner], counts[partner] / len(baskets)
         confidence = both / (counts[item] + recommendations.PRIOR_BASKETS)
         strong = both >= recommendations.MIN_BASKETS and confidence >= recommendations.MIN_CONFIDENCE
-        return max(confidence - chance, 0) if strong and both / counts[item] / chance >= recommendations.MIN_LIFT else 0
+        beats_chance = both / counts[item] / chance >= recommendations.MIN_LIFT
+        return max(confidence - chance, 0) if strong and beats_chance else 0
 
     def score(customer, product):
         popularity = sum(product in own for own in bought.values()) / len(bought)

@@ -88,7 +88,8 @@ KEY = st.none() | st.integers(-20, 20)
 @settings(max_examples=100)
 @given(st.dictionaries(KEY, st.integers(1, 1000), max_size=12), st.integers(1, 9))
 def test_every_row_satisfies_exactly_one_predicate_whatever_the_histogram(histogram, connections):
-    predicates = [each for part in balanced_ranges(histogram, connections) for each in part.predicates("k", ["o"])]
+    ranges = balanced_ranges(histogram, connections)
+    predicates = [each for part in ranges for each in part.predicates("k", ["o"])]
     matches = " + ".join(f"coalesce(({predicate})::INT, 0)" for predicate in predicates)
     rows = "SELECT nullif(n // 11 - 25, -25) AS k, nullif(n % 11 - 5, 5) AS o FROM range(561) t(n)"
     assert duckdb.sql(f"SELECT DISTINCT {matches} FROM ({rows})").fetchall() == [(1,)]

@@ -82,7 +82,13 @@ def test_header_drift(files):
 
 def test_types_are_inferred_from_all_whole_records(files):
     contents = [b"id;zip;price;day;blank\n1;01234;2;2024-02-29;\nbroken", b"id;zip;price\n-2.0;5;0.5"]
-    expected = [("id", "bigint"), ("zip", "string"), ("price", "double"), ("day", "date"), ("blank", "string")]
+    expected = [
+        ("id", "bigint"),
+        ("zip", "string"),
+        ("price", "double"),
+        ("day", "date"),
+        ("blank", "string"),
+    ]
     assert list(infer_schema(files(*contents), UTF8).items()) == expected
 
 

@@ -13,7 +13,8 @@ from starforge.sources.files import list_files
 from tests.support import bag, write_file
 
 SCHEMA = {"id": "bigint", "name": "string"}
-AWKWARD = ["a;b", '"', '"a" ""', "a\r\nb", "\r", "\n", " a ", " ", "\\", '\\"', "#a", "\x00", "NA", "01", "ßÿ"]
+NEED_QUOTES = ["a;b", '"', '"a" ""', "a\r\nb", "\r", "\n"]
+AWKWARD = [*NEED_QUOTES, " a ", " ", "\\", '\\"', "#a", "\x00", "NA", "01", "ßÿ"]
 
 
 @pytest.fixture
@@ -28,7 +29,14 @@ def raw(spark, folder):
 
 @pytest.mark.parametrize("dialect, extra", [(LATIN1, "é"), (UTF8, "😀﻿"), (None, "😀")])
 def test_awkward_values_survive_being_written_and_read(spark, frame, folder, dialect, extra):
-    schema = {"t": "string", "n": "bigint", "x": "double", "m": "decimal(9,2)", "d": "date", "at": "timestamp_ntz"}
+    schema = {
+        "text": "string",
+        "whole": "bigint",
+        "tiny": "double",
+        "money": "decimal(9,2)",
+        "day": "date",
+        "at": "timestamp_ntz",
+    }
     others = (2**63 - 1, 1e-7, Decimal("1.50"), date(2024, 2, 29), datetime(2024, 1, 1, 1, 1, 1, 123_456))
     rows = [(text, *others) for text in [*AWKWARD, extra]] + [(None,) * len(schema)] * 2
     layer = Layer(spark, str(folder), dialect)

@@ -30,7 +30,10 @@ def body(ids, total):
 @pytest.fixture
 def pages(frame):
     def build(*responses):
-        rows = ((n, pull, page, datetime(2025, 1, 1), *reply) for n, (pull, page, *reply) in enumerate(responses))
+        rows = (
+            (number, pull, page, datetime(2025, 1, 1), status, text)
+            for number, (pull, page, status, text) in enumerate(responses)
+        )
         return parse_responses(frame(RESPONSE_SCHEMA, *rows), SCHEMA)
 
     return build

@@ -34,10 +34,12 @@ def test_a_version_is_seen_only_by_the_stage_that_committed_it(frame, ledger):
     ledger.commit(frame(LISTING, ("a", MONDAY), ("a", MONDAY), ("b", MONDAY)), "one", TUESDAY)
     files = frame(LISTING, ("a", MONDAY), ("b", SAME_SECOND), ("c", MONDAY))
     entries = ledger.entries("one")
-    assert bag(entries, "file_id", "run_id") == bag([(f"{n}_20240401231000", "20240402 231000") for n in "ab"])
+    recorded = [(f"{path}_20240401231000", "20240402 231000") for path in "ab"]
+    assert bag(entries, "file_id", "run_id") == bag(recorded)
     pending = with_novelty(unseen(files, entries), entries)
     assert bag(pending, "file_path", "state") == bag([("b", "rewritten"), ("c", "new")])
-    assert bag(with_seen(files, entries), "file_path", "seen") == bag([("a", True), ("b", False), ("c", False)])
+    seen = bag(with_seen(files, entries), "file_path", "seen")
+    assert seen == bag([("a", True), ("b", False), ("c", False)])
     assert unseen(files, ledger.entries("two")).count() == 3
 
 
@@ -77,7 +79,12 @@ def test_rows_of_committed_files_are_not_taken_again(frame, ledger, tmp_path):
 
 @pytest.mark.parametrize(
     "seen, all_new, any_new",
-    [([], True, True), (["orders"], False, True), (["orders", "lines"], False, False), (["other"], True, True)],
+    [
+        ([], True, True),
+        (["orders"], False, True),
+        (["orders", "lines"], False, False),
+        (["other"], True, True),
+    ],
 )
 def test_gate_policies(frame, seen, all_new, any_new):
     files = frame("file_path string, seen boolean", *((n, n in seen) for n in ("orders", "lines", "other")))

@@ -101,9 +101,10 @@ def test_unused_folders_are_exactly_those_that_no_read_opens(frame, tmp_path):
 def test_replacing_dates_rewrites_only_their_periods(frame, tmp_path, period, untouched_files):
     table = sliced(frame, tmp_path, period)
     before = set(table.read().inputFiles())
+    sent, kept = [(JAN_1, 2), (None, 2), (None, 2)], [(JAN_2, 1), (FEB_1, 1), (MAR_1, 1)]
     for _ in range(2):
-        table.replace(frame(DATED, (JAN_1, 2), (None, 2), (None, 2)))
-        assert bag(table.read()) == bag([(JAN_1, 2), (JAN_2, 1), (FEB_1, 1), (MAR_1, 1), (None, 2), (None, 2)])
+        table.replace(frame(DATED, *sent))
+        assert bag(table.read()) == bag(sent + kept)
     assert len(before.intersection(table.read().inputFiles())) == untouched_files
 
 

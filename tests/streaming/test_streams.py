@@ -18,7 +18,18 @@ from starforge.streaming.parent_child import ParentChildJoin
 from starforge.streaming.runner import StreamRun, file_stream, parquet_stream
 from starforge.streaming.slices import maintain_slices, maintain_totals
 from starforge.streaming.star import refresh_star, send_runs
-from tests.shop import CUSTOMER_SCHEMA, CUSTOMERS, JAN_1, JAN_2, JAN_3, MONDAY, SALE_SCHEMA, SALES, SHOP, TUESDAY
+from tests.shop import (
+    CUSTOMER_SCHEMA,
+    CUSTOMERS,
+    JAN_1,
+    JAN_2,
+    JAN_3,
+    MONDAY,
+    SALE_SCHEMA,
+    SALES,
+    SHOP,
+    TUESDAY,
+)
 from tests.support import bag, write_file
 
 
@@ -45,7 +56,8 @@ def feed(spark, tmp_path):
 
     def send(job, rows):
         rows.write.mode("append").parquet(str(tmp_path / "inbox"))
-        run_with_replay(partial(job, parquet_stream(spark, str(tmp_path / "inbox"), schema_of(rows))), tmp_path)
+        stream = parquet_stream(spark, str(tmp_path / "inbox"), schema_of(rows))
+        run_with_replay(partial(job, stream), tmp_path)
 
     return send
 
@@ -66,7 +78,9 @@ def test_totals_count_distinct_values_across_micro_batches(spark, frame, feed, t
         totals=totals,
         version="run",
         condense=lambda rows: rows.groupBy(*cell, "id").count(),
-        finish=lambda rows: rows.groupBy(cell).agg(F.sum("count").alias("n"), F.count_distinct("id").alias("ids")),
+        finish=lambda rows: rows.groupBy(cell).agg(
+            F.sum("count").alias("n"), F.count_distinct("id").alias("ids")
+        ),
     )
     feed(job, frame("day date, run int, kind string, id int", (JAN_1, 1, "a", 7), (None, 1, "gone", 8)))
     feed(job, frame("day date, run int, kind string, id int", (JAN_1, 1, "a", 7), (None, 2, None, 9)))
@@ -87,7 +101,8 @@ def test_a_late_response_is_counted_but_does_not_win(spark, frame, feed, tmp_pat
     table = KeyedTable(spark, str(tmp_path / "table"), "id")
     job = partial(keep_latest_records, schema={"id": "string", "v": "string"}, table=table)
     # Made-up responses; the last is cut off on purpose.
-    feed(job, frame(RESPONSE_SCHEMA, (1, 1, 1, TUESDAY, 200, '{"data": [{"id": "a"}, {"id": "b"}, {"v": "x"}]}')))
+    first = (1, 1, 1, TUESDAY, 200, '{"data": [{"id": "a"}, {"id": "b"}, {"v": "x"}]}')
+    feed(job, frame(RESPONSE_SCHEMA, first))
     late = (2, 2, 1, MONDAY, 200, '{"data": [{"id": "a", "v": "old"}]}')
     feed(job, frame(RESPONSE_SCHEMA, late, (3, 2, 2, MONDAY, 200, '{"data": [{"id": "c"}')))
     assert bag(table.read()) == bag([("a", None, MONDAY, TUESDAY, 2), ("b", None, TUESDAY, TUESDAY, 1)])
@@ -99,13 +114,17 @@ def test_arriving_files_are_appended_once(spark, tmp_path):
     for name, content in {"a.csv": b"id;n\n1;2\n1;2\nx;2\n", "b.csv": b"n;id\n4;3\n5\n"}.items():
         write_file(tmp_path / "inbox" / name, content)
         files = file_stream(spark, str(tmp_path / "inbox"))
-        run_with_replay(partial(append_files, files, {"id": "int", "n": "int"}, LATIN1, table, quarantine), tmp_path)
+        job = partial(append_files, files, {"id": "int", "n": "int"}, LATIN1, table, quarantine)
+        run_with_replay(job, tmp_path)
     assert bag(table.read()) == bag([("a.csv", 1, 2), ("a.csv", 1, 2), ("b.csv", 3, 4)])
-    assert bag(quarantine.read(), "file_path", "reason") == bag([("a.csv", "bad_value"), ("b.csv", "field_count")])
+    faults = bag(quarantine.read(), "file_path", "reason")
+    assert faults == bag([("a.csv", "bad_value"), ("b.csv", "field_count")])
 
 
 @pytest.mark.parametrize("writes_before_failure", [0, 1, 2])
-def test_parents_and_children_meet_whichever_write_fails(spark, frame, tmp_path, monkeypatch, writes_before_failure):
+def test_parents_and_children_meet_whichever_write_fails(
+    spark, frame, tmp_path, monkeypatch, writes_before_failure
+):
     joined = ParentChildJoin(spark, str(tmp_path), "id", finish=lambda rows: rows.select("id", "p", "c"))
 
     def add(number, parents, children):
@@ -138,7 +157,8 @@ def test_replaying_two_runs_does_not_accept_a_row_whose_member_came_later(spark,
             version = {"run_at": "timestamp_ntz", "modified_at": "timestamp_ntz", "file_path": "string"}
             return frame(schema | version, *((*row, run_at, run_at, path) for row in rows))
 
-        members = stamped(CUSTOMER_SCHEMA, customers, "c.csv").selectExpr("*", "'customer' dim_name", "1L row_id")
+        members = stamped(CUSTOMER_SCHEMA, customers, "c.csv")
+        members = members.selectExpr("*", "'customer' AS dim_name", "1L AS row_id")
         send_runs(RecordedRuns.stack(members, {"sale": stamped(SALE_SCHEMA, sales, "s.csv")}), inbox)
 
     inbox, warehouse = str(tmp_path / "inbox"), Warehouse(spark, SHOP, str(tmp_path / "gold"))

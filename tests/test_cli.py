@@ -40,8 +40,9 @@ def test_the_stages_run_one_after_another(run, small_tables, fact_rows, tmp_path
 
 
 def test_a_refresh_that_skips_unchanged_dates_keeps_the_export(run, small_tables, fact_rows, tmp_path):
-    stores = f"--raw {tmp_path}/raw --raw-format parquet --silver {tmp_path}/silver --warehouse {tmp_path}/gold"
-    refresh = f"refresh --database {small_tables} --table-prefix oltp_ {stores} --skip-unchanged"
+    source = f"--database {small_tables} --table-prefix oltp_"
+    stores = f"--raw {tmp_path}/raw --silver {tmp_path}/silver --warehouse {tmp_path}/gold"
+    refresh = f"refresh {source} {stores} --raw-format parquet --skip-unchanged"
     assert f"exported {fact_rows} rows" in run(refresh)
     assert "exported 0 rows" in run(refresh)
 
