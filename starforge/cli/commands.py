@@ -19,6 +19,7 @@ from starforge.sources.deliveries import SilverFolder
 from starforge.sources.files import list_files, require_files
 from starforge.sources.inspection import infer_schema
 from starforge.sources.paged_service import PageClient, PagedService, SignIn
+from starforge.storage.metastore import register_warehouse
 from starforge.streaming.runner import StreamRun
 from starforge.streaming.star import refresh_star
 
@@ -117,6 +118,18 @@ def check(spark: SparkSession, args: Namespace) -> None:
             raise SystemExit(f"the star of {fact.name} has faults")
 
 
+def register(spark: SparkSession, args: Namespace) -> None:
+    """Publish the warehouse as it is now as views in Spark's catalog."""
+    register_warehouse(options.warehouse(spark, args), args.catalog_database)
+
+
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that only earlier versions of the dimensions and facts need."""
+    for table in options.warehouse(spark, args).star_tables().values():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Query the warehouse's dimensions, facts and calendar by name."""
     options.warehouse(spark, args).publish_views()
@@ -140,7 +153,12 @@ def _print_landing(landing: Landing) -> None:
 
 
 def _print_gold(result: GoldResult) -> None:
-    print(f"loaded: {', '.join(result.loaded) or 'nothing new'}")
+    if not result.loaded:
+        print("nothing new to load")
+    for name, changes in result.members.items():
+        print(f"{name}: inserted {changes.insert_count} members, updated {changes.update_count}")
+    for name, rows in result.rejected.items():
+        print(f"{name}: rejected {rows.count()} rows")
     for name, summary in result.exports.items():
         print(f"exported {summary.row_count} rows of {name}")
         if summary.row_count:

@@ -78,6 +78,11 @@ def build_parser() -> ArgumentParser:
 
     command(commands.check, add_model, add_warehouse)
 
+    register = command(commands.register, add_model, add_warehouse)
+    register.add_argument("--catalog-database", required=True, help="where to create the views")
+
+    command(commands.unused, add_model, add_warehouse)
+
     sql = command(commands.sql, add_model, add_warehouse, add_output)
     sql.add_argument("statement")
 

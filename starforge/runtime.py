@@ -127,16 +127,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return broadcast_if_within_limit(saved, found["size"] or 0)
 
 
-def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run `job` for each item at the same time, so that small jobs don't leave the cluster idle.
+def concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Run `job` for each distinct item at the same time, so that small jobs don't leave the cluster idle.
 
     Results keep the order of `items`. An error is raised only once no job is running any more.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [future.result() for future in futures]
+        futures = {
+            item: pool.submit(inheritable_thread_target(spark)(job), item) for item in dict.fromkeys(items)
+        }
+    return {item: future.result() for item, future in futures.items()}
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """`concurrently` for a few different steps that don't depend on one another."""
-    return concurrently(spark, call, steps)
+    return list(concurrently(spark, call, steps).values())

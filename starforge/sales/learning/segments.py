@@ -35,7 +35,8 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=SEGMENTS, seed=seed, maxIter=30, tol=0.01).fit(points)
 
-    model = min(concurrently(spark, fit, range(STARTS)), key=lambda each: each.summary.trainingCost)
+    models = concurrently(spark, fit, range(STARTS)).values()
+    model = min(models, key=lambda each: each.summary.trainingCost)
     spending = [centre[MEASURES.index("revenue")] for centre in model.clusterCenters()]
     richest_first = sorted(range(len(spending)), key=spending.__getitem__, reverse=True)
     segment = F.array_position(F.lit(richest_first), F.col("prediction")).cast("int")

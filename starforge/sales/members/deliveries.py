@@ -65,7 +65,7 @@ def dimension_inferred_members(spark: SparkSession, folder: str) -> DataFrame:
         stored = load_with_placeholders(link, deliveries, uses, run_times, work)
         return _early_uses(link, uses, stored.read().where(F.isnotnull(INFERRED_AT)))
 
-    return union_all(concurrently(spark, report, ORDER_LINES.links))
+    return union_all(concurrently(spark, report, ORDER_LINES.links).values())
 
 
 def load_with_placeholders(

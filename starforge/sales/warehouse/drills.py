@@ -61,12 +61,12 @@ def silver_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
         try:
             built = build_silver(SALES, raw, silver, on_step=listener).built
         except Stopped:
-            outcome, counts = "failed", [None] * len(SALES.targets)
+            outcome, counts = "failed", dict.fromkeys(SALES.targets)
         else:
             outcome = "built" if built else "skipped"
             counts = concurrently(spark, count_rows, SALES.targets)
         runs = silver_ledger(silver).entries().select("run_id").distinct().count()
-        report += [(attempt, name, outcome, runs, rows) for name, rows in zip(SALES.targets, counts)]
+        report += [(attempt, name, outcome, runs, rows) for name, rows in counts.items()]
     return report_frame(spark, report, SILVER_REPORT)
 
 

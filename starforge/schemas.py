@@ -24,10 +24,14 @@ def schema_of(rows: DataFrame) -> dict[str, str]:
     return dict(rows.dtypes)
 
 
+def typed_nulls(schema: Schema) -> list[str]:
+    """SQL for a null of each column's name and type."""
+    return [f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in schema.items()]
+
+
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """Return a typed frame that the optimizer knows to be empty, so joins with it cost nothing."""
-    nulls = [f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in schema.items()]
-    return spark.range(1).selectExpr(*nulls).limit(0)
+    return spark.sql(f"SELECT {', '.join(typed_nulls(schema))} LIMIT 0")
 
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:

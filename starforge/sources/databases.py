@@ -13,6 +13,7 @@ from starforge.functions.parsing import INTEGER_TYPES
 from starforge.runtime import checkpoint
 from starforge.sources.key_ranges import KeyRange, balanced_ranges
 from starforge.storage.paths import Folder, literal_glob
+from starforge.storage.scratch import Keep
 
 # Catalog queries give each relation's schema, name, kind and owner, in that order.
 POSTGRESQL_CATALOG = """
@@ -41,8 +42,8 @@ class Database(Protocol):
 
     def table_names(self) -> Collection[str]: ...
 
-    def read(self, table: str) -> DataFrame:
-        """All rows of a table. Every use of the result must see the same rows."""
+    def read(self, table: str, *, keep: Keep = checkpoint) -> DataFrame:
+        """All rows of a table, the same at every use. A source that can change goes through `keep`."""
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,8 @@ class ParquetDatabase:
         names = Folder(self.spark, self.path).glob(f"{literal_glob(self.prefix)}*.parquet")
         return [name.removeprefix(self.prefix).removesuffix(".parquet") for name in names]
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, *, keep: Keep = checkpoint) -> DataFrame:
+        """A dump doesn't change, so nothing needs to be kept."""
         return self.spark.read.parquet(literal_glob(f"{self.path}/{self.prefix}{table}.parquet"))
 
 
@@ -87,13 +89,13 @@ class JdbcDatabase:
     def row_count(self, table: str) -> int:
         return self._query(f"SELECT COUNT(*) AS n FROM {self._qualified(table)}").first()[0]
 
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+    def read(self, table: str, split_by: str | None = None, *, keep: Keep = checkpoint) -> DataFrame:
         """Extract a table once into the shared folder, so later steps don't ask the database again.
 
         The table is divided by `split_by`, by default its first integer column, which should be
         indexed. A table without one is read over a single connection.
         """
-        return checkpoint(self.scan(table, split_by))
+        return keep(self.scan(table, split_by))
 
     def scan(self, table: str, split_by: str | None = None) -> DataFrame:
         """Like `read`, but every action on the result reads from the database."""

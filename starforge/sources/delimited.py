@@ -44,10 +44,15 @@ _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 
 @dataclass(frozen=True)
 class Dialect:
-    """The encoding, Latin-1 or UTF-8, and the one-character separator of delimited files."""
+    """The encoding, Latin-1 or UTF-8, and the one-character separator of delimited files.
+
+    Set `one_line_records` if other systems' values never hold a line break. Their large files can then
+    be split among tasks, where otherwise one task has to read each from its start.
+    """
 
     encoding: str = "ISO-8859-1"
     separator: str = ";"
+    one_line_records: bool = False
 
     def __post_init__(self) -> None:
         if codecs.lookup(self.encoding).name not in ("iso8859-1", "utf-8"):
@@ -132,7 +137,7 @@ def scan_records(
     """
     cells = [f"cell_{position}" for position in range(len(header))]
     reader = spark.read.schema(ddl(dict.fromkeys([*cells, "misfit"], "string"))).options(
-        **dialect.csv_options, multiLine=True, columnNameOfCorruptRecord="misfit"
+        **dialect.csv_options, multiLine=not dialect.one_line_records, columnNameOfCorruptRecord="misfit"
     )
     misfit = dialect.split(F.regexp_substr("misfit", F.lit(dialect.record_pattern)))
     return reader.csv([literal_glob(uri) for uri in uris]).select(

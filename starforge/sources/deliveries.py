@@ -84,8 +84,7 @@ class SilverFolder:
                 paths = [row.uri for row in own.where("NOT seen").select("uri").collect()]
             return self._read(paths, model.silver_schema(table), files)
 
-        pending = found.pop("pending")
-        tables = dict(zip(pending, concurrently(self.layer.spark, read, pending), strict=True))
+        tables = concurrently(self.layer.spark, read, found.pop("pending"))
         row_order = (_MODIFIED_AT, FROM_FILE, POSITION) if self.newest_wins else ()
         return Delivery(tables, files, row_order=row_order, **found)
 

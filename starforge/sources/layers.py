@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starforge.errors import UnfinishedTableError
 from starforge.operators.rows import union_all
+from starforge.runtime import concurrently
 from starforge.schemas import Schema, ddl, empty_frame
 from starforge.sources.delimited import Dialect, apply_schema, scan_records, split_records
 from starforge.sources.files import files_at, scanned_path, under_prefix
@@ -167,10 +168,10 @@ class Layer:
         """Split small files in memory, and stream through large ones in one scan per header."""
         files = self.files_at(paths)
         is_large = F.col("size_bytes") > WHOLE_FILE_BYTES
+        large_files = [row.uri for row in files.where(is_large).select("uri").collect()]
         by_header = defaultdict(list)
-        for (uri,) in files.where(is_large).select("uri").collect():
-            line = self.folder.read_line(self._relative(uri), self.dialect.csv_options["encoding"])
-            by_header[self.dialect.header_names(line)].append(uri)
+        for uri, header in concurrently(self.spark, self._header_of, large_files).items():
+            by_header[header].append(uri)
         small = split_records(files.where(~is_large).select("file_path", "content"), self.dialect)
         large = (
             scan_records(self.spark, uris, header, self.dialect, self._base)
@@ -178,6 +179,10 @@ class Layer:
         )
         return union_all([small, *large])
 
+    def _header_of(self, uri: str) -> tuple[str, ...]:
+        line = self.folder.read_line(self._relative(uri), self.dialect.csv_options["encoding"])
+        return self.dialect.header_names(line)
+
     def _place_in_scan(self) -> tuple[Column, Column]:
         # A delimited file is read by one task from start to end, so generated ids rise within it.
         number = F.monotonically_increasing_id() if self.dialect else F.col("_metadata.row_index")

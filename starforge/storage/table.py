@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.schemas import Schema, ddl, empty_frame, schema_of
+from starforge.schemas import Schema, ddl, empty_frame, quoted, schema_of, typed_nulls
 from starforge.storage.paths import Folder, literal_glob
 
 # Rows that carry this text column are stored in one folder per value of it.
@@ -103,6 +103,14 @@ class StoredTable:
     def read_or_empty(self, schema: Schema, partitions: Collection[str] | None = None) -> DataFrame:
         return self.read(partitions) if self.exists() else empty_frame(self.spark, schema)
 
+    def as_sql(self) -> str:
+        """A statement that reads the present version without this library."""
+        current = self._current()
+        if not current.folders:
+            return f"SELECT {', '.join(typed_nulls(current.schema))} LIMIT 0"
+        files = literal_glob(self._folder.path) + "/{" + ",".join(current.folders_of()) + "}"
+        return f"SELECT {', '.join(map(quoted, current.schema))} FROM parquet.{quoted(files)}"
+
     def append(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
         self.replace(rows, (), batch)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starforge.model import Fact, StarModel
 from starforge.operators.calendar import calendar
+from starforge.operators.dimensions import DimensionChanges
 from starforge.operators.facts import is_accepted, lookup_keys, rejected_rows, with_load_time
 from starforge.operators.flatten import Summary, flatten, summarize, with_members
 from starforge.operators.skew import SALT, with_salt
@@ -50,6 +51,10 @@ class Warehouse:
             for each in model.facts
         }
 
+    def star_tables(self) -> dict[str, StoredTable]:
+        """The stored table of every dimension and fact, by name."""
+        return {name: each.table for name, each in (self.dimensions | self.facts).items()}
+
     def read_dimensions(self, fact: Fact) -> dict[str, DataFrame]:
         return {each.name: self.dimensions[each.name].read() for each in fact.dimensions}
 
@@ -62,6 +67,12 @@ class Warehouse:
         """The fact joined to its dimensions as they are now."""
         return flatten(self.read_fact(fact), fact, self.read_dimensions(fact))
 
+    def read_calendar(self, fact: Fact) -> DataFrame:
+        """One row per day from the fact's first stored date to its last."""
+        stored = self.facts[fact.name]
+        rows = stored.read_ends() if stored.table.exists() else self.read_fact(fact)
+        return calendar(rows, fact.slice_column)
+
     def read_export(self, fact: Fact) -> DataFrame:
         """The last finished export; empty if there is none."""
         export = self.export(fact)
@@ -81,13 +92,15 @@ class Warehouse:
             rows = tables[fact.name].select(fact.columns).to(self.read_fact(fact).schema)
             self.facts[fact.name].replace(rows)
 
-    def load_dimensions(self, batches: Mapping[str, DataFrame], order_by: Sequence[str] = ()) -> None:
+    def load_dimensions(
+        self, batches: Mapping[str, DataFrame], order_by: Sequence[str] = ()
+    ) -> dict[str, DimensionChanges]:
         """Upsert, side by side, each dimension that `batches` has rows for."""
 
-        def upsert(name: str) -> None:
-            self.dimensions[name].upsert(batches[name], order_by)
+        def upsert(name: str) -> DimensionChanges:
+            return self.dimensions[name].upsert(batches[name], order_by)
 
-        concurrently(self.spark, upsert, [name for name in self.dimensions if name in batches])
+        return concurrently(self.spark, upsert, [name for name in self.dimensions if name in batches])
 
     def load_fact(self, fact: Fact, batch: DataFrame, loaded_at: datetime, batch_name: str) -> None:
         """Replace the dates of the batch's accepted rows, and keep its rejected rows aside.
@@ -131,11 +144,9 @@ class Warehouse:
         fingerprints.overwrite(current.withColumn(PARTITION, F.lit(str(stored.version()))))
 
     def publish_calendar(self, fact: Fact) -> None:
-        """Create or replace the fact's calendar view, over the whole range that is stored."""
-        stored = self.facts[fact.name]
+        """Create or replace the session's view of the fact's calendar, if the model names one."""
         if fact.calendar:
-            rows = stored.read_ends() if stored.table.exists() else self.read_fact(fact)
-            calendar(rows, fact.slice_column).createOrReplaceTempView(fact.calendar)
+            self.read_calendar(fact).createOrReplaceTempView(fact.calendar)
 
     def publish_views(self) -> None:
         """Let the session's SQL query every dimension, fact and calendar by name, as it is now."""

@@ -36,7 +36,7 @@ def replay(
         dealt.write.partitionBy("wave").parquet(work / f"{inbox}/{_WAITING}")
         return parquet_stream(work.spark, work / inbox, schema_of(rows))
 
-    streams = concurrently(work.spark, prepare, inboxes)
+    streams = concurrently(work.spark, prepare, inboxes).values()
     for wave in range(waves):
         for inbox in inboxes:
             for waiting in work.glob(f"{inbox}/{_WAITING}/wave={wave}"):

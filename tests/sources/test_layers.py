@@ -5,8 +5,9 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from starforge import LATIN1, UTF8, Layer
+from starforge import LATIN1, UTF8, Dialect, Layer
 from starforge.errors import UnencodableTextError
 from starforge.sources import layers
 from starforge.sources.files import list_files
@@ -73,6 +74,18 @@ def test_other_systems_files_stack_on_a_snapshot_by_prefix(frame, raw, folder, m
     assert bag(found.quarantined, "file_path", "reason") == bag(faults)
 
 
+def test_a_large_file_of_one_line_records_is_split_among_tasks(spark, folder, configure, monkeypatch):
+    monkeypatch.setattr(layers, "WHOLE_FILE_BYTES", 0)
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    lines = ["name;id", *(f'"é;{number}";{number}' for number in range(1000)), "cut off"]
+    write_file(folder / "things/all.csv", "\r\n".join(lines).encode("latin-1"))
+
+    found = Layer(spark, str(folder), Dialect(one_line_records=True)).read_stacked("things", SCHEMA)
+    assert bag(found.rows) == bag([(number, f"é;{number}") for number in range(1000)])
+    assert bag(found.quarantined, "reason") == bag([("field_count",)])
+    assert found.rows.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_a_folder_that_came_from_elsewhere_is_not_overwritten(frame, raw, folder):
     theirs = write_file(folder / "things/theirs.csv", b"id\n1\n")
     with pytest.raises(FileExistsError, match="things"):

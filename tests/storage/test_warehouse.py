@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from starforge import Warehouse
 from starforge.errors import KeyConflictError
 from starforge.storage import warehouse as warehouse_module
+from starforge.storage.metastore import register_warehouse
 from tests.shop import (
     CUSTOMER_SCHEMA,
     JAN_1,
@@ -24,7 +25,7 @@ STORED_SALES = "order_id int, day date, amount int, customer_key int, loaded_at
 
 @pytest.fixture
 def empty(spark, tmp_path):
-    return Warehouse(spark, SHOP, str(tmp_path))
+    return Warehouse(spark, SHOP, str(tmp_path / "gold [1]"))
 
 
 @pytest.fixture
@@ -94,6 +95,22 @@ def test_another_session_can_query_the_star_by_name(spark, warehouse):
     assert bag(rows) == bag([("ann", 2024, 5)])
 
 
+def test_registered_views_show_a_load_once_it_is_registered_again(spark, frame, warehouse):
+    def seen_by_others():
+        session = spark.newSession()
+        sales = session.sql("SELECT order_id, code FROM shop.sale JOIN shop.customer USING (customer_key)")
+        return bag(sales), session.table("shop.shop_days").count()
+
+    register_warehouse(warehouse, "shop")
+    warehouse.load_fact(SALES, frame(SALE_SCHEMA, (3, JAN_3, "ann", 1)), TUESDAY, "second")
+    assert seen_by_others() == (bag([(1, "ann"), (2, None)]), 1)
+    register_warehouse(warehouse, "shop")
+    assert seen_by_others() == (bag([(1, "ann"), (2, None), (3, "ann")]), 3)
+    warehouse.facts["sale"].delete(warehouse.read_fact(SALES))
+    register_warehouse(warehouse, "shop")
+    assert seen_by_others() == (bag([]), 0)
+
+
 def test_an_adopted_warehouse_keeps_its_surrogates_and_continues_after_them(frame, empty):
     members = frame(MEMBERS, ("bob", "1", None, 1), ("ann", "2", None, 7))
     empty.adopt({"customer": members, "sale": frame(STORED_SALES, (1, JAN_1, 5, 7, MONDAY))})

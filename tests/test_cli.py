@@ -23,7 +23,7 @@ def fact_rows(small_tables):
     return len(connect(small_tables).sql(sql_definition("silver_build")).fetchall())
 
 
-def test_the_stages_run_one_after_another(run, small_tables, fact_rows, tmp_path):
+def test_the_stages_run_one_after_another(spark, run, small_tables, fact_rows, tmp_path):
     raw, silver = f"--raw {tmp_path}/raw --raw-format utf8", f"--silver {tmp_path}/silver"
     assert run(f"ingest-database --database {small_tables} --table-prefix oltp_ {raw}").count("landed|") == 8
     # A made-up product list with one broken record.
@@ -37,6 +37,9 @@ def test_the_stages_run_one_after_another(run, small_tables, fact_rows, tmp_path
     assert run(f"check {gold}").count("true|") == 6
     statement = "SELECT count(*) FROM fato_pedidos JOIN dim_produtos USING (id_dim_produto)"
     assert f"{fact_rows}|" in run(f"sql {gold} '{statement}'")
+    run(f"register {gold} --catalog-database sales")
+    assert spark.table("sales.fato_pedidos").count() == fact_rows
+    assert run(f"unused {gold}") == ""
 
 
 def test_a_refresh_that_skips_unchanged_dates_keeps_the_export(run, small_tables, fact_rows, tmp_path):
