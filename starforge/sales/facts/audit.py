@@ -12,7 +12,7 @@ from starforge.operators.load_audit import (
 from starforge.runtime import work_folder
 from starforge.sales.model import DIMENSIONS, ORDER_LINES, PRODUCTS, SILVER_FACT_SCHEMA
 from starforge.sales.tables import SalesTables
-from starforge.sources.deliveries import RUN_ORDER
+from starforge.sources.recorded_runs import RUN_ORDER
 from starforge.storage.table import save_table
 
 # What makes two order lines the same. Stock is left out, since it changes with every run.

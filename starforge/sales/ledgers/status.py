@@ -43,7 +43,7 @@ def silver_gate(spark: SparkSession, folder: str) -> DataFrame:
 def gold_ledger_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and table, whether gold has recorded all, some or none of its files."""
     tables = SalesTables(spark, folder)
-    versions = tables.runs().rows.groupBy("run_at", "table_name", "file_path", "modified_at").count()
+    versions = tables.recorded_rows().groupBy("run_at", "table_name", "file_path", "modified_at").count()
     seen = F.col("seen")
     progress = (
         with_seen(versions, read_text_ledger(tables.files(), stage=GOLD_STAGE))

@@ -21,7 +21,7 @@ from starforge.operators.rows import key_text, union_all
 from starforge.runtime import checkpoint, concurrently, work_folder
 from starforge.sales.model import CUSTOMERS, DIMENSIONS, ORDER_LINES, SALES
 from starforge.sales.tables import SalesTables
-from starforge.sources.deliveries import RUN_ORDER
+from starforge.sources.recorded_runs import RUN_ORDER
 from starforge.storage.dimension_table import DimensionTable
 
 
@@ -57,7 +57,7 @@ def dimension_inferred_members(spark: SparkSession, folder: str) -> DataFrame:
     the fact that a load without placeholders would have rejected for it.
     """
     tables, work = SalesTables(spark, folder), work_folder(spark, "dimensions")
-    run_times = [run_at for run_at, _ in tables.runs().one_by_one()]
+    run_times = [run.run_at for run in tables.runs()]
 
     def report(link: Link) -> DataFrame:
         uses = checkpoint(tables.fact_rows().groupBy("run_at", *link.columns).count())

@@ -22,7 +22,7 @@ from starforge.runtime import work_folder
 from starforge.sales.model import CUSTOMERS, PRODUCTS, SUPPLIERS
 from starforge.sales.tables import SalesTables
 from starforge.schemas import schema_of
-from starforge.sources.deliveries import RUN_ORDER
+from starforge.sources.recorded_runs import RUN_ORDER
 from starforge.storage.dimension_table import DimensionTable
 
 CUSTOMER_STAGING_VIEW = "stg_clientes"

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.numbers import total
+from starforge.operators.rows import union_all
 from starforge.runtime import work_folder
 from starforge.sales.amounts import revenue
 from starforge.sales.model import CUSTOMERS, ORDER_LINES, SALES, SILVER_FACT_SCHEMA
 from starforge.sales.tables import SalesTables
 from starforge.schemas import schema_of
-from starforge.sources.deliveries import RUN_ORDER
+from starforge.sources.recorded_runs import RUN_ORDER
 from starforge.storage.sliced import SlicedTable
 from starforge.storage.warehouse import Warehouse
 from starforge.streaming.dimensions import UnorderedDimension
@@ -32,11 +33,10 @@ def stream_star_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = work_folder(spark, "star")
     warehouse, inbox = Warehouse(spark, SALES, f"{work}/gold"), f"{work}/inbox"
-    runs = [run for _, run in SalesTables(spark, folder).runs().one_by_one()]
+    runs = SalesTables(spark, folder).runs()
     half = len(runs) // 2
     for arrivals in filter(None, [runs[:half], runs[half:]]):
-        for run in arrivals:
-            send_runs(run, inbox)
+        send_runs(union_all(run.rows for run in arrivals), inbox)
         refresh_star(inbox, warehouse, StreamRun(f"{work}/checkpoint")).awaitTermination()
     return warehouse.read_flat(ORDER_LINES)
 

@@ -15,9 +15,9 @@ from starforge.operators.wide import denormalize, split_star
 from starforge.sales.model import DIMENSIONS, ORDER_LINES, SALES, SILVER_FACT_SCHEMA, SOURCES
 from starforge.schemas import Schema, ddl
 from starforge.sources.databases import ParquetDatabase
-from starforge.sources.deliveries import RUN_ORDER, RecordedRuns
 from starforge.sources.layers import Layer
 from starforge.sources.pages import RESPONSE_SCHEMA
+from starforge.sources.recorded_runs import RUN_ORDER, RecordedRun, split_runs, stack_runs
 from starforge.sources.stacked import StackedLayer
 from starforge.storage.paths import literal_glob
 
@@ -100,8 +100,12 @@ class SalesTables:
         own = self.dimension_rows().where(F.col("dim_name") == dimension.name)
         return own.select(*SALES.silver_schema(dimension.name), *RUN_ORDER)
 
-    def runs(self) -> RecordedRuns:
-        return RecordedRuns.stack(self.dimension_rows(), {ORDER_LINES.name: self.fact_rows()})
+    def recorded_rows(self) -> DataFrame:
+        """Fact and dimension rows together, told apart by `table_name`."""
+        return stack_runs(self.dimension_rows(), {ORDER_LINES.name: self.fact_rows()})
+
+    def runs(self) -> list[RecordedRun]:
+        return split_runs(self.recorded_rows())
 
     def responses(self) -> DataFrame:
         """The recorded responses of the paged customer service."""

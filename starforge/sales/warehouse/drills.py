@@ -17,8 +17,8 @@ from starforge.runtime import concurrently, work_folder
 from starforge.sales.model import ORDER_LINES, SALES
 from starforge.sales.tables import SalesTables
 from starforge.schemas import report_frame
-from starforge.sources.deliveries import RecordedRuns
 from starforge.sources.layers import Layer
+from starforge.sources.recorded_runs import RecordedRun
 from starforge.storage.warehouse import Warehouse
 
 SILVER_REPORT = {
@@ -76,26 +76,26 @@ def gold_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     The first run stops after its dimensions, the last between its fact and its ledger commit. The
     figures are those of a load that never stopped.
     """
-    path, runs = work_folder(spark, "warehouse"), dict(SalesTables(spark, folder).runs().one_by_one())
+    path, runs = work_folder(spark, "warehouse"), SalesTables(spark, folder).runs()
     report = []
-    for run_at, run in runs.items():
-        load = partial(_load_afresh, path, run, run_at)
-        if run_at == min(runs):
+    for run in runs:
+        load = partial(_load_afresh, path, run)
+        if run is runs[0]:
             _expect_stop(load, Step.GOLD_DIMENSIONS_WRITTEN)
-        if run_at == max(runs):
+        if run is runs[-1]:
             _expect_stop(load, Step.GOLD_FACTS_WRITTEN)
         load(log_step)
-        if run_at == max(runs) and load(log_step).loaded:
+        if run is runs[-1] and load(log_step).loaded:
             raise RuntimeError("a finished run was loaded again")
-        report.append((run_at, *_measure(Warehouse(spark, SALES, path), run_at)))
+        report.append((run.run_at, *_measure(Warehouse(spark, SALES, path), run.run_at)))
     schema = {"run_at": "timestamp_ntz"} | dict.fromkeys(GOLD_COUNTS, "bigint")
     return report_frame(spark, report, schema)
 
 
-def _load_afresh(path: str, run: RecordedRuns, run_at: datetime, listener: Listener) -> GoldResult:
+def _load_afresh(path: str, run: RecordedRun, listener: Listener) -> GoldResult:
     """Open the warehouse anew, so that nothing but its stored state carries over."""
     warehouse = Warehouse(run.rows.sparkSession, SALES, path)
-    return build_gold(run, warehouse, fixed_clock(run_at), export=False, on_step=listener)
+    return build_gold(run, warehouse, fixed_clock(run.run_at), export=False, on_step=listener)
 
 
 def _expect_stop(load: Callable[[Listener], GoldResult], step: Step) -> None:
@@ -114,6 +114,7 @@ def _measure(warehouse: Warehouse, run_at: datetime) -> tuple[int, ...]:
         of_this_run.cast("int").alias("loaded_rows"),
         sum(map(F.col, ORDER_LINES.surrogate_keys)).alias("key_sum"),
     )
-    entries = warehouse.ledger.entries().select(one.alias("ledger_files"))
+    versions = warehouse.ledger.entries().select("source_path", "source_modified_at").distinct()
+    entries = versions.select(one.alias("ledger_files"))
     parts = [*(members.select(one.alias("members")) for members in dimensions), fact, entries]
     return tuple(union_all(parts).agg(*map(total, GOLD_COUNTS)).first())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
@@ -10,29 +10,17 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.dates import time_literal
+from starforge.functions.numbers import or_zero
 from starforge.model import StarModel
-from starforge.operators.file_versions import unseen, with_seen
+from starforge.operators.file_versions import with_seen
 from starforge.operators.rows import union_all
-from starforge.runtime import checkpoint, checkpoint_with, concurrently, measure
+from starforge.runtime import checkpoint, concurrently, measure
 from starforge.schemas import Schema
 from starforge.sources.layers import FROM_FILE, POSITION, Layer
 
 VERSION = ["file_path", "modified_at"]
 _MODIFIED_AT = "_file_modified_at"
 
-# What a recorded row has besides the columns of its silver table.
-RUN_SCHEMA = {
-    "run_at": "timestamp_ntz",
-    "file_path": "string",
-    "modified_at": "timestamp_ntz",
-    "table_name": "string",
-    "is_fact": "boolean",
-    "row_id": "bigint",
-}
-# Of a member's recorded rows, the last in this order is the newest.
-RUN_ORDER = ("run_at", "row_id")
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -73,7 +61,8 @@ class SilverFolder:
         listing = union_all(self._listing(name, name in facts) for name in model.targets)
         listing = checkpoint(with_seen(listing, entries))
         files = listing.where("NOT seen")
-        found = measure(files, pending=F.collect_set("table_name"), **_measures())
+        digest = or_zero(F.bit_xor(F.when(F.col("is_fact"), F.xxhash64(*VERSION))))
+        found = measure(files, pending=F.collect_set("table_name"), name=F.hex(digest), **file_counts())
 
         def read(table: str) -> DataFrame:
             own = listing.where(F.col("table_name") == table)
@@ -105,49 +94,11 @@ class SilverFolder:
         return found.rows.join(files.select(VERSION).toDF(FROM_FILE, _MODIFIED_AT), FROM_FILE)
 
 
-@dataclass(frozen=True)
-class RecordedRuns:
-    """Silver rows kept in one table, each with its run and the file version that held it.
-
-    `rows` has the columns of all silver tables and those of `RUN_SCHEMA`. Of a dimension key's
-    rows in one run, the greatest `row_id` wins.
-    """
+def file_counts() -> dict[str, Column]:
+    """Aggregates over a listing of unseen files that fill a delivery's counts."""
+    return {"dimension_files": F.count_if(~F.col("is_fact")), "fact_files": F.count_if("is_fact")}
 
-    rows: DataFrame
 
-    @classmethod
-    def stack(cls, dimension_rows: DataFrame, facts: Mapping[str, DataFrame]) -> RecordedRuns:
-        """Combine dimension rows, told apart by `dim_name`, with the rows of each fact."""
-        members = dimension_rows.withColumnRenamed("dim_name", "table_name")
-        parts = [members.withColumn("is_fact", F.lit(False))]
-        for name, rows in facts.items():
-            parts.append(rows.withColumns({"table_name": F.lit(name), "is_fact": F.lit(True)}))
-        return cls(union_all(parts))
-
-    def one_by_one(self) -> Iterator[tuple[datetime, RecordedRuns]]:
-        """Each run with its time, oldest first."""
-        for (run_at,) in sorted(self.rows.select("run_at").distinct().collect()):
-            yield run_at, RecordedRuns(self.rows.where(F.col("run_at") == time_literal(run_at)))
-
-    def deliver(self, model: StarModel, entries: DataFrame) -> Delivery:
-        """Each table that has an unseen file, whole: a date's rows may be spread over all its files."""
-        listing = self.rows.select(*VERSION, "table_name", "is_fact").distinct()
-        pending = F.collect_set(F.struct("table_name", "is_fact"))
-        files, found = checkpoint_with(unseen(listing, entries), pending=pending, **_measures())
-        facts, tables = {fact.name for fact in model.facts}, {}
-        for name, is_fact in found.pop("pending"):
-            if name in model.targets and is_fact == (name in facts):
-                own = self.rows.where((F.col("table_name") == name) & (F.col("is_fact") == is_fact))
-                tables[name] = own.select(*model.silver_schema(name), *RUN_ORDER)
-        return Delivery(tables, files, row_order=RUN_ORDER, **found)
-
-
-def _measures() -> dict[str, Column]:
-    """Aggregates over a listing of unseen files that fill a delivery's counts and name."""
-    is_fact = F.col("is_fact")
-    digest = F.bit_xor(F.when(is_fact, F.xxhash64(*VERSION)))
-    return {
-        "dimension_files": F.count_if(~is_fact),
-        "fact_files": F.count_if(is_fact),
-        "name": F.hex(F.coalesce(digest, F.lit(0))),
-    }
+def batch_name(loaded_at: datetime) -> str:
+    """A name for a batch that its time identifies."""
+    return f"{loaded_at:%Y%m%d%H%M%S%f}"

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starforge.model import StarModel
 from starforge.plans.gold import load_runs
-from starforge.sources.deliveries import RUN_SCHEMA, RecordedRuns
+from starforge.sources.recorded_runs import RUN_SCHEMA, split_runs
 from starforge.storage.paths import Folder
 from starforge.storage.table import MicroBatch
 from starforge.storage.warehouse import Warehouse
@@ -22,13 +22,13 @@ def inbox_schema(model: StarModel) -> dict[str, str]:
     return {name: kind for table in columns for name, kind in table} | RUN_SCHEMA
 
 
-def send_runs(runs: RecordedRuns, inbox: str) -> None:
-    """Put whole runs into an inbox. Their files appear together, so no micro-batch splits a run.
+def send_runs(rows: DataFrame, inbox: str) -> None:
+    """Put the rows of whole runs into an inbox. Their files appear together, so no micro-batch splits a run.
 
     That relies on an atomic folder rename. On a store without one, send only while no stream runs.
     """
-    folder, name = Folder(runs.rows.sparkSession, inbox), uuid.uuid4().hex
-    runs.rows.write.parquet(folder / f"_{name}")
+    folder, name = Folder(rows.sparkSession, inbox), uuid.uuid4().hex
+    rows.write.parquet(folder / f"_{name}")
     folder.publish(f"_{name}", name)
 
 
@@ -42,7 +42,7 @@ def refresh_star(
     """
 
     def load(rows: DataFrame, _: MicroBatch) -> None:
-        load_runs(RecordedRuns(rows), warehouse, export=export)
+        load_runs(split_runs(rows), warehouse, export=export)
 
     for fact in warehouse.model.facts:
         warehouse.publish_calendar(fact)

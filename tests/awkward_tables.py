@@ -38,11 +38,13 @@ DAMAGE = """
     UPDATE silver_dim_rows SET dim_name = 'dim_unknown' WHERE rowid % 41 = 0;
     UPDATE silver_dim_rows SET run_at = TIMESTAMP '2025-03-09 02:30:00', modified_at = '2025-03-09 02:31:00'
         WHERE rowid % 23 = 0;
+    UPDATE silver_dim_rows SET run_at = (SELECT min(run_at) FROM silver_dim_rows) WHERE rowid % 3 = 1;
+    UPDATE silver_fact_rows SET run_at = (SELECT min(run_at) FROM silver_fact_rows) WHERE rowid % 3 = 1;
 """
 
 
 def write_damaged_copy(source, target):
-    """Scatter nulls, repeat rows, and add hot keys, cycles, odd text and a run without fact rows."""
+    """Scatter nulls, repeat rows, and add hot keys, cycles, odd text and runs that share their files."""
     with _loaded(source) as connection:
         for table, required in REQUIRED.items():
             for column in set(connection.table(table).columns).difference(required):

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starforge import LATIN1, Warehouse
 from starforge.schemas import schema_of
-from starforge.sources.deliveries import RecordedRuns
 from starforge.sources.pages import RESPONSE_SCHEMA
+from starforge.sources.recorded_runs import stack_runs
 from starforge.storage.keyed import KeyedTable
 from starforge.storage.sliced import SlicedTable
 from starforge.storage.table import MicroBatch, StoredTable
@@ -159,7 +159,7 @@ def test_replaying_two_runs_does_not_accept_a_row_whose_member_came_later(spark,
 
         members = stamped(CUSTOMER_SCHEMA, customers, "c.csv")
         members = members.selectExpr("*", "'customer' AS dim_name", "1L AS row_id")
-        send_runs(RecordedRuns.stack(members, {"sale": stamped(SALE_SCHEMA, sales, "s.csv")}), inbox)
+        send_runs(stack_runs(members, {"sale": stamped(SALE_SCHEMA, sales, "s.csv")}), inbox)
 
     inbox, warehouse = str(tmp_path / "inbox"), Warehouse(spark, SHOP, str(tmp_path / "gold"))
     send(MONDAY, [("bob", "1", None)], [(1, JAN_1, "bob", 1), (2, JAN_2, "ann", 1)])
