@@ -57,6 +57,10 @@ class JoinTree:
             yield join
             yield from join.branch.all_joins()
 
+    @property
+    def without_last_join(self) -> JoinTree:
+        return JoinTree(self.table, self.joins[:-1])
+
     @property
     def tables(self) -> list[str]:
         return [self.table, *(join.table for join in self.all_joins())]

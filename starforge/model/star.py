@@ -64,7 +64,8 @@ class Fact:
     Attributes:
         carried: Columns kept as they are besides the measures, such as the order's id and date.
         slice_column: The date column. A batch replaces all stored rows of the dates it holds.
-        period: How much history one storage partition holds: `day`, `month` or `year`.
+        period: How much history one storage partition holds: `day`, `month` or `year`. By default
+            the size of the first load decides.
         calendar: Name of the calendar view over this fact's dates, if one is wanted.
         export_by: Columns by which the flat export is partitioned.
     """
@@ -75,7 +76,7 @@ class Fact:
     carried: tuple[str, ...]
     slice_column: str
     load_time_column: str = "loaded_at"
-    period: str = "month"
+    period: str | None = None
     calendar: str | None = None
     export_by: tuple[str, ...] = ()
 

@@ -1,7 +1,8 @@
 """Follow links of any length with a logarithmic number of joins.
 
-Every pass is checkpointed to the shared folder, so plans stay short and a lost executor costs one
-pass at most.
+Every pass is written to the shared folder, so plans stay short and a lost executor costs one pass at
+most. A checkpoint wouldn't do: it keeps Spark's size estimate, which each join multiplies, until
+computing with that number takes longer than the job.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from starforge.functions.numbers import or_zero
 from starforge.operators.joins import null_safe_join
 from starforge.runtime import checkpoint
+from starforge.storage.scratch import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,18 +25,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     itself and its neighbours in a pseudo-random order, which shrinks every component by a constant
     factor per pass, be it a long chain or a star.
     """
-    edges, passes = checkpoint(edges.toDF("a", "b")), []
-    while not passes or not edges.isEmpty():
-        merges = checkpoint(_first_neighbours(edges, step=len(passes)))
-        contracted = _relabel(_relabel(edges, "a", merges), "b", merges).where("a <> b")
-        edges = checkpoint(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        passes.append(merges)
-
-    # Going back from the last and smallest pass joins the table of all nodes only once.
-    labels = passes.pop()
-    for merges in reversed(passes):
-        labels = _relabel(merges, "new", labels)
-    labels = checkpoint(labels.selectExpr("old AS node", "new AS label"))
+    with Scratch(edges.sparkSession) as scratch:
+        edges, passes = scratch.keep(edges.toDF("a", "b")), []
+        while not passes or not edges.isEmpty():
+            firsts = _first_neighbours(edges, step=len(passes))
+            # Following that neighbour on to its own first saves almost half of the passes.
+            merges = scratch.keep(_relabel(firsts, "new", firsts))
+            contracted = _relabel(_relabel(edges, "a", merges), "b", merges).where("a <> b")
+            edges = scratch.keep(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+            passes.append(merges)
+
+        # Going back from the last and smallest pass joins the table of all nodes only once.
+        labels = passes.pop()
+        for merges in reversed(passes):
+            labels = _relabel(merges, "new", labels)
+        labels = checkpoint(labels.selectExpr("old AS node", "new AS label"))
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return null_safe_join(labels, components, ["label"]).drop("label")
 
@@ -55,7 +60,7 @@ def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by what `merges` turns them into, if it has them."""
-    joined = rows.join(merges.selectExpr(f"old AS {column}", "new AS merged"), column, "left")
+    joined = null_safe_join(rows, merges.selectExpr("old", "new AS merged"), [column], "left", ["old"])
     return joined.withColumn(column, F.coalesce("merged", column)).drop("merged")
 
 
@@ -91,12 +96,13 @@ def _climb(linked: DataFrame, values: Sequence[str]) -> tuple[DataFrame, bool]:
         {"top": F.coalesce("up", "node"), "depth": F.isnotnull("up").cast("int")}
     )
     earlier_targets = None
-    while True:
-        # Fewer nodes are pointed at after each pass, until only those on cycles are left.
-        targets = state.agg(F.count_distinct("up")).first()[0]
-        if targets in (0, earlier_targets):
-            return state, targets > 0
-        state, earlier_targets = checkpoint(_double(state, values)), targets
+    with Scratch(linked.sparkSession) as scratch:
+        while True:
+            # Fewer nodes are pointed at after each pass, until only those on cycles are left.
+            targets = state.agg(F.count_distinct("up")).first()[0]
+            if targets in (0, earlier_targets):
+                return checkpoint(state), targets > 0
+            state, earlier_targets = scratch.keep(_double(state, values)), targets
 
 
 def _double(state: DataFrame, values: Sequence[str]) -> DataFrame:

@@ -6,12 +6,13 @@ therefore never stored: each cut runs only the joins that its own columns need.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.model import Join, JoinTree, StarModel
+from starforge.model import JoinTree, StarModel
 from starforge.model.join_tree import SourceColumn
 from starforge.operators.dimensions import with_derived
 from starforge.operators.joins import keys_match, left_join_many, repeated_keys
@@ -21,11 +22,13 @@ from starforge.schemas import empty_frame, quoted, schema_of
 
 REPEATED_KEY_SCHEMA = {"table_name": "string", "natural_key": "string", "copies": "bigint"}
 
+_Columns = frozenset[SourceColumn]
+
 
 def denormalize(tables: Mapping[str, DataFrame], tree: JoinTree) -> DataFrame:
     """The whole wide table. Names that clash at a join end in `_x` (left) and `_y` (right)."""
     wide = _WideTable(tables, tree)
-    return wide.cut({name: name for name in wide.origins}, distinct=False)
+    return wide.select({name: name for name in wide.origins})
 
 
 def split_star(
@@ -44,12 +47,14 @@ def split_star(
     """
     model.check_sources({name: schema_of(rows) for name, rows in tables.items()})
     declared = {name: tables[name].select(*model.sources[name]) for name in model.joins.tables}
-    wide = _WideTable(declared, model.joins, unique)
+    wide = _WideTable(declared, model.joins)
     dimensions = {dimension.name: dimension for dimension in model.dimensions}
 
     def cut(target: str) -> DataFrame:
-        rows = wide.cut(model.matrix.selection(target), distinct=target in dimensions)
-        return with_derived(rows, dimensions[target]) if target in dimensions else rows
+        selection = model.matrix.selection(target)
+        if target in dimensions:
+            return with_derived(wide.select_distinct(selection), dimensions[target])
+        return wide.select(selection, unique)
 
     return {target: cut(target) for target in only or model.targets}
 
@@ -81,52 +86,66 @@ class _WideTable:
     to the keys in use.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], tree: JoinTree, unique: Collection[str] = ()) -> None:
+    def __init__(self, tables: Mapping[str, DataFrame], tree: JoinTree) -> None:
         self._tables = tables
         self._tree = tree
-        self._unique = set(unique)
         self._schemas = {name: rows.columns for name, rows in tables.items()}
-        self._reduced: dict[tuple[JoinTree, frozenset[SourceColumn]], DataFrame] = {}
+        self._keys_in_use: dict[tuple[JoinTree, _Columns], DataFrame] = {}
         self.origins = tree.columns(self._schemas)
 
-    def cut(self, selection: Mapping[str, str], distinct: bool) -> DataFrame:
-        """Select wide columns under new names, with or without repeated rows."""
-        origins = {name: self.origins[column] for name, column in selection.items()}
-        rows = self._rows(self._tree, frozenset(origins.values()), distinct)
-        return rows.selectExpr(*(f"{_label(origin)} AS {quoted(name)}" for name, origin in origins.items()))
+    def select(self, selection: Mapping[str, str], unique: Collection[str] = ()) -> DataFrame:
+        """Wide columns under new names, with one row per wide row."""
+        needed = frozenset(self.origins[column] for column in selection.values())
+        return self._named(self._rows(self._tree, needed, optional=unique), selection)
+
+    def select_distinct(self, selection: Mapping[str, str]) -> DataFrame:
+        needed = frozenset(self.origins[column] for column in selection.values())
+        return self._named(self._distinct_rows(self._tree, needed), selection)
 
-    def _rows(self, tree: JoinTree, needed: frozenset[SourceColumn], distinct: bool) -> DataFrame:
-        """The `needed` columns of a tree, found by taking off its last join."""
+    def _named(self, rows: DataFrame, selection: Mapping[str, str]) -> DataFrame:
+        aliases = (f"{_label(self.origins[column])} AS {quoted(name)}" for name, column in selection.items())
+        return rows.selectExpr(*aliases)
+
+    def _rows(self, tree: JoinTree, needed: _Columns, optional: Collection[str]) -> DataFrame:
+        """The `needed` columns of a tree. An `optional` table is joined only if it gives one of them."""
         if not tree.joins:
             aliases = (f"{quoted(origin.column)} AS {_label(origin)}" for origin in sorted(needed))
-            rows = self._tables[tree.table].selectExpr(*aliases)
-            return rows.distinct() if distinct else rows
-
-        earlier, join = JoinTree(tree.table, tree.joins[:-1]), tree.joins[-1]
-        unused = not any(origin.table in join.branch.tables for origin in needed)
-        if unused and (distinct or self._unique.issuperset(join.branch.tables)):
-            return self._rows(earlier, needed, distinct)
-        if not distinct:
-            return self._joined(earlier, join, needed, distinct_left=False)
-        if not join.to_many:
-            return self._joined(earlier, join, needed, distinct_left=True).distinct()
+            return self._tables[tree.table].selectExpr(*aliases)
+        if not _from_last_join(tree, needed) and set(tree.joins[-1].branch.tables).issubset(optional):
+            return self._rows(tree.without_last_join, needed, optional)
+        either_side = partial(self._rows, optional=optional)
+        return self._last_join(tree, needed, either_side, either_side)
+
+    def _distinct_rows(self, tree: JoinTree, needed: _Columns) -> DataFrame:
+        """Like `_rows` without repeats, for which every table is optional."""
+        with_repeats = partial(self._rows, optional=tree.tables)
+        if not tree.joins:
+            return with_repeats(tree, needed).distinct()
+        if not _from_last_join(tree, needed):
+            return self._distinct_rows(tree.without_last_join, needed)
+        if not tree.joins[-1].to_many:
+            return self._last_join(tree, needed, self._distinct_rows, with_repeats).distinct()
 
         # This join reads the largest table, and several dimensions start from its few keys.
-        if (tree, needed) not in self._reduced:
-            rows = self._joined(earlier, join, needed, distinct_left=False)
-            self._reduced[tree, needed] = checkpoint(rows.distinct())
-        return self._reduced[tree, needed]
-
-    def _joined(
-        self, earlier: JoinTree, join: Join, needed: frozenset[SourceColumn], distinct_left: bool
+        if (tree, needed) not in self._keys_in_use:
+            rows = self._last_join(tree, needed, with_repeats, with_repeats)
+            self._keys_in_use[tree, needed] = checkpoint(rows.distinct())
+        return self._keys_in_use[tree, needed]
+
+    def _last_join(
+        self,
+        tree: JoinTree,
+        needed: _Columns,
+        build_left: Callable[[JoinTree, _Columns], DataFrame],
+        build_right: Callable[[JoinTree, _Columns], DataFrame],
     ) -> DataFrame:
-        """Apply `join` to the `earlier` ones, carrying only its keys and the `needed` columns."""
+        """Apply a tree's last join to sides that carry only its keys and the `needed` columns."""
+        earlier, join, from_right = tree.without_last_join, tree.joins[-1], _from_last_join(tree, needed)
         left_origins = earlier.columns(self._schemas)
         left_keys = [left_origins[name] for name in join.on]
         right_keys = [SourceColumn(join.table, name) for name in join.right_keys]
-        from_right = frozenset(origin for origin in needed if origin.table in join.branch.tables)
-        left = self._rows(earlier, (needed - from_right).union(left_keys), distinct_left)
-        right = self._rows(join.branch, from_right.union(right_keys), distinct=False)
+        left = build_left(earlier, (needed - from_right).union(left_keys))
+        right = build_right(join.branch, from_right.union(right_keys))
 
         on, right_on = [_label(key) for key in left_keys], [_label(key) for key in right_keys]
         if join.to_many:
@@ -134,3 +153,7 @@ class _WideTable:
         else:
             rows = left.join(right, keys_match(on, right_on, join.null_safe), "left")
         return rows.select(*map(_label, sorted(needed)))
+
+
+def _from_last_join(tree: JoinTree, columns: _Columns) -> _Columns:
+    return frozenset(origin for origin in columns if origin.table in tree.joins[-1].branch.tables)

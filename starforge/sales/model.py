@@ -86,15 +86,22 @@ SOURCES = {
     "categories": {"category_id": "bigint", "category_name": "string"},
 }
 
+LINES_OF_ORDERS = Join("order_details", on=("order_id",), to_many=True)
+
+# Each lookup is done where there are fewest rows: an order's before it is repeated for its lines, and a
+# product's before the lines meet it. Lines are then shuffled twice at most, by order and by product.
 JOINS = JoinTree(
     "orders",
     (
-        Join("order_details", on=("order_id",), to_many=True),
         Join("shippers", on=("ship_via",), right_on=("shipper_id",)),
         Join("customers", on=("customer_id",)),
         Join("employees", on=("employee_id",)),
-        Join("products", on=("product_id",), joins=(Join("categories", on=("category_id",)),)),
-        Join("suppliers", on=("supplier_id",)),
+        LINES_OF_ORDERS,
+        Join(
+            "products",
+            on=("product_id",),
+            joins=(Join("categories", on=("category_id",)), Join("suppliers", on=("supplier_id",))),
+        ),
     ),
 )
 

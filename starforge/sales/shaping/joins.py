@@ -19,7 +19,9 @@ def wide_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     An order without lines has one row. These are the names that the column matrix chooses from.
     """
-    return denormalize(SalesTables(spark, folder).sources(), SALES.joins)
+    origins = SALES.joins.columns(SOURCES)
+    facts_first = sorted(origins, key=lambda name: origins[name].table in SALES.joins.lookup_tables)
+    return denormalize(SalesTables(spark, folder).sources(), SALES.joins).select(facts_first)
 
 
 def join_drop_suffixed(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starforge.model import Dimension, JoinTree
 from starforge.operators.rows import key_text, union_all
 from starforge.operators.wide import denormalize, split_star
-from starforge.sales.model import DIMENSIONS, ORDER_LINES, SALES, SILVER_FACT_SCHEMA, SOURCES
+from starforge.sales.model import DIMENSIONS, LINES_OF_ORDERS, ORDER_LINES, SALES, SILVER_FACT_SCHEMA, SOURCES
 from starforge.schemas import Schema, ddl
 from starforge.sources.databases import ParquetDatabase
 from starforge.sources.layers import Layer
@@ -81,7 +81,7 @@ class SalesTables:
 
     def orders_with_lines(self) -> DataFrame:
         """One row per line that has an order, and one per order without lines."""
-        tree = JoinTree("orders", SALES.joins.joins[:1])
+        tree = JoinTree("orders", (LINES_OF_ORDERS,))
         return denormalize({name: self.source(name) for name in tree.tables}, tree)
 
     def fact_rows(self) -> DataFrame:

@@ -12,23 +12,37 @@ from starforge.runtime import measure
 from starforge.schemas import schema_of
 from starforge.storage.table import PARTITION, Draft, MicroBatch, StoredTable
 
-PERIOD_FORMATS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}
+PERIOD_FORMATS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
 UNDATED = "undated"
+# With this many rows, a day fills files of a useful size by itself.
+BUSY_DAY_ROWS = 1_000_000
 
 
 class SlicedTable:
     """Rows partitioned by the day, month or year of `column`; null is a date like any other.
 
-    Choose the shortest `period` that still gives files of a useful size. With `day`, replacing a
-    date copies no other stored row.
+    `period` applies when the table is created. Without it, the first rows decide: by day if their days
+    are busy enough, so that replacing a date copies no other stored row, and otherwise by month.
     """
 
-    def __init__(self, spark: SparkSession, path: str, column: str, period: str = "month") -> None:
-        if period not in PERIOD_FORMATS:
+    def __init__(self, spark: SparkSession, path: str, column: str, period: str | None = None) -> None:
+        if period is not None and period not in PERIOD_FORMATS:
             raise ValueError(f"period must be one of {', '.join(PERIOD_FORMATS)}")
         self.table = StoredTable(spark, path)
         self.column = column
-        self.period = period
+        self._period_when_new = period
+
+    @property
+    def period(self) -> str | None:
+        """The period of the stored partitions, told by how many parts their names have."""
+        dated = self._dated_partitions()
+        return list(PERIOD_FORMATS)[dated[0].lstrip("-").count("-")] if dated else self._period_when_new
+
+    def choose_period(self, rows: DataFrame) -> None:
+        """Settle the period, if it is still open, from the dates of the first rows."""
+        if self.period is None:
+            found = measure(rows.groupBy(self.column).count(), per_day=F.avg("count"))
+            self._period_when_new = "day" if (found["per_day"] or 0) >= BUSY_DAY_ROWS else "month"
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -39,19 +53,20 @@ class SlicedTable:
 
     def read_ends(self) -> DataFrame:
         """Read the first and the last period, which is enough to find the range of dates."""
-        dated = [name for name in self.table.partitions() if name != UNDATED]
+        dated = self._dated_partitions()
         # Years before 0 or after 9999 are spelled with a sign and don't sort as text.
         in_order = all(name[0].isdigit() for name in dated)
         return self.table.read(dated[:1] + dated[-1:] if in_order else dated)
 
     def replace(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
-        """Delete the dates that occur in `rows` and insert `rows`, in one step. Reads `rows` once."""
+        """Delete the dates that occur in `rows` and insert `rows`, in one step."""
         if not self.table.has_taken(batch):
+            self.choose_period(rows)
             self.swap_in(self.write_draft(rows), batch)
 
     def write_draft(self, rows: DataFrame, elsewhere: Column | None = None) -> Draft:
         """Write rows by period, or under the partition name `elsewhere` where that isn't null."""
-        partition = self._period() if elsewhere is None else F.coalesce(elsewhere, self._period())
+        partition = self._partition() if elsewhere is None else F.coalesce(elsewhere, self._partition())
         # Rebalancing gives a quiet period one file and splits a busy one over many tasks.
         return self.table.write_draft(rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION))
 
@@ -71,6 +86,7 @@ class SlicedTable:
         So a newer version replaces a date, the same version adds to it and an older one is ignored.
         Only periods with a replaced date are rewritten; the others are appended to.
         """
+        self.choose_period(rows)
         periods = [] if self.table.has_taken(batch) else self._periods_in(rows)
         if not periods:
             return
@@ -90,15 +106,20 @@ class SlicedTable:
         batch: MicroBatch | None = None,
     ) -> None:
         """Publish drafts in place of the `deleted` dates, carrying over the rest of their `periods`."""
-        shared = set(periods).intersection(self.table.partitions()) - {UNDATED}
+        shared = set(periods).intersection(self._dated_partitions())
         if shared and self.period != "day":
             others = delete_slices(self.table.read(shared), deleted, self.column)
-            drafts = [*drafts, self.write_draft(others)]
+            # Their files are grouped by period already, so these rows need no shuffle.
+            drafts = [*drafts, self.table.write_draft(others.withColumn(PARTITION, self._partition()))]
         self.table.publish(drafts, periods, batch)
 
     def _periods_in(self, rows: DataFrame) -> list[str]:
         """The calendar bounds their number, however many rows there are."""
-        return measure(rows, periods=F.collect_set(self._period()))["periods"]
+        return measure(rows, periods=F.collect_set(self._partition()))["periods"]
+
+    def _dated_partitions(self) -> list[str]:
+        return [name for name in self.table.partitions() if name != UNDATED]
 
-    def _period(self) -> Column:
-        return F.coalesce(F.date_format(self.column, PERIOD_FORMATS[self.period]), F.lit(UNDATED))
+    def _partition(self) -> Column:
+        name = F.date_format(self.column, PERIOD_FORMATS[self.period or "month"])
+        return F.coalesce(name, F.lit(UNDATED))

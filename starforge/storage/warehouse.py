@@ -26,6 +26,8 @@ from starforge.storage.table import PARTITION, StoredTable
 
 # Exporting a fact up to this size is mostly opening files, which rebalancing would leave to one task.
 SMALL_FACT_BYTES = 4 * 1024 * 1024
+# A larger one is cut into more pieces than there are cores, so that hashing spreads them evenly.
+PIECES_PER_CORE = 4
 
 # The partition of a fact's draft that holds the rows without a member. It is never published.
 _REJECTED = "rejected"
@@ -105,10 +107,11 @@ class Warehouse:
     def load_fact(self, fact: Fact, batch: DataFrame, loaded_at: datetime, batch_name: str) -> None:
         """Replace the dates of the batch's accepted rows, and keep its rejected rows aside.
 
-        The batch is read and looked up once: a single write puts accepted rows into their final files
+        The batch is looked up once: a single write puts accepted rows into their final files
         and rejected ones beside them. Loading a batch of the same name again changes no row.
         """
         stored, is_rejected = self.facts[fact.name], ~is_accepted(fact)
+        stored.choose_period(batch)
         looked_up = with_load_time(lookup_keys(batch, fact, self.read_dimensions(fact)), fact, loaded_at)
         # Only rejected rows need their natural keys, and a column of nulls takes no room in Parquet.
         natural_keys = [name for name in fact.batch_columns if name not in fact.columns]
@@ -185,6 +188,6 @@ class Warehouse:
         if self.facts[fact.name].table.size_bytes() <= SMALL_FACT_BYTES:
             rows = with_members(rows, fact, large).repartition(cores, *fact.export_by)
         else:
-            salted = with_salt(rows, fact.export_by, cores)
+            salted = with_salt(rows, fact.export_by, cores * PIECES_PER_CORE)
             rows = with_members(salted, fact, large).hint("rebalance", *fact.export_by, SALT)
         return with_members(rows, fact, small).select(fact.flat_columns)

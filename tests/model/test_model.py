@@ -61,6 +61,6 @@ def test_flat_names_are_prefixed_only_where_two_tables_share_them():
 
 def test_a_model_file_declares_joins_and_differently_named_keys():
     model = load_model(MODEL_FILE)
-    assert model.joins.joins[0] == Join("lineitem", ("o_orderkey",), ("l_orderkey",), to_many=True)
+    assert model.joins.joins[1] == Join("lineitem", ("o_orderkey",), ("l_orderkey",), to_many=True)
     link = model.facts[0].links[0]
     assert (link.columns, link.dimension.natural_key) == (("o_custkey",), ("c_custkey",))

@@ -44,3 +44,10 @@ def test_roll_up_matches_walking_every_chain(frame, parents):
         for node, (chain, has_root) in walks.items()
     ]
     assert bag(roll_up(nodes, "id", "boss", ["value"])) == bag(expected)
+
+
+def test_many_passes_do_not_slow_down_planning(spark):
+    size = 2**16
+    chain = spark.range(size).selectExpr("id", "id - 1 AS boss", "1L AS team")
+    rolled = roll_up(chain, "id", "boss", ["team"])
+    assert rolled.where(f"depth = id AND root = 0 AND team = {size} - id").count() == size

@@ -4,6 +4,7 @@ import pytest
 
 from starforge.errors import KeyConflictError
 from starforge.storage import dimension_table as dimension_module
+from starforge.storage import sliced as sliced_module
 from starforge.storage import table as table_module
 from starforge.storage.dimension_table import DimensionTable
 from starforge.storage.keyed import KeyedTable
@@ -108,6 +109,16 @@ def test_replacing_dates_rewrites_only_their_periods(frame, tmp_path, period, un
     assert len(before.intersection(table.read().inputFiles())) == untouched_files
 
 
+@pytest.mark.parametrize("busy_day_rows, period", [(1, "day"), (2, "month")])
+def test_first_rows_decide_the_period_for_good(spark, frame, tmp_path, monkeypatch, busy_day_rows, period):
+    monkeypatch.setattr(sliced_module, "BUSY_DAY_ROWS", busy_day_rows)
+    sliced(frame, tmp_path, period=None)
+    redeclared = SlicedTable(spark, str(tmp_path), "day", period="year")
+    redeclared.replace(frame(DATED, (JAN_1, 2)))
+    assert redeclared.period == period
+    assert bag(redeclared.read()) == bag([(JAN_1, 2), *HISTORY[2:]])
+
+
 def test_a_failed_replacement_deletes_no_date(spark, frame, tmp_path):
     table = sliced(frame, tmp_path)
     failing = spark.range(1).selectExpr("DATE'2024-01-01' AS day", "if(id = 0, raise_error('lost'), id) AS n")
