@@ -169,18 +169,21 @@ def find_changes(
     dimension: Dimension,
     rule: UpdateRule | None = None,
     insert: bool = True,
+    relevant: DataFrame | None = None,
 ) -> DimensionChanges:
     """Compare `members`, one row per key, with the stored dimension, which may not exist yet.
 
     Known members are updated by `rule`, by default `overwrite_tracked`. New members get surrogates
-    that continue densely from the highest, in key order with null last.
+    that continue densely from the highest, in key order with null last. A caller that has narrowed
+    the stored members down to those that can match passes them as `relevant`.
     """
     surrogate, rule = dimension.surrogate_key, rule or overwrite_tracked(dimension)
     schema = schema_of(members) | {surrogate: "bigint"}
     before = empty_frame(members.sparkSession, schema) if stored is None else stored
 
     is_new = F.isnull(surrogate)
-    pairs = null_safe_join(members, _as_stored(before, dimension), dimension.natural_key, "left")
+    known = _as_stored(before if relevant is None else relevant, dimension)
+    pairs = null_safe_join(members, known, dimension.natural_key, "left")
     values = {
         name: F.when(is_new, F.col(name)).otherwise(rule.values.get(name, stored_value(name)))
         for name in dimension.attributes

@@ -112,21 +112,26 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * _BYTE_UNITS[unit]
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The size in memory of rows without nested columns: eight bytes per value, plus all text."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * len(rows.columns)
+    return measure(rows, size=F.sum(row_bytes))["size"] or 0
+
+
 def broadcast_if_within_limit(rows: DataFrame, size_bytes: int) -> DataFrame:
     """Have joins broadcast rows of a known size if the session allows it, and shuffle them if not."""
     return F.broadcast(rows) if size_bytes <= broadcast_limit(rows.sparkSession) else rows
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a summary without nested columns now, and broadcast it if its measured size allows.
+    """Compute a summary now, and broadcast it if its measured size allows.
 
     Spark guesses an aggregate's size from its input, and would shuffle the large side of a join
     before learning better. A summary that turns out large is joined by shuffle as usual.
     """
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * len(rows.columns)
-    saved, found = checkpoint_with(rows, size=F.sum(row_bytes))
-    return broadcast_if_within_limit(saved, found["size"] or 0)
+    saved = checkpoint(rows)
+    return broadcast_if_within_limit(saved, measured_bytes(saved))
 
 
 def concurrently(

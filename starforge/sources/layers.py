@@ -117,15 +117,15 @@ class Layer:
         def declared(scan: DataFrame) -> DataFrame:
             return scan.select(*schema, *(self._place_in_scan() if with_places else ()))
 
-        if self.dialect is None:
-            reader = self.spark.read.schema(ddl(schema))
-            return TableRead(declared(reader.parquet(*map(literal_glob, paths))))
-
-        snapshots, foreign = self._by_origin(paths)
-        parts = [
-            keep(declared(scan_snapshot(self.spark, self.folder / name, schema, self.dialect, files)))
-            for name, files in snapshots.items()
-        ]
+        parts, foreign = [], []
+        for name, own in self._by_folder(paths).items():
+            if self.dialect is None:
+                parts.append(declared(self._scan_parquet(name, own, schema)))
+            elif self.folder.exists(f"{name}/{HEADER_FILE}"):
+                scan = scan_snapshot(self.spark, self.folder / name, schema, self.dialect, own)
+                parts.append(keep(declared(scan)))
+            else:
+                foreign += own
         if not foreign:
             return TableRead(union_all(parts))
         records = apply_schema(self._foreign_records(foreign), schema).kept(keep)
@@ -152,17 +152,18 @@ class Layer:
         """Replace a side table, such as a quarantine, that no table's prefix matches."""
         return save_table(rows.hint("rebalance"), self.audit_path(name))
 
-    def _by_origin(self, paths: Sequence[str]) -> tuple[dict[str, list[str]], list[str]]:
-        """Tell the paths inside each of this library's snapshots from those of other systems."""
-        complete = {name.partition("/")[0] for name in self.folder.glob(f"*/{HEADER_FILE}")}
-        snapshots, foreign = defaultdict(list), []
+    def _by_folder(self, paths: Sequence[str]) -> dict[str, list[str]]:
+        """Group paths by the table folder that they are, or lie in."""
+        groups = defaultdict(list)
         for path in paths:
-            name = self._relative(path).partition("/")[0]
-            if name in complete:
-                snapshots[name].append(path)
-            else:
-                foreign.append(path)
-        return snapshots, foreign
+            groups[self._relative(path).partition("/")[0]].append(path)
+        return groups
+
+    def _scan_parquet(self, name: str, paths: Sequence[str], schema: Schema) -> DataFrame:
+        """Scan every file that a listing shows, in `column=value` folders or in any others."""
+        is_partitioned = self.folder.last(f"{literal_glob(name)}/*=*") is not None
+        layout = {"basePath": self.folder / name} if is_partitioned else {"recursiveFileLookup": True}
+        return self.spark.read.schema(ddl(schema)).options(**layout).parquet(*map(literal_glob, paths))
 
     def _foreign_records(self, paths: Sequence[str]) -> DataFrame:
         """Split small files in memory, and stream through large ones in one scan per header."""

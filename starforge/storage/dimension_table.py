@@ -17,7 +17,8 @@ from starforge.operators.dimensions import (
     require_unique_keys,
     with_derived,
 )
-from starforge.runtime import measure
+from starforge.operators.joins import null_safe_join
+from starforge.runtime import broadcast_limit, checkpoint, measure, measured_bytes
 from starforge.schemas import Schema, empty_frame, schema_of
 from starforge.storage.table import PARTITION, StoredTable
 
@@ -42,6 +43,24 @@ class DimensionTable:
         nothing = with_derived(empty_frame(self.table.spark, self._schema), self.dimension)
         return nothing.select(self.dimension.columns)
 
+    def is_small(self) -> bool:
+        """Whether the table's files are small enough for Spark to broadcast it."""
+        return not self.table.exists() or self.table.size_bytes() <= broadcast_limit(self.table.spark)
+
+    def read_for(self, batch: DataFrame, key_columns: Sequence[str]) -> DataFrame:
+        """Read at least the members that a batch refers to, in order to join them to it.
+
+        If the table is large and the batch has few keys, the other members are dropped during the scan.
+        The join would otherwise shuffle the whole table for every small load.
+        """
+        if self.is_small():
+            return self.read()
+        keys = checkpoint(batch.select(*key_columns).distinct())
+        if measured_bytes(keys) > broadcast_limit(self.table.spark):
+            return self.read()
+        natural_key = self.dimension.natural_key
+        return null_safe_join(self.read(), F.broadcast(keys), natural_key, "left_semi", key_columns)
+
     def adopt(self, members: DataFrame) -> None:
         """Create the table from another warehouse's members, keeping the surrogates they have."""
         if self.table.exists():
@@ -62,8 +81,10 @@ class DimensionTable:
         New members are appended, and only the ranges that hold an updated member are rewritten.
         Rows that change nothing, or no rows, write nothing.
         """
-        stored = self.table.read() if self.table.exists() else None
-        changes = find_changes(stored, members, self.dimension, rule, insert)
+        stored = relevant = None
+        if self.table.exists():
+            stored, relevant = self.read(), self.read_for(members, self.dimension.natural_key)
+        changes = find_changes(stored, members, self.dimension, rule, insert, relevant)
         if changes.insert_count or changes.update_count:
             rewritten = {*self._updated_ranges(changes), *self.table.crowded_partitions()}
             affected = self.table.read_or_empty(schema_of(changes.before), rewritten)

@@ -7,12 +7,20 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from starforge.operators.flatten import with_members
+from starforge.operators.skew import SALT, with_salt
 from starforge.schemas import ddl, schema_of
+from starforge.storage.fact_table import FactTable
 from starforge.storage.paths import Folder, literal_glob
 
 # Written last, so it marks an export as finished: its schema and the table versions it was made from.
 STAMP_FILE = "_export.json"
 
+# Exporting a fact up to this size is mostly opening files, which rebalancing would leave to one task.
+SMALL_FACT_BYTES = 4 * 1024 * 1024
+# A larger one is cut into more pieces than there are cores, so that hashing spreads them evenly.
+PIECES_PER_CORE = 4
+
 
 class Export:
     """Gzip Parquet under `parent` and `name`, in one folder per value of `partition_by`."""
@@ -45,3 +53,23 @@ class Export:
 
     def _stamp(self) -> dict:
         return json.loads(self.folder.read_line(STAMP_FILE))
+
+
+def rows_to_export(stored: FactTable) -> DataFrame:
+    """The flat table, gathered by partition so that not every task writes a file into every folder.
+
+    Spark broadcasts the small dimensions. Joining them after the last shuffle keeps their attributes
+    from crossing the network once per fact row.
+    """
+    fact, cores = stored.fact, stored.table.spark.sparkContext.defaultParallelism
+    small = {name: each.read() for name, each in stored.dimensions.items() if each.is_small()}
+    large = {name: each.read() for name, each in stored.dimensions.items() if name not in small}
+
+    if not fact.export_by:
+        rows = with_members(stored.read(), fact, large)
+    elif stored.table.size_bytes() <= SMALL_FACT_BYTES:
+        rows = with_members(stored.read(), fact, large).repartition(cores, *fact.export_by)
+    else:
+        salted = with_salt(stored.read(), fact.export_by, cores * PIECES_PER_CORE)
+        rows = with_members(salted, fact, large).hint("rebalance", *fact.export_by, SALT)
+    return with_members(rows, fact, small).select(fact.flat_columns)

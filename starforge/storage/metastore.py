@@ -17,7 +17,7 @@ def register_warehouse(warehouse: Warehouse, database: str) -> None:
     for fact in warehouse.model.facts:
         if fact.calendar:
             tables[fact.calendar] = StoredTable(spark, warehouse.folder / fact.calendar)
-            tables[fact.calendar].overwrite(warehouse.read_calendar(fact))
+            tables[fact.calendar].overwrite(warehouse.facts[fact.name].read_calendar())
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     for name, table in tables.items():

@@ -1,4 +1,4 @@
-"""The gold layer of one model: dimensions, facts, rejects, calendar views, exports and ledger."""
+"""The gold layer of one model: dimensions, facts, calendar views, exports and ledger."""
 
 from __future__ import annotations
 
@@ -6,31 +6,17 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starforge.model import Fact, StarModel
-from starforge.operators.calendar import calendar
 from starforge.operators.dimensions import DimensionChanges
-from starforge.operators.facts import is_accepted, lookup_keys, rejected_rows, with_load_time
-from starforge.operators.flatten import Summary, flatten, summarize, with_members
-from starforge.operators.skew import SALT, with_salt
-from starforge.operators.slices import delete_slices, keep_slices, slice_fingerprints
-from starforge.runtime import broadcast_limit, checkpoint, concurrently, side_by_side
-from starforge.schemas import schema_of
+from starforge.operators.flatten import Summary, flatten, summarize
+from starforge.runtime import concurrently
 from starforge.storage.dimension_table import DimensionTable
-from starforge.storage.export import Export
+from starforge.storage.export import Export, rows_to_export
+from starforge.storage.fact_table import FactTable
 from starforge.storage.ledger import Ledger
 from starforge.storage.paths import Folder
-from starforge.storage.sliced import SlicedTable
-from starforge.storage.table import PARTITION, StoredTable
-
-# Exporting a fact up to this size is mostly opening files, which rebalancing would leave to one task.
-SMALL_FACT_BYTES = 4 * 1024 * 1024
-# A larger one is cut into more pieces than there are cores, so that hashing spreads them evenly.
-PIECES_PER_CORE = 4
-
-# The partition of a fact's draft that holds the rows without a member. It is never published.
-_REJECTED = "rejected"
+from starforge.storage.table import StoredTable
 
 
 class Warehouse:
@@ -49,7 +35,7 @@ class Warehouse:
             for each in model.dimensions
         }
         self.facts = {
-            each.name: SlicedTable(spark, self.folder / each.name, each.slice_column, each.period)
+            each.name: FactTable(self.folder, each, model.silver_schema(each.name), self.dimensions)
             for each in model.facts
         }
 
@@ -57,42 +43,33 @@ class Warehouse:
         """The stored table of every dimension and fact, by name."""
         return {name: each.table for name, each in (self.dimensions | self.facts).items()}
 
+    def rejects(self, fact: Fact) -> StoredTable:
+        """The side table of fact rows that lacked a member."""
+        return self.facts[fact.name].rejects
+
+    def export(self, fact: Fact) -> Export:
+        return Export(Folder(self.spark, self.folder / "export"), fact.name, fact.export_by)
+
     def read_dimensions(self, fact: Fact) -> dict[str, DataFrame]:
         return {each.name: self.dimensions[each.name].read() for each in fact.dimensions}
 
     def read_fact(self, fact: Fact) -> DataFrame:
-        kinds = self.model.silver_schema(fact.name) | dict.fromkeys(fact.surrogate_keys, "bigint")
-        kinds[fact.load_time_column] = "timestamp_ntz"
-        return self.facts[fact.name].table.read_or_empty({name: kinds[name] for name in fact.columns})
+        return self.facts[fact.name].read()
 
     def read_flat(self, fact: Fact) -> DataFrame:
         """The fact joined to its dimensions as they are now."""
         return flatten(self.read_fact(fact), fact, self.read_dimensions(fact))
 
-    def read_calendar(self, fact: Fact) -> DataFrame:
-        """One row per day from the fact's first stored date to its last."""
-        stored = self.facts[fact.name]
-        rows = stored.read_ends() if stored.table.exists() else self.read_fact(fact)
-        return calendar(rows, fact.slice_column)
-
     def read_export(self, fact: Fact) -> DataFrame:
         """The last finished export; empty if there is none."""
         export = self.export(fact)
         return self.read_flat(fact).limit(0) if export.made_from() is None else export.read()
 
-    def rejects(self, fact: Fact) -> StoredTable:
-        """The side table of fact rows that lacked a member."""
-        return StoredTable(self.spark, self.folder / f"audit/rejects/{fact.name}")
-
-    def export(self, fact: Fact) -> Export:
-        return Export(Folder(self.spark, self.folder / "export"), fact.name, fact.export_by)
-
     def adopt(self, tables: Mapping[str, DataFrame]) -> None:
         """Start from the dimensions and facts of another warehouse, so that no surrogate changes."""
         concurrently(self.spark, lambda name: self.dimensions[name].adopt(tables[name]), self.dimensions)
-        for fact in self.model.facts:
-            rows = tables[fact.name].select(fact.columns).to(self.read_fact(fact).schema)
-            self.facts[fact.name].replace(rows)
+        for name, stored in self.facts.items():
+            stored.adopt(tables[name])
 
     def load_dimensions(
         self, batches: Mapping[str, DataFrame], order_by: Sequence[str] = ()
@@ -104,59 +81,25 @@ class Warehouse:
 
         return concurrently(self.spark, upsert, [name for name in self.dimensions if name in batches])
 
-    def load_fact(self, fact: Fact, batch: DataFrame, loaded_at: datetime, batch_name: str) -> None:
-        """Replace the dates of the batch's accepted rows, and keep its rejected rows aside.
-
-        The batch is looked up once: a single write puts accepted rows into their final files
-        and rejected ones beside them. Loading a batch of the same name again changes no row.
-        """
-        stored, is_rejected = self.facts[fact.name], ~is_accepted(fact)
-        stored.choose_period(batch)
-        looked_up = with_load_time(lookup_keys(batch, fact, self.read_dimensions(fact)), fact, loaded_at)
-        # Only rejected rows need their natural keys, and a column of nulls takes no room in Parquet.
-        natural_keys = [name for name in fact.batch_columns if name not in fact.columns]
-        slim = looked_up.withColumns({name: F.when(is_rejected, F.col(name)) for name in natural_keys})
-        draft = stored.write_draft(slim, elsewhere=F.when(is_rejected, _REJECTED))
-
-        def swap_in_accepted() -> None:
-            stored.swap_in(draft.only(draft.folders.keys() - {_REJECTED}, fact.columns))
-
-        def set_aside_rejected() -> None:
-            rows = rejected_rows(stored.table.read_draft(draft.only([_REJECTED])), fact, loaded_at)
-            self.rejects(fact).replace(rows.withColumn(PARTITION, F.lit(batch_name)), [batch_name])
-
-        side_by_side(self.spark, swap_in_accepted, set_aside_rejected)
-
-    def load_changed_dates(self, fact: Fact, batch: DataFrame, loaded_at: datetime, batch_name: str) -> None:
-        """`load_fact` for full snapshots: dates whose rows are as last time keep them and their load time.
-
-        One scan fingerprints every date, and only the changed ones are looked up, shuffled and written.
-        A date with rejected rows never counts as unchanged, since its members may have come by now.
-        """
-        stored, date = self.facts[fact.name].table, fact.slice_column
-        fingerprints = StoredTable(self.spark, self.folder / f"audit/fingerprints/{fact.name}")
-        sent = checkpoint(slice_fingerprints(batch.select(fact.batch_columns), date))
-        # Fingerprints are filed under the fact's version, so any write that bypassed them voids them.
-        known = fingerprints.read_or_empty(schema_of(sent), [str(stored.version())])
-        changed = sent.subtract(known)
-        if changed.isEmpty():
-            return
-        self.load_fact(fact, keep_slices(batch, changed, date), loaded_at, batch_name)
-        loaded_whole = delete_slices(sent, self.rejects(fact).read([batch_name]), date)
-        current = delete_slices(known, sent, date).unionByName(loaded_whole).hint("rebalance")
-        fingerprints.overwrite(current.withColumn(PARTITION, F.lit(str(stored.version()))))
+    def load_fact(
+        self, fact: Fact, batch: DataFrame, loaded_at: datetime, batch_name: str, skip_unchanged: bool = False
+    ) -> DataFrame:
+        """Replace the batch's dates, or only those whose rows changed, and return its rejected rows."""
+        stored = self.facts[fact.name]
+        load = stored.load_changed_dates if skip_unchanged else stored.load
+        load(batch, loaded_at, batch_name)
+        return stored.rejects.read([batch_name])
 
     def publish_calendar(self, fact: Fact) -> None:
         """Create or replace the session's view of the fact's calendar, if the model names one."""
         if fact.calendar:
-            self.read_calendar(fact).createOrReplaceTempView(fact.calendar)
+            self.facts[fact.name].read_calendar().createOrReplaceTempView(fact.calendar)
 
     def publish_views(self) -> None:
         """Let the session's SQL query every dimension, fact and calendar by name, as it is now."""
-        for name, dimension in self.dimensions.items():
-            dimension.read().createOrReplaceTempView(name)
+        for name, stored in (self.dimensions | self.facts).items():
+            stored.read().createOrReplaceTempView(name)
         for fact in self.model.facts:
-            self.read_fact(fact).createOrReplaceTempView(fact.name)
             self.publish_calendar(fact)
 
     def refresh_export(self, fact: Fact) -> Summary:
@@ -164,30 +107,9 @@ class Warehouse:
 
         The summary is of what this call wrote, so it is empty if the export was current.
         """
-        versions = {each.name: self.dimensions[each.name].table.version() for each in fact.dimensions}
-        versions[fact.name] = self.facts[fact.name].table.version()
-        export = self.export(fact)
+        tables, export = self.star_tables(), self.export(fact)
+        versions = {each.name: tables[each.name].version() for each in (fact, *fact.dimensions)}
         if not versions[fact.name] or export.made_from() == versions:
             return summarize(self.read_flat(fact).limit(0))
-        export.write(self.rows_to_export(fact), versions)
+        export.write(rows_to_export(self.facts[fact.name]), versions)
         return summarize(export.read(), fact.carried)
-
-    def rows_to_export(self, fact: Fact) -> DataFrame:
-        """`read_flat`, gathered by partition so that not every task writes a file into every folder.
-
-        Spark broadcasts the small dimensions. Joining them after the last shuffle keeps their
-        attributes from crossing the network once per fact row.
-        """
-        if not fact.export_by:
-            return self.read_flat(fact)
-        members, limit = self.read_dimensions(fact), broadcast_limit(self.spark)
-        small = {name: members[name] for name in members if self.dimensions[name].table.size_bytes() <= limit}
-        large = {name: members[name] for name in members if name not in small}
-
-        rows, cores = self.read_fact(fact), self.spark.sparkContext.defaultParallelism
-        if self.facts[fact.name].table.size_bytes() <= SMALL_FACT_BYTES:
-            rows = with_members(rows, fact, large).repartition(cores, *fact.export_by)
-        else:
-            salted = with_salt(rows, fact.export_by, cores * PIECES_PER_CORE)
-            rows = with_members(salted, fact, large).hint("rebalance", *fact.export_by, SALT)
-        return with_members(rows, fact, small).select(fact.flat_columns)

@@ -34,6 +34,9 @@ def replay(
         rows = inboxes[inbox]
         dealt = rows.withColumn("wave", F.pmod(F.xxhash64(*rows.columns), F.lit(waves)))
         dealt.write.partitionBy("wave").parquet(work / f"{inbox}/{_WAITING}")
+        if not work.glob(f"{inbox}/{_WAITING}/wave=*"):
+            # A file without rows still makes a micro-batch, in which the job creates its tables.
+            rows.write.parquet(work / f"{inbox}/{_WAITING}/wave=0")
         return parquet_stream(work.spark, work / inbox, schema_of(rows))
 
     streams = concurrently(work.spark, prepare, inboxes).values()

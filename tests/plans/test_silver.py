@@ -1,7 +1,7 @@
 import pytest
 
 from starforge import LATIN1, Layer, build_silver
-from starforge.errors import KeyConflictError, UnencodableTextError
+from starforge.errors import KeyConflictError, UnencodableTextError, UnfinishedTableError
 from starforge.operators.file_versions import ALL_NEW
 from starforge.plans.silver import silver_ledger
 from tests.shop import CUSTOMER_ROWS, CUSTOMER_SCHEMA, SALE_ROWS, SALE_SCHEMA, SHOP, SOURCES, source_tables
@@ -73,3 +73,9 @@ def test_a_missing_raw_table_must_be_declared_optional(spark, frame, silver, tmp
         build_silver(SHOP, raw, silver)
     build_silver(SHOP, raw, silver, optional=["lines"])
     assert silver.read("sale", SALE_SCHEMA).count() == 4
+
+
+def test_an_unfinished_table_is_refused_even_if_optional(raw, silver, tmp_path):
+    (tmp_path / "raw/lines_x/_temporary").mkdir(parents=True)
+    with pytest.raises(UnfinishedTableError, match="lines_x"):
+        build_silver(SHOP, raw, silver, optional=["lines"])

@@ -86,6 +86,13 @@ def test_a_large_file_of_one_line_records_is_split_among_tasks(spark, folder, co
     assert found.rows.select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_parquet_is_found_in_partitioned_and_in_plain_subfolders(spark, frame, folder):
+    frame(SCHEMA, (1, "a"), (2, "b")).write.partitionBy("name").parquet(str(folder / "things"))
+    frame(SCHEMA, (3, "c")).write.parquet(str(folder / "things_x/2024/january"))
+    found = Layer(spark, str(folder)).read_stacked("things", SCHEMA)
+    assert bag(found.rows) == bag([(1, "a"), (2, "b"), (3, "c")])
+
+
 def test_a_folder_that_came_from_elsewhere_is_not_overwritten(frame, raw, folder):
     theirs = write_file(folder / "things/theirs.csv", b"id\n1\n")
     with pytest.raises(FileExistsError, match="things"):

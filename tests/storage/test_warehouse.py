@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 
 from starforge import Warehouse
 from starforge.errors import KeyConflictError
-from starforge.storage import warehouse as warehouse_module
+from starforge.storage import export as export_module
+from starforge.storage.export import rows_to_export
 from starforge.storage.metastore import register_warehouse
 from tests.shop import (
     CUSTOMER_SCHEMA,
@@ -35,6 +36,26 @@ def warehouse(frame, empty):
     return empty
 
 
+@pytest.fixture
+def sales(warehouse):
+    return warehouse.facts[SALES.name]
+
+
+@pytest.mark.parametrize("batch_size, members_read", [(3, 4), (500, 1002)])
+def test_a_large_dimension_is_narrowed_to_few_keys(frame, warehouse, configure, batch_size, members_read):
+    def members(count, phone):
+        return frame(CUSTOMER_SCHEMA, (None, None, None), *((f"c{n}", phone, None) for n in range(count)))
+
+    customers = warehouse.dimensions["customer"]
+    customers.upsert(members(1000, "old"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
+    assert customers.read_for(members(batch_size, "new"), ["code"]).count() == members_read
+
+    changes = customers.upsert(members(batch_size, "new").union(frame(CUSTOMER_SCHEMA, ("eve", None, None))))
+    assert (changes.update_count, bag(changes.inserted)) == (batch_size, bag([("eve", None, None, 1003)]))
+    assert customers.read().count() == 1003
+
+
 def test_a_fact_load_computes_each_incoming_row_once(spark, frame, warehouse):
     computed = spark.sparkContext.accumulator(0)
 
@@ -50,36 +71,36 @@ def test_a_fact_load_computes_each_incoming_row_once(spark, frame, warehouse):
     assert bag(warehouse.rejects(SALES).read()) == bag([("eve", 1, 3, JAN_1, TUESDAY, "customer")])
 
 
-def test_a_snapshot_reloads_only_dates_that_changed_or_had_rejects(frame, warehouse):
+def test_a_snapshot_reloads_only_dates_that_changed_or_had_rejects(frame, warehouse, sales):
     steady = [(1, JAN_1, "ann", 5), (1, JAN_1, "ann", 5), (3, JAN_3, "late", 1), (4, JAN_3, "ann", 1)]
-    warehouse.load_changed_dates(SALES, frame(SALE_SCHEMA, *steady, (7, None, None, None)), MONDAY, "a")
+    sales.load_changed_dates(frame(SALE_SCHEMA, *steady, (7, None, None, None)), MONDAY, "a")
     warehouse.load_dimensions({"customer": frame(CUSTOMER_SCHEMA, ("late", None, None))})
     # The same value has moved to another column, and the other rows come in another order.
     snapshot = frame(SALE_SCHEMA, (None, None, None, 7), *reversed(steady))
-    warehouse.load_changed_dates(SALES, snapshot, TUESDAY, "b")
+    sales.load_changed_dates(snapshot, TUESDAY, "b")
     expected = [(1, MONDAY), (1, MONDAY), (3, TUESDAY), (4, TUESDAY), (None, TUESDAY)]
     assert bag(warehouse.read_fact(SALES), "order_id", "loaded_at") == bag(expected)
 
-    version = warehouse.facts["sale"].table.version()
-    warehouse.load_changed_dates(SALES, snapshot, WEDNESDAY, "c")
-    assert warehouse.facts["sale"].table.version() == version
+    version = sales.table.version()
+    sales.load_changed_dates(snapshot, WEDNESDAY, "c")
+    assert sales.table.version() == version
 
 
-def test_fingerprints_do_not_outlive_another_write_to_the_fact(frame, warehouse):
+def test_fingerprints_do_not_outlive_another_write_to_the_fact(frame, warehouse, sales):
     snapshot = frame(SALE_SCHEMA, (1, JAN_1, "ann", 5))
-    warehouse.load_changed_dates(SALES, snapshot, MONDAY, "a")
-    warehouse.facts["sale"].delete(snapshot)
-    warehouse.load_changed_dates(SALES, snapshot, TUESDAY, "b")
+    sales.load_changed_dates(snapshot, MONDAY, "a")
+    sales.delete(snapshot)
+    sales.load_changed_dates(snapshot, TUESDAY, "b")
     assert bag(warehouse.read_fact(SALES), "order_id", "loaded_at") == bag([(1, TUESDAY), (2, MONDAY)])
 
 
 @pytest.mark.parametrize("limit, shuffle_comes_first", [("10m", True), ("-1", False)])
 def test_small_dimensions_are_joined_after_the_export_shuffle(
-    warehouse, configure, monkeypatch, limit, shuffle_comes_first
+    sales, configure, monkeypatch, limit, shuffle_comes_first
 ):
-    monkeypatch.setattr(warehouse_module, "SMALL_FACT_BYTES", 0)
+    monkeypatch.setattr(export_module, "SMALL_FACT_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": limit})
-    flat = warehouse.rows_to_export(SALES)
+    flat = rows_to_export(sales)
     plan = final_plan(flat)
     assert (plan.index("Join") < plan.index("REBALANCE")) == shuffle_comes_first
     assert bag(flat, "order_id", "code", "note") == bag([(1, "ann", "first"), (2, None, None)])
