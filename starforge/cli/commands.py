@@ -6,8 +6,8 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.catalog import all_jobs
 from starforge.cli import options
+from starforge.jobs import all_jobs
 from starforge.operators.integrity import audit_star
 from starforge.plans.gold import GoldResult, build_gold
 from starforge.plans.ingest import Landing, discover_tables, ingest_files, ingest_service, snapshot_database

@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from starforge.catalog import all_jobs, purpose
 from starforge.cli import commands
 from starforge.cli.options import (
     DIALECTS,
@@ -22,7 +21,9 @@ from starforge.cli.options import (
     add_table,
     add_warehouse,
 )
+from starforge.jobs import all_jobs, purpose
 from starforge.operators.file_versions import ALL_NEW, ANY_NEW
+from starforge.plans.progress import LOG
 from starforge.runtime import build_session
 
 
@@ -96,5 +97,5 @@ def build_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("starforge").setLevel(logging.INFO)
+    LOG.setLevel(logging.INFO)
     args.action(SparkSession.getActiveSession() or build_session(), args)

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from datetime import datetime
 from enum import StrEnum
 
+LOG = logging.getLogger("starforge")
+
 
 class Step(StrEnum):
     """A point that a stage has reached. It may be stopped at any of them and started again."""
@@ -23,7 +25,7 @@ Listener = Callable[[Step], None]
 
 
 def log_step(step: Step) -> None:
-    logging.getLogger("starforge").info("%s", step)
+    LOG.info("%s", step)
 
 
 def fixed_clock(moment: datetime) -> Clock:

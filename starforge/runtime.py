@@ -26,8 +26,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A task holds few storage partitions. With a file open for each, it needn't sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load generates more classes than the default cache holds, and the next needs the same.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -20,13 +20,21 @@ LINE_IDENTITY = ("order_id", "product_id", "shipped_date", "unit_price", "quanti
 
 
 def fact_lookup_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine the fact rows that a load would leave out, with the dimensions that lack a key."""
+    """Quarantine the fact rows that a load would leave out, with the dimensions that lack a key.
+
+    Such rows would otherwise be missing from the reports unnoticed. A member that comes only in a later
+    run doesn't save a row.
+    """
     rejects = _checked_rows(SalesTables(spark, folder)).where("missing_dimensions <> ''")
     return save_table(rejects.drop("members_known_now"), work_folder(spark, "rejects"))
 
 
 def fact_load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per run and order date, the rows received, rejected, deleted and inserted, and what is left."""
+    """Per run and order date, the rows received, rejected, deleted and inserted, and what is left.
+
+    It accounts for every change in a date's row count. A run that has all rows of a date rejected
+    deletes nothing there.
+    """
     return slice_balance(_checked_rows(SalesTables(spark, folder)), "order_date", "run_at")
 
 
@@ -39,12 +47,20 @@ def fact_dates_to_resend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_run_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """The order lines that each run added to or removed from a date that was sent before."""
+    """The order lines that each run added to or removed from a date that was sent before.
+
+    Dates come whole, and this turns them into a feed for systems that want only changes. A corrected
+    line shows as one removed and one added.
+    """
     return slice_changes(SalesTables(spark, folder).fact_rows(), "order_date", "run_at", LINE_IDENTITY)
 
 
 def fact_as_of_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each delivered fact row with its product's name and status at load time, and today."""
+    """Each delivered fact row with its product's name and status at load time, and today.
+
+    The dimension keeps only the latest values, so this shows how a report read before a product was
+    renamed or discontinued. A row without a product gets neither.
+    """
     tables = SalesTables(spark, folder)
     rows = tables.fact_rows().select("run_at", "order_id", "order_date", "product_id", "quantity")
     found = lookup_as_of(rows, tables.deliveries(PRODUCTS), PRODUCTS, *RUN_ORDER)

@@ -14,7 +14,11 @@ DATE, LOAD_TIME = ORDER_LINES.slice_column, ORDER_LINES.load_time_column
 
 
 def fact_delete_slices(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete exactly the dates that the recorded runs mention, and return the rows that remain."""
+    """Delete exactly the dates that the recorded runs mention, and return the rows that remain.
+
+    This withdraws dates that were loaded in error. Dates between them stay, and a null date withdraws
+    the undated rows.
+    """
     tables, fact = SalesTables(spark, folder), _new_fact_table(spark)
     line = ["product_id", "unit_price", "quantity", "discount"]
     fact.replace(tables.orders_with_lines().select("order_id", DATE, "customer_id", *line))
@@ -36,7 +40,10 @@ def fact_replace_slices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the calendar view, with one row per day from the first order date to the last."""
+    """Publish the calendar view, with one row per day from the first order date to the last.
+
+    Days without orders are included, so that reports can show them.
+    """
     days = calendar(SalesTables(spark, folder).source("orders"), DATE)
     days.createOrReplaceTempView(ORDER_LINES.calendar)
     return spark.table(ORDER_LINES.calendar)

@@ -11,7 +11,11 @@ from starforge.sources.layers import Layer
 
 
 def ingest_database_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Land each allowed table as a Latin-1 snapshot, and tell per table how that went."""
+    """Land each allowed table as a Latin-1 snapshot, and tell per table how that went.
+
+    A table that is absent, empty or has text outside Latin-1 keeps its earlier snapshot and doesn't
+    hold up the others.
+    """
     raw = Layer(spark, work_folder(spark, "raw"), LATIN1)
     return snapshot_database(SalesTables(spark, folder).database(), ALLOWED_TABLES, raw)
 

@@ -28,7 +28,11 @@ PURCHASE = ["customer_id", "item"]
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Five new products per customer, learned without the last 180 days so those can test them."""
+    """Five new products per customer, learned without the last 180 days so those can test them.
+
+    They are offers for a first purchase, drawn from what sells together with the customer's own
+    products.
+    """
     tables = SalesTables(spark, folder)
     is_training = F.col("order_date") <= last_order_date(tables) - HELD_OUT_DAYS
     return recommend(ordered_products(tables).where(is_training & F.isnotnull("customer_id")))

@@ -20,7 +20,10 @@ from starforge.storage.ledger import GOLD_STAGE, SILVER_STAGE
 
 
 def ledger_unseen_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw files whose present version silver hasn't processed: `new`, or `rewritten` since."""
+    """The raw files whose present version silver hasn't processed: `new`, or `rewritten` since.
+
+    This is the stage's backlog. Only the files marked `tracked` can make it run.
+    """
     files = SalesTables(spark, folder).files()
     entries = read_text_ledger(files, stage=SILVER_STAGE)
     size = F.octet_length("content").cast("bigint").alias("size_bytes")
@@ -31,7 +34,10 @@ def ledger_unseen_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether silver would run under each policy. Scope `*` decides; the folders show why."""
+    """Whether silver would run under each policy. Scope `*` decides; the folders show why.
+
+    `any_new` runs as soon as one order or line file is unseen, and `all_new` only if all of them are.
+    """
     files = SalesTables(spark, folder).files()
     raw = under_prefix(files, "raw/").drop("content")
     checked = with_seen(raw, read_text_ledger(files, stage=SILVER_STAGE))
@@ -41,7 +47,10 @@ def silver_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_ledger_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """Per run and table, whether gold has recorded all, some or none of its files."""
+    """Per run and table, whether gold has recorded all, some or none of its files.
+
+    After a stop, this shows where the stage has to resume and how many rows are still waiting.
+    """
     tables = SalesTables(spark, folder)
     versions = tables.recorded_rows().groupBy("run_at", "table_name", "file_path", "modified_at").count()
     seen = F.col("seen")

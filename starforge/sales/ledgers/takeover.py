@@ -13,14 +13,21 @@ from starforge.storage.table import save_table
 
 
 def ledger_consolidate(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge both stages' many small ledger files into one table, each file version once."""
+    """Merge both stages' many small ledger files into one table, each file version once.
+
+    Every run adds a text file, so reading them gets slower for good. The table is one scan, and also
+    has each id's path and time.
+    """
     ledger = Ledger(spark, work_folder(spark, "ledger"))
     ledger.adopt(read_text_ledger(SalesTables(spark, folder).files()))
     return ledger.entries().drop("exact_time")
 
 
 def gold_read_unseen_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Resume from a copy of the gold ledger: take only fact rows of file versions it lacks."""
+    """Resume from a copy of the gold ledger: take only fact rows of file versions it lacks.
+
+    A path that was written again counts as a new file. The original ledger isn't touched.
+    """
     tables, work = SalesTables(spark, folder), work_folder(spark, "resume")
     ledger = Ledger(spark, f"{work}/ledger")
     ledger.adopt(read_text_ledger(tables.files(), stage=GOLD_STAGE))

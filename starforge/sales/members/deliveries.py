@@ -45,7 +45,11 @@ def dimension_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version that each customer's tracked values went through, and when it held."""
+    """Every version that each customer's tracked values went through, and when it held.
+
+    The dimension overwrites them, so this is the only record of earlier names and numbers. Going back
+    to an earlier value starts a new version.
+    """
     deliveries = SalesTables(spark, folder).deliveries(CUSTOMERS)
     return member_versions(deliveries, CUSTOMERS, *RUN_ORDER)
 

@@ -35,12 +35,18 @@ DESTINATIONS = Dimension(
 
 
 def dimension_first_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the customer dimension, with surrogates 1 to n in the order of the customer ids."""
+    """Create the customer dimension, with surrogates 1 to n in the order of the customer ids.
+
+    The same customers always get the same surrogates, however their files are ordered or divided.
+    """
     return _first_load(CUSTOMERS, SalesTables(spark, folder).source("customers")).read()
 
 
 def dimension_new_members(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the products that the stored dimension lacks, and return them with their surrogates."""
+    """Append the products that the stored dimension lacks, and return them with their surrogates.
+
+    Those continue after the highest in use, so the fact rows already stored keep their meaning.
+    """
     tables = SalesTables(spark, folder)
     stored = _first_load(PRODUCTS, tables.source("products"))
     highest = max_key(stored.read(), PRODUCTS)
@@ -63,7 +69,11 @@ def dimension_changed_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dimension_update_tracked(spark: SparkSession, folder: str) -> DataFrame:
-    """Overwrite the suppliers that changed, insert none, and return the whole dimension."""
+    """Overwrite the suppliers that changed, insert none, and return the whole dimension.
+
+    If any attribute changed from one value to another, all take the incoming values. A change only to
+    or from null isn't noticed.
+    """
     tables = SalesTables(spark, folder)
     stored = _first_load(SUPPLIERS, tables.source("suppliers"))
     stored.upsert(tables.deliveries(SUPPLIERS), RUN_ORDER, insert=False)
@@ -71,7 +81,11 @@ def dimension_update_tracked(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dimension_upsert_null_safe(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert customers, counting changes to or from null too, and tell each member's `action`."""
+    """Upsert customers, counting changes to or from null too, and tell each member's `action`.
+
+    So a fax number that was added or removed is applied, which the default update would miss. A known
+    customer's address isn't tracked and stays.
+    """
     tables, key = SalesTables(spark, folder), CUSTOMERS.surrogate_key
     stored = _first_load(replace(CUSTOMERS, null_safe=True), tables.source("customers"))
     changes = stored.upsert(tables.deliveries(CUSTOMERS), RUN_ORDER)

@@ -12,7 +12,10 @@ MIN_DIGITS = 7
 
 
 def customer_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every account the least id and the size of its cluster of linked accounts."""
+    """Give every account the least id and the size of its cluster of linked accounts.
+
+    A company that opened several accounts can then be counted, and merged, as one.
+    """
     return cluster_accounts(SalesTables(spark, folder).source("customers"))
 
 

@@ -23,12 +23,19 @@ HOT_SHARE = 0.01
 
 
 def source_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls, distinct values, and empty, padded or awkward text, for every source column."""
+    """Nulls, distinct values, and empty, padded or awkward text, for every source column.
+
+    Empty text comes back from a delimited snapshot as null and padded keys match nothing, so both are
+    worth knowing before a load.
+    """
     return profile_columns(SalesTables(spark, folder).sources())
 
 
 def encoding_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Every value that keeps its table out of a Latin-1 snapshot, so that it can be corrected."""
+    """Every value that keeps its table out of a Latin-1 snapshot, so that it can be corrected.
+
+    Each comes with its first offending character, which may be invisible, as a combining accent is.
+    """
     return union_all(
         latin1_violations(rows, rows.columns[:1]).select(F.lit(name).alias("table_name"), "*")
         for name, rows in SalesTables(spark, folder).sources().items()
@@ -37,7 +44,10 @@ def encoding_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_referential_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """For each join of the wide table: rows that will find no partner, and partners never used."""
+    """For each join of the wide table: rows that will find no partner, and partners never used.
+
+    The joins keep such rows silently, with null attributes. This tells how many there are.
+    """
     tables = SalesTables(spark, folder).sources()
 
     def audit(child: str, column: str, parent: str) -> DataFrame:
@@ -48,7 +58,10 @@ def source_referential_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_hot_join_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The values that fill at least 1% of a large table's join column, and so skew its joins."""
+    """The values that fill at least 1% of a large table's join column, and so skew its joins.
+
+    It is the first thing to look at when one task of a load runs far longer than the rest.
+    """
     tables = SalesTables(spark, folder)
 
     def examine(table: str) -> DataFrame:

@@ -18,7 +18,10 @@ BALANCED = """
 
 
 def fact_source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """For each delivered date, compare its newest run with the database: rows, quantity, orders."""
+    """For each delivered date, compare its newest run with the database: rows, quantity, orders.
+
+    A date that isn't `balanced` was changed after the dump, or lost rows on its way.
+    """
     tables = SalesTables(spark, folder)
     sides = {
         "source": keep_slices(tables.orders_with_lines(), tables.fact_rows(), "order_date"),
@@ -40,7 +43,11 @@ def fact_source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """For each customer, whether the service's latest record agrees with the database, and where not."""
+    """For each customer, whether the service's latest record agrees with the database, and where not.
+
+    Both feed the same dimension, so their differences become conflicting versions of a member. Values
+    compare exactly.
+    """
     tables = SalesTables(spark, folder)
     sides = {
         "database": tables.source("customers"),

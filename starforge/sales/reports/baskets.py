@@ -17,7 +17,11 @@ MIN_SET_SUPPORT = Fraction(2, 1000)
 
 
 def basket_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs that share at least three baskets, with confidence and lift, for cross-selling."""
+    """Pairs that share at least three baskets, with confidence and lift, for cross-selling.
+
+    `confidence` is the share of the first product's baskets that hold the second too. A `lift` above 1
+    means that they meet more often than by chance.
+    """
     items, basket_count = _basket_items(SalesTables(spark, folder))
     pairs = frequent_pairs(items, MIN_PAIR_BASKETS)
     confidence = F.col("together") / F.col("baskets_a")
@@ -26,7 +30,10 @@ def basket_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """All sets of two or more products found in at least five baskets and 0.2% of all of them."""
+    """All sets of two or more products found in at least five baskets and 0.2% of all of them.
+
+    They are the candidates for bundles. The subsets of a frequent set are listed as well.
+    """
     items, basket_count = _basket_items(SalesTables(spark, folder))
     min_count = max(MIN_SET_BASKETS, math.ceil(MIN_SET_SUPPORT * basket_count))
     return frequent_sets(items, min_count).select(

@@ -23,7 +23,10 @@ SKETCH_BITS = 14
 
 
 def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score each buying customer from 1 to 5 on recency, frequency and revenue; 5 is the best fifth."""
+    """Score each buying customer from 1 to 5 on recency, frequency and revenue; 5 is the best fifth.
+
+    The scores pick out whom to reward and whom to win back. Customers with equal values share a score.
+    """
     customers = checkpoint(customer_activity(SalesTables(spark, folder), exact_revenue()))
     measures = {
         "recency_score": -F.col("recency_days"),
@@ -35,7 +38,11 @@ def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Of the customers who first ordered in a month, the share that orders in each later month."""
+    """Of the customers who first ordered in a month, the share that orders in each later month.
+
+    It shows whether newer customers stay as well as earlier ones did. A month in which none of a cohort
+    ordered has a row too.
+    """
     tables, cell = SalesTables(spark, folder), ["cohort_month", "months_since"]
     orders = tables.source("orders").dropna(subset=["customer_id", "order_date"])
     # The set holds calendar months, so it stays short for even the busiest customer.

@@ -47,7 +47,11 @@ def employee_quarter_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def employee_hierarchy_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Each employee's own revenue, and the size and revenue of their whole team at any depth."""
+    """Each employee's own revenue, and the size and revenue of their whole team at any depth.
+
+    A manager thus sees all that they answer for. Where reporting lines form a cycle, there is no
+    `depth` and no `head_id`.
+    """
     tables = SalesTables(spark, folder)
     orders = orders_with_totals(tables, revenue=F.sum(revenue()))
     sales = orders.groupBy("employee_id").agg(F.sum("revenue").alias("revenue"))

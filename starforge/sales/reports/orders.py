@@ -17,7 +17,10 @@ QUANTILE_ACCURACY = 10_000
 
 
 def order_header_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Store one row per order with its lines' totals, so that freight can be added up safely."""
+    """Store one row per order with its lines' totals, so that freight can be added up safely.
+
+    The order fact repeats it on every line, and summing it there overcounts.
+    """
     totals = {
         "line_count": F.count("*"),
         "product_count": F.count_distinct("product_id"),
@@ -116,7 +119,11 @@ def _backlog_changes(orders: DataFrame) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate quantiles of order value per destination country and year, from small sketches."""
+    """Estimate quantiles of order value per destination country and year, from small sketches.
+
+    A few huge orders distort the mean, so these describe a market better. An order without lines has
+    the value 0.
+    """
     orders = orders_with_totals(SalesTables(spark, folder), value=F.sum(revenue()))
     estimates = F.percentile_approx("value", list(VALUE_QUANTILES.values()), QUANTILE_ACCURACY)
     return orders.groupBy("ship_country", F.year("order_date").alias("year")).agg(

@@ -46,7 +46,11 @@ def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_category_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue per category for every calendar day, with its 7-day mean and its year to date."""
+    """Revenue per category for every calendar day, with its 7-day mean and its year to date.
+
+    Days without sales count as 0, which keeps gaps from inflating the mean. Unknown products form one
+    category.
+    """
     tables, cell = SalesTables(spark, folder), ["category_id", DAY]
     lines = with_category(sold_lines(tables), tables).withColumnRenamed("order_date", DAY)
     sales = checkpoint(lines.dropna(subset=DAY).groupBy(cell).agg(F.sum(revenue()).alias("revenue")))
@@ -63,7 +67,11 @@ def daily_category_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_sales_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders and revenue of each Sunday-based calendar week, against that week a year before."""
+    """Orders and revenue of each Sunday-based calendar week, against that week a year before.
+
+    That takes the season out of the comparison. Weeks end with the year, so `days` tells which are
+    short.
+    """
     orders = orders_with_totals(SalesTables(spark, folder), revenue=F.sum(revenue()))
     daily = checkpoint(
         orders.groupBy(F.col("order_date").alias(DAY)).agg(

@@ -35,7 +35,10 @@ def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank products by revenue and class them A, B or C by their running share of all of it."""
+    """Rank products by revenue and class them A, B or C by their running share of all of it.
+
+    The few A products earn the first 80% and deserve the closest stock control; B earns the next 15%.
+    """
     lines = sold_lines(SalesTables(spark, folder)).where("product_id IS NOT NULL")
     earners = lines.groupBy("product_id").agg(F.sum(exact_revenue()).alias("revenue"))
     ranked, totals = running_sums(
@@ -55,7 +58,10 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_stock_cover(spark: SparkSession, folder: str) -> DataFrame:
-    """How many days each product's stock lasts at the last 90 days' pace, and whether to reorder."""
+    """How many days each product's stock lasts at the last 90 days' pace, and whether to reorder.
+
+    Units on order count as available. A discontinued product is never to be reordered.
+    """
     tables = SalesTables(spark, folder)
     recent = sold_lines(tables).where(F.col("order_date") > last_order_date(tables) - RECENT_DAYS)
     sales = recent.groupBy("product_id").agg(F.sum("quantity").alias("sold"))

@@ -25,14 +25,20 @@ def wide_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_drop_suffixed(spark: SparkSession, folder: str) -> DataFrame:
-    """Order lines with their product's columns. Where both have a name, the line's value stays."""
+    """Order lines with their product's columns. Where both have a name, the line's value stays.
+
+    So `unit_price` is the price that was charged, not the list price.
+    """
     tables = SalesTables(spark, folder)
     lines, products = tables.source("order_details"), tables.source("products")
     return drop_matching(join_suffixed(lines, products, ["product_id"], suffixes=("", "_y")), "_y$")
 
 
 def join_fanout_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Keys that the stacked sources hold more than once, and the rows a join would add for each."""
+    """Keys that the stacked sources hold more than once, and the rows a join would add for each.
+
+    Run it before the silver stage: each extra copy of a key counts all its sales once more.
+    """
     tables = SalesTables(spark, folder)
     raw = tables.stacked_layer()
 

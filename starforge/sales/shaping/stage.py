@@ -11,7 +11,11 @@ from starforge.sources.layers import Layer
 
 
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the silver fact and its six dimensions from the database dump, and return the fact."""
+    """Write the silver fact and its six dimensions from the database dump, and return the fact.
+
+    It has one row per line that has an order, and one per order without lines. Keys are still the
+    source's own, and no value is cleaned.
+    """
     silver = Layer(spark, work_folder(spark, "silver"))
     build_silver(SALES, SalesTables(spark, folder).raw_layer(), silver)
     return silver.read(ORDER_LINES.name, SILVER_FACT_SCHEMA)
@@ -29,7 +33,10 @@ def silver_stacked_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """Write only the six silver dimensions, and list their members: each key that orders use."""
+    """Write only the six silver dimensions, and list their members: each key that orders use.
+
+    A key that its source table lacks, or a null key, is a member too, with null attributes.
+    """
     silver, names = Layer(spark, work_folder(spark, "silver")), [each.name for each in DIMENSIONS]
     members = SalesTables(spark, folder).silver_tables(*names)
     write_silver(SALES, members, silver)

@@ -18,7 +18,10 @@ from starforge.streaming.replay import replay
 
 
 def stream_raw_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Append other systems' order-line files to a typed table as they arrive, each exactly once."""
+    """Append other systems' order-line files to a typed table as they arrive, each exactly once.
+
+    A record that doesn't fit goes to a quarantine instead of stopping the stream.
+    """
     work = work_folder(spark, "line-files")
     lines, quarantine = StoredTable(spark, f"{work}/lines"), StoredTable(spark, f"{work}/quarantine")
     job = partial(
@@ -29,7 +32,10 @@ def stream_raw_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_api_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep each customer's latest record, and how often it was seen, from the service's responses."""
+    """Keep each customer's latest record, and how often it was seen, from the service's responses.
+
+    Responses may come in any order. A late one is counted, but doesn't replace a newer record.
+    """
     work = work_folder(spark, "service-customers")
     latest = KeyedTable(spark, f"{work}/customers", "customer_id")
     job = partial(keep_latest_records, schema=SOURCES["customers"], table=latest)
@@ -38,7 +44,11 @@ def stream_api_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_order_line_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the silver fact from streams of orders and of lines, whichever of the two comes first."""
+    """Build the silver fact from streams of orders and of lines, whichever of the two comes first.
+
+    A line waits for its order however long that takes. An order stands alone until its first line
+    comes.
+    """
     tables, work = SalesTables(spark, folder), work_folder(spark, "order-lines")
     products = tables.source("products").drop("unit_price")
     shippers = tables.source("shippers").select("shipper_id")

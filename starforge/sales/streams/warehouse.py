@@ -42,7 +42,11 @@ def stream_star_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_fact_slices(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep each date's newest run in the fact, however its rows are split or overtaken on the way."""
+    """Keep each date's newest run in the fact, however its rows are split or overtaken on the way.
+
+    A batch load needs each date whole. Here more rows of the same run add to a date, and those of an
+    older run are ignored.
+    """
     work = work_folder(spark, "fact-slices")
     rows = SalesTables(spark, folder).fact_rows().withColumnRenamed("run_at", LOAD_TIME)
     rows, fact = rows.select(*SILVER_FACT_SCHEMA, LOAD_TIME), SlicedTable(spark, f"{work}/fact", DATE)
@@ -51,7 +55,11 @@ def stream_fact_slices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the customer dimension current from member rows in any order, with stable surrogates."""
+    """Keep the customer dimension current from member rows in any order, with stable surrogates.
+
+    Tracked values come from a customer's newest row and the address from the first run, whichever
+    arrives first.
+    """
     work, rows = work_folder(spark, "customers"), SalesTables(spark, folder).deliveries(CUSTOMERS)
     path = f"{work}/{CUSTOMERS.name}"
     customers = UnorderedDimension(spark, path, CUSTOMERS, schema_of(rows), *RUN_ORDER)
@@ -60,7 +68,11 @@ def stream_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep sales per date and category current; a date that is sent again replaces its totals."""
+    """Keep sales per date and category current; a date that is sent again replaces its totals.
+
+    Dashboards then needn't wait for a batch. An order whose lines are spread over micro-batches counts
+    once.
+    """
     work = work_folder(spark, "daily-sales")
     line = ["order_id", "unit_price", "quantity", "discount"]
     rows = SalesTables(spark, folder).fact_rows().select(*SALES_CELL, *line)

@@ -10,7 +10,10 @@ from starforge.sales.tables import SalesTables
 
 
 def export_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The flat table's first five rows by order and line, each with the table's `total_rows`."""
+    """The flat table's first five rows by order and line, each with the table's `total_rows`.
+
+    It is the quick look that tells whether a load is plausible, and is the same for the same data.
+    """
     tables, line = SalesTables(spark, folder), ["unit_price", "quantity", "discount"]
     order_by = ["order_id", "product_id", *line]
     summary = summarize(tables.orders_with_lines().select(*order_by, "order_date", "customer_id"))

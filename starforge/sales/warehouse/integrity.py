@@ -10,7 +10,10 @@ from starforge.sales.warehouse.loads import new_warehouse
 
 
 def star_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the recorded runs, then check that keys are unique and every fact row has its members."""
+    """Load the recorded runs, then check that keys are unique and every fact row has its members.
+
+    Parquet enforces no constraints, so this is what stands in for them.
+    """
     warehouse = new_warehouse(spark)
     load_runs(SalesTables(spark, folder).runs(), warehouse, export=False)
     return audit_star(warehouse.read_fact(ORDER_LINES), ORDER_LINES, warehouse.read_dimensions(ORDER_LINES))
