@@ -107,8 +107,9 @@ def _pairs_across(blocks: DataFrame) -> DataFrame:
 
 def _count_with_probes(sized: DataFrame, min_count: int, block_items: int) -> DataFrame:
     """Count pairs of items whose `size` is that of their basket if it is large, else null."""
+    in_large = checkpoint(sized.where("size IS NOT NULL"))
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    ranked = sized.where("size IS NOT NULL").withColumn("rank", F.row_number().over(largest_first))
+    ranked = in_large.withColumn("rank", F.row_number().over(largest_first))
     aside = ranked.where(F.col("rank") <= min(min_count - 1, PROBED_BASKETS))
     aside = broadcast_if_small(aside.select("basket", "item"))
 
@@ -119,11 +120,10 @@ def _count_with_probes(sized: DataFrame, min_count: int, block_items: int) -> Da
     met = checkpoint(_count(_pairs_inside(blocks).unionByName(_pairs_across(blocks))))
 
     # A pair was missed in exactly those baskets that were set aside for one of its items.
-    in_large = sized.where("size IS NOT NULL").select("basket", "item")
     hits = union_all(
         met.select(PAIR)
         .join(aside.toDF("basket", own), own)
-        .join(in_large.toDF("basket", other), ["basket", other], "left_semi")
+        .join(in_large.select("basket", F.col("item").alias(other)), ["basket", other], "left_semi")
         for own, other in (PAIR, PAIR[::-1])
     )
     both = met.unionByName(_count(hits.distinct()))
