@@ -24,6 +24,7 @@ def all_jobs() -> dict[str, Job]:
 
 
 def purpose(job: Job) -> str:
+    """What a job does, in one line."""
     return inspect.getdoc(job).splitlines()[0]
 
 

@@ -37,6 +37,7 @@ class UpdateRule:
 
 
 def stored_value(attribute: str) -> Column:
+    """In an `UpdateRule`, the value that the stored member has."""
     return F.col(_STORED + attribute)
 
 

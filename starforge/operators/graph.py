@@ -92,9 +92,7 @@ def _climb(linked: DataFrame, values: Sequence[str]) -> tuple[DataFrame, bool]:
     After k passes, `up` is the ancestor 2^k steps away or null, `top` the furthest ancestor within
     that distance, `depth` the steps to it, and the values cover the nodes less than 2^k steps below.
     """
-    state = linked.withColumns(
-        {"top": F.coalesce("up", "node"), "depth": F.isnotnull("up").cast("int")}
-    )
+    state = linked.withColumns({"top": F.coalesce("up", "node"), "depth": F.isnotnull("up").cast("int")})
     earlier_targets = None
     with Scratch(linked.sparkSession) as scratch:
         while True:

@@ -29,4 +29,5 @@ def log_step(step: Step) -> None:
 
 
 def fixed_clock(moment: datetime) -> Clock:
+    """A clock for loads that must carry a given time, such as backfills."""
     return lambda: moment

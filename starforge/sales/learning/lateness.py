@@ -22,27 +22,28 @@ def late_shipment_risk(spark: SparkSession, folder: str) -> DataFrame:
     distinct values, so the training set is their weighted combinations, not the orders.
     """
     tables, features = SalesTables(spark, folder), _features()
-    orders = (
+    is_scored = F.col("order_date") > last_order_date(tables) - SCORED_DAYS
+    was_late = F.col("shipped_date") > F.col("required_date")
+    derived = features | {"is_scored": is_scored, "was_late": was_late}
+    orders = checkpoint(
         orders_with_totals(tables, lines=F.count("*"), quantity=F.sum("quantity"))
         .dropna(subset=["order_date", "required_date"])
-        .withColumns(features | {"was_late": F.col("shipped_date") > F.col("required_date")})
+        .withColumns(derived)
+        .select("order_id", *derived)
     )
-    is_scored = F.col("order_date") > last_order_date(tables) - SCORED_DAYS
-    history = orders.where(~is_scored & F.isnotnull("was_late"))
+    history = orders.where("NOT is_scored AND was_late IS NOT NULL")
     training, seen = checkpoint_with(
         history.groupBy(*features, F.col("was_late").cast("double").alias("label")).count(),
         orders=total("count"),
         late=total(F.when(F.col("label") == 1, F.col("count"))),
     )
-    scored = orders.where(is_scored)
+    scored = orders.where("is_scored")
     if seen["late"] in (0, seen["orders"]):
         # With one outcome or none there is only a base rate to learn.
         risk = F.lit((seen["late"] + 1) / (seen["orders"] + 2))
     else:
         # Hashing gives a shipper or country that training never saw a neutral weight.
-        hasher = FeatureHasher(
-            inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
-        )
+        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
         scored = _fit(hasher.transform(training)).transform(hasher.transform(scored))
         risk = vector_to_array(F.col("probability"))[1]
     return scored.select("order_id", "was_late", risk.alias("risk"))

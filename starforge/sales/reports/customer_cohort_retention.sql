@@ -4,7 +4,8 @@ WITH visits AS (
     FROM oltp_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 ), grid AS (
     SELECT cohort_month,
-           unnest(generate_series(0, date_diff('month', cohort_month, (SELECT max(order_date) FROM oltp_orders))))::INT
+           unnest(generate_series(0, date_diff('month', cohort_month,
+                                               (SELECT max(order_date) FROM oltp_orders))))::INT
                AS months_since,
            count(DISTINCT customer_id) AS cohort_size
     FROM visits GROUP BY cohort_month

@@ -8,6 +8,7 @@ WITH grid AS (
     LEFT JOIN sold_lines l ON l.category_id IS NOT DISTINCT FROM g.category_id AND l.order_date = calendar_date
     GROUP BY ALL
 )
-SELECT *, avg(revenue) OVER (PARTITION BY category_id ORDER BY calendar_date ROWS 6 PRECEDING) AS average_7_days,
+SELECT *,
+       avg(revenue) OVER (PARTITION BY category_id ORDER BY calendar_date ROWS 6 PRECEDING) AS average_7_days,
        sum(revenue) OVER (PARTITION BY category_id, year(calendar_date) ORDER BY calendar_date) AS year_to_date
 FROM daily

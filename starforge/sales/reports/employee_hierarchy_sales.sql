@@ -14,5 +14,6 @@ SELECT employee_id, depth, head_id, count(*) AS team_size,
        coalesce(sum(revenue), 0) AS team_revenue
 FROM teams
 LEFT JOIN levels USING (employee_id)
-LEFT JOIN (SELECT employee_id AS member_id, sum(revenue) AS revenue FROM sold_lines GROUP BY 1) USING (member_id)
+LEFT JOIN (SELECT employee_id AS member_id, sum(revenue) AS revenue FROM sold_lines GROUP BY 1)
+    USING (member_id)
 GROUP BY ALL

@@ -13,7 +13,8 @@ accepted AS (
     QUALIFY run_at IS NOT DISTINCT FROM max(run_at) OVER (PARTITION BY now, order_date)
 )
 SELECT now AS run_at,
-       (SELECT count(DISTINCT (dim_name, natural_key)) FROM keyed_deliveries d WHERE d.run_at <= now) AS members,
+       (SELECT count(DISTINCT (dim_name, natural_key))
+        FROM keyed_deliveries d WHERE d.run_at <= now) AS members,
        count(row_no) AS fact_rows, count(*) FILTER (stored.run_at = now) AS loaded_rows,
        coalesce(sum(key_sum), 0)::BIGINT AS key_sum,
        (SELECT count(DISTINCT (file_path, modified_at)) FROM files f WHERE f.run_at <= now) AS ledger_files

@@ -8,7 +8,8 @@ WITH arrivals AS (
 ), members AS (
     SELECT *, row_number() OVER (
                   PARTITION BY dim_name
-                  ORDER BY known_at, CASE WHEN dim_name <> 'dim_clientes' THEN natural_key::BIGINT END NULLS LAST,
+                  ORDER BY known_at,
+                           CASE WHEN dim_name <> 'dim_clientes' THEN natural_key::BIGINT END NULLS LAST,
                            natural_key NULLS LAST) AS surrogate_key
     FROM arrivals
 ), fact AS (

@@ -38,6 +38,8 @@ BUCKETS_PER_CONNECTION = 32
 
 
 class Database(Protocol):
+    """What the ingest stage needs of a source database."""
+
     spark: SparkSession
 
     def table_names(self) -> Collection[str]: ...

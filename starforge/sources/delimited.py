@@ -176,9 +176,7 @@ def apply_schema(records: DataFrame, schema: Schema, latin1_only: bool = False)
     """
     texts = {name: f"_text_{position}" for position, name in enumerate(schema)}
     picked = records.withColumns({text: _field_named(name) for name, text in texts.items()})
-    typed = picked.withColumns(
-        {name: parse_value(F.col(texts[name]), kind) for name, kind in schema.items()}
-    )
+    typed = picked.withColumns({name: parse_value(F.col(texts[name]), kind) for name, kind in schema.items()})
     strings = [name for name, kind in schema.items() if kind == "string"]
     misfit = first_label(
         {name: F.isnull(name) & F.isnotnull(texts[name]) for name in schema if name not in strings}

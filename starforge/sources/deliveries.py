@@ -42,6 +42,8 @@ class Delivery:
 
 
 class SilverSource(Protocol):
+    """Where the gold stage gets its input."""
+
     def deliver(self, model: StarModel, entries: DataFrame) -> Delivery:
         """Everything that the ledger `entries` don't record."""
 

@@ -29,7 +29,6 @@ RUN_SCHEMA = {
 RUN_ORDER = ("run_at", "row_id")
 
 
-
 @dataclass(frozen=True)
 class RecordedRun:
     """The rows of one run: the columns of all silver tables side by side, and those of `RUN_SCHEMA`.

@@ -29,9 +29,7 @@ def unencodable(rows: DataFrame, dialect: Dialect) -> Column:
     return beyond_latin1(*texts) if texts and dialect.is_latin1 else F.lit(False)
 
 
-def write_snapshot(
-    rows: DataFrame, path: str, dialect: Dialect = LATIN1, checked: bool = False
-) -> None:
+def write_snapshot(rows: DataFrame, path: str, dialect: Dialect = LATIN1, checked: bool = False) -> None:
     """Replace the snapshot at `path`.
 
     Spark would write `?` for a character outside the encoding, so such rows are refused before

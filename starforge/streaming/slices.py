@@ -17,9 +17,7 @@ from starforge.streaming.runner import StreamRun
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def maintain_slices(
-    stream: DataFrame, table: SlicedTable, version: str, run: StreamRun
-) -> StreamingQuery:
+def maintain_slices(stream: DataFrame, table: SlicedTable, version: str, run: StreamRun) -> StreamingQuery:
     """Keep, for each date, all rows with that date's greatest `version` and no others."""
     return run.start(stream, lambda rows, batch: table.merge_newest(rows, version, batch))
 

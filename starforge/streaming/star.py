@@ -32,9 +32,7 @@ def send_runs(rows: DataFrame, inbox: str) -> None:
     folder.publish(f"_{name}", name)
 
 
-def refresh_star(
-    inbox: str, warehouse: Warehouse, run: StreamRun, export: bool = False
-) -> StreamingQuery:
+def refresh_star(inbox: str, warehouse: Warehouse, run: StreamRun, export: bool = False) -> StreamingQuery:
     """Load the runs that arrive in `inbox`, whole and in order, exactly as the gold stage would.
 
     A micro-batch may hold several runs; they are applied one by one. The warehouse's ledger makes
