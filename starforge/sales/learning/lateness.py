@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.numbers import total
-from starforge.runtime import checkpoint_with, work_folder
+from starforge.runtime import checkpoint, checkpoint_with, work_folder
 from starforge.sales.amounts import last_order_date, orders_with_totals
 from starforge.sales.tables import SalesTables
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.rows import latest_per_key
+from starforge.runtime import checkpoint
 from starforge.storage.table import MicroBatch, StoredTable
 
 _WRITTEN_IN = "written_in_version"
@@ -34,6 +35,14 @@ class KeyedTable:
         else:
             self.table.append(stamped, batch)
 
+    def upsert_changed(self, rows: DataFrame) -> None:
+        """`upsert` for rows that are mostly stored already. If all are, nothing is written."""
+        if self.table.exists():
+            rows = checkpoint(rows.subtract(self.read()))
+            if rows.isEmpty():
+                return
+        self.upsert(rows)
+
     def _last_per_key(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name != self.key]
         return latest_per_key(rows, [self.key], values, [_WRITTEN_IN]).select(rows.columns)

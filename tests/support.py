@@ -34,7 +34,7 @@ def assert_matches_sql(result, sql, folder):
         expected, found = expected.order(order).fetchall(), found.order(order).fetchall()
     assert len(found) == len(expected)
     for row, wanted in zip(found, expected):
-        assert all(map(_same, row, wanted)), f"{row} != {wanted}"
+        assert row == wanted or all(map(_same, row, wanted)), f"{row} != {wanted}"
 
 
 def _same(value, wanted):
