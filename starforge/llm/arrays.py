@@ -19,19 +19,19 @@ SLICE_ROWS = 256
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(columns: Sequence[pa.Array]) -> Iterator[list[np.ndarray]]:
+def slices(columns: Sequence[pa.Array], rows: int = SLICE_ROWS) -> Iterator[list[np.ndarray]]:
     """The columns of a batch, a few rows at a time. Binary values come as bytes and lists as arrays."""
-    for start in range(0, len(columns[0]), SLICE_ROWS):
-        yield [column.slice(start, SLICE_ROWS).to_numpy(zero_copy_only=False) for column in columns]
+    for start in range(0, len(columns[0]), rows):
+        yield [column.slice(start, rows).to_numpy(zero_copy_only=False) for column in columns]
 
 
-def per_slice(function: Callable[..., list], returns: str) -> Callable[..., Column]:
+def per_slice(function: Callable[..., list], returns: str, rows: int = SLICE_ROWS) -> Callable[..., Column]:
     """An Arrow UDF that gives `function` a slice of each column, and takes one value per row from it."""
     kind = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(kind)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = [pa.array(function(*part), arrow_type) for part in slices(columns)]
+        parts = [pa.array(function(*part), arrow_type) for part in slices(columns, rows)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     # The mark keeps Spark from copying the call into a filter on its result, and running it twice.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Sequence
-from itertools import chain, filterfalse
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,44 +18,61 @@ from starforge.llm.columns import utf8
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
+# So many texts are encoded together, each of their distinct words once.
+TEXTS_AT_ONCE = 2000
 # Together they bound the word cache of a Python worker to about 120 MB.
 CACHED_WORDS = 650_000
 LONGEST_CACHED_WORD = 32
 
-_PROBE = b"It's  two Words,\n\tthen 42 more: x-ray (done). "
+# Latin-1 letters, which no Unicode normal form changes, and the punctuation that may follow them.
+_PLAIN_WORD = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!#$%&*,.:;?]*)$"
+_PROBE = "It's  two Words,\n\tthen 42 MORE!! Étés: x-ray (done) a.b. End... ".encode()
 
 
 class Encoder:
-    """Encodes texts to packed ids, and remembers words if the tokenizer treats each word by itself.
+    """Encodes texts to packed ids.
 
-    Most words of a corpus are repeats, and looking one up takes a hundredth of the time of encoding it.
+    If the tokenizer ignores spacing and case and sets punctuation apart, a text's ids are those of its
+    words in a row. Most words of a corpus are repeats, so each is then encoded once and looked up after.
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core; the tokenizer's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._ignores_spacing = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
+        self._known: dict[str, bytes] = {}
+        self._is_word_wise = self._whole([_PROBE.decode()]) == self._word_by_word([_PROBE])
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        if not self._ignores_spacing:
-            return self._encode(texts)
-        known, split = self._known, [text.split() for text in texts]
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(split))))
-        known.update(zip(new, self._encode(new), strict=True))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        # Frequent words turn up early, so a full cache keeps what it has.
-        for word in new:
-            if len(known) > CACHED_WORDS or len(word) > LONGEST_CACHED_WORD:
-                del known[word]
-        return encoded
-
-    def _encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        """The ids of texts in valid UTF-8."""
+        return self._word_by_word(texts) if self._is_word_wise else self._whole(list(map(bytes.decode, texts)))
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
 
+    def _word_by_word(self, texts: Sequence[bytes]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).cast(pa.string()))
+        words = split.values.dictionary_encode()
+        stems, marks = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+        parts = pc.coalesce(pc.utf8_lower(stems), words.dictionary), marks.fill_null("")
+        ids = pc.binary_join_element_wise(*map(self._look_up, parts), b"").take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = list(map(self._known.get, distinct))
+        new = [position for position, known in enumerate(ids) if known is None]
+        for position, encoded in zip(new, self._whole(distinct[new].tolist()), strict=True):
+            ids[position] = encoded
+            # Frequent words turn up early, so a full cache keeps what it has.
+            if len(self._known) < CACHED_WORDS and len(distinct[position]) <= LONGEST_CACHED_WORD:
+                self._known[distinct[position]] = encoded
+        return pa.array(ids, pa.binary()).take(coded.indices)
+
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Per piece: `doc_id`, `piece` from 0, `start` among its document's ids, `length` and the packed `ids`.
@@ -73,7 +92,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
         documents = (ids + ending for ids in state["encoder"].encode(texts))
         return [[ids[start : start + step] for start in range(0, len(ids), step)] for ids in documents]
 
-    pieces = docs.select("doc_id", per_slice(cut, "array<binary>")(utf8("text")).alias("pieces"))
+    encoded = per_slice(cut, "array<binary>", TEXTS_AT_ONCE)(utf8(F.make_valid_utf8("text")))
+    pieces = docs.select("doc_id", encoded.alias("pieces"))
     return pieces.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
         "doc_id",
         "piece",
