@@ -104,14 +104,14 @@ class TemplateTree:
             ["host", "template", "kin"],
             "segment",
             siblings=F.count("*"),
-            eldest=F.min("segment"),
+            largest=F.min(F.struct(-labelled, "segment"))["segment"],
             share=F.try_divide(F.sum(bad), F.sum(labelled)),
         )
         share, siblings = F.col("share"), F.col("siblings")
         typical = F.abs(bad - labelled * share) <= self.max_deviation * F.sqrt(labelled * share * (1 - share))
         step = (
             F.when((F.col("kin") == "rare") & (siblings >= self.min_variety), "*")
-            .when((labelled >= self.min_labels) & (siblings > 1) & typical, F.format_string("{%s,...}", "eldest"))
+            .when((labelled >= self.min_labels) & (siblings > 1) & typical, F.format_string("{%s,...}", "largest"))
             .otherwise(F.col("segment"))
         )
         return compared.withColumn("step", step)
