@@ -19,7 +19,7 @@ from starforge.llm.arrays import SPREAD, per_row, sigmoid, word_hashes
 from starforge.llm.columns import utf8
 from starforge.llm.samples import labelled_sample
 
-HASH_BITS = 20
+HASH_BITS = 31
 # The value of a word shape that all words of a text have. The presence of a word has the value 1.
 SHAPE_SCALE = 20.0
 
@@ -36,25 +36,30 @@ class Training:
     """At most `sample_rows` rated documents are fitted, by Adam on mini-batches with an L1 `penalty`."""
 
     sample_rows: int = 10_000
-    steps: int = 800
+    steps: int = 600
     batch_rows: int = 128
     learning_rate: float = 0.2
-    penalty: float = 1e-3
+    penalty: float = 2e-4
     min_documents: int = 3
 
 
 @dataclass(frozen=True, eq=False)
 class OrdinalModel:
-    """The `grades` seen in training, ascending, with one threshold for each but the first."""
+    """The `grades` seen in training, ascending, with one threshold for each but the first.
+
+    Only the `buckets` whose weight isn't zero are stored, in ascending order.
+    """
 
     grades: np.ndarray
     thresholds: np.ndarray
+    buckets: np.ndarray
     weights: np.ndarray
 
     def tails(self, text: bytes) -> np.ndarray:
         """For each grade, the probability of at least that grade. A text without words has the lowest."""
-        buckets, values = text_features(text)
-        score = self.weights[buckets] @ values if len(buckets) else -np.inf
+        features = text_features(text)
+        slots, values = _restricted(*features, self.buckets)
+        score = self.weights[slots] @ values if len(features[0]) else -np.inf
         return np.append(1.0, sigmoid(score - self.thresholds))
 
     def rate(self, text: Column, min_grade: float) -> Column:
@@ -74,7 +79,7 @@ class OrdinalModel:
 
 
 def text_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash buckets and values: which words occur, and the share of each word shape.
+    """Hash buckets and values: which words and pairs of words occur, and the share of each word shape.
 
     Presence keeps a few telling words from being diluted by a long text. A shape is the class of a word's
     first, middle and last byte and whether it repeats the word before, which holds across vocabularies.
@@ -87,7 +92,8 @@ def text_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     for position in (first, (first + last) // 2, last):
         shapes = shapes << 8 | classes[position]
     shapes, counts = np.unique(shapes, return_counts=True)
-    present = np.sort(word_hashes(text.lower().translate(None, _PUNCTUATION)))
+    plain = word_hashes(text.lower().translate(None, _PUNCTUATION))
+    present = np.sort(np.append(plain, plain[:-1] * SPREAD + plain[1:]))
     present = present[np.diff(present, prepend=np.uint64(0)) > 0]
     buckets = np.append(present, shapes) * SPREAD >> (64 - HASH_BITS)
     values = np.append(np.ones(len(present)), counts * SHAPE_SCALE / (len(words) + 5))
@@ -105,7 +111,7 @@ def fit_ordinal_model(docs: DataFrame, ratings: DataFrame, training: Training =
     rows = rows.toArrow().sort_by("position")
     grades, levels = np.unique(rows["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
-        return OrdinalModel(grades, np.zeros(0), np.zeros(1 << HASH_BITS, np.float32))
+        return OrdinalModel(grades, thresholds=np.zeros(0), buckets=np.zeros(0), weights=np.zeros(0))
     return OrdinalModel(grades, *_fit(rows["buckets"].to_numpy(), rows["values"].to_numpy(), levels, training))
 
 
@@ -128,22 +134,29 @@ def select_documents(
     return docs.where(model.rate(F.col("text"), min_grade)["tail_probability"] >= min_probability)
 
 
+def _restricted(buckets: np.ndarray, values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose bucket is among the sorted `known` ones, each by its place there."""
+    slots = np.searchsorted(known, buckets)
+    found = known.take(slots, mode="clip") == buckets if len(known) else slots < 0
+    return slots[found], values[found]
+
+
 def _fit(
     buckets: Sequence[np.ndarray], values: Sequence[np.ndarray], levels: np.ndarray, training: Training
-) -> tuple[np.ndarray, np.ndarray]:
-    """Thresholds and weights that maximize the penalized likelihood of the `levels`, which count from 0."""
-    used = np.flatnonzero(np.bincount(np.concatenate(buckets)) >= training.min_documents)
-    # Buckets that are too rare to learn from share one last slot, whose weight stays zero.
-    slot_of = np.full(1 << HASH_BITS, len(used), np.int32)
-    slot_of[used] = np.arange(len(used))
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Thresholds, buckets and weights that maximize the penalized likelihood of `levels`, which count from 0."""
+    seen, documents = np.unique(np.concatenate(buckets), return_counts=True)
+    used = seen[documents >= training.min_documents]
+    examples = [_restricted(*features, used) for features in zip(buckets, values, strict=True)]
     below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
-    thresholds, weights = np.log(below / (1 - below)), np.zeros(len(used) + 1)
+    thresholds, weights = np.log(below / (1 - below)), np.zeros(len(used))
     for_thresholds, for_weights = _Adam(), _Adam()
     random = np.random.default_rng(0)
     for step in range(training.steps):
         batch = random.integers(len(levels), size=training.batch_rows)
-        slots, amounts = slot_of[np.concatenate(buckets[batch])], np.concatenate(values[batch])
-        rows = np.repeat(np.arange(len(batch)), list(map(len, buckets[batch])))
+        slots, amounts = zip(*(examples[row] for row in batch), strict=True)
+        rows = np.repeat(np.arange(len(batch)), list(map(len, slots)))
+        slots, amounts = np.concatenate(slots), np.concatenate(amounts)
         scores = np.bincount(rows, weights[slots] * amounts, len(batch))
         by_score, by_threshold = _gradients(scores, levels[batch], thresholds)
 
@@ -153,8 +166,7 @@ def _fit(
         direction, scale = for_weights.update(np.bincount(slots, by_score[rows] * amounts, len(weights)))
         moved = weights - rate * scale * direction
         weights = np.sign(moved) * np.maximum(np.abs(moved) - rate * scale * training.penalty, 0)
-        weights[-1] = 0
-    return thresholds, weights[slot_of].astype(np.float32)
+    return thresholds, used[weights != 0], weights[weights != 0]
 
 
 def _gradients(scores: np.ndarray, levels: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
