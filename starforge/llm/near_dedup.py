@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from starforge.llm.arrays import per_row
 from starforge.llm.columns import utf8
 from starforge.llm.groups import document_key, elect, kept_documents, with_group_values
+from starforge.llm.links import linked_groups
 from starforge.llm.shingles import shared_vectors
 from starforge.llm.weighted_sampling import band_keys, consistent_samples
-from starforge.operators.graph import connected_components
 from starforge.runtime import checkpoint, measure
 from starforge.storage.scratch import Keep, Scratch
 
@@ -89,11 +89,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
             texts, size["rows"], size["bytes"] or 0, similarity.shingle_words, similarity.threshold, scratch.keep
         )
         members = _bucket_members(vectors, similarity, scratch.keep)
-        groups = _groups(_pivot_links(members, vectors, similarity), scratch.keep)
+        groups = scratch.keep(linked_groups(_pivot_links(members, vectors, similarity)))
         rest = _with_group(members.where("node <> pivot"), groups)
-        links = scratch.keep(_tile_links(scratch.keep(rest), vectors, similarity, scratch.keep))
+        links = checkpoint(_tile_links(rest, vectors, similarity))
         if not links.isEmpty():
-            groups = _groups(groups.union(links), scratch.keep)
+            groups = scratch.keep(linked_groups(groups.union(links)))
         rows = checkpoint(_with_group(rows, groups))
     return elect(rows, "group").selectExpr(
         "key.doc_id", "keep_id AS class_id", "group_size AS class_size", "kept", "key"
@@ -105,10 +105,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept_documents(docs, find_near_duplicates(docs, similarity))
 
 
-def _groups(links: DataFrame, keep: Keep) -> DataFrame:
-    return keep(connected_components(links).select("node", F.col("component").alias("group")))
-
-
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
 
@@ -152,14 +148,14 @@ def _pivot_links(members: DataFrame, vectors: DataFrame, similarity: Similarity)
     return pairs.withColumn("overlap", overlap).where(verified).select("node", "pivot")
 
 
-def _tile_links(members: DataFrame, vectors: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+def _tile_links(members: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the groups that share a bucket. Rows of tiles split the probes, and columns all members."""
     sums = [F.sum("load").alias("load"), F.bit_xor("node").alias("node")]
     parts = members.groupBy("bucket", "group").agg(*sums)
     buckets = parts.groupBy("bucket").agg(*sums, F.max(F.struct("load", "group")).alias("largest"))
     # Several bands often bring the same nodes together; one such bucket is enough.
-    divided = buckets.where("load > largest.load").dropDuplicates(["node"])
-    divided = divided.select(
+    divided = buckets.where("load > largest.load").groupBy("node", "load", "largest")
+    divided = divided.agg(F.min("bucket").alias("bucket")).select(
         "bucket",
         F.col("largest.group").alias("largest"),
         F.ceil((F.col("load") - F.col("largest.load")) / similarity.tile_shingles).alias("rows"),
@@ -175,7 +171,7 @@ def _tile_links(members: DataFrame, vectors: DataFrame, similarity: Similarity,
     down = F.transform(every("rows"), lambda row: tile(row, F.pmod("node", "columns"), False))
     across = F.transform(every("columns"), lambda column: tile(F.pmod("node", "rows"), column, True))
     tiles = F.when(F.col("group") == F.col("largest"), down).otherwise(F.concat(down, across))
-    placed = members.join(keep(divided), "bucket").join(vectors, "node")
+    placed = members.join(divided, "bucket").join(vectors, "node")
     placed = placed.select("bucket", "group", "shingles", "weights", "total", F.inline(tiles))
     by_tile = placed.groupBy("bucket", "row", "column")
     return by_tile.applyInArrow(lambda rows: similarity.link_tile(rows), "a bigint, b bigint")

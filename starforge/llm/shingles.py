@@ -1,8 +1,8 @@
 """TF-IDF vectors of word shingles, with exact document frequencies over the whole corpus.
 
-Shingle hashes are dealt to shards in packed arrays, and each shard counts its own. Most shingles occur
-in one text only. They can never be part of an overlap, so only their total weight is kept, and texts
-themselves are never shuffled.
+Shingle hashes are dealt to shards in packed parcels of about nine bytes per shingle, and each shard
+counts its own. Most shingles occur in one text only. They can never be part of an overlap, so only
+their total weight is kept.
 """
 
 from __future__ import annotations
@@ -34,8 +34,9 @@ LEAST_PROBED_SHARE = 4e-5
 COMMON_FROM_HITS = 5
 MAX_COMMON = 1_000_000
 
-# Every text also sends this shingle, counting all its others, so its length arrives with them.
-_LENGTH = 0
+# An entry says how often a text holds a shingle. Each text also sends one entry about itself, with its
+# node in the place of a shingle and the negative of its number of shingles.
+_ENTRY = np.dtype([("shingle", "<i8"), ("text_no", "<i8"), ("occurrences", "<i4")])
 
 
 def shingle_counts(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,95 +67,107 @@ def shared_vectors(
     """
     shard_count = max(shuffle_partitions(texts.sparkSession), byte_count // SHARD_BYTES)
     shards = _Shards(size, shard_count, _common_shingles(texts, row_count, size))
-    dealt = texts.select("node", "text").mapInArrow(
-        shards.deal, "shard int, shingle array<bigint>, node array<bigint>, occurrences array<int>"
-    )
-    counted = dealt.groupBy("shard").applyInArrow(
-        lambda parcels: shards.count(parcels), "shingle bigint, node bigint, occurrences int, holders bigint"
-    )
-    postings = keep(counted)
-    common = keep(postings.where("holders IS NULL").groupBy("shingle").agg(F.count("*").alias("all_holders")))
-    text_count = measure(common, texts=F.max("all_holders"))["texts"] or 0
+    entries = keep(shards.counted_entries(texts))
+    occurrences, holders = F.col("occurrences"), F.coalesce("holders", "all_holders")
+    about_text = occurrences < 0
+    text_count = measure(entries, texts=F.count_if(about_text))["texts"]
+    # There are at most `MAX_COMMON` of these.
+    common = entries.where("holders IS NULL").groupBy("shingle").agg(F.count("*").alias("all_holders"))
 
     def rarity(holders: Column) -> Column:
         return F.floor(WEIGHT_SCALE * (1 + F.log((1 + text_count) / (1 + holders))) + 0.5)
 
-    holders, occurrences = F.coalesce("holders", "all_holders"), F.col("occurrences")
-    is_shared = (F.col("shingle") != _LENGTH) & (holders > 1)
-    weighed = postings.join(F.broadcast(common), "shingle", "left").select(
-        "node",
-        "shingle",
-        F.when(is_shared, occurrences * rarity(holders)).alias("weight"),
-        F.when(F.col("shingle") == _LENGTH, occurrences).when(is_shared, -occurrences).alias("private"),
+    weighed = entries.join(F.broadcast(keep(common.coalesce(1))), "shingle", "left")
+    weighed = weighed.where(about_text | (holders > 1))
+    weighed = weighed.withColumn("weight", F.when(~about_text, occurrences * rarity(holders)))
+    # What the shared entries leave of a text's own negative count are its private occurrences.
+    total = F.sum("weight") - F.sum(occurrences) * rarity(F.lit(1))
+    sums = weighed.groupBy("text_no").agg(
+        F.max(F.when(about_text, F.col("shingle"))).alias("node"),
+        F.sum("weight").alias("shared"),
+        total.alias("total"),
+        (total / -F.min(occurrences)).alias("rarity"),
     )
-    total = F.sum("weight") + F.sum("private") * rarity(F.lit(1))
-    sums = weighed.groupBy("node").agg(
-        F.sum("weight").alias("shared"), total.alias("total"), (total / F.max("private")).alias("rarity")
+    eligible = sums.where(F.col("shared") >= min_shared * F.col("total"))
+    listed = (
+        weighed.where(~about_text)
+        .join(eligible, "text_no")
+        .groupBy(*eligible.columns)
+        .agg(F.collect_list(F.struct("shingle", "weight")).alias("entries"))
     )
-    eligible = keep(sums.where(F.col("shared") >= min_shared * F.col("total")))
-    entries = weighed.where("weight IS NOT NULL").drop("private").join(eligible, "node")
-    listed = entries.groupBy(*eligible.columns).agg(F.collect_list(F.struct("shingle", "weight")).alias("entries"))
-    return keep(listed.selectExpr(*eligible.columns, "entries.shingle AS shingles", "entries.weight AS weights"))
+    vectors = listed.withColumns({"shingles": F.col("entries.shingle"), "weights": F.col("entries.weight")})
+    return keep(vectors.drop("text_no", "entries"))
 
 
-def _common_shingles(texts: DataFrame, row_count: int, size: int) -> pa.Array:
+def _common_shingles(texts: DataFrame, row_count: int, size: int) -> np.ndarray:
     share = min(max(PROBED_TEXTS / max(row_count, 1), LEAST_PROBED_SHARE), 1.0)
     shingles = per_row(lambda text: shingle_counts(text, size)[0], "array<bigint>")
     probed = texts.sample(share, seed=0).select(shingles("text").alias("shingles"))
     hits = probed.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
     common = hits.where(F.col("count") >= COMMON_FROM_HITS).orderBy(F.desc("count")).limit(MAX_COMMON)
-    return pa.array(np.append(common.toArrow()["shingle"].to_numpy(), _LENGTH))
+    return common.toArrow()["shingle"].to_numpy()
+
+
+def _is_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pc.is_in(pa.array(values), pa.array(wanted)).to_numpy(zero_copy_only=False)
+
+
+def _pack(entries: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on. Most of these runs are constant, and compress away."""
+    return entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes()
+
 
+def _unpack(parcel: bytes) -> bytes:
+    return np.frombuffer(parcel, np.uint8).reshape(_ENTRY.itemsize, -1).T.tobytes()
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class _Shards:
     shingle_size: int
     shard_count: int
-    common: pa.Array
-
-    def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per block of texts and shard. Copies within a block are sent once."""
-        block, block_bytes = {}, 0
-        for batch in batches:
-            for nodes, texts in slices(batch.columns):
-                block.update(zip(nodes.tolist(), texts, strict=True))
-                block_bytes += sum(map(len, texts))
-                if block_bytes >= BLOCK_BYTES:
-                    yield self._parcels(block)
-                    block, block_bytes = {}, 0
+    common: np.ndarray
+
+    def counted_entries(self, texts: DataFrame) -> DataFrame:
+        """The entries of the distinct texts, without private shingles. `holders` is null for common ones."""
+        # Sorted, so that a task that is run again gives its texts the same numbers.
+        distinct = texts.select("node", "text").dropDuplicates(["node"]).sortWithinPartitions("node")
+        numbered = distinct.withColumn("text_no", F.monotonically_increasing_id())
+        parcels = numbered.mapInArrow(self._deal, "shard int, parcel binary")
+        by_shard = parcels.repartitionById(self.shard_count, "shard").groupBy("shard")
+        return by_shard.applyInArrow(
+            lambda shard: self._count(shard), "shingle bigint, text_no bigint, occurrences int, holders bigint"
+        )
+
+    def _deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, block_bytes = [], 0
+        for node, text, text_no in (row for batch in batches for part in slices(batch.columns) for row in zip(*part)):
+            shingles, counts = shingle_counts(text, self.shingle_size)
+            entries = np.empty(len(shingles) + 1, _ENTRY)
+            entries["text_no"], entries["shingle"][1:], entries["occurrences"][1:] = text_no, shingles, counts
+            entries[0] = node, text_no, -counts.sum()
+            block.append(entries.tobytes())
+            block_bytes += len(text)
+            if block_bytes >= BLOCK_BYTES:
+                yield self._parcels(block)
+                block, block_bytes = [], 0
         if block:
             yield self._parcels(block)
 
-    def count(self, parcels: pa.Table) -> pa.Table:
-        """A shard's entries for shingles that several texts hold. `holders` is null for the common ones."""
-        entries = {name: pc.list_flatten(parcels[name]).to_numpy() for name in ("shingle", "node", "occurrences")}
-        ordered = np.sort(entries["shingle"])
-        recurring = np.append(ordered[1:][ordered[1:] == ordered[:-1]], self.common)
-        entries = pa.table(entries).filter(pc.is_in(entries["shingle"], pa.array(recurring)))
-        entries = entries.group_by(entries.column_names, use_threads=False).aggregate([])
-
-        shingle = entries["shingle"].to_numpy()
-        _, slot, holders = np.unique(shingle, return_inverse=True, return_counts=True)
-        is_common = self._is_common(shingle)
-        counted = entries.append_column("holders", pa.array(holders[slot], mask=is_common))
-        return counted.filter(is_common | (holders[slot] > 1))
-
-    def _is_common(self, shingles: np.ndarray) -> np.ndarray:
-        return pc.is_in(shingles, self.common).to_numpy(zero_copy_only=False)
-
-    def _parcels(self, block: dict[int, bytes]) -> pa.RecordBatch:
-        nodes = np.array(list(block), np.int64)
-        hashes, counts = zip(*(shingle_counts(text, self.shingle_size) for text in block.values()), strict=True)
-        entries = {
-            "shingle": np.concatenate([*hashes, np.full(len(nodes), _LENGTH)]),
-            "node": np.append(np.repeat(nodes, list(map(len, hashes))), nodes),
-            "occurrences": np.concatenate([*counts, [each.sum() for each in counts]], dtype=np.int32),
-        }
-        address = entries["shingle"] + entries["node"] * self._is_common(entries["shingle"])
-        shard = (address % self.shard_count).astype(np.min_scalar_type(self.shard_count))
-        order = np.argsort(shard, kind="stable")
+    def _parcels(self, block: list[bytes]) -> pa.RecordBatch:
+        entries = np.frombuffer(b"".join(block), _ENTRY)
+        scatter = entries["text_no"].view(np.uint64) * SPREAD * _is_among(entries["shingle"], self.common)
+        shard = ((entries["shingle"].view(np.uint64) + scatter) >> 32) * self.shard_count >> 32
+        shard = shard.astype(np.min_scalar_type(self.shard_count))
         sizes = np.bincount(shard)
         shards = np.flatnonzero(sizes)
-        offsets = pa.array(np.append(0, np.cumsum(sizes[shards])), pa.int32())
-        lists = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in entries.items()}
-        return pa.record_batch({"shard": shards.astype(np.int32), **lists})
+        parts = np.split(entries.take(np.argsort(shard, kind="stable")), np.cumsum(sizes[shards])[:-1])
+        return pa.record_batch({"shard": shards.astype(np.int32), "parcel": list(map(_pack, parts))})
+
+    def _count(self, shard: pa.Table) -> pa.Table:
+        entries = np.frombuffer(b"".join(_unpack(each.as_py()) for each in shard["parcel"]), _ENTRY)
+        ordered = np.sort(entries["shingle"])
+        recurring = np.append(ordered[1:][ordered[1:] == ordered[:-1]], self.common)
+        entries = entries[(entries["occurrences"] < 0) | _is_among(entries["shingle"], recurring)]
+        _, slot, holders = np.unique(entries["shingle"], return_inverse=True, return_counts=True)
+        holders = pa.array(holders[slot], mask=_is_among(entries["shingle"], self.common))
+        return pa.table({**{name: entries[name] for name in _ENTRY.names}, "holders": holders})
