@@ -65,12 +65,12 @@ class Element:
 
 @dataclass(eq=False)
 class Block:
-    """A run of text inside `owner`. `distance` counts the steps through the tree from the block before."""
+    """A run of text inside `owner`. It shares its ancestors down to `shared_depth` with the block before."""
 
     text: str
     link_share: float
     owner: Element
-    distance: int
+    shared_depth: int
 
 
 class Page:
@@ -164,9 +164,8 @@ class Page:
             return
         if text := " ".join("".join(self._texts).split()):
             owner = self._open_blocks[-1]
-            earlier_depth = self.blocks[-1].owner.depth if self.blocks else 0
-            distance = earlier_depth + owner.depth - 2 * min(self._shallowest, owner.depth)
-            self.blocks.append(Block(text, min(self._link_chars / len(text), 1.0), owner, distance))
+            link_share = min(self._link_chars / len(text), 1.0)
+            self.blocks.append(Block(text, link_share, owner, min(self._shallowest, owner.depth)))
             self._shallowest = owner.depth
         self._texts, self._link_chars = [], 0
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 
 from starforge.llm.arrays import per_row, sigmoid
 from starforge.llm.columns import draw, utf8
-from starforge.llm.html_blocks import Block, Element, Page
+from starforge.llm.html_blocks import Block, Element
+from starforge.llm.html_layout import Layout, is_title
 from starforge.llm.min_cut import source_side
 
 # What each feature of a block adds to its log-odds before any page has been seen.
@@ -31,121 +31,71 @@ PRIOR_WEIGHTS = {
     "paragraph": 0.5,
     "title": 3.5,
     "stock_phrase": -2.0,
-    "in_densest": 4.0,
+    "in_story": 4.0,
 }
 # What the markup adds: a block marked as boilerplate, inside the article, or beside a marked article.
 BOILERPLATE, ARTICLE, BESIDE_ARTICLE = -20.0, 3.0, -3.0
 # The cost of separating consecutive siblings, which halves with each further step through the tree,
 # and of separating siblings that have other blocks between them.
 NEIGHBOUR_COST, SIBLING_COST = 1.0, 0.5
-# The densest element is the innermost that holds several blocks and this share of the page's prose.
-DENSEST_SHARE = 0.75
 
 _CAPACITY_UNITS = 100
 _PARAGRAPH_TAGS = ("p", "blockquote", "pre")
-_TEXT_TAGS = (*_PARAGRAPH_TAGS, "dl", "li", "ol", "ul")
 _SENTENCE_ENDS = tuple(".!?\"'”»)。")
 # Wording of notices and adverts. It counts only in short blocks.
 _STOCK_PHRASE = re.compile(
-    "©|advertisement|all rights reserved|cookies|log in|newsletter|privacy policy|share this|sign in|sponsored|subscribe"
+    "©|advertisement|all rights reserved|cookies|log in|newsletter|privacy policy|share this|sign in"
+    "|sponsored|subscribe"
 )
 _SHORT_BLOCK = 200
 
 
-class Layout:
-    """Where a page's blocks lie: in marked boilerplate, in its marked article, and in its densest element."""
-
-    def __init__(self, html: bytes) -> None:
-        page = Page(html.decode("utf-8-sig", errors="replace"))
-        self.blocks: list[Block] = page.blocks
-        self._elements: list[Element] = page.elements
-        self._boilerplate = self._within(self._boilerplate_roots())
-        candidates = [block for block in self.blocks if block.owner not in self._boilerplate]
-        prose = self._totals(candidates, _prose)
-        articles = [element for element in self._elements if element.marked_article and prose[element]]
-        longest = max((prose[article] for article in articles), default=0)
-        # Teasers are articles too, but are short beside the real one or beside the rest of the page.
-        least = max(longest / 2, prose[self._elements[0]] / 10)
-        titles = self._totals(candidates, _is_title)
-        titled = [article for article in articles if titles[article]]
-        self._article = self._within(titled if len(titled) == 1 else [a for a in articles if prose[a] >= least])
-        self._densest = self._article or self._within([self._densest_root(candidates, prose)])
-
-    def features(self) -> np.ndarray:
-        """One row per block, in the order of `PRIOR_WEIGHTS`."""
-        rows = [
-            (
-                1.0,
-                min(math.log1p(len(block.text) / 20) / 3, 1.0),
-                block.link_share,
-                block.text.endswith(_SENTENCE_ENDS),
-                block.owner.tag in _PARAGRAPH_TAGS,
-                _is_title(block),
-                len(block.text) < _SHORT_BLOCK and bool(_STOCK_PHRASE.search(block.text.lower())),
-                block.owner in self._densest,
-            )
-            for block in self.blocks
-        ]
-        return np.array(rows, np.float64).reshape(-1, len(PRIOR_WEIGHTS))
-
-    def markup_odds(self) -> list[float]:
-        unmarked = BESIDE_ARTICLE if self._article else 0.0
-        return [
-            BOILERPLATE if block.owner in self._boilerplate else ARTICLE if block.owner in self._article else unmarked
-            for block in self.blocks
-        ]
-
-    def smoothness(self) -> Iterator[tuple[int, int, float]]:
-        latest_child: dict[Element | None, int] = {}
-        for position, block in enumerate(self.blocks):
-            if position:
-                yield position - 1, position, NEIGHBOUR_COST * 0.5 ** max(block.distance - 2, 0)
-            sibling = latest_child.get(block.owner.parent, position)
-            if sibling < position - 1:
-                yield sibling, position, SIBLING_COST
-            latest_child[block.owner.parent] = position
-
-    def _boilerplate_roots(self) -> list[Element]:
-        """The marked elements, except wrappers of the whole page and the header with the article's title."""
-        marked = [element for element in self._elements if element.marked_boilerplate]
-        prose, titles = self._totals(self.blocks, _prose), self._totals(self.blocks, _is_title)
-        mains = self._roll_up(Counter(element for element in self._elements if element.marked_main))
-        inside = self._within([each for each in self._elements if each.marked_article or each.marked_main])
-        half = prose[self._elements[0]] / 2
-        return [each for each in marked if not (mains[each] or titles[each] and (prose[each] > half or each in inside))]
-
-    def _densest_root(self, blocks: Sequence[Block], prose: dict[Element, float]) -> Element:
-        sizes, enough = self._totals(blocks, lambda _: 1), DENSEST_SHARE * prose[self._elements[0]]
-        holders = (
-            each for each in self._elements if sizes[each] > 1 and prose[each] >= enough and each.tag not in _TEXT_TAGS
+def block_features(layout: Layout) -> np.ndarray:
+    """One row per block, in the order of `PRIOR_WEIGHTS`."""
+    rows = [
+        (
+            1.0,
+            min(math.log1p(len(block.text) / 20) / 3, 1.0),
+            block.link_share,
+            block.text.endswith(_SENTENCE_ENDS),
+            block.owner.tag in _PARAGRAPH_TAGS,
+            is_title(block),
+            len(block.text) < _SHORT_BLOCK and bool(_STOCK_PHRASE.search(block.text.lower())),
+            block.owner in layout.story,
         )
-        return max(holders, key=lambda element: element.depth, default=self._elements[0])
+        for block in layout.blocks
+    ]
+    return np.array(rows, np.float64).reshape(-1, len(PRIOR_WEIGHTS))
 
-    def _totals(self, blocks: Sequence[Block], amount) -> dict[Element, float]:
-        own = defaultdict(float)
-        for block in blocks:
-            own[block.owner] += amount(block)
-        return self._roll_up(own)
 
-    def _roll_up(self, amounts: dict[Element, float]) -> dict[Element, float]:
-        """Add to each element the amounts of all elements inside it."""
-        for element in reversed(self._elements):
-            if element in amounts:
-                amounts[element.parent] += amounts[element]
-        return amounts
+def markup_odds(layout: Layout) -> list[float]:
+    def odds(owner: Element) -> float:
+        if owner in layout.boilerplate:
+            return BOILERPLATE
+        if owner in layout.article:
+            return ARTICLE
+        return BESIDE_ARTICLE if layout.article else 0.0
 
-    def _within(self, roots: Sequence[Element]) -> set[Element]:
-        inside = set(roots)
-        for element in self._elements:
-            if element.parent in inside:
-                inside.add(element)
-        return inside
+    return [odds(block.owner) for block in layout.blocks]
+
+
+def smoothness_edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, float]]:
+    """The positions of two blocks, and the cost of labelling them differently."""
+    latest_child: dict[Element | None, int] = {}
+    for position, block in enumerate(blocks):
+        if position:
+            steps = blocks[position - 1].owner.depth + block.owner.depth - 2 * block.shared_depth
+            yield position - 1, position, NEIGHBOUR_COST * 0.5 ** max(steps - 2, 0)
+        sibling = latest_child.get(block.owner.parent, position)
+        if sibling < position - 1:
+            yield sibling, position, SIBLING_COST
+        latest_child[block.owner.parent] = position
 
 
 def main_text(html: bytes, weights: np.ndarray) -> str:
-    layout = Layout(html)
-    odds = layout.features() @ weights + layout.markup_odds()
-    edges = ((one, other, round(cost * _CAPACITY_UNITS)) for one, other, cost in layout.smoothness())
+    layout = _layout(html)
+    odds = block_features(layout) @ weights + markup_odds(layout)
+    edges = ((one, other, round(cost * _CAPACITY_UNITS)) for one, other, cost in smoothness_edges(layout.blocks))
     is_content = source_side(np.rint(odds * _CAPACITY_UNITS).astype(int).tolist(), edges)
     return "\n".join(block.text for block, kept in zip(layout.blocks, is_content, strict=True) if kept)
 
@@ -160,11 +110,11 @@ def fit_block_weights(
     """
 
     def labelled(html: bytes) -> list[tuple[np.ndarray, bool]]:
-        layout = Layout(html)
-        odds = layout.markup_odds()
+        layout = _layout(html)
+        odds = markup_odds(layout)
         if ARTICLE not in odds:
             return []
-        return [(row, each == ARTICLE) for row, each in zip(layout.features(), odds, strict=True)]
+        return [(row, each == ARTICLE) for row, each in zip(block_features(layout), odds, strict=True)]
 
     blocks = per_row(labelled, "array<struct<features:array<double>,is_content:boolean>>")(utf8("html"))
     sample = pages.where(draw("html") < sample_pages / max(pages.count(), 1))
@@ -193,9 +143,5 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] = tuple(PRIOR_W
     return pages.withColumn("text", extract(utf8("html"))).drop("html")
 
 
-def _prose(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
-def _is_title(block: Block) -> bool:
-    return block.owner.tag == "h1"
+def _layout(html: bytes) -> Layout:
+    return Layout(html.decode("utf-8-sig", errors="replace"))

@@ -81,9 +81,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     texts = docs.select(document_key("text"), utf8("text").alias("text")).withColumn("node", F.xxhash64("text"))
     with Scratch(docs.sparkSession) as scratch:
-        rows = scratch.keep(
-            texts.select("key", "node", F.length("text").alias("bytes"), F.monotonically_increasing_id().alias("row_no"))
-        )
+        rows = texts.select("key", "node", F.length("text").alias("bytes"))
+        rows = scratch.keep(rows.withColumn("row_no", F.monotonically_increasing_id()))
         size = measure(rows, rows=F.count("*"), bytes=F.sum("bytes"))
         vectors = shared_vectors(
             texts, size["rows"], size["bytes"] or 0, similarity.shingle_words, similarity.threshold, scratch.keep

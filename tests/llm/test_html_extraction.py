@@ -25,8 +25,8 @@ REMARK, SENTENCE = f"<p>{prose(4, 150)}.</p>", f"{prose(5, 14)}."
 LAYOUTS = {
     "landmarks": f"<header><h1>Site</h1>{LINKS}</header><main><article>{STORY}</article></main>"
     f"<aside>{REMARK}</aside><footer>{SENTENCE}</footer>",
-    "class names": f'<div id="topNav">{LINKS}</div><div class="cookie-notice">{REMARK}</div><div class=post>{STORY}</div>'
-    f"<div class='user-comments'><h3>Replies</h3>{REMARK * 3}</div>",
+    "class names": f'<div id="topNav">{LINKS}</div><div class="cookie-notice">{REMARK}</div>'
+    f"<div class=post>{STORY}</div><div class='user-comments'><h3>Replies</h3>{REMARK * 3}</div>",
     "no hints": f"<div>{LINKS}</div><div>{SENTENCE}</div><div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div></div>"
     f"<div>© {SENTENCE}</div>",
     "tables": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>© {SENTENCE}</table>",
@@ -34,7 +34,13 @@ LAYOUTS = {
     "flat": f"{LINKS}{STORY}{LINKS}",
     "clutter inside": f"<article><header>{TITLE}</header><div class=share>{SENTENCE}</div>{BODY}{LINKS}"
     f"<form><p>{SENTENCE}</p></form><section id=comments><article>{REMARK}</article></section></article>",
-    "wrapped": f'<body class="sidebar"><form><div class="layout-sidebar"><nav>{LINKS}</nav><div>{STORY}</div></div></form>',
+    "wrapped": f'<body class="sidebar"><form><div class="layout-sidebar"><nav>{LINKS}</nav>'
+    f"<div>{STORY}</div></div></form>",
+    "long replies without hints": f"<div><div>{STORY}</div><div>{f'<div>{REMARK}</div>' * 3}</div></div>",
+    "boxes known by heading": f"<article>{STORY}<section><h3>3 Comments</h3>{REMARK * 3}</section></article>",
+    "one long section": f"<div>{TITLE}<section>{BODY.replace('<p>All', '</section><p>All')}</div><p>{SENTENCE}",
+    "main element": f"<main>{STORY}</main><div>{REMARK * 4}</div>",
+    "large masthead": f"<header><h1>Site</h1>{REMARK}</header><div>{STORY}</div>",
     "unmarked replies": f"<article>{STORY}</article><div><article>{REMARK}</article><div>{REMARK}</div></div>",
     "title apart": f"<div>{LINKS}</div><div>{TITLE}<div>{BODY}</div></div><div>{SENTENCE}</div>",
 }

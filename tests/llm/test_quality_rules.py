@@ -70,8 +70,8 @@ def test_rules_are_ranked_by_rejections_per_cost(spark):
         Rule("slow", laborious & (F.col("doc_id") < 600)),
         Rule("quick", F.col("doc_id") < 500),
     ]
-    estimates = estimate_rules(docs, rules)
-    assert [(each.rule.name, each.rejected_share) for each in estimates] == [("quick", 0.5), ("slow", 0.6), ("never", 0)]
+    ranked = [(each.rule.name, each.rejected_share) for each in estimate_rules(docs, rules)]
+    assert ranked == [("quick", 0.5), ("slow", 0.6), ("never", 0)]
 
 
 def test_a_rejected_row_meets_no_later_rule(spark):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from starforge.llm.jobs import URL_RULES, url_verdicts
+from starforge.llm.jobs import URL_RULES, read_table, url_verdicts
 from starforge.llm.url_filter import TemplateTree, filter_urls, mentions
 from tests.llm.corpus import prose, runs_python
 from tests.support import bag
@@ -87,5 +87,5 @@ def test_clashing_columns_and_empty_tables(frame):
 
 def test_the_job_judges_every_page(spark, medium_tables):
     rows = url_verdicts(spark, medium_tables).collect()
-    assert len({row.page_id for row in rows}) == len(rows) == spark.read.parquet(f"{medium_tables}/pages.parquet").count()
+    assert len({row.page_id for row in rows}) == len(rows) == read_table(spark, medium_tables, "pages").count()
     assert {row.verdict for row in rows} == {"allow", "block"}
