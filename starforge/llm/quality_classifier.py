@@ -7,6 +7,7 @@ of rated documents and applied to all documents in one pass without a shuffle.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
@@ -84,20 +85,13 @@ def text_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     Presence keeps a few telling words from being diluted by a long text. A shape is the class of a word's
     first, middle and last byte and whether it repeats the word before, which holds across vocabularies.
     """
-    words = text.split()
-    classes = np.frombuffer(b" " + text.translate(_CLASSES) + b" ", np.uint8)
-    edges = np.flatnonzero(np.diff(classes == ord(" ")))
-    first, last = edges[::2] + 1, edges[1::2]
-    shapes = np.fromiter(map(bytes.__eq__, words, [b"", *words]), np.uint64, len(words))
-    for position in (first, (first + last) // 2, last):
-        shapes = shapes << 8 | classes[position]
-    shapes, counts = np.unique(shapes, return_counts=True)
     plain = word_hashes(text.lower().translate(None, _PUNCTUATION))
-    present = np.sort(np.append(plain, plain[:-1] * SPREAD + plain[1:]))
-    present = present[np.diff(present, prepend=np.uint64(0)) > 0]
-    buckets = np.append(present, shapes) * SPREAD >> (64 - HASH_BITS)
-    values = np.append(np.ones(len(present)), counts * SHAPE_SCALE / (len(words) + 5))
-    return buckets.astype(np.int32), values.astype(np.float32)
+    present = np.sort(_bucket(np.concatenate([plain, plain[:-1] * SPREAD + plain[1:]])))
+    present = np.concatenate([present[:1], present[1:][present[1:] != present[:-1]]])
+    shapes = _word_shapes(text)
+    distinct, counts = np.unique(shapes, return_counts=True)
+    shares = counts * SHAPE_SCALE / max(len(shapes), 1)
+    return np.append(present, _bucket(distinct)), np.concatenate([np.ones(len(present)), shares], dtype=np.float32)
 
 
 def fit_ordinal_model(docs: DataFrame, ratings: DataFrame, training: Training = Training()) -> OrdinalModel:
@@ -134,6 +128,20 @@ def select_documents(
     return docs.where(model.rate(F.col("text"), min_grade)["tail_probability"] >= min_probability)
 
 
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes * SPREAD >> (64 - HASH_BITS)).astype(np.int32)
+
+
+def _word_shapes(text: bytes) -> np.ndarray:
+    words, classes = text.split(), np.frombuffer(b" " + text.translate(_CLASSES) + b" ", np.uint8)
+    edges = np.flatnonzero(np.diff(classes == ord(" ")))
+    first, last = edges[::2] + 1, edges[1::2]
+    shapes = np.fromiter(map(operator.eq, words, [b"", *words]), bool, len(words)).astype(np.uint64)
+    for position in (first, (first + last) // 2, last):
+        shapes = shapes << 8 | classes[position]
+    return shapes
+
+
 def _restricted(buckets: np.ndarray, values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features whose bucket is among the sorted `known` ones, each by its place there."""
     slots = np.searchsorted(known, buckets)
