@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.parsing import INTEGER_TYPES
 from starforge.runtime import checkpoint
-from starforge.sources.key_ranges import KeyRange, balanced_ranges
+from starforge.sources.key_ranges import KeyRange, balanced_ranges, ranges_between
 from starforge.storage.paths import Folder, literal_glob
 from starforge.storage.scratch import Keep
 
@@ -94,8 +94,8 @@ class JdbcDatabase:
     def read(self, table: str, split_by: str | None = None, *, keep: Keep = checkpoint) -> DataFrame:
         """Extract a table once into the shared folder, so later steps don't ask the database again.
 
-        The table is divided by `split_by`, by default its first integer column, which should be
-        indexed. A table without one is read over a single connection.
+        The table is divided by `split_by`, which should be indexed: by default its first integer column,
+        or else its first text column. A table with neither is read over a single connection.
         """
         return keep(self.scan(table, split_by))
 
@@ -104,19 +104,26 @@ class JdbcDatabase:
         name = self._qualified(table)
         whole = self.spark.read.jdbc(self.url, name, properties=self._options())
         integers = [column for column, kind in whole.dtypes if kind in INTEGER_TYPES]
-        if split_by is not None and split_by not in integers:
-            raise ValueError(f"{table} has no integer column {split_by}")
-        if not integers or self.connections == 1:
+        keys = integers + [column for column, kind in whole.dtypes if kind == "string"]
+        if split_by is not None and split_by not in keys:
+            raise ValueError(f"{table} has no integer or text column {split_by}")
+        if not keys or self.connections == 1:
             return whole
-        key = split_by or integers[0]
-        others = [_identifier(column) for column in integers if column != key]
-        ranges = self._ranges(name, _identifier(key))
-        predicates = [each for part in ranges for each in part.predicates(_identifier(key), others)]
+        column = split_by or keys[0]
+        if column in integers:
+            key = _identifier(column)
+            ranges = self._integer_ranges(name, key)
+        else:
+            key = self._comparable(_identifier(column))
+            ranges = self._text_ranges(name, key)
+        others = [_identifier(each) for each in integers if each != column]
+        others += [f"LENGTH({_identifier(each)})" for each in keys if each != column and not others]
+        predicates = [each for part in ranges for each in part.predicates(key, others)]
         return self.spark.read.jdbc(
             self.url, name, predicates=predicates, properties=self._options()
         ).coalesce(self.connections)
 
-    def _ranges(self, table: str, key: str) -> list[KeyRange]:
+    def _integer_ranges(self, table: str, key: str) -> list[KeyRange]:
         """Ask the database for a coarse histogram of the key, and cut it into even ranges."""
         least, greatest = self._query(f"SELECT MIN({key}) AS a, MAX({key}) AS b FROM {table}").first()
         width = ((greatest or 0) - (least or 0)) // (self.connections * BUCKETS_PER_CONNECTION) + 1
@@ -124,6 +131,18 @@ class JdbcDatabase:
         histogram = self._query(f"SELECT MIN(k) AS k, COUNT(*) AS n FROM ({buckets}) b GROUP BY bucket")
         return balanced_ranges(dict(histogram.collect()), self.connections)
 
+    def _text_ranges(self, table: str, key: str) -> list[KeyRange]:
+        """Ask the database for every n-th key, since only it knows the order in which it compares text."""
+        (count,) = self._query(f"SELECT COUNT({key}) AS n FROM {table}").first()
+        ordered = f"SELECT {key} AS k FROM {table} WHERE {key} IS NOT NULL ORDER BY k"
+        numbered = f"SELECT k, ROW_NUMBER() OVER () AS n FROM ({ordered}) o"
+        bounds = self._query(f"SELECT n, k FROM ({numbered}) r WHERE MOD(n, {count // self.connections + 1}) = 0")
+        return ranges_between([text for _, text in sorted(bounds.collect())])
+
+    def _comparable(self, text: str) -> str:
+        """Derby compares long text only after a cast, which elsewhere would keep an index from being used."""
+        return f"CAST({text} AS VARCHAR(200))" if self.url.startswith("jdbc:derby:") else text
+
     def _qualified(self, table: str) -> str:
         found = self.catalog().where(F.col("table_name") == table).collect()
         if len(found) != 1:

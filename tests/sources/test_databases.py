@@ -16,6 +16,8 @@ URL = "jdbc:derby:memory:shop;create=true"
 LINES = [(7, item) for item in range(1000)] + [(order, None) for order in range(-1000, 1000)]
 LINES += [(None, 1), (None, 1), (None, None)]
 EXTREMES = [(-(2**63), 1), (2**63 - 1, -(2**63)), (0, 0)]
+NOTES = [(f"{start}{number}",) for start in ("O'", "a\\", "é", "Z ", "") for number in range(200)]
+NOTES += [("5 €",), ("",), (" ",), (None,), ("same",), ("same",), ("same ",), ("long" * 500,)]
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +27,7 @@ def database(spark, frame):
         ("SHOP", "lines"): lines,
         ("SHOP", "extremes"): frame("order_id bigint, item bigint", *EXTREMES),
         ("SHOP", "nothing"): lines.limit(0),
-        ("SHOP", "notes"): frame("note string", ("5 €",)),
+        ("SHOP", "notes"): frame("note string", *NOTES),
         ("OTHER", "theirs"): lines.limit(1),
     }
     for (owner, name), rows in tables.items():
@@ -55,6 +57,13 @@ def test_a_table_with_a_hot_key_is_shared_evenly_between_connections(database):
     assert len(shares) >= 5 and max(shares) < len(LINES) / 4
 
 
+def test_a_table_with_only_text_is_read_over_several_connections(database):
+    rows = database.read("notes")
+    assert bag(rows) == bag(NOTES)
+    shares = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) >= 4 and max(shares) < len(NOTES) / 2
+
+
 def test_the_least_and_greatest_possible_keys_are_read(database):
     assert bag(database.read("extremes")) == bag(database.read("extremes", split_by="item")) == bag(EXTREMES)
 
@@ -67,7 +76,7 @@ def test_a_snapshot_lands_what_it_can_and_leaves_the_rest_as_it_was(spark, frame
         [
             ("lines", "landed", len(LINES), 0, len(LINES)),
             ("nothing", "empty", 0, 0, 0),
-            ("notes", "unencodable", 1, 1, 0),
+            ("notes", "unencodable", len(NOTES), 1, 0),
             ("theirs", "absent", 0, 0, 0),
         ]
     )
