@@ -30,29 +30,44 @@ PAGE_COUNT_FIELDS = ("admpages", "total_pages")
 # Sorts records from the oldest to the latest.
 RECORD_ORDER = ("fetched_at", "response_id", "record_no")
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The escape of half a surrogate pair, after any sound text and escapes since the last match.
+_LONE_SURROGATE = (
+    r"\G((?:[^\\]++|\\[^u]|\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}|\\u(?![dD][89a-fA-F]))*+)"
+    r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
+)
+
 
 def parse_responses(responses: DataFrame, schema: Schema) -> DataFrame:
     """Replace `body` by typed `records` and `total_pages`.
 
     `records` is null unless the response is usable: status 200, and a valid JSON object whose data
-    is an array. The page count may be an integer or a string of digits.
+    is an array. The page count may be an integer or a string of digits. Half a surrogate pair becomes
+    U+FFFD, where Spark would silently make it a question mark.
     """
-    # The parser stops after the first JSON value. As the first of two array elements, the body
-    # has to be read to its very end, so trailing garbage is noticed.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]")))
-    document = F.when(F.col("http_status") == 200, wrapped.try_cast("array<variant>"))
-    # Exploding a one-element array keeps later filters from being pushed below the parse.
-    parsed = responses.withColumn("body", F.explode(F.array(document)))
-    body = F.when(F.size("body") == 2, F.get("body", 0))
-
-    count = F.try_variant_get(body, "$." + ".".join(PAGE_COUNT_FIELDS), "variant")
-    kind, spelled = F.schema_of_variant(count), count.try_cast("string")
+    text = F.regexp_replace(F.btrim("body", F.lit(" \t\r\n")), _LONE_SURROGATE, r"$1\\ufffd")
+    # Exploding a one-element array keeps later filters from being pushed below a step and repeating it.
+    cleaned = responses.withColumn("body", F.explode(F.array(F.when(F.col("http_status") == 200, text))))
+    body = F.col("body")
+    # The parser stops at the end of the first object, so that must not come before the last character.
+    is_one_object = _starts_with_object(body) & ~_starts_with_object(F.left(body, F.length(body) - 1))
+
+    section, name = PAGE_COUNT_FIELDS
+    content = F.struct(
+        F.from_json(body, f"{RECORDS_FIELD} array<struct<{ddl(schema)}>>", _STRICT)[RECORDS_FIELD].alias("records"),
+        F.from_json(body, f"{section} struct<{name}: variant>", _STRICT)[section][name].alias("count"),
+    )
+    parsed = cleaned.withColumn("body", F.explode(F.array(F.when(is_one_object, content))))
+    kind, spelled = F.schema_of_variant("body.count"), F.col("body.count").try_cast("string")
     is_count = (kind == "BIGINT") | ((kind == "STRING") & spelled.rlike(r"^\d+\z"))
-    content = {
-        "records": F.try_variant_get(body, f"$.{RECORDS_FIELD}", f"array<struct<{ddl(schema)}>>"),
-        "total_pages": F.when(is_count, spelled.try_cast("int")),
-    }
-    return parsed.withColumns(content).drop("body")
+    total_pages = F.when(is_count, spelled.try_cast("int"))
+    return parsed.withColumns({"records": F.col("body.records"), "total_pages": total_pages}).drop("body")
+
+
+def _starts_with_object(text: Column) -> Column:
+    """With no field to convert, only faulty syntax can make the parser fail."""
+    parsed = F.from_json(text, "_fault string", _STRICT | {"columnNameOfCorruptRecord": "_fault"})
+    return F.equal_null(parsed, F.struct(F.lit(None).cast("string").alias("_fault")))
 
 
 def page_records(pages: DataFrame) -> DataFrame:

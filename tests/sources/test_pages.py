@@ -9,7 +9,8 @@ import pytest
 
 from starforge import LATIN1, Layer, ingest_service
 from starforge.errors import ServiceError
-from starforge.sources.paged_service import PageClient, PagedService, SignIn
+from starforge.sources.listings import fetch_listings
+from starforge.sources.paged_service import PageClient, PagedService, RecordedPages, SignIn
 from starforge.sources.pages import (
     RESPONSE_SCHEMA,
     audit_pulls,
@@ -43,6 +44,7 @@ def test_only_a_whole_json_object_with_a_data_array_is_usable(pages):
     good = body(["a"], 1)
     bad = [good[:-1], good + "x", f"{good},{good}", f"[{good}]", good.replace('"', "'"), "", "<html>", None]
     bad += ['{"data": "[]"}', '{"data": null}', '{"data": {}}', '{"DATA": []}', '{"error": "ended"}']
+    bad += [good + ",1]", good + "}", good[:-1] + ',"x": NaN}', good[:-1] + ',"x": "\\q"}']
     parsed = pages((1, 1, 200, f" {good}\n"), (1, 1, 500, good), *((1, 1, 200, text) for text in bad))
     assert bag(parsed.where("records IS NOT NULL"), "response_id") == bag([(0,)])
 
@@ -53,6 +55,19 @@ def test_fields_match_by_exact_name_and_keep_their_text(pages):
     assert bag(records, "record_no", "id") == bag([(1, " é😀 "), (2, None), (3, ""), (4, None)])
 
 
+def test_a_repeated_name_or_an_odd_page_section_leaves_a_body_usable(pages):
+    text = '{"x": 1, "x": 2, "admpages": "none", "data": [{"id": "a", "y": {"z": 1, "z": 1}}]}'
+    assert bag(page_records(pages((1, 1, 200, text))), "id", "total_pages") == bag([("a", None)])
+
+
+def test_a_record_with_half_a_surrogate_pair_is_quarantined(spark, frame, tmp_path):
+    ids = ["a\ud83db", "\udc00", "😀", "\\ud83d", "a?b"]
+    responses = frame(RESPONSE_SCHEMA, (1, 1, 1, datetime(2025, 1, 1), 200, body(ids, 1)))
+    landing = ingest_service(RecordedPages(responses), None, "things", SCHEMA, Layer(spark, str(tmp_path), LATIN1))
+    assert bag(landing.landed, "id") == bag([("\\ud83d",), ("a?b",)])
+    assert bag(landing.quarantined, "id") == bag([("a\ufffdb",), ("\ufffd",), ("😀",)])
+
+
 def test_the_page_count_is_an_integer_or_digits(pages):
     counts = [7, "07", -1, "-1", 7.5, "7 ", True, None, 2**40]
     parsed = pages(*((1, 1, 200, body([], count)) for count in counts)).orderBy("response_id")
@@ -119,3 +134,30 @@ def test_failures_to_start_are_raised_without_the_credentials(spark):
     assert "made-up" not in f"{refusal.value} {wrong!r}"
     with pytest.raises(ServiceError, match="first page"):
         service(spark, 1, broken_page=1).responses(SIGN_IN)
+
+
+def test_each_listing_gives_all_its_records_or_its_lowest_failing_page(frame):
+    answers = {(1, page): body([str(page)], "5") for page in range(1, 6)}
+    answers |= {(2, page): body("x", 2_000_000_000) for page in (1, 2, 3, 5)}
+    answers |= {(3, 1): body("x", 0), (4, 1): body("", 1)}
+
+    def connect():
+        def post(url, json, timeout):
+            accepted = json == {"password": "made-up-password"}
+            return SimpleNamespace(status_code=200 if accepted else 401, text='{"bearer": "made-up-token"}')
+
+        def get(url, params, headers, timeout):
+            listing, page = int(url.rpartition("/")[2]), params["page"]
+            if headers != {"token": "Bearer made-up-token"} or listing == 1 and page > 5:
+                raise RuntimeError("a request that should never be made")
+            return SimpleNamespace(status_code=200, content=answers.get((listing, page), "").encode())
+
+        return nullcontext(SimpleNamespace(post=post, get=get))
+
+    client = PageClient("https://example.invalid/{listing}", attempts=1, connect=connect)
+    listings = frame("pull_id bigint", *((number,) for number in range(1, 6)))
+    failures = [(listing, None, None, None, page) for listing, page in {2: 4, 3: 1, 5: 1}.items()]
+    records = [(1, page, 1, str(page), None) for page in range(1, 6)]
+    assert bag(fetch_listings(listings, client, SIGN_IN, SCHEMA, connections=2)) == bag(records + failures)
+    with pytest.raises(ServiceError, match="401"):
+        fetch_listings(listings, client, SignIn(SIGN_IN.url, {}), SCHEMA)
