@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.rows import union_all
 from starforge.runtime import broadcast_if_small, checkpoint
+from starforge.storage.scratch import Scratch
 
 # Baskets are cut into blocks of about this many items, which bounds the work of any one row.
 BLOCK_ITEMS = 256
@@ -65,12 +66,13 @@ def frequent_sets(items: DataFrame, min_count: int) -> DataFrame:
     found = _extend(found.withColumn("items", F.array("last")), steps)
 
     levels = [level]
-    while not level.isEmpty():
-        found = _extend(found, steps)
-        counted = found.groupBy("items").agg(F.sum("count").alias("baskets"))
-        level = checkpoint(counted.where(F.col("baskets") >= min_count))
-        found = found.join(level, "items", "left_semi")
-        levels.append(level)
+    with Scratch(items.sparkSession) as scratch:
+        while not level.isEmpty():
+            found = scratch.keep(_extend(found, steps))
+            counted = found.groupBy("items").agg(F.sum("count").alias("baskets"))
+            level = checkpoint(counted.where(F.col("baskets") >= min_count))
+            found = found.join(level, "items", "left_semi")
+            levels.append(level)
     return union_all(levels).withColumn("items", F.sort_array("items"))
 
 

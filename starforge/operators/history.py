@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.model import Dimension
-from starforge.operators.joins import keys_match
+from starforge.operators.joins import null_safe_join
 from starforge.operators.rows import latest_per_key
 from starforge.runtime import broadcast_if_small
 
@@ -40,23 +40,25 @@ def lookup_as_of(
 
     `version_at` is when the values of then were delivered. A null key matches nothing.
 
-    Each member's deliveries become periods that cover all time without overlap, so one equi-join
-    finds exactly one period per row, and the large side needs no window and no regrouping.
+    Each distinct key and time is answered once, by sorting it in among that member's deliveries. The rows
+    themselves then need only an equi-join, however often their member was delivered.
     """
     keys, attributes = dimension.natural_key, dimension.delivered_attributes
     states = latest_per_key(deliveries.dropna(subset=keys), [*keys, time], attributes, [row_id])
-    # A row with only the key stands for the time before the first delivery.
-    states = states.unionByName(states.select(*keys).distinct(), allowMissingColumns=True)
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(time))
-    member_keys = [f"_member_{key}" for key in keys]
-    periods = states.select(
-        *(F.col(key).alias(alias) for key, alias in zip(keys, member_keys)),
-        F.col(time).alias("version_at"),
-        F.lag(time).over(newest_first).alias("_until"),
-        *(F.col(name).alias(f"{name}_then") for name in attributes),
-        *(F.first(name).over(newest_first).alias(f"{name}_now") for name in attributes),
+    states = states.select(*keys, time, F.struct(time, *attributes).alias("_state"))
+    asked = rows.select(*keys, time).dropna(subset=keys).distinct()
+    in_time = Window.partitionBy(*keys).orderBy(time, F.isnull("_state"))
+    latest = F.last("_state", ignorenulls=True)
+    timeline = states.unionByName(asked, allowMissingColumns=True).withColumns(
+        {
+            "_then": latest.over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_now": latest.over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
     )
-    begun = F.isnull("version_at") | (F.col("version_at") <= F.col(time))
-    lasting = F.isnull("_until") | (F.col(time) < F.col("_until"))
-    holds = keys_match(keys, member_keys) & begun & lasting
-    return rows.join(broadcast_if_small(periods), holds, "left").drop(*member_keys, "_until")
+    answers = timeline.where("_state IS NULL").select(
+        *keys,
+        time,
+        F.col("_then")[time].alias("version_at"),
+        *(F.col(moment)[name].alias(name + moment) for moment in ("_then", "_now") for name in attributes),
+    )
+    return null_safe_join(rows, broadcast_if_small(answers), [*keys, time], "left")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.numbers import total
 from starforge.operators.flatten import summarize
+from starforge.runtime import checkpoint
 from starforge.sales.model import EMPLOYEES
 from starforge.sales.tables import SalesTables
 
@@ -18,12 +19,14 @@ def export_summary(spark: SparkSession, folder: str) -> DataFrame:
     order_by = ["order_id", "product_id", *line]
     summary = summarize(tables.orders_with_lines().select(*order_by, "order_date", "customer_id"))
     # Looking up names neither adds nor loses rows, so only the preview needs them.
-    named = summary.report()
+    named = first_rows = checkpoint(summary.report())
     for table, key, name in [
         ("customers", "customer_id", "company_name"),
         ("products", "product_id", "product_name"),
     ]:
-        named = named.join(tables.source(table).select(key, name), key, "left")
+        # The preview has five rows, and each of their keys one name.
+        names = tables.source(table).select(key, name).join(F.broadcast(first_rows), key, "left_semi")
+        named = named.join(F.broadcast(names), key, "left")
     order = ["order_id", "order_date", "company_name"]
     return named.select("preview_no", "total_rows", *order, "product_id", "product_name", *line)
 
