@@ -1,5 +1,9 @@
 """Build and maintain dimensional warehouses on Spark from a declared model."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from starforge.model import ColumnMatrix, Dimension, Fact, Join, JoinTree, Link, StarModel
 from starforge.model.config import load_model
 from starforge.operators.calendar import calendar
@@ -11,7 +15,8 @@ from starforge.operators.slices import delete_slices
 from starforge.operators.wide import denormalize, split_star
 from starforge.plans.gold import build_gold
 from starforge.plans.ingest import ingest_files, ingest_service, snapshot_database
-from starforge.plans.refresh import refresh_warehouse
+from starforge.plans.maintenance import backfill_model, merge_twins, take_over_warehouse
+from starforge.plans.refresh import Sources, refresh_silver, refresh_warehouse
 from starforge.plans.silver import build_silver
 from starforge.runtime import build_session
 from starforge.sources.databases import JdbcDatabase, ParquetDatabase
@@ -21,6 +26,9 @@ from starforge.storage.warehouse import Warehouse
 from starforge.streaming.runner import StreamRun
 from starforge.streaming.star import refresh_star
 
+# Tasks carry the few functions that they run, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "LATIN1",
     "UTF8",
@@ -34,10 +42,12 @@ __all__ = [
     "Layer",
     "Link",
     "ParquetDatabase",
+    "Sources",
     "StarModel",
     "StreamRun",
     "Warehouse",
     "audit_star",
+    "backfill_model",
     "build_gold",
     "build_session",
     "build_silver",
@@ -49,11 +59,14 @@ __all__ = [
     "ingest_service",
     "load_fact",
     "load_model",
+    "merge_twins",
+    "refresh_silver",
     "refresh_star",
     "refresh_warehouse",
     "snapshot_database",
     "split_star",
     "summarize",
+    "take_over_warehouse",
     "update_tracked",
     "upsert_dimension",
 ]

@@ -11,15 +11,17 @@ from starforge.jobs import all_jobs
 from starforge.operators.integrity import audit_star
 from starforge.plans.gold import GoldResult, build_gold
 from starforge.plans.ingest import Landing, discover_tables, ingest_files, ingest_service, snapshot_database
+from starforge.plans.maintenance import backfill_model, merge_twins, take_over_warehouse
 from starforge.plans.refresh import refresh_warehouse
 from starforge.plans.silver import build_silver
 from starforge.runtime import checkpoint
 from starforge.sources.databases import ParquetDatabase
+from starforge.sources.delimited_scan import scan_records
 from starforge.sources.deliveries import SilverFolder
 from starforge.sources.files import list_files, require_files
 from starforge.sources.inspection import infer_schema
 from starforge.sources.paged_service import PageClient, PagedService, SignIn
-from starforge.storage.metastore import register_warehouse
+from starforge.storage.paths import Folder
 from starforge.streaming.runner import StreamRun
 from starforge.streaming.star import refresh_star
 
@@ -34,8 +36,9 @@ def discover(spark: SparkSession, args: Namespace) -> None:
 
 def draft_schema(spark: SparkSession, args: Namespace) -> None:
     """Infer column types from a folder of delimited files, ready to paste into a model file."""
-    files = require_files(list_files(spark, args.folder), "")
-    for name, kind in infer_schema(files, options.DIALECTS[args.encoding]).items():
+    require_files(list_files(spark, args.folder), "")
+    folder = Folder(spark, args.folder).path
+    for name, kind in infer_schema(scan_records(spark, [folder], options.DIALECTS[args.encoding], folder)).items():
         print(f"{name}: {kind}")
 
 
@@ -73,7 +76,7 @@ def silver(spark: SparkSession, args: Namespace) -> None:
 def gold(spark: SparkSession, args: Namespace) -> None:
     """Load unseen silver files into the warehouse."""
     result = build_gold(
-        SilverFolder(options.silver(spark, args), args.newest_wins),
+        SilverFolder(options.silver(spark, args), args.newest_wins, args.skip_bad_records, args.named_like_table),
         options.warehouse(spark, args),
         export=args.export,
         skip_unchanged=args.skip_unchanged,
@@ -105,7 +108,22 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 def adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a warehouse from another one's tables, keeping their surrogate keys."""
     dump = ParquetDatabase(spark, args.tables)
-    options.warehouse(spark, args).adopt({name: dump.read(name) for name in args.model.targets})
+    tables = {name: dump.read(name) for name in args.model.targets}
+    take_over_warehouse(tables, options.warehouse(spark, args)).show(SHOWN_ROWS)
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Merge the members that share a natural key, and remove the fact rows that they multiplied."""
+    done = merge_twins(options.warehouse(spark, args))
+    print(f"merged {sum(done.merged_members.values())} members, removed {sum(done.removed_rows.values())} rows")
+
+
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Add the columns that the model has gained to the stored tables, and fill them from the raw layer."""
+    raw, model = options.raw(spark, args), args.model
+    sources = {name: raw.read(name, schema) for name, schema in model.sources.items() if raw.has(name)}
+    for name, columns in backfill_model(model, options.warehouse(spark, args), sources)[1].items():
+        print(f"{name}: added {', '.join(columns)}")
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
@@ -119,15 +137,14 @@ def check(spark: SparkSession, args: Namespace) -> None:
 
 
 def register(spark: SparkSession, args: Namespace) -> None:
-    """Publish the warehouse as it is now as views in Spark's catalog."""
-    register_warehouse(options.warehouse(spark, args), args.catalog_database)
+    """Publish the warehouse as views in Spark's catalog, which every later load keeps current."""
+    options.warehouse(spark, args).publish_in_catalog(args.catalog_database)
 
 
 def unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that only earlier versions of the dimensions and facts need."""
-    for table in options.warehouse(spark, args).star_tables().values():
-        for folder in table.unused_folders():
-            print(folder)
+    """List the warehouse's folders of replaced files and failed writes, which can be removed."""
+    for folder in options.warehouse(spark, args).unused_folders():
+        print(folder)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:

@@ -65,6 +65,8 @@ def build_parser() -> ArgumentParser:
 
     gold = command(commands.gold, add_model, add_silver, add_warehouse, add_export, add_skip_unchanged)
     gold.add_argument("--newest-wins", action="store_true", help="of a key's differing rows, take the last")
+    gold.add_argument("--skip-bad-records", action="store_true", help="set unreadable records aside and go on")
+    gold.add_argument("--named-like-table", action="store_true", help="read only files named <table>*")
 
     stores = add_database, add_raw, add_silver, add_warehouse
     command(commands.refresh, add_model, *stores, add_export, add_skip_unchanged)
@@ -78,6 +80,8 @@ def build_parser() -> ArgumentParser:
     adopt.add_argument("--tables", required=True, help="folder with a <name>.parquet per dimension and fact")
 
     command(commands.check, add_model, add_warehouse)
+    command(commands.repair, add_model, add_warehouse)
+    command(commands.backfill, add_model, add_raw, add_warehouse)
 
     register = command(commands.register, add_model, add_warehouse)
     register.add_argument("--catalog-database", required=True, help="where to create the views")

@@ -70,6 +70,21 @@ class JoinTree:
         """The tables that should give each row at most one match."""
         return [join.table for join in self.all_joins() if not join.to_many]
 
+    def key_of(self, table: str, schemas: Mapping[str, Collection[str]]) -> dict[str, set[SourceColumn]]:
+        """The columns that name one row of `table`, each with the source columns that a join equates it to.
+
+        A lookup table is named by its join keys, and a parent by the keys through which it has many children.
+        """
+        for position, join in enumerate(self.joins):
+            left = JoinTree(self.table, self.joins[:position]).columns(schemas)
+            pairs = [(left[key], SourceColumn(join.table, other)) for key, other in zip(join.on, join.right_keys)]
+            unique = {pair[0 if join.to_many else 1]: set(pair) for pair in pairs}
+            if all(origin.table == table for origin in unique):
+                return {origin.column: equals for origin, equals in unique.items()}
+            if found := join.branch.key_of(table, schemas):
+                return found
+        return {}
+
     def columns(self, schemas: Mapping[str, Collection[str]]) -> dict[str, SourceColumn]:
         """Name the wide table's columns, in order, and tell where each comes from."""
         require_distinct(self.tables, "the join tree")

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from starforge.errors import ModelError
-from starforge.model.join_tree import JoinTree
+from starforge.model.join_tree import JoinTree, SourceColumn
 from starforge.model.matrix import ColumnMatrix
 from starforge.model.names import require_distinct, require_known
 from starforge.schemas import Schema
@@ -64,8 +64,8 @@ class Fact:
     Attributes:
         carried: Columns kept as they are besides the measures, such as the order's id and date.
         slice_column: The date column. A batch replaces all stored rows of the dates it holds.
-        period: How much history one storage partition holds: `day`, `month` or `year`. By default
-            the size of the first load decides.
+        period: How much history one storage partition holds: `day`, `month` or `year`. Replacing a date
+            copies the rest of its period, so a fact with a million rows a day should say `day`.
         calendar: Name of the calendar view over this fact's dates, if one is wanted.
         export_by: Columns by which the flat export is partitioned.
     """
@@ -76,7 +76,7 @@ class Fact:
     carried: tuple[str, ...]
     slice_column: str
     load_time_column: str = "loaded_at"
-    period: str | None = None
+    period: str = "month"
     calendar: str | None = None
     export_by: tuple[str, ...] = ()
 
@@ -146,13 +146,24 @@ class StarModel:
     def targets(self) -> list[str]:
         return [table.name for table in (*self.dimensions, *self.facts)]
 
-    def silver_schema(self, target: str) -> dict[str, str]:
-        """The columns that the matrix gives to a target, with the types of their sources."""
+    def origins(self, target: str) -> dict[str, SourceColumn]:
+        """The columns that the matrix gives to a target, each with the source column that it comes from."""
         wide = self.joins.columns(self.sources)
-        return {
-            name: self.sources[wide[column].table][wide[column].column]
-            for name, column in self.matrix.selection(target).items()
-        }
+        return {name: wide[column] for name, column in self.matrix.selection(target).items()}
+
+    def silver_schema(self, target: str) -> dict[str, str]:
+        """A target's columns with the types of their sources."""
+        return {name: self.sources[table][column] for name, (table, column) in self.origins(target).items()}
+
+    def key_columns(self, table: str, target: str) -> dict[str, str]:
+        """The columns of `target` that name one row of a source table, with their names there; none if it lacks any."""
+        origins, found = self.origins(target), {}
+        for column, equals in self.joins.key_of(table, self.sources).items():
+            name = next((name for name, origin in origins.items() if origin in equals), None)
+            if name is None:
+                return {}
+            found[name] = column
+        return found
 
     def check_sources(self, actual: Mapping[str, Schema]) -> None:
         """Refuse tables that lack a declared column or hold it with another type."""

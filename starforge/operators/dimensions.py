@@ -7,7 +7,7 @@ fact rows without a key still find one.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from starforge.model import Dimension
 from starforge.operators.joins import null_safe_join, repeated_keys
 from starforge.operators.ordering import assign_keys
 from starforge.operators.rows import latest_per_key, union_all
-from starforge.runtime import broadcast_if_within_limit, checkpoint, measure
+from starforge.runtime import broadcast_if_within_limit, checkpoint_with, measure
 from starforge.schemas import empty_frame, schema_of
 
 _STORED = "_stored_"
@@ -76,8 +76,10 @@ def batch_members(batch: DataFrame, dimension: Dimension, order_by: Sequence[str
     """Reduce a batch to one row per key: the greatest by `order_by`.
 
     Without such a rule, differing versions of a key are refused. They would get two surrogates and
-    double every fact row that uses the key.
+    double every fact row that uses the key. A derived attribute that the batch brings is taken as it is.
     """
+    to_derive = {name: sql for name, sql in dimension.derived.items() if name not in batch.columns}
+    dimension = replace(dimension, derived=to_derive)
     keys, attributes = dimension.natural_key, dimension.delivered_attributes
     if order_by and attributes:
         members = latest_per_key(batch, keys, attributes, order_by)
@@ -89,11 +91,11 @@ def batch_members(batch: DataFrame, dimension: Dimension, order_by: Sequence[str
     return with_derived(members, dimension).select(dimension.member_columns)
 
 
-def require_unique_keys(members: DataFrame, dimension: Dimension) -> None:
-    """Refuse members unless each has a natural key and a surrogate of its own."""
+def require_unique_keys(members: DataFrame, dimension: Dimension, allow_twins: bool = False) -> None:
+    """Refuse members unless each has a surrogate of its own and, unless twins are allowed, a natural key too."""
     if not members.where(F.isnull(dimension.surrogate_key)).isEmpty():
         raise KeyConflictError(f"{dimension.name} has a member without {dimension.surrogate_key}")
-    for keys in (dimension.natural_key, [dimension.surrogate_key]):
+    for keys in [[dimension.surrogate_key]] + ([] if allow_twins else [dimension.natural_key]):
         repeated = repeated_keys(members, keys, null_safe=True).select(*keys).first()
         if repeated:
             raise KeyConflictError(f"{dimension.name} has several members with {repeated.asDict()}")
@@ -170,37 +172,33 @@ def find_changes(
     dimension: Dimension,
     rule: UpdateRule | None = None,
     insert: bool = True,
-    relevant: DataFrame | None = None,
+    highest: int | None = None,
 ) -> DimensionChanges:
     """Compare `members`, one row per key, with the stored dimension, which may not exist yet.
 
     Known members are updated by `rule`, by default `overwrite_tracked`. New members get surrogates
-    that continue densely from the highest, in key order with null last. A caller that has narrowed
-    the stored members down to those that can match passes them as `relevant`.
+    that continue densely from the highest, in key order with null last. A caller that knows the
+    `highest` surrogate saves a pass, and may narrow the stored members down to those that can match.
     """
     surrogate, rule = dimension.surrogate_key, rule or overwrite_tracked(dimension)
     schema = schema_of(members) | {surrogate: "bigint"}
     before = empty_frame(members.sparkSession, schema) if stored is None else stored
 
     is_new = F.isnull(surrogate)
-    known = _as_stored(before if relevant is None else relevant, dimension)
-    pairs = null_safe_join(members, known, dimension.natural_key, "left")
+    pairs = null_safe_join(members, _as_stored(before, dimension), dimension.natural_key, "left")
     values = {
         name: F.when(is_new, F.col(name)).otherwise(rule.values.get(name, stored_value(name)))
         for name in dimension.attributes
     }
     touched = pairs.where(F.when(is_new, insert).otherwise(rule.applies))
-    touched = checkpoint(touched.withColumns(values).select(dimension.columns))
-
-    # One pass counts the changes and finds the highest surrogate in use.
-    inserts, updates, highest = measure(
-        union_all([touched.select(is_new.alias("is_new")), before.select(surrogate)]),
-        inserts=F.count_if("is_new"),
-        updates=F.count_if(~F.col("is_new")),
-        highest=F.max(surrogate),
-    ).values()
-    arrivals = touched.where(is_new) if inserts else touched.limit(0)
-    inserted = assign_keys(arrivals, dimension.natural_key, surrogate, highest or 0, inserts)
+    touched = touched.withColumns(values).select(dimension.columns)
+    touched, found = checkpoint_with(touched, inserts=F.count_if(is_new), updates=F.count(surrogate))
+    inserts, updates = found["inserts"], found["updates"]
+
+    inserted = touched.limit(0)
+    if inserts:
+        after = max_key(before, dimension) if highest is None else highest
+        inserted = assign_keys(touched.where(is_new), dimension.natural_key, surrogate, after, inserts + updates)
     return DimensionChanges(dimension, before, inserted, touched.where(~is_new), inserts, updates)
 
 

@@ -48,10 +48,11 @@ class Summary:
 
     table: DataFrame
     order_by: Sequence[str] = ()
+    known_count: int | None = None
 
     @cached_property
     def row_count(self) -> int:
-        return self.table.count()
+        return self.table.count() if self.known_count is None else self.known_count
 
     @cached_property
     def preview(self) -> DataFrame:
@@ -71,6 +72,6 @@ class Summary:
         return self.table if bound is None else self.table.where(leading <= bound)
 
 
-def summarize(rows: DataFrame, order_by: Sequence[str] = ()) -> Summary:
-    """Count and preview a table. An empty one gives 0 and an empty preview."""
-    return Summary(rows, order_by)
+def summarize(rows: DataFrame, order_by: Sequence[str] = (), row_count: int | None = None) -> Summary:
+    """Preview a table, and count it unless the count is known. An empty one gives 0 and an empty preview."""
+    return Summary(rows, order_by, row_count)

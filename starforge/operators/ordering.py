@@ -34,12 +34,12 @@ def assign_keys(
     """Add dense keys `after + 1, after + 2, ...` in ascending order of `order_by`, nulls last.
 
     If `order_by` identifies a row, the keys don't depend on how the input is ordered or divided.
-    A caller that knows `row_count` saves a small input the sampling and the checkpoint.
+    A caller that knows the `row_count` behind `rows` saves a small input the shuffle and the checkpoint.
     """
     order = [F.asc_nulls_last(column) for column in order_by]
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK) + (after + 1)
     if row_count is not None and row_count <= SINGLE_RANGE_ROWS:
-        return rows.repartition(1).sortWithinPartitions(*order).withColumn(name, position)
+        return rows.coalesce(1).sortWithinPartitions(*order).withColumn(name, position)
     ranged = _in_ranges(rows, order).sortWithinPartitions(*order)
     ranged = checkpoint(ranged.withColumn(name, position))
     sizes = dict(ranged.groupBy(_RANGE).count().collect())

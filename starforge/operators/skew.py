@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import null_safe_join
+from starforge.runtime import checkpoint_with
 
 SALT = "_salt"
 
@@ -18,8 +19,9 @@ def with_salt(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     It is 0 throughout a group that is small enough, which thus stays together. It is a hash of the
     row, so a retried task gives every row the same salt again.
     """
-    pieces = F.ceil(F.col("count") * tasks / rows.agg(F.count("*")).scalar()).alias("_pieces")
-    hot = rows.groupBy(*keys).count().select(*keys, pieces).where("_pieces > 1")
+    counts, found = checkpoint_with(rows.groupBy(*keys).count(), total=F.sum("count"))
+    pieces = F.ceil(F.col("count") * tasks / (found["total"] or 1)).alias("_pieces")
+    hot = counts.select(*keys, pieces).where("_pieces > 1")
     # Fewer than `tasks` groups can each exceed an even share, which bounds the broadcast.
     sized = null_safe_join(rows, F.broadcast(hot), keys, "left")
     salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_pieces", F.lit(1)))

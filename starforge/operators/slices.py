@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import null_safe_join
+from starforge.runtime import broadcast_if_small
 
 
 def slice_values(rows: DataFrame, column: str) -> DataFrame:
@@ -14,27 +15,20 @@ def slice_values(rows: DataFrame, column: str) -> DataFrame:
 
 def keep_slices(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The rows whose slice occurs in `batch`."""
-    sent = _per_slice(slice_values(batch, column), column)
+    sent = broadcast_if_small(slice_values(batch, column))
     return null_safe_join(rows, sent, [column], "left_semi")
 
 
 def delete_slices(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The rows whose slice doesn't occur in `batch`: a set of values, not a range."""
-    sent = _per_slice(slice_values(batch, column), column)
+    sent = broadcast_if_small(slice_values(batch, column))
     return null_safe_join(rows, sent, [column], "left_anti")
 
 
-def newest_slices(rows: DataFrame, column: str, version: str, among: DataFrame | None = None) -> DataFrame:
-    """The rows that have their slice's greatest `version`, looked for `among` other rows if given."""
-    newest = _newest_versions(rows if among is None else among, column, version)
-    return null_safe_join(rows, _per_slice(newest, column), [column, version], "left_semi")
-
-
-def overtaken_slices(stored: DataFrame, batch: DataFrame, column: str, version: str) -> DataFrame:
-    """The values of the stored slices for which `batch` holds a greater `version`."""
-    sent = _newest_versions(batch, column, version).withColumnRenamed(version, "_sent")
-    both = null_safe_join(_newest_versions(stored, column, version), _per_slice(sent, column), [column])
-    return both.where(F.col("_sent") > F.col(version)).select(column)
+def newest_slices(rows: DataFrame, column: str, version: str) -> DataFrame:
+    """The rows that have their slice's greatest `version`."""
+    newest = rows.groupBy(column).agg(F.max(version).alias(version))
+    return null_safe_join(rows, broadcast_if_small(newest), [column, version], "left_semi")
 
 
 def slice_fingerprints(rows: DataFrame, column: str) -> DataFrame:
@@ -43,15 +37,3 @@ def slice_fingerprints(rows: DataFrame, column: str) -> DataFrame:
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
     digest = F.sum(row_hash.cast("decimal(38,0)"))
     return rows.groupBy(column).agg(F.count("*").alias("row_count"), digest.alias("digest"))
-
-
-def _newest_versions(rows: DataFrame, column: str, version: str) -> DataFrame:
-    return rows.groupBy(column).agg(F.max(version).alias(version))
-
-
-def _per_slice(summary: DataFrame, column: str) -> DataFrame:
-    """Broadcast one row per slice if slices are dates: even a century has only 36,525 of them.
-
-    The large side is then never shuffled, however many rows one date has.
-    """
-    return F.broadcast(summary) if dict(summary.dtypes)[column] == "date" else summary

@@ -14,7 +14,7 @@ from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
@@ -92,9 +92,10 @@ def measure(rows: DataFrame, /, **aggregates: Column) -> dict[str, Any]:
 
 
 def checkpoint_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint `rows` and `measure` what was saved, so the figures hold for every later use."""
-    saved = checkpoint(rows)
-    return saved, measure(saved, **aggregates)
+    """Checkpoint `rows`, and evaluate named aggregates over them in the same pass."""
+    observation = Observation()
+    saved = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return saved, observation.get
 
 
 @contextmanager
@@ -114,11 +115,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * _BYTE_UNITS[unit]
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The size in memory of rows without nested columns: eight bytes per value, plus all text."""
+def checkpoint_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint rows without nested columns, and measure them: eight bytes per value, plus all text."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * len(rows.columns)
-    return measure(rows, size=F.sum(row_bytes))["size"] or 0
+    saved, found = checkpoint_with(rows, size=F.sum(row_bytes))
+    return saved, found["size"] or 0
 
 
 def broadcast_if_within_limit(rows: DataFrame, size_bytes: int) -> DataFrame:
@@ -132,8 +134,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Spark guesses an aggregate's size from its input, and would shuffle the large side of a join
     before learning better. A summary that turns out large is joined by shuffle as usual.
     """
-    saved = checkpoint(rows)
-    return broadcast_if_within_limit(saved, measured_bytes(saved))
+    return broadcast_if_within_limit(*checkpoint_sized(rows))
 
 
 def concurrently(

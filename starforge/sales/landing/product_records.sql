@@ -7,3 +7,4 @@ SELECT prefix, modified_at, record_no, file_path, cell['product_id']::BIGINT AS
        cell['units_on_order']::BIGINT AS units_on_order, cell['reorder_level']::BIGINT AS reorder_level,
        cell['discontinued']::BIGINT AS discontinued
 FROM checked_records WHERE prefix IN ('drop/products/', 'raw/products') AND reason IS NULL
+    AND NOT (prefix = 'drop/products/' AND regexp_matches(file_path, '[^\x00-\xFF]'))

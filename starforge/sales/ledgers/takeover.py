@@ -9,7 +9,7 @@ from starforge.sales.model import SILVER_FACT_SCHEMA
 from starforge.sales.tables import SalesTables
 from starforge.sources.text_ledger import read_text_ledger
 from starforge.storage.ledger import GOLD_STAGE, Ledger
-from starforge.storage.table import save_table
+from starforge.storage.table import StoredTable
 
 
 def ledger_consolidate(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,6 +37,7 @@ def gold_read_unseen_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def take_unseen_rows(rows: DataFrame, ledger: Ledger, batch_path: str) -> DataFrame:
     """Store the rows of unseen file versions as a batch, and only then commit all those files."""
-    batch = save_table(unseen(rows, ledger.entries(GOLD_STAGE)), batch_path)
-    ledger.commit(batch, GOLD_STAGE, utc_now())
-    return batch
+    batch = StoredTable(rows.sparkSession, batch_path)
+    batch.overwrite(unseen(rows, ledger.entries(GOLD_STAGE)))
+    ledger.commit(batch.read(), GOLD_STAGE, utc_now())
+    return batch.read()

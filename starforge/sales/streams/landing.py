@@ -8,27 +8,29 @@ from pyspark.sql import functions as F
 from starforge.runtime import work_folder
 from starforge.sales.model import SILVER_FACT_SCHEMA, SOURCES
 from starforge.sales.tables import SalesTables
+from starforge.schemas import ddl
 from starforge.sources.delimited import LATIN1
 from starforge.sources.files import under_prefix
-from starforge.storage.keyed import KeyedTable
 from starforge.storage.table import StoredTable
+from starforge.storage.upsert import Buckets
 from starforge.streaming.ingest import append_files, keep_latest_records
 from starforge.streaming.parent_child import ParentChildJoin
 from starforge.streaming.replay import replay
 
+# Order ids rise with time, so the orders of one micro-batch lie in few of these.
+ORDER_BUCKETS = Buckets("order_id", count=65_536, width=1_000_000)
+
 
 def stream_raw_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Append other systems' order-line files to a typed table as they arrive, each exactly once.
 
     A record that doesn't fit goes to a quarantine instead of stopping the stream.
     """
-    work = work_folder(spark, "line-files")
-    lines, quarantine = StoredTable(spark, f"{work}/lines"), StoredTable(spark, f"{work}/quarantine")
-    job = partial(
-        append_files, schema=SOURCES["order_details"], dialect=LATIN1, table=lines, quarantine=quarantine
-    )
+    work, schema = work_folder(spark, "line-files"), SOURCES["order_details"]
+    lines, quarantine = f"{work}/lines", f"{work}/quarantine"
+    job = partial(append_files, schema=schema, dialect=LATIN1, table=lines, quarantine=quarantine)
     replay([under_prefix(SalesTables(spark, folder).files(), "raw/order_details")], job, work)
-    return lines.read()
+    return spark.read.schema(ddl({"file_path": "string", **schema})).parquet(lines)
 
 
 def stream_api_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +39,8 @@ def stream_api_customers(spark: SparkSession, folder: str) -> DataFrame:
     Responses may come in any order. A late one is counted, but doesn't replace a newer record.
     """
     work = work_folder(spark, "service-customers")
-    latest = KeyedTable(spark, f"{work}/customers", "customer_id")
-    job = partial(keep_latest_records, schema=SOURCES["customers"], table=latest)
+    latest, buckets = StoredTable(spark, f"{work}/customers"), Buckets("customer_id")
+    job = partial(keep_latest_records, schema=SOURCES["customers"], table=latest, buckets=buckets)
     replay([SalesTables(spark, folder).responses()], job, work)
     return latest.read()
 
@@ -59,6 +61,6 @@ def stream_order_line_join(spark: SparkSession, folder: str) -> DataFrame:
 
     needed = [name for name in SOURCES["orders"] if name in SILVER_FACT_SCHEMA]
     orders = tables.source("orders").select(*needed, "ship_via")
-    fact = ParentChildJoin(spark, f"{work}/fact", "order_id", as_fact)
+    fact = ParentChildJoin(spark, f"{work}/fact", ORDER_BUCKETS, as_fact)
     replay([orders, tables.source("order_details")], fact.maintain, work)
     return fact.read()

@@ -18,7 +18,7 @@ from starforge.storage.warehouse import Warehouse
 from starforge.streaming.dimensions import UnorderedDimension
 from starforge.streaming.replay import replay
 from starforge.streaming.runner import StreamRun
-from starforge.streaming.slices import maintain_slices, maintain_totals
+from starforge.streaming.slices import NewestSlices, maintain_slices, maintain_totals
 from starforge.streaming.star import refresh_star, send_runs
 
 DATE, LOAD_TIME = ORDER_LINES.slice_column, ORDER_LINES.load_time_column
@@ -49,9 +49,9 @@ def stream_fact_slices(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = work_folder(spark, "fact-slices")
     rows = SalesTables(spark, folder).fact_rows().withColumnRenamed("run_at", LOAD_TIME)
-    rows, fact = rows.select(*SILVER_FACT_SCHEMA, LOAD_TIME), SlicedTable(spark, f"{work}/fact", DATE)
-    replay([rows], partial(maintain_slices, table=fact, version=LOAD_TIME), work)
-    return fact.table.read_or_empty(schema_of(rows))
+    fact = NewestSlices(spark, f"{work}/fact", DATE, LOAD_TIME)
+    replay([rows.select(*SILVER_FACT_SCHEMA, LOAD_TIME)], partial(maintain_slices, slices=fact), work)
+    return fact.table.read()
 
 
 def stream_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,14 +79,13 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     totals = SlicedTable(spark, f"{work}/totals", DATE, period="year")
     job = partial(
         maintain_totals,
-        partials=SlicedTable(spark, f"{work}/per-order", DATE),
+        partials=NewestSlices(spark, f"{work}/per-order", DATE, "run_at"),
         totals=totals,
-        version="run_at",
         condense=_sales_per_order,
         finish=_sales_per_cell,
     )
     replay([rows], job, work)
-    return totals.table.read_or_empty(schema_of(_sales_per_cell(_sales_per_order(rows))))
+    return totals.read()
 
 
 def _sales_per_order(rows: DataFrame) -> DataFrame:

@@ -107,6 +107,17 @@ class SalesTables:
     def runs(self) -> list[RecordedRun]:
         return split_runs(self.recorded_rows())
 
+    def existing_star(self) -> dict[str, DataFrame]:
+        """The dimensions and the fact of the warehouse that another system built, with its surrogates."""
+        members, rows = (
+            self.spark.read.parquet(literal_glob(f"{self.folder}/gold_{kind}_rows.parquet")) for kind in ("dim", "fact")
+        )
+        tables = {ORDER_LINES.name: rows}
+        for each in DIMENSIONS:
+            own = members.where(F.col("dim_name") == each.name)
+            tables[each.name] = own.withColumnRenamed("surrogate_key", each.surrogate_key)
+        return tables
+
     def responses(self) -> DataFrame:
         """The recorded responses of the paged customer service."""
         return self._read("api_pages", RESPONSE_SCHEMA)

@@ -6,24 +6,22 @@ that doesn't fit is set aside with its place and reason.
 
 A file is a header and records, ended by LF or CRLF; blank lines are no records. A field in double
 quotes may hold separators, line breaks and doubled quotes. A backslash means nothing special.
+
+The functions here take files that are rows of a table. `delimited_scan` reads files in storage.
 """
 
 from __future__ import annotations
 
 import codecs
-import csv
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.conditions import first_label
 from starforge.functions.parsing import parse_value
 from starforge.functions.text import beyond_latin1
-from starforge.schemas import Schema, ddl
-from starforge.sources.files import scanned_path
-from starforge.storage.paths import literal_glob
+from starforge.schemas import Schema
 from starforge.storage.scratch import Keep
 
 # A byte order mark, and what it looks like when its bytes are read as Latin-1.
@@ -39,20 +37,16 @@ QUARANTINE_SCHEMA = {
 }
 
 # Possessive quantifiers keep Java's matcher from recursing, however long a value is.
-_QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
+_OPEN_QUOTE = '"(?:[^"]++|"")*+'
+_QUOTED = f'(?:{_OPEN_QUOTE}")?+'
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """The encoding, Latin-1 or UTF-8, and the one-character separator of delimited files.
-
-    Set `one_line_records` if other systems' values never hold a line break. Their large files can then
-    be split among tasks, where otherwise one task has to read each from its start.
-    """
+    """The encoding, Latin-1 or UTF-8, and the one-character separator of delimited files."""
 
     encoding: str = "ISO-8859-1"
     separator: str = ";"
-    one_line_records: bool = False
 
     def __post_init__(self) -> None:
         if codecs.lookup(self.encoding).name not in ("iso8859-1", "utf-8"):
@@ -75,13 +69,18 @@ class Dialect:
         field = rf"{_QUOTED}(?:[^{self._escaped}\r\n]++|\r(?!\n|\z))*+"
         return rf"(?!\r?(?:\n|\z)){field}(?:{self._escaped}{field})*+"
 
+    def text_of(self, content: Column) -> Column:
+        """Bytes as text. Broken UTF-8 becomes U+FFFD instead of an error."""
+        return F.decode(content, "ISO-8859-1") if self.is_latin1 else F.make_valid_utf8(content.cast("string"))
+
     def decode(self, content: str) -> Column:
-        """A file's text without byte order mark. Broken UTF-8 becomes U+FFFD instead of an error."""
-        if self.is_latin1:
-            text = F.decode(content, "ISO-8859-1")
-        else:
-            text = F.make_valid_utf8(F.col(content).cast("string"))
-        return F.regexp_replace(text, f"^(?:{'|'.join(BYTE_ORDER_MARKS)})", "")
+        """A whole file's text without byte order mark."""
+        return F.regexp_replace(self.text_of(F.col(content)), f"^(?:{'|'.join(BYTE_ORDER_MARKS)})", "")
+
+    def leaves_quote_open(self, line: Column) -> Column:
+        """Whether a line that starts a record ends inside a quoted field."""
+        whole_field = f'(?:{_OPEN_QUOTE}"|(?!"))[^{self._escaped}]*+{self._escaped}'
+        return line.rlike(rf"^(?:{whole_field})*+{_OPEN_QUOTE}\z")
 
     def split(self, record: Column) -> Column:
         """The unquoted fields of a record."""
@@ -90,11 +89,6 @@ class Dialect:
         plain = F.split(record, self._escaped)
         return F.when(record.contains('"'), F.transform(with_quotes, _unquote)).otherwise(plain)
 
-    def header_names(self, line: str) -> tuple[str, ...]:
-        for mark in BYTE_ORDER_MARKS:
-            line = line.removeprefix(mark)
-        return tuple(next(csv.reader([line], delimiter=self.separator)))
-
     @property
     def _escaped(self) -> str:
         return self.separator if self.separator.isalnum() else "\\" + self.separator
@@ -128,26 +122,6 @@ def split_records(files: DataFrame, dialect: Dialect) -> DataFrame:
     return records.where("line > 0").select(*kept, number, fields)
 
 
-def scan_records(
-    spark: SparkSession, uris: Sequence[str], header: Sequence[str], dialect: Dialect, base: str
-) -> DataFrame:
-    """`split_records` for files too large to hold in memory, which all have this `header`.
-
-    Spark's CSV reader streams through them, but cannot tell a record's number.
-    """
-    cells = [f"cell_{position}" for position in range(len(header))]
-    reader = spark.read.schema(ddl(dict.fromkeys([*cells, "misfit"], "string"))).options(
-        **dialect.csv_options, multiLine=not dialect.one_line_records, columnNameOfCorruptRecord="misfit"
-    )
-    misfit = dialect.split(F.regexp_substr("misfit", F.lit(dialect.record_pattern)))
-    return reader.csv([literal_glob(uri) for uri in uris]).select(
-        scanned_path(base).alias("file_path"),
-        F.lit(list(header)).alias("header"),
-        F.lit(None).cast("bigint").alias("record_no"),
-        F.explode(F.array(F.coalesce(misfit, F.array(*cells)))).alias("fields"),
-    )
-
-
 @dataclass(frozen=True)
 class TypedRecords:
     """Records with typed columns, and a `reason` on those that cannot be used."""
@@ -159,6 +133,11 @@ class TypedRecords:
         raw_text = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("header", "fields")}
         return TypedRecords(keep(self.rows.withColumns(raw_text)))
 
+    def with_latin1_paths(self) -> TypedRecords:
+        """Also set aside the records whose `file_path` couldn't be written as Latin-1 beside their values."""
+        unfit = F.when(beyond_latin1("file_path"), "unencodable")
+        return TypedRecords(self.rows.withColumn("reason", F.coalesce("reason", unfit)))
+
     @property
     def good(self) -> DataFrame:
         return self.rows.where("reason IS NULL").drop("header", "fields", "reason", "column_name")

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.numbers import or_zero
 from starforge.model import StarModel
+from starforge.operators.dimensions import with_derived
 from starforge.operators.file_versions import with_seen
 from starforge.operators.rows import union_all
-from starforge.runtime import checkpoint, concurrently, measure
-from starforge.schemas import Schema
-from starforge.sources.layers import FROM_FILE, POSITION, Layer
+from starforge.runtime import broadcast_if_small, checkpoint, concurrently
+from starforge.schemas import Schema, empty_frame, schema_of
+from starforge.sources.layers import FROM_FILE, POSITION, Layer, TableRead
+from starforge.storage.ledger import GOLD_STAGE, Ledger
 
 VERSION = ["file_path", "modified_at"]
 _MODIFIED_AT = "_file_modified_at"
@@ -31,6 +32,8 @@ class Delivery:
         files: Those file versions, and whether each `is_fact`.
         name: The same whenever the same fact files are delivered, so a repeat can be recognized.
         row_order: Columns by which the last row of a dimension key wins, if there is such a rule.
+        bad_records: Unreadable records that were left out, under a name for each table's set of files.
+        is_run: Whether `name` stands for a run, whose end the ledger must note apart from its files.
     """
 
     tables: Mapping[str, DataFrame]
@@ -39,66 +42,87 @@ class Delivery:
     fact_files: int
     name: str
     row_order: tuple[str, ...] = ()
+    bad_records: Mapping[str, DataFrame] = field(default_factory=dict)
+    is_run: bool = False
 
 
 class SilverSource(Protocol):
     """Where the gold stage gets its input."""
 
-    def deliver(self, model: StarModel, entries: DataFrame) -> Delivery:
-        """Everything that the ledger `entries` don't record."""
+    def deliver(self, model: StarModel, ledger: Ledger) -> Delivery:
+        """Everything that the ledger doesn't record."""
 
 
 @dataclass(frozen=True)
 class SilverFolder:
     """Silver tables in a layer, one folder each.
 
-    Differing rows for one dimension key are refused, unless the last row of the `newest_wins`.
+    Attributes:
+        newest_wins: Of differing rows for one dimension key, take the last of the newest file instead of failing.
+        skip_bad_records: Leave unreadable records out instead of failing, though their dates are then
+            replaced by a part of their rows.
+        named_like_table: Ignore the files whose name doesn't start with their table's, such as backups.
     """
 
     layer: Layer
     newest_wins: bool = False
+    skip_bad_records: bool = False
+    named_like_table: bool = False
 
-    def deliver(self, model: StarModel, entries: DataFrame) -> Delivery:
+    def deliver(self, model: StarModel, ledger: Ledger) -> Delivery:
         facts = [fact.name for fact in model.facts]
         listing = union_all(self._listing(name, name in facts) for name in model.targets)
-        listing = checkpoint(with_seen(listing, entries))
-        files = listing.where("NOT seen")
-        digest = or_zero(F.bit_xor(F.when(F.col("is_fact"), F.xxhash64(*VERSION))))
-        found = measure(files, pending=F.collect_set("table_name"), name=F.hex(digest), **file_counts())
-
-        def read(table: str) -> DataFrame:
-            own = listing.where(F.col("table_name") == table)
-            if own.where("seen").isEmpty():
-                paths = [self.layer.path_of(table)]
-            else:
-                # Files were added beside loaded ones. Spark plans any scan from such a list of paths.
-                paths = [row.uri for row in own.where("NOT seen").select("uri").collect()]
-            return self._read(paths, model.silver_schema(table), files)
-
-        tables = concurrently(self.layer.spark, read, found.pop("pending"))
-        row_order = (_MODIFIED_AT, FROM_FILE, POSITION) if self.newest_wins else ()
-        return Delivery(tables, files, row_order=row_order, **found)
+        listing = checkpoint(with_seen(listing, ledger.entries(GOLD_STAGE)))
+        is_new = ~F.col("seen")
+        per_table = listing.groupBy("table_name").agg(
+            F.count_if(is_new).alias("new_files"),
+            F.bool_and(is_new).alias("all_new"),
+            F.hex(F.bit_xor(F.when(is_new, F.xxhash64(*VERSION)))).alias("digest"),
+        )
+        pending = {row.table_name: row for row in per_table.where("new_files > 0").collect()}
+
+        def read(table: str) -> TableRead:
+            files, paths = listing.where(is_new & (F.col("table_name") == table)), [self.layer.path_of(table)]
+            if self.named_like_table or not pending[table].all_new:
+                # Only some of the folder's files are wanted. Spark plans any scan from such a list of paths.
+                paths = [row.uri for row in files.select("uri").collect()]
+            return self._read(paths, self._schema_of(table, model), files)
+
+        found = concurrently(self.layer.spark, read, pending)
+        return Delivery(
+            tables={table: each.rows for table, each in found.items()},
+            files=listing.where(is_new),
+            dimension_files=sum(row.new_files for table, row in pending.items() if table not in facts),
+            fact_files=sum(row.new_files for table, row in pending.items() if table in facts),
+            name="-".join(pending[table].digest for table in facts if table in pending),
+            row_order=(_MODIFIED_AT, FROM_FILE, POSITION) if self.newest_wins else (),
+            bad_records={pending[table].digest: each.quarantined for table, each in found.items() if each.quarantined},
+        )
 
     def _listing(self, table: str, is_fact: bool) -> DataFrame:
         paths = [self.layer.path_of(table)] if self.layer.has(table) else []
         self.layer.require_finished(paths)
-        labels = F.lit(table).alias("table_name"), F.lit(is_fact).alias("is_fact")
-        return self.layer.files_at(paths).select(*VERSION, "uri", *labels)
-
-    def _read(self, paths: list[str], schema: Schema, files: DataFrame) -> DataFrame:
+        files = self.layer.files_at(paths)
+        if self.named_like_table:
+            files = files.where(F.col("uri").startswith(f"{self.layer.path_of(table)}/{table}"))
+        return files.select(*VERSION, "uri", F.lit(table).alias("table_name"), F.lit(is_fact).alias("is_fact"))
+
+    def _schema_of(self, table: str, model: StarModel) -> Schema:
+        """A silver table's columns, with those that the silver stage derives."""
+        schema = model.silver_schema(table)
+        for dimension in model.dimensions:
+            if dimension.name == table and dimension.derived:
+                return schema_of(with_derived(empty_frame(self.layer.spark, schema), dimension))
+        return schema
+
+    def _read(self, paths: list[str], schema: Schema, files: DataFrame) -> TableRead:
         found = self.layer.read_paths(paths, schema, with_places=self.newest_wins)
-        bad = found.quarantined is not None and found.quarantined.first()
-        if bad:
-            # Loading the rest would replace whole dates by a part of their rows.
+        if found.quarantined and not self.skip_bad_records and (bad := found.quarantined.first()):
             raise ValueError(f"{bad.file_path} has an unreadable record ({bad.reason})")
-        if not self.newest_wins:
-            return found.rows
-        return found.rows.join(files.select(VERSION).toDF(FROM_FILE, _MODIFIED_AT), FROM_FILE)
-
-
-def file_counts() -> dict[str, Column]:
-    """Aggregates over a listing of unseen files that fill a delivery's counts."""
-    return {"dimension_files": F.count_if(~F.col("is_fact")), "fact_files": F.count_if("is_fact")}
+        rows = found.rows
+        if self.newest_wins:
+            rows = rows.join(broadcast_if_small(files.select(VERSION).toDF(FROM_FILE, _MODIFIED_AT)), FROM_FILE)
+        return TableRead(rows, found.quarantined if self.skip_bad_records else None)
 
 
 def batch_name(loaded_at: datetime) -> str:

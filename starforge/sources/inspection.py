@@ -44,25 +44,27 @@ def infer_types(files: DataFrame, dialect: Dialect) -> DataFrame:
         .groupBy(keys)
         .agg(F.count("*").alias("files"))
     )
-    fits = fitting_types(F.col("value"))
-    values = (
-        split_records(in_folders, dialect)
-        .where(F.size("fields") == F.size("header"))
-        .select("folder", F.inline(F.arrays_zip("header", "fields")).alias("column_name", "value"))
-        .where("value <> ''")
-        .groupBy(keys)
-        .agg(F.count("*").alias("filled"), *(F.bool_and(fits[kind]).alias(kind) for kind in fits))
-    )
-    narrowest = first_label({kind: F.col(kind) for kind in fits} | {"string": F.lit(True)})
+    values = _value_types(split_records(in_folders, dialect), keys)
     return columns.join(values, keys, "left").select(
-        *keys, "files", or_zero("filled").alias("filled"), narrowest.alias("inferred_type")
+        *keys, "files", or_zero("filled").alias("filled"), F.coalesce("kind", F.lit("string")).alias("inferred_type")
     )
 
 
-def infer_schema(files: DataFrame, dialect: Dialect) -> dict[str, str]:
-    """One schema for all of `files`, whatever their folders, to read them without declaring one."""
-    together = files.withColumn("file_path", F.lit(""))
-    names = with_headers(together, dialect).select(F.posexplode("header").alias("at", "column_name"))
+def infer_schema(records: DataFrame) -> dict[str, str]:
+    """One schema for split records, whatever their files, to read them without declaring one."""
+    names = records.select("header").distinct().select(F.posexplode("header").alias("at", "column_name"))
     places = names.groupBy("column_name").agg(F.min("at").alias("at"))
-    typed = infer_types(together, dialect).join(places, "column_name").orderBy("at", "column_name")
-    return dict(typed.select("column_name", "inferred_type").collect())
+    typed = places.join(_value_types(records, ["column_name"]), "column_name", "left").orderBy("at", "column_name")
+    return {row.column_name: row.kind or "string" for row in typed.collect()}
+
+
+def _value_types(records: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group that ends in `column_name`, its `filled` values and the narrowest `kind` that all fit."""
+    fits = fitting_types(F.col("value"))
+    values = (
+        records.where(F.size("fields") == F.size("header"))
+        .select(*keys[:-1], F.inline(F.arrays_zip("header", "fields")).alias("column_name", "value"))
+        .where("value <> ''")
+    )
+    narrowest = first_label({kind: F.bool_and(fit) for kind, fit in fits.items()})
+    return values.groupBy(keys).agg(F.count("*").alias("filled"), narrowest.alias("kind"))

@@ -11,17 +11,14 @@ from pyspark.sql import functions as F
 
 from starforge.errors import UnfinishedTableError
 from starforge.operators.rows import union_all
-from starforge.runtime import concurrently
 from starforge.schemas import Schema, ddl, empty_frame
-from starforge.sources.delimited import Dialect, apply_schema, scan_records, split_records
+from starforge.sources.delimited import Dialect, apply_schema
+from starforge.sources.delimited_scan import scan_records
 from starforge.sources.files import files_at, scanned_path, under_prefix
 from starforge.sources.snapshots import HEADER_FILE, scan_snapshot, unencodable, write_snapshot
 from starforge.storage.paths import Folder, literal_glob
 from starforge.storage.scratch import Keep, recompute
-from starforge.storage.table import save_table
-
-# Larger files from other systems are streamed instead of being held in memory whole.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+from starforge.storage.table import StoredTable
 
 # Where a row stood: its file, and a number that rises within that file.
 FROM_FILE = "_from_file"
@@ -41,15 +38,24 @@ class Layer:
 
     Without a `dialect` they are Parquet. Files are named from the layer's own folder on, as in
     `raw/orders/part-0.csv`, so a ledger stays valid when the storage is mounted elsewhere.
+
+    A table's folder that another system wrote is never overwritten. With `take_over` it is moved to
+    `_replaced`; otherwise writing that table is an error.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, dialect: Dialect | None = None, name_prefix: str = ""
+        self,
+        spark: SparkSession,
+        path: str,
+        dialect: Dialect | None = None,
+        name_prefix: str = "",
+        take_over: bool = False,
     ) -> None:
         self.spark = spark
         self.dialect = dialect
         self.folder = Folder(spark, path)
         self._name_prefix = name_prefix
+        self._take_over = take_over
         self._base = self.folder.path.rpartition("/")[0]
 
     @property
@@ -128,7 +134,7 @@ class Layer:
                 foreign += own
         if not foreign:
             return TableRead(union_all(parts))
-        records = apply_schema(self._foreign_records(foreign), schema).kept(keep)
+        records = apply_schema(scan_records(self.spark, foreign, self.dialect, self._base), schema).kept(keep)
         good = records.good.withColumnsRenamed({"file_path": FROM_FILE, "record_no": POSITION})
         parts.append(good.select(*schema, *((FROM_FILE, POSITION) if with_places else ())))
         return TableRead(union_all(parts), records.quarantined)
@@ -139,7 +145,7 @@ class Layer:
 
     def write(self, table: str, rows: DataFrame, checked: bool = False) -> None:
         """Replace one table. Pass `checked` for rows already tested with `cannot_hold`."""
-        path = self.folder.claim(self._name_prefix + table)
+        path = self.folder.claim(self._name_prefix + table, self._take_over)
         if self.dialect is None:
             rows.write.mode("overwrite").parquet(path)
         else:
@@ -150,7 +156,9 @@ class Layer:
 
     def write_audit(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a side table, such as a quarantine, that no table's prefix matches."""
-        return save_table(rows.hint("rebalance"), self.audit_path(name))
+        table = StoredTable(self.spark, self.audit_path(name))
+        table.overwrite(rows.hint("rebalance"))
+        return table.read()
 
     def _by_folder(self, paths: Sequence[str]) -> dict[str, list[str]]:
         """Group paths by the table folder that they are, or lie in."""
@@ -165,25 +173,6 @@ class Layer:
         layout = {"basePath": self.folder / name} if is_partitioned else {"recursiveFileLookup": True}
         return self.spark.read.schema(ddl(schema)).options(**layout).parquet(*map(literal_glob, paths))
 
-    def _foreign_records(self, paths: Sequence[str]) -> DataFrame:
-        """Split small files in memory, and stream through large ones in one scan per header."""
-        files = self.files_at(paths)
-        is_large = F.col("size_bytes") > WHOLE_FILE_BYTES
-        large_files = [row.uri for row in files.where(is_large).select("uri").collect()]
-        by_header = defaultdict(list)
-        for uri, header in concurrently(self.spark, self._header_of, large_files).items():
-            by_header[header].append(uri)
-        small = split_records(files.where(~is_large).select("file_path", "content"), self.dialect)
-        large = (
-            scan_records(self.spark, uris, header, self.dialect, self._base)
-            for header, uris in by_header.items()
-        )
-        return union_all([small, *large])
-
-    def _header_of(self, uri: str) -> tuple[str, ...]:
-        line = self.folder.read_line(self._relative(uri), self.dialect.csv_options["encoding"])
-        return self.dialect.header_names(line)
-
     def _place_in_scan(self) -> tuple[Column, Column]:
         # A delimited file is read by one task from start to end, so generated ids rise within it.
         number = F.monotonically_increasing_id() if self.dialect else F.col("_metadata.row_index")

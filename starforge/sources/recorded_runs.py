@@ -14,7 +14,8 @@ from starforge.model import StarModel
 from starforge.operators.file_versions import unseen
 from starforge.operators.rows import union_all
 from starforge.runtime import checkpoint_with
-from starforge.sources.deliveries import VERSION, Delivery, batch_name, file_counts
+from starforge.sources.deliveries import VERSION, Delivery, batch_name
+from starforge.storage.ledger import GOLD_STAGE, Ledger
 
 # What a recorded row has besides the columns of its silver table.
 RUN_SCHEMA = {
@@ -39,20 +40,26 @@ class RecordedRun:
     run_at: datetime
     rows: DataFrame
 
-    def deliver(self, model: StarModel, entries: DataFrame) -> Delivery:
+    def deliver(self, model: StarModel, ledger: Ledger) -> Delivery:
         """Each table that has an unseen file, whole: a date's rows may be spread over all its files."""
+        run, listing = batch_name(self.run_at), self.rows.select(*VERSION, "table_name", "is_fact").distinct()
+        if ledger.has_finished(run):
+            return Delivery({}, listing.limit(0), dimension_files=0, fact_files=0, name=run)
         # A file may hold several runs, and an entry made before this one cannot cover its rows.
-        entries = entries.where(F.col("first_recorded_at") >= time_literal(self.run_at))
-        listing = self.rows.select(*VERSION, "table_name", "is_fact").distinct()
-        pending = F.collect_set(F.struct("table_name", "is_fact"))
-        files, found = checkpoint_with(unseen(listing, entries), pending=pending, **file_counts())
+        entries = ledger.entries(GOLD_STAGE).where(F.col("first_recorded_at") >= time_literal(self.run_at))
+        files, found = checkpoint_with(
+            unseen(listing, entries),
+            pending=F.collect_set(F.struct("table_name", "is_fact")),
+            dimension_files=F.count_if(~F.col("is_fact")),
+            fact_files=F.count_if("is_fact"),
+        )
 
         facts, tables = {fact.name for fact in model.facts}, {}
         for name, is_fact in found.pop("pending"):
             if name in model.targets and is_fact == (name in facts):
                 own = self.rows.where(f"is_fact = {is_fact}").where(F.col("table_name") == name)
                 tables[name] = own.select(*model.silver_schema(name), *RUN_ORDER)
-        return Delivery(tables, files, name=batch_name(self.run_at), row_order=RUN_ORDER, **found)
+        return Delivery(tables, files, name=run, row_order=RUN_ORDER, is_run=True, **found)
 
 
 def stack_runs(dimension_rows: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +19,11 @@ from starforge.operators.dimensions import (
     with_derived,
 )
 from starforge.operators.joins import null_safe_join
-from starforge.runtime import broadcast_limit, checkpoint, measure, measured_bytes
+from starforge.runtime import broadcast_limit, checkpoint_sized, measure
 from starforge.schemas import Schema, empty_frame, schema_of
 from starforge.storage.table import PARTITION, StoredTable
 
-# Stored tables are laid out by this number, so it cannot change while any exist.
+# A partition holds about so many members. A table keeps the layout with which it was created.
 MEMBERS_PER_RANGE = 2_000_000
 
 
@@ -35,13 +36,11 @@ class DimensionTable:
     def __init__(self, spark: SparkSession, path: str, dimension: Dimension, schema: Schema) -> None:
         self.table = StoredTable(spark, path)
         self.dimension = dimension
-        self._schema = {**schema, dimension.surrogate_key: "bigint"}
+        nothing = empty_frame(spark, {**schema, dimension.surrogate_key: "bigint"})
+        self.schema = schema_of(with_derived(nothing, dimension).select(dimension.columns))
 
     def read(self) -> DataFrame:
-        if self.table.exists():
-            return self.table.read()
-        nothing = with_derived(empty_frame(self.table.spark, self._schema), self.dimension)
-        return nothing.select(self.dimension.columns)
+        return self.table.read_or_empty(self.schema)
 
     def is_small(self) -> bool:
         """Whether the table's files are small enough for Spark to broadcast it."""
@@ -55,19 +54,39 @@ class DimensionTable:
         """
         if self.is_small():
             return self.read()
-        keys = checkpoint(batch.select(*key_columns).distinct())
-        if measured_bytes(keys) > broadcast_limit(self.table.spark):
+        keys, size_bytes = checkpoint_sized(batch.select(*key_columns).distinct())
+        if size_bytes > broadcast_limit(self.table.spark):
             return self.read()
         natural_key = self.dimension.natural_key
         return null_safe_join(self.read(), F.broadcast(keys), natural_key, "left_semi", key_columns)
 
-    def adopt(self, members: DataFrame) -> None:
-        """Create the table from another warehouse's members, keeping the surrogates they have."""
+    def keys_for(self, batch: DataFrame, key_columns: Sequence[str]) -> DataFrame:
+        """The surrogate of each key that a batch may use; of twins the smallest, so that no row multiplies."""
+        members, surrogate = self.read_for(batch, key_columns), self.dimension.surrogate_key
+        if not self.table.notes().get("may_have_twins"):
+            return members
+        return members.groupBy(*self.dimension.natural_key).agg(F.min(surrogate).alias(surrogate))
+
+    def adopt(self, members: DataFrame, allow_twins: bool = False) -> None:
+        """Create the table from another warehouse's members, keeping the surrogates they have.
+
+        Twins are members that share a natural key. If allowed, they all stay and are all updated.
+        """
         if self.table.exists():
             raise FileExistsError(f"{self.dimension.name} has members already")
         members = members.select(self.dimension.columns).to(self.read().schema)
-        require_unique_keys(members, self.dimension)
-        self._write(members, rewritten=())
+        require_unique_keys(members, self.dimension, allow_twins)
+        key = self.dimension.surrogate_key
+        count, lowest, highest = members.agg(F.count("*"), F.min(key), F.max(key)).first()
+        # Sparse surrogates get wider ranges, so that the number of partitions follows the number of members.
+        spacing = math.ceil((highest - lowest + 1) / count) if count else 1
+        width = min(MEMBERS_PER_RANGE * spacing, 2**62)
+        notes = {"width": width, "highest": highest or 0, "may_have_twins": allow_twins}
+        self.table.overwrite(self._gathered(members, width), **notes)
+
+    def rewrite(self, members: DataFrame, **notes: bool) -> None:
+        """Replace all members. The surrogates of those that go are never given out again."""
+        self.table.overwrite(self._gathered(members, self._width()), **notes)
 
     def upsert(self, batch: DataFrame, order_by: Sequence[str] = (), insert: bool = True) -> DimensionChanges:
         """Merge a batch in, of each key the row that is greatest by `order_by`."""
@@ -81,25 +100,30 @@ class DimensionTable:
         New members are appended, and only the ranges that hold an updated member are rewritten.
         Rows that change nothing, or no rows, write nothing.
         """
-        stored = relevant = None
-        if self.table.exists():
-            stored, relevant = self.read(), self.read_for(members, self.dimension.natural_key)
-        changes = find_changes(stored, members, self.dimension, rule, insert, relevant)
+        notes, width = self.table.notes(), self._width()
+        stored = self.read_for(members, self.dimension.natural_key) if notes else None
+        highest = notes.get("highest", 0)
+        changes = find_changes(stored, members, self.dimension, rule, insert, highest)
         if changes.insert_count or changes.update_count:
-            rewritten = {*self._updated_ranges(changes), *self.table.crowded_partitions()}
-            affected = self.table.read_or_empty(schema_of(changes.before), rewritten)
-            self._write(replace(changes, before=affected).after(), rewritten)
+            rewritten = self._updated_ranges(changes, width)
+            before = self.table.read_or_empty(schema_of(changes.before), rewritten)
+            after = replace(changes, before=before).after().withColumn(PARTITION, self._range(width))
+            # New members come in order and stored ones by range. Only scattered updates need gathering.
+            after = after.hint("rebalance", PARTITION) if len(rewritten) > 1 else after
+            self.table.replace(after, rewritten, width=width, highest=highest + changes.insert_count)
         return changes
 
-    def _updated_ranges(self, changes: DimensionChanges) -> list[str]:
+    def _updated_ranges(self, changes: DimensionChanges, width: int) -> list[str]:
         ranges = self.table.partitions() if changes.update_count else []
         if len(ranges) <= 1:
             return ranges
-        return measure(changes.updated, ranges=F.collect_set(self._range()))["ranges"]
+        return measure(changes.updated, ranges=F.collect_set(self._range(width)))["ranges"]
+
+    def _gathered(self, members: DataFrame, width: int) -> DataFrame:
+        return members.withColumn(PARTITION, self._range(width)).hint("rebalance", PARTITION)
 
-    def _write(self, members: DataFrame, rewritten: Collection[str]) -> None:
-        ranged = members.withColumn(PARTITION, self._range()).hint("rebalance", PARTITION)
-        self.table.replace(ranged, rewritten)
+    def _width(self) -> int:
+        return self.table.notes().get("width", MEMBERS_PER_RANGE)
 
-    def _range(self) -> Column:
-        return F.floor(F.col(self.dimension.surrogate_key) / MEMBERS_PER_RANGE).cast("string")
+    def _range(self, width: int) -> Column:
+        return F.floor(F.col(self.dimension.surrogate_key) / width).cast("string")

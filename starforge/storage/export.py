@@ -5,15 +5,17 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from starforge.errors import UnfinishedTableError
 from starforge.operators.flatten import with_members
 from starforge.operators.skew import SALT, with_salt
 from starforge.schemas import ddl, schema_of
 from starforge.storage.fact_table import FactTable
 from starforge.storage.paths import Folder, literal_glob
 
-# Written last, so it marks an export as finished: its schema and the table versions it was made from.
+# Written last, so it marks an export as finished: its schema and the writes that it was made from.
 STAMP_FILE = "_export.json"
 
 # Exporting a fact up to this size is mostly opening files, which rebalancing would leave to one task.
@@ -31,22 +33,29 @@ class Export:
         self._partition_by = list(partition_by)
         self.folder = Folder(parent.spark, parent / name)
 
-    def made_from(self) -> dict[str, int] | None:
+    def was_begun(self) -> bool:
+        return self._parent.is_claimed(self._name)
+
+    def made_from(self) -> dict[str, str | None] | None:
         """The `versions` given to the last write, or None if no write has finished."""
         return self._stamp()["versions"] if self.folder.exists(STAMP_FILE) else None
 
-    def write(self, rows: DataFrame, versions: Mapping[str, int]) -> None:
-        """Replace the whole export.
+    def write(self, rows: DataFrame, versions: Mapping[str, str | None]) -> int:
+        """Replace the whole export, and return the number of rows written.
 
         The overwrite is static whatever the session says, so no partition of an older export remains.
         """
-        path = self._parent.claim(self._name)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        path, written = self._parent.claim(self._name), Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(path, partitionBy=self._partition_by or None, compression="gzip")
         self.folder.write_line(STAMP_FILE, json.dumps({"schema": schema_of(rows), "versions": versions}))
+        return written.get["rows"]
 
     def read(self) -> DataFrame:
         """Read the export with its partition columns back in their place and type."""
+        if not self.folder.exists(STAMP_FILE):
+            raise UnfinishedTableError(f"there is no complete export at {self.folder.path}")
         schema = self._stamp()["schema"]
         reader = self.folder.spark.read.schema(ddl(schema))
         return reader.parquet(literal_glob(self.folder.path)).select(*schema)

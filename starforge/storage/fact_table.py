@@ -10,18 +10,15 @@ from pyspark.sql import functions as F
 
 from starforge.model import Fact
 from starforge.operators.calendar import calendar
-from starforge.operators.facts import is_accepted, lookup_keys, rejected_rows, with_load_time
+from starforge.operators.facts import accepted_rows, is_accepted, lookup_keys, rejected_rows
 from starforge.operators.slices import delete_slices, keep_slices, slice_fingerprints
-from starforge.runtime import checkpoint, concurrently, side_by_side
-from starforge.schemas import Schema, schema_of
+from starforge.runtime import checkpoint, checkpoint_with, concurrently, side_by_side
+from starforge.schemas import Schema
 from starforge.storage.dimension_table import DimensionTable
 from starforge.storage.paths import Folder
 from starforge.storage.sliced import SlicedTable
 from starforge.storage.table import PARTITION, StoredTable
 
-# The partition of a draft that holds the rows without a member. It is never published.
-_REJECTED = "rejected"
-
 
 class FactTable(SlicedTable):
     """A fact inside a `warehouse` folder, loaded from batches of the given `schema`.
@@ -37,12 +34,12 @@ class FactTable(SlicedTable):
         self.fact = fact
         self.dimensions = {each.name: dimensions[each.name] for each in fact.dimensions}
         self.rejects = StoredTable(warehouse.spark, warehouse / f"audit/rejects/{fact.name}")
-        self._fingerprints = StoredTable(warehouse.spark, warehouse / f"audit/fingerprints/{fact.name}")
+        self.fingerprints = StoredTable(warehouse.spark, warehouse / f"audit/fingerprints/{fact.name}")
         added = dict.fromkeys(fact.surrogate_keys, "bigint") | {fact.load_time_column: "timestamp_ntz"}
-        self._schema = {name: added.get(name) or schema[name] for name in fact.columns}
+        self.schema = {name: added.get(name) or schema[name] for name in fact.columns}
 
     def read(self) -> DataFrame:
-        return self.table.read_or_empty(self._schema)
+        return self.table.read_or_empty(self.schema)
 
     def read_calendar(self) -> DataFrame:
         """One row per day from the first stored date to the last."""
@@ -55,25 +52,20 @@ class FactTable(SlicedTable):
     def load(self, batch: DataFrame, loaded_at: datetime, batch_name: str) -> None:
         """Replace the dates of the batch's accepted rows, and keep its rejected rows aside.
 
-        The batch is looked up once: a single write puts accepted rows into their final files and
-        rejected ones beside them.
+        The batch is looked up once, and its dates are noted on the way.
         """
-        fact, is_rejected = self.fact, ~is_accepted(self.fact)
-        self.choose_period(batch)
-        looked_up = with_load_time(lookup_keys(batch, fact, self._members_for(batch)), fact, loaded_at)
-        # Only rejected rows need their natural keys, and a column of nulls takes no room in Parquet.
-        natural_keys = [name for name in fact.batch_columns if name not in fact.columns]
-        slim = looked_up.withColumns({name: F.when(is_rejected, F.col(name)) for name in natural_keys})
-        draft = self.write_draft(slim, elsewhere=F.when(is_rejected, _REJECTED))
+        fact = self.fact
+        looked_up = lookup_keys(batch, fact, self._keys_for(batch))
+        looked_up, found = checkpoint_with(looked_up, slices=self.slices(among=is_accepted(fact)))
 
-        def swap_in_accepted() -> None:
-            self.swap_in(draft.only(draft.folders.keys() - {_REJECTED}, fact.columns))
+        def replace_accepted() -> None:
+            self.replace_slices(accepted_rows(looked_up, fact, loaded_at), found["slices"])
 
         def set_aside_rejected() -> None:
-            rows = rejected_rows(self.table.read_draft(draft.only([_REJECTED])), fact, loaded_at)
+            rows = rejected_rows(looked_up, fact, loaded_at)
             self.rejects.replace(rows.withColumn(PARTITION, F.lit(batch_name)), [batch_name])
 
-        side_by_side(self.table.spark, swap_in_accepted, set_aside_rejected)
+        side_by_side(self.table.spark, replace_accepted, set_aside_rejected)
 
     def load_changed_dates(self, batch: DataFrame, loaded_at: datetime, batch_name: str) -> None:
         """`load` for full snapshots: dates whose rows are as last time keep them and their load time.
@@ -81,22 +73,23 @@ class FactTable(SlicedTable):
         One scan fingerprints every date, and only the changed ones are looked up, shuffled and written.
         A date with rejected rows never counts as unchanged, since its members may have come by now.
         """
-        date = self.column
+        date, notes = self.column, self.fingerprints.notes()
         sent = checkpoint(slice_fingerprints(batch.select(self.fact.batch_columns), date))
-        # Fingerprints are filed under the fact's version, so any write that bypassed them voids them.
-        known = self._fingerprints.read_or_empty(schema_of(sent), [str(self.table.version())])
+        # Any write to the fact that bypassed the fingerprints voids them.
+        are_current = bool(notes) and notes["fact_write"] == self.table.last_write()
+        known = self.fingerprints.read() if are_current else sent.limit(0)
         changed = sent.subtract(known)
-        if self._fingerprints.exists() and changed.isEmpty():
+        if notes and changed.isEmpty():
             return
         self.load(keep_slices(batch, changed, date), loaded_at, batch_name)
         loaded_whole = delete_slices(sent, self.rejects.read([batch_name]), date)
         current = delete_slices(known, sent, date).unionByName(loaded_whole).hint("rebalance")
-        self._fingerprints.overwrite(current.withColumn(PARTITION, F.lit(str(self.table.version()))))
+        self.fingerprints.overwrite(current, fact_write=self.table.last_write())
 
-    def _members_for(self, batch: DataFrame) -> dict[str, DataFrame]:
+    def _keys_for(self, batch: DataFrame) -> dict[str, DataFrame]:
         keys = {link.dimension.name: link.columns for link in self.fact.links}
 
         def read(name: str) -> DataFrame:
-            return self.dimensions[name].read_for(batch, keys[name])
+            return self.dimensions[name].keys_for(batch, keys[name])
 
         return concurrently(self.table.spark, read, keys)

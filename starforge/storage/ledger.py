@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import time_literal
-from starforge.functions.file_ids import file_id, run_id
-from starforge.operators.file_versions import ENTRY_SCHEMA
+from starforge.functions.file_ids import run_id
+from starforge.operators.file_versions import ENTRY_SCHEMA, unseen
 from starforge.operators.joins import null_safe_join
 from starforge.runtime import checkpoint_with
 from starforge.storage.table import StoredTable
@@ -21,6 +21,8 @@ from starforge.storage.table import StoredTable
 # Names of the two stages that keep a ledger.
 SILVER_STAGE = "from-rawdata-to-silver"
 GOLD_STAGE = "from-silver-to-gold"
+# Every commit adds a file. After so many, the ledger is rewritten as few large ones.
+COMMITS_PER_MERGE = 32
 
 
 class Ledger:
@@ -34,13 +36,13 @@ class Ledger:
         return entries if stage is None else entries.where(F.col("stage") == stage)
 
     def commit(self, files: DataFrame, stage: str, at: datetime) -> None:
-        """Record unseen file versions, given by `file_path` and `modified_at`, as processed."""
+        """Record file versions, given by `file_path` and `modified_at`, as processed; each only once."""
         recorded_at = time_literal(at)
-        versions = files.select("file_path", "modified_at").distinct()
+        versions = unseen(files.select("file_path", "modified_at"), self.entries(stage)).distinct()
         self._append(
             versions.select(
                 F.lit(stage).alias("stage"),
-                file_id().alias("file_id"),
+                "file_id",
                 F.col("file_path").alias("source_path"),
                 F.col("modified_at").alias("source_modified_at"),
                 F.lit(1).cast("bigint").alias("entries"),
@@ -59,8 +61,17 @@ class Ledger:
             self._append(missing)
         return found["rows"]
 
+    def finish(self, run: str) -> None:
+        """Note that a run is loaded. Its files cannot tell, since a file version may hold several runs."""
+        if not self.has_finished(run):
+            self.table.folder.write_line(f"_finished/{run}", "")
+
+    def has_finished(self, run: str) -> bool:
+        return self.table.folder.exists(f"_finished/{run}")
+
     def _append(self, entries: DataFrame) -> None:
-        if self.table.crowded_partitions():
-            self.table.overwrite(self.table.read().unionByName(entries).hint("rebalance"))
+        commits = self.table.notes().get("commits", 0)
+        if commits >= COMMITS_PER_MERGE:
+            self.table.overwrite(self.table.read().unionByName(entries).hint("rebalance"), commits=1)
         else:
-            self.table.append(entries)
+            self.table.replace(entries, (), commits=commits + 1)

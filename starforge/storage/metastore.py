@@ -1,25 +1,21 @@
-"""Put a warehouse into Spark's catalog, so that any session or SQL client can query it by name."""
+"""Lasting names in Spark's catalog, so that any session or SQL client can query a warehouse."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+from starforge.runtime import concurrently
 from starforge.schemas import quoted
-from starforge.storage.table import StoredTable
-from starforge.storage.warehouse import Warehouse
-
-
-def register_warehouse(warehouse: Warehouse, database: str) -> None:
-    """Create or replace a lasting view for each dimension, fact and calendar that has been loaded.
-
-    A view names the files of its table's present version. Its users therefore never see a load half
-    done, and see a finished one when this is called again.
-    """
-    spark, tables = warehouse.spark, warehouse.star_tables()
-    for fact in warehouse.model.facts:
-        if fact.calendar:
-            tables[fact.calendar] = StoredTable(spark, warehouse.folder / fact.calendar)
-            tables[fact.calendar].overwrite(warehouse.facts[fact.name].read_calendar())
-
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    for name, table in tables.items():
-        if table.exists():
-            spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {table.as_sql()}")
+
+
+def create_views(spark: SparkSession, namespace: str, statements: Mapping[str, str]) -> None:
+    """Create or replace a lasting view for each statement, and the namespace if it is absent."""
+    prefix = ".".join(map(quoted, namespace.split(".")))
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {prefix}")
+
+    def create(name: str) -> None:
+        spark.sql(f"CREATE OR REPLACE VIEW {prefix}.{quoted(name)} AS {statements[name]}")
+
+    concurrently(spark, create, statements)

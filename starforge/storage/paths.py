@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 # Holds an empty file for each subfolder that this library created and may therefore overwrite.
 _CLAIMS = "_claimed"
+# Where files go that made way for others. The library deletes nothing that an earlier run wrote.
+REPLACED = "_replaced"
 
 
 def literal_glob(path: str) -> str:
@@ -55,11 +57,11 @@ class Folder:
         matches = self._matches(pattern)
         return self._name_of(matches[len(matches) - 1]) if matches else None
 
-    def read_line(self, name: str, encoding: str = "UTF-8") -> str:
+    def read_line(self, name: str) -> str:
         """The first line of a file that isn't blank."""
         stream = self._fs.open(self._at(name))
         try:
-            decoder = getattr(self._jvm, "java.io.InputStreamReader")(stream, encoding)
+            decoder = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
             reader = getattr(self._jvm, "java.io.BufferedReader")(decoder)
             return next(filter(None, iter(reader.readLine, None)), "")
         finally:
@@ -75,11 +77,16 @@ class Folder:
             stream.close()
         self.publish(draft, name)
 
-    def claim(self, name: str) -> str:
-        """Return the path of a subfolder to overwrite, refusing one that this library didn't create."""
+    def claim(self, name: str, take_over: bool = False) -> str:
+        """Return the path of a subfolder to overwrite.
+
+        One that this library didn't create is refused, or with `take_over` is set aside intact.
+        """
         if not self.is_claimed(name):
-            if self.exists(name):
+            if self.exists(name) and not take_over:
                 raise FileExistsError(f"{self / name} comes from elsewhere and will not be overwritten")
+            if self.exists(name):
+                self.publish(name, f"{REPLACED}/{name}")
             self.write_line(f"{_CLAIMS}/{name}", "")
         return self / name
 
@@ -88,7 +95,9 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name. Never replaces anything."""
-        if self.exists(name):
+        target = self._at(name)
+        if self._fs.exists(target):
             raise FileExistsError(self / name)
-        if not self._fs.rename(self._at(draft), self._at(name)):
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._at(draft), target):
             raise OSError(f"could not publish {self / name}")

@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.runtime import work_folder
-from starforge.storage.paths import Folder, literal_glob
+from starforge.storage.paths import Folder
+from starforge.storage.table import save_table
 
 # What a reader does with a costly frame that will be used more than once, such as `Scratch.keep`.
 Keep = Callable[[DataFrame], DataFrame]
@@ -33,6 +34,4 @@ class Scratch(Folder):
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Like a checkpoint, but as Parquet: readers can skip columns and Spark knows the size."""
-        path = self / uuid.uuid4().hex
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))
+        return save_table(rows, self / uuid.uuid4().hex)

@@ -2,124 +2,108 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.slices import delete_slices, keep_slices, newest_slices, overtaken_slices
-from starforge.runtime import measure
+from starforge.runtime import measure, persisted
 from starforge.schemas import schema_of
-from starforge.storage.table import PARTITION, Draft, MicroBatch, StoredTable
+from starforge.storage.table import PARTITION, StoredTable
 
 PERIOD_FORMATS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
 UNDATED = "undated"
-# With this many rows, a day fills files of a useful size by itself.
-BUSY_DAY_ROWS = 1_000_000
+
+# Stands for the null date among day numbers; no date is that far back.
+_NO_DAY = -(2**31)
+
+
+class Slice(NamedTuple):
+    """A date as its day number, and the partition that holds it."""
+
+    day: int
+    partition: str
+
+
+def period_name(date: Column | str, period: str) -> Column:
+    return F.coalesce(F.date_format(date, PERIOD_FORMATS[period]), F.lit(UNDATED))
 
 
 class SlicedTable:
     """Rows partitioned by the day, month or year of `column`; null is a date like any other.
 
-    `period` applies when the table is created. Without it, the first rows decide: by day if their days
-    are busy enough, so that replacing a date copies no other stored row, and otherwise by month.
+    Replacing a date copies the rest of its `period`, so declare the shortest one that still fills files of a
+    useful size. A table keeps the period with which it was created.
     """
 
-    def __init__(self, spark: SparkSession, path: str, column: str, period: str | None = None) -> None:
-        if period is not None and period not in PERIOD_FORMATS:
+    def __init__(self, spark: SparkSession, path: str, column: str, period: str = "month") -> None:
+        if period not in PERIOD_FORMATS:
             raise ValueError(f"period must be one of {', '.join(PERIOD_FORMATS)}")
         self.table = StoredTable(spark, path)
         self.column = column
         self._period_when_new = period
 
     @property
-    def period(self) -> str | None:
-        """The period of the stored partitions, told by how many parts their names have."""
-        dated = self._dated_partitions()
-        return list(PERIOD_FORMATS)[dated[0].lstrip("-").count("-")] if dated else self._period_when_new
-
-    def choose_period(self, rows: DataFrame) -> None:
-        """Settle the period, if it is still open, from the dates of the first rows."""
-        if self.period is None:
-            found = measure(rows.groupBy(self.column).count(), per_day=F.avg("count"))
-            self._period_when_new = "day" if (found["per_day"] or 0) >= BUSY_DAY_ROWS else "month"
+    def period(self) -> str:
+        return self.table.notes().get("period", self._period_when_new)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def read_dates(self, dates: DataFrame) -> DataFrame:
-        """Read the stored rows of the dates that occur in `dates`, opening no other period's files."""
-        return keep_slices(self.table.read(self._periods_in(dates)), dates, self.column)
-
     def read_ends(self) -> DataFrame:
         """Read the first and the last period, which is enough to find the range of dates."""
-        dated = self._dated_partitions()
+        dated = [name for name in self.table.partitions() if name != UNDATED]
         # Years before 0 or after 9999 are spelled with a sign and don't sort as text.
         in_order = all(name[0].isdigit() for name in dated)
         return self.table.read(dated[:1] + dated[-1:] if in_order else dated)
 
-    def replace(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Delete the dates that occur in `rows` and insert `rows`, in one step."""
-        if not self.table.has_taken(batch):
-            self.choose_period(rows)
-            self.swap_in(self.write_draft(rows), batch)
-
-    def write_draft(self, rows: DataFrame, elsewhere: Column | None = None) -> Draft:
-        """Write rows by period, or under the partition name `elsewhere` where that isn't null."""
-        partition = self._partition() if elsewhere is None else F.coalesce(elsewhere, self._partition())
-        # Rebalancing gives a quiet period one file and splits a busy one over many tasks.
-        return self.table.write_draft(rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION))
-
-    def swap_in(self, draft: Draft, batch: MicroBatch | None = None) -> None:
-        """Let the rows of a draft replace the stored rows of their dates."""
-        self._publish([draft], self.table.read_draft(draft), draft.folders, batch)
+        if not self.table.exists():
+            self.rewrite(rows)
+            return
+        with persisted(rows):
+            self.replace_slices(rows, self.slices_in(rows))
 
     def delete(self, dates: DataFrame) -> None:
         """Delete every row whose date occurs in `dates`. An emptied period disappears."""
-        periods = set(self._periods_in(dates)).intersection(self.table.partitions())
-        if periods:
-            self._publish([], dates, periods)
-
-    def merge_newest(self, rows: DataFrame, version: str, batch: MicroBatch | None = None) -> None:
-        """Add `rows`, then keep for each date only the rows with its greatest `version`.
-
-        So a newer version replaces a date, the same version adds to it and an older one is ignored.
-        Only periods with a replaced date are rewritten; the others are appended to.
-        """
-        self.choose_period(rows)
-        periods = [] if self.table.has_taken(batch) else self._periods_in(rows)
-        if not periods:
-            return
-        schema, rewritten = schema_of(rows), set(periods).intersection(self.table.crowded_partitions())
-        stored = self.table.read_or_empty(schema, periods)
-        if self.table.exists():
-            rewritten.update(self._periods_in(overtaken_slices(stored, rows, self.column, version)))
-        candidates = rows.unionByName(self.table.read_or_empty(schema, rewritten))
-        current = newest_slices(candidates, self.column, version, among=rows.unionByName(stored))
-        self.table.publish([self.write_draft(current)], rewritten, batch)
-
-    def _publish(
-        self,
-        drafts: Sequence[Draft],
-        deleted: DataFrame,
-        periods: Collection[str],
-        batch: MicroBatch | None = None,
-    ) -> None:
-        """Publish drafts in place of the `deleted` dates, carrying over the rest of their `periods`."""
-        shared = set(periods).intersection(self._dated_partitions())
-        if shared and self.period != "day":
-            others = delete_slices(self.table.read(shared), deleted, self.column)
+        stored = set(self.table.partitions())
+        if slices := [each for each in self.slices_in(dates) if each.partition in stored]:
+            self.replace_slices(self.read().limit(0), slices)
+
+    def rewrite(self, rows: DataFrame, periods: Collection[str] | None = None) -> None:
+        """Make `rows` the content of some periods, or of the whole table."""
+        if periods is None:
+            self.table.overwrite(self._gathered(rows), period=self.period)
+        else:
+            self.table.replace(self._gathered(rows), periods)
+
+    def replace_slices(self, rows: DataFrame, slices: Collection[Slice]) -> None:
+        """Put `rows` in the place of `slices`, which must include all their dates."""
+        periods, content = {each.partition for each in slices}, self._gathered(rows)
+        if shared := periods - {UNDATED} if self.period != "day" else ():
+            others = self.table.read_or_empty(schema_of(rows), shared).withColumn("_day", self._day())
+            # Spelled out as one expression, so that thousands of dates cost one call into Spark.
+            others = others.where(f"_day NOT IN ({', '.join(str(each.day) for each in slices)})").drop("_day")
             # Their files are grouped by period already, so these rows need no shuffle.
-            drafts = [*drafts, self.table.write_draft(others.withColumn(PARTITION, self._partition()))]
-        self.table.publish(drafts, periods, batch)
+            content = content.unionByName(others.withColumn(PARTITION, self._partition()))
+        self.table.replace(content, periods, period=self.period)
+
+    def slices(self, among: Column | None = None) -> Column:
+        """An aggregate that lists each `Slice` once. The calendar bounds their number, whatever the rows."""
+        own = F.struct(self._day().alias("day"), self._partition().alias("partition"))
+        return F.collect_set(own if among is None else F.when(among, own))
+
+    def slices_in(self, rows: DataFrame) -> list[Slice]:
+        return measure(rows, slices=self.slices())["slices"]
 
-    def _periods_in(self, rows: DataFrame) -> list[str]:
-        """The calendar bounds their number, however many rows there are."""
-        return measure(rows, periods=F.collect_set(self._partition()))["periods"]
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a quiet period one file and splits a busy one over many tasks."""
+        return rows.withColumn(PARTITION, self._partition()).hint("rebalance", PARTITION)
 
-    def _dated_partitions(self) -> list[str]:
-        return [name for name in self.table.partitions() if name != UNDATED]
+    def _day(self) -> Column:
+        return F.coalesce(F.unix_date(self.column), F.lit(_NO_DAY))
 
     def _partition(self) -> Column:
-        name = F.date_format(self.column, PERIOD_FORMATS[self.period or "month"])
-        return F.coalesce(name, F.lit(UNDATED))
+        return period_name(self.column, self.period)

@@ -1,196 +1,137 @@
-"""A Parquet table that can be rewritten from its own rows without risking them.
+"""A plain partitioned Parquet folder whose partitions can be replaced without risking them.
 
-Spark's overwrite deletes before it writes, so a failed job would lose the table it was merging
-into. Here Spark writes to a new folder each time, and only then a small numbered file says which
-folders make up the table. Until that file exists, readers see the table as it was.
+Spark's overwrite deletes before it writes, so a failed job would lose the table it was merging into.
+Here Spark first writes to a hidden folder, and the finished partitions are then renamed into place.
+Any Parquet reader sees the live rows, since readers skip names that start with an underscore.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from collections.abc import Collection, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.schemas import Schema, ddl, empty_frame, quoted, schema_of, typed_nulls
-from starforge.storage.paths import Folder, literal_glob
+from starforge.storage.paths import REPLACED, Folder, literal_glob
 
 # Rows that carry this text column are stored in one folder per value of it.
 PARTITION = "storage_partition"
-# Every append adds a folder. A partition that has this many is worth rewriting as one.
-MAX_FOLDERS = 32
 
-_UNPARTITIONED = ""
-
-
-class MicroBatch(NamedTuple):
-    """Identifies a micro-batch, so that a table takes it once however often it is replayed."""
-
-    stream: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Draft:
-    """Rows that are written but not yet part of their table: the folder of each partition."""
-
-    schema: dict[str, str]
-    folders: dict[str, str]
-
-    def only(self, partitions: Collection[str], columns: Iterable[str] | None = None) -> Draft:
-        """A part of the same files."""
-        return Draft(
-            {name: self.schema[name] for name in columns or self.schema},
-            {name: folder for name, folder in self.folders.items() if name in partitions},
-        )
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict[str, str] = field(default_factory=dict)
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def folders_of(self, partitions: Collection[str] | None = None) -> list[str]:
-        chosen = self.folders if partitions is None else set(partitions)
-        return [folder for name in sorted(chosen) for folder in self.folders.get(name, ())]
+_STAGING = "_staging"
+# Exists while finished files are being renamed, and says which ones make way for them.
+_SWAP_FILE = "_swap.json"
+# The columns, so that even a table without rows has them, and what the last writer noted.
+_NOTES_FILE = "_table.json"
 
 
 class StoredTable:
-    """A table at `path` with one writer at a time. Frames read from it stay valid after writes."""
+    """A table at `path` with one writer at a time. Read it anew after a write."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._folder = Folder(spark, path)
-        self._last_read: _Version | None = None
+        self.folder = Folder(spark, path)
 
-    def version(self) -> int:
-        """How many writes the table has taken."""
-        return self._current().number
+    def notes(self) -> dict[str, Any]:
+        """The table's `schema`, the id of its `last_write`, and its writers' notes; nothing if it is absent."""
+        self._finish_swap()
+        return json.loads(self.folder.read_line(_NOTES_FILE)) if self.folder.exists(_NOTES_FILE) else {}
 
     def exists(self) -> bool:
-        return self.version() > 0
-
-    def partitions(self) -> list[str]:
-        return sorted(self._current().folders)
+        return bool(self.notes())
 
-    def crowded_partitions(self) -> list[str]:
-        """The partitions that appends have spread over too many folders."""
-        return [name for name, folders in self._current().folders.items() if len(folders) >= MAX_FOLDERS]
+    def last_write(self) -> str | None:
+        return self.notes().get("last_write")
 
-    def folder_count(self) -> int:
-        return len(self._current().folders_of())
+    def partitions(self, prefixes: Collection[str] = ("",)) -> list[str]:
+        """The names of all partitions, or of those that start with one of `prefixes`."""
+        self._finish_swap()
+        pattern = f"{PARTITION}={{{','.join(map(literal_glob, prefixes))}}}*"
+        return [name.partition("=")[2] for name in self.folder.glob(pattern)] if prefixes else []
 
     def size_bytes(self) -> int:
-        """An upper bound: the size of all writes that still hold some of the table's rows."""
-        writes = {folder.partition("/")[0] for folder in self._current().folders_of()}
-        return sum(map(self._folder.size_of, writes))
-
-    def has_taken(self, batch: MicroBatch | None) -> bool:
-        return batch is not None and self._current().batches.get(batch.stream, -1) >= batch.number
+        return sum(map(self.folder.size_of, self._contents()))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Read the table, or only the files of some partitions."""
-        current = self._current()
-        if not current.number:
-            raise FileNotFoundError(f"there is no table at {self._folder.path}")
-        return self._scan(current.schema, current.folders_of(partitions))
+        schema = self.notes().get("schema")
+        if schema is None:
+            raise FileNotFoundError(f"there is no table at {self.folder.path}")
+        names = [""] if partitions is None else self._folders_of(partitions)
+        if not names:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(ddl(schema)).option("recursiveFileLookup", True)
+        return reader.parquet(*(literal_glob(self.folder / name) for name in names))
 
     def read_or_empty(self, schema: Schema, partitions: Collection[str] | None = None) -> DataFrame:
         return self.read(partitions) if self.exists() else empty_frame(self.spark, schema)
 
-    def as_sql(self) -> str:
-        """A statement that reads the present version without this library."""
-        current = self._current()
-        if not current.folders:
-            return f"SELECT {', '.join(typed_nulls(current.schema))} LIMIT 0"
-        files = literal_glob(self._folder.path) + "/{" + ",".join(current.folders_of()) + "}"
-        return f"SELECT {', '.join(map(quoted, current.schema))} FROM parquet.{quoted(files)}"
-
-    def append(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
-        self.replace(rows, (), batch)
-
-    def overwrite(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
-        self.replace(rows, self.partitions(), batch)
-
-    def replace(self, rows: DataFrame, partitions: Collection[str], batch: MicroBatch | None = None) -> None:
-        """Drop `partitions` and add `rows` in one step. Creates the table if it is absent."""
-        if not self.has_taken(batch):
-            self.publish([self.write_draft(rows)], partitions, batch)
-
-    def write_draft(self, rows: DataFrame) -> Draft:
-        """Write rows for the next version, where no reader of the table sees them yet."""
-        name, schema = f"{self._draft_prefix()}-{uuid.uuid4().hex[:8]}", schema_of(rows)
-        if schema.pop(PARTITION, None) is None:
-            rows.write.parquet(self._folder / name)
-            return Draft(schema, {_UNPARTITIONED: name})
-        rows.write.partitionBy(PARTITION).parquet(self._folder / name)
-        return Draft(schema, self._partition_folders(name))
-
-    def read_draft(self, draft: Draft) -> DataFrame:
-        return self._scan(draft.schema, list(draft.folders.values()))
-
-    def publish(
-        self, drafts: Sequence[Draft], dropped: Collection[str] = (), batch: MicroBatch | None = None
-    ) -> None:
-        """Drop the partitions in `dropped` and add the drafts, all at once or not at all."""
-        current, prefix = self._current(), self._draft_prefix()
-        folders = {name: paths for name, paths in current.folders.items() if name not in dropped}
-        schema = current.schema if folders or not drafts else drafts[0].schema
-        for draft in drafts:
-            if draft.schema != schema:
-                raise ValueError(f"{self._folder.path} holds {ddl(schema)}, not {ddl(draft.schema)}")
-            for partition, folder in draft.folders.items():
-                if not folder.startswith(prefix):
-                    raise RuntimeError(f"another job wrote to {self._folder.path} in the meantime")
-                folders[partition] = [*folders.get(partition, ()), folder]
-        batches = current.batches | ({batch.stream: batch.number} if batch else {})
-        version = _Version(current.number + 1, schema, folders, batches)
-        self._folder.write_line(_version_file(version.number), json.dumps(asdict(version)))
-        self._last_read = version
+    def as_sql(self, schema: Schema) -> str:
+        """A statement that reads these columns of the folder without this library."""
+        if not self._contents():
+            return f"SELECT {', '.join(typed_nulls(schema))} LIMIT 0"
+        return f"SELECT {', '.join(map(quoted, schema))} FROM parquet.{quoted(literal_glob(self.folder.path))}"
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and failed writes. Removing them is left to the owner."""
-        used, in_progress = set(self._current().folders_of()), self._draft_prefix()
-        return [
-            self._folder / folder
-            for name in self._folder.glob("v*")
-            if name < in_progress
-            for folder in self._partition_folders(name).values() or [name]
-            if folder not in used
-        ]
-
-    def _current(self) -> _Version:
-        known = self._last_read
-        if known is None or self._folder.exists(_version_file(known.number + 1)):
-            name = self._folder.last("_versions/*.json")
-            known = _Version(**json.loads(self._folder.read_line(name))) if name else _Version()
-            self._last_read = known
-        return known
-
-    def _draft_prefix(self) -> str:
-        return f"v{self.version() + 1:010d}"
-
-    def _scan(self, schema: Schema, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, schema)
-        paths = [literal_glob(self._folder / folder) for folder in folders]
-        return self.spark.read.schema(ddl(schema)).parquet(*paths)
+    def append(self, rows: DataFrame) -> None:
+        self.replace(rows, ())
 
-    def _partition_folders(self, name: str) -> dict[str, str]:
-        return {folder.rpartition("=")[2]: folder for folder in self._folder.glob(f"{name}/{PARTITION}=*")}
+    def overwrite(self, rows: DataFrame, **notes: Any) -> None:
+        """Make `rows` the whole table. They may come from the table itself, and have other columns."""
+        self._swap_in(rows, self._contents(), notes)
 
+    def replace(self, rows: DataFrame, partitions: Collection[str], **notes: Any) -> None:
+        """Drop `partitions` and add `rows`, both or neither. Creates the table if it is absent."""
+        stored, incoming = self.notes().get("schema"), schema_of(rows.drop(PARTITION))
+        if stored not in (None, incoming):
+            raise ValueError(f"{self.folder.path} holds {ddl(stored)}, not {ddl(incoming)}")
+        self._swap_in(rows, self._folders_of(partitions), notes)
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make `rows` the content of the table at `path`, and read them back."""
-    table = StoredTable(rows.sparkSession, path)
-    table.overwrite(rows)
-    return table.read()
+    def unused_folders(self) -> list[str]:
+        """Replaced files, and what failed writes left. Removing them, while no write runs, is up to the owner."""
+        self._finish_swap()
+        return [self.folder / name for name in self.folder.glob(f"{{{REPLACED},{_STAGING}}}/*")]
+
+    def _contents(self) -> list[str]:
+        self._finish_swap()
+        return self.folder.glob("[!_.]*")
+
+    def _folders_of(self, partitions: Collection[str]) -> list[str]:
+        return list(filter(self.folder.exists, (f"{PARTITION}={name}" for name in sorted(set(partitions)))))
+
+    def _swap_in(self, rows: DataFrame, outgoing: Collection[str], notes: Mapping[str, Any]) -> None:
+        write = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        before, staged = self.notes(), f"{_STAGING}/{write}"
+        rows.write.parquet(self.folder / staged, partitionBy=PARTITION if PARTITION in rows.columns else None)
+        if self.notes() != before:
+            raise RuntimeError(f"another job wrote to {self.folder.path} in the meantime")
+        after = {**before, **notes, "schema": schema_of(rows.drop(PARTITION)), "last_write": write}
+        self.folder.write_line(f"{staged}/{_NOTES_FILE}", json.dumps(after))
+        outgoing = [*outgoing, _NOTES_FILE] if before else list(outgoing)
+        self.folder.write_line(_SWAP_FILE, json.dumps({"write": write, "outgoing": outgoing}))
+        self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        """Do what is left of a swap. So after a crash between two renames, the next reader completes it."""
+        if not self.folder.exists(_SWAP_FILE):
+            return
+        folder, swap = self.folder, json.loads(self.folder.read_line(_SWAP_FILE))
+        staged, retired = f"{_STAGING}/{swap['write']}", f"{REPLACED}/{swap['write']}"
+        for name in swap["outgoing"]:
+            if not folder.exists(f"{retired}/{name}"):
+                folder.publish(name, f"{retired}/{name}")
+        for entry in folder.glob(f"{staged}/{{[!_.]*,{_NOTES_FILE}}}"):
+            joins_a_partition = folder.exists(entry.removeprefix(f"{staged}/"))
+            for name in folder.glob(f"{literal_glob(entry)}/[!_.]*") if joins_a_partition else [entry]:
+                folder.publish(name, name.removeprefix(f"{staged}/"))
+        if folder.exists(staged):
+            folder.publish(staged, f"{retired}/{_STAGING}")
+        folder.publish(_SWAP_FILE, f"{retired}/{_SWAP_FILE}")
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as Parquet to a new folder, and read them back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))

@@ -6,17 +6,23 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.model import Fact, StarModel
 from starforge.operators.dimensions import DimensionChanges
 from starforge.operators.flatten import Summary, flatten, summarize
 from starforge.runtime import concurrently
+from starforge.schemas import schema_of
 from starforge.storage.dimension_table import DimensionTable
 from starforge.storage.export import Export, rows_to_export
 from starforge.storage.fact_table import FactTable
 from starforge.storage.ledger import Ledger
+from starforge.storage.metastore import create_views
 from starforge.storage.paths import Folder
-from starforge.storage.table import StoredTable
+from starforge.storage.table import PARTITION, StoredTable
+
+# Holds an empty file for each catalog namespace in which the warehouse is published.
+_NAMESPACES = "audit/namespaces"
 
 
 class Warehouse:
@@ -30,6 +36,7 @@ class Warehouse:
         self.model = model
         self.folder = Folder(spark, path)
         self.ledger = Ledger(spark, self.folder / "audit/ledger")
+        self.bad_records = StoredTable(spark, self.folder / "audit/bad_records")
         self.dimensions = {
             each.name: DimensionTable(spark, self.folder / each.name, each, model.silver_schema(each.name))
             for each in model.dimensions
@@ -43,6 +50,12 @@ class Warehouse:
         """The stored table of every dimension and fact, by name."""
         return {name: each.table for name, each in (self.dimensions | self.facts).items()}
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced files and failed writes, in the star's tables and in all side tables."""
+        tables = [*self.star_tables().values(), *self._calendar_tables().values(), self.ledger.table, self.bad_records]
+        tables += [table for stored in self.facts.values() for table in (stored.rejects, stored.fingerprints)]
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def rejects(self, fact: Fact) -> StoredTable:
         """The side table of fact rows that lacked a member."""
         return self.facts[fact.name].rejects
@@ -61,15 +74,29 @@ class Warehouse:
         return flatten(self.read_fact(fact), fact, self.read_dimensions(fact))
 
     def read_export(self, fact: Fact) -> DataFrame:
-        """The last finished export; empty if there is none."""
+        """The export; empty if none was ever begun, and an error if the last write didn't finish."""
         export = self.export(fact)
-        return self.read_flat(fact).limit(0) if export.made_from() is None else export.read()
+        return export.read() if export.was_begun() else self.read_flat(fact).limit(0)
+
+    def adopt(self, tables: Mapping[str, DataFrame], allow_twins: bool = False) -> None:
+        """Start from the dimensions and facts of another warehouse, so that no surrogate changes.
+
+        Tables that are stored already are left alone, so an adoption that stopped can be repeated.
+        """
+        absent = {name for name, table in self.star_tables().items() if not table.exists()}
+
+        def adopt_members(name: str) -> None:
+            self.dimensions[name].adopt(tables[name], allow_twins)
 
-    def adopt(self, tables: Mapping[str, DataFrame]) -> None:
-        """Start from the dimensions and facts of another warehouse, so that no surrogate changes."""
-        concurrently(self.spark, lambda name: self.dimensions[name].adopt(tables[name]), self.dimensions)
-        for name, stored in self.facts.items():
-            stored.adopt(tables[name])
+        concurrently(self.spark, adopt_members, absent.intersection(self.dimensions))
+        for name in absent.intersection(self.facts):
+            self.facts[name].adopt(tables[name])
+
+    def set_aside(self, bad_records: Mapping[str, DataFrame]) -> None:
+        """Keep unreadable silver records under the given names, so that reading them again adds nothing."""
+        if bad_records:
+            named = union_all(rows.withColumn(PARTITION, F.lit(name)) for name, rows in bad_records.items())
+            self.bad_records.replace(named, bad_records)
 
     def load_dimensions(
         self, batches: Mapping[str, DataFrame], order_by: Sequence[str] = ()
@@ -102,14 +129,38 @@ class Warehouse:
         for fact in self.model.facts:
             self.publish_calendar(fact)
 
+    def publish_in_catalog(self, namespace: str | None = None) -> None:
+        """Bring the lasting views of the star and its calendars up to date, also in a further `namespace`.
+
+        The warehouse remembers its namespaces, and every load ends with this call.
+        """
+        if namespace and not self.folder.exists(f"{_NAMESPACES}/{namespace}"):
+            self.folder.write_line(f"{_NAMESPACES}/{namespace}", "")
+        namespaces = [name.rpartition("/")[2] for name in self.folder.glob(f"{_NAMESPACES}/*")]
+        if not namespaces:
+            return
+        views = {name: each.table.as_sql(each.schema) for name, each in (self.dimensions | self.facts).items()}
+        for fact, table in self._calendar_tables().items():
+            stored = self.facts[fact.name]
+            days, fact_write = stored.read_calendar(), stored.table.last_write()
+            if table.notes().get("fact_write") != fact_write:
+                table.overwrite(days, fact_write=fact_write)
+            views[fact.calendar] = table.as_sql(schema_of(days))
+        for each in namespaces:
+            create_views(self.spark, each, views)
+
     def refresh_export(self, fact: Fact) -> Summary:
         """Rewrite the flat export if the fact or a dimension changed since the last finished one.
 
         The summary is of what this call wrote, so it is empty if the export was current.
         """
         tables, export = self.star_tables(), self.export(fact)
-        versions = {each.name: tables[each.name].version() for each in (fact, *fact.dimensions)}
+        versions = {each.name: tables[each.name].last_write() for each in (fact, *fact.dimensions)}
         if not versions[fact.name] or export.made_from() == versions:
             return summarize(self.read_flat(fact).limit(0))
-        export.write(rows_to_export(self.facts[fact.name]), versions)
-        return summarize(export.read(), fact.carried)
+        row_count = export.write(rows_to_export(self.facts[fact.name]), versions)
+        return summarize(export.read(), fact.carried, row_count)
+
+    def _calendar_tables(self) -> dict[Fact, StoredTable]:
+        dated = (fact for fact in self.model.facts if fact.calendar)
+        return {fact: StoredTable(self.spark, self.folder / fact.calendar) for fact in dated}

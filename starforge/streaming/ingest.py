@@ -7,33 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.schemas import Schema
-from starforge.sources.delimited import Dialect, TypedRecords, read_records
+from starforge.sources.delimited import Dialect, read_records
 from starforge.sources.pages import latest_records
-from starforge.storage.keyed import KeyedTable
-from starforge.storage.table import MicroBatch, StoredTable
+from starforge.storage.table import StoredTable
+from starforge.storage.upsert import Buckets, upsert
 from starforge.streaming.runner import StreamRun
 
 
 def append_files(
-    files: DataFrame,
-    schema: Schema,
-    dialect: Dialect,
-    table: StoredTable,
-    quarantine: StoredTable,
-    run: StreamRun,
-) -> StreamingQuery:
-    """Append each arriving file's good records to `table` and the others to `quarantine`, once."""
-
-    def append(rows: DataFrame, batch: MicroBatch) -> None:
-        records = TypedRecords(rows)
-        table.append(records.good.select("file_path", *schema), batch)
-        quarantine.append(records.quarantined, batch)
-
-    return run.start(read_records(files.select("file_path", "content"), schema, dialect).rows, append)
+    files: DataFrame, schema: Schema, dialect: Dialect, table: str, quarantine: str, run: StreamRun
+) -> list[StreamingQuery]:
+    """Append each arriving file's good records to the folder `table` and the others to `quarantine`, once."""
+    records = read_records(files.select("file_path", "content"), schema, dialect)
+    return [
+        run.append_to(records.good.select("file_path", *schema), table, "good"),
+        run.append_to(records.quarantined, quarantine, "quarantine"),
+    ]
 
 
 def keep_latest_records(
-    responses: DataFrame, schema: Schema, table: KeyedTable, run: StreamRun
+    responses: DataFrame, schema: Schema, table: StoredTable, buckets: Buckets, run: StreamRun
 ) -> StreamingQuery:
     """Keep each key's latest record, when it was first and last seen, and its `sightings`.
 
@@ -45,10 +38,5 @@ def keep_latest_records(
         F.max("fetched_at").alias("last_seen_at"),
         F.count("*").alias("sightings"),
     ]
-
-    def upsert(changed: DataFrame, batch: MicroBatch) -> None:
-        # Spark saves its state only as the rows are computed, so a replay must compute them too.
-        changed.write.format("noop").mode("append").save()
-        table.upsert(changed.hint("rebalance"), batch)
-
-    return run.start(latest_records(responses, schema, table.key, *seen), upsert, "update")
+    latest = latest_records(responses, schema, buckets.key, *seen)
+    return run.start(latest, lambda changed, _: upsert(table, changed, buckets), "update")

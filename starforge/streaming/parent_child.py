@@ -2,7 +2,8 @@
 
 Spark's own stream-to-stream outer join needs a watermark, after which it drops late rows, and an
 inner join without one keeps every child in its state for good, a hot parent's in one task. Here
-joined rows go straight to storage, and only parents and children still unmatched are looked up.
+joined rows go straight to storage. Parents and unmatched children are kept in buckets of their key,
+and a micro-batch touches only the buckets that it names.
 """
 
 from __future__ import annotations
@@ -15,24 +16,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starforge.operators.rows import union_all
 from starforge.schemas import schema_of
-from starforge.storage.table import PARTITION, MicroBatch, StoredTable
+from starforge.storage.table import PARTITION, StoredTable
+from starforge.storage.upsert import Buckets
 from starforge.streaming.runner import StreamRun
 
-MATCHED = "matched"
-CHILDLESS = "childless"
+# The result has a partition for each micro-batch's matches and one for each bucket's childless parents.
+MATCHED = "matched_"
+CHILDLESS = "childless_"
 
 
 class ParentChildJoin:
-    """The stored result of the join on `key`, which identifies a parent, and its working tables.
+    """The stored result of the join on the key of `buckets`, which identifies a parent, and its working tables.
 
     `finish` shapes joined rows for storage, for example by looking up static tables. It must keep
     the key.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: str, finish: Callable[[DataFrame], DataFrame]
+        self, spark: SparkSession, path: str, buckets: Buckets, finish: Callable[[DataFrame], DataFrame]
     ) -> None:
-        self._key, self._finish = key, finish
+        self._buckets, self._finish = buckets, finish
         self._parents = StoredTable(spark, f"{path}/parents")
         self._waiting = StoredTable(spark, f"{path}/waiting_children")
         self._joined = StoredTable(spark, f"{path}/joined")
@@ -45,36 +48,34 @@ class ParentChildJoin:
         sides = {"parent": parents, "child": children}
         both = union_all(rows.select(F.struct("*").alias(side)) for side, rows in sides.items())
 
-        def join(rows: DataFrame, batch: MicroBatch) -> None:
+        def join(rows: DataFrame, batch: str) -> None:
             self.add(*(rows.where(F.isnotnull(side)).select(f"{side}.*") for side in sides), batch)
 
         return run.start(both, join)
 
-    def add(self, parents: DataFrame, children: DataFrame, batch: MicroBatch) -> None:
+    def add(self, parents: DataFrame, children: DataFrame, batch: str) -> None:
         """Take one micro-batch.
 
-        Each table takes a batch once, and each step reads only tables that are written before it or
-        not yet. So after a stop between two writes, the replay computes the remaining ones alike.
+        Whatever this batch has stored already is left out when the working tables are read, and a child
+        stays among the waiting until the batch after its parent's. So a replay computes the same rows,
+        whichever of the three writes it follows.
         """
-        key = self._key
-        self._parents.append(parents, batch)
-        waiting = self._waiting.read_or_empty(schema_of(children))
-        known = self._parents_near(children)
-
-        # Children that were waiting have been compared with all earlier parents already.
-        candidates = [(waiting, parents), (children, known)]
-        matched = self._finish(union_all(rows.join(among, key) for rows, among in candidates))
+        buckets, key = self._buckets, self._buckets.key
+        touched = buckets.named_by(parents.select(key).union(children.select(key)))
+        earlier = self._parents.read_or_empty(schema_of(parents), touched).join(parents, key, "left_anti")
+        known = earlier.unionByName(parents)
+        arrived = children.withColumn("arrived_in", F.lit(batch))
+        waiting = self._waiting.read_or_empty(schema_of(arrived), touched).where(F.col("arrived_in") != batch)
+        waiting = waiting.join(earlier, key, "left_anti")
+        candidates = waiting.unionByName(arrived).drop("arrived_in")
+
+        childless = [CHILDLESS + bucket for bucket in touched]
         alone = self._finish(parents.unionByName(children.limit(0), allowMissingColumns=True))
-        alone = self._joined.read_or_empty(schema_of(alone), [CHILDLESS]).unionByName(alone)
-        claimed = waiting.select(key).union(children.select(key)).distinct()
-        parts = {MATCHED: matched, CHILDLESS: alone.join(claimed, key, "left_anti")}
-        labelled = union_all(rows.withColumn(PARTITION, F.lit(name)) for name, rows in parts.items())
-        self._joined.replace(labelled, [CHILDLESS], batch)
-
-        unmatched = union_all(rows.join(among, key, "left_anti") for rows, among in candidates)
-        self._waiting.overwrite(unmatched.select(children.columns), batch)
-
-    def _parents_near(self, children: DataFrame) -> DataFrame:
-        """The stored parents within the children's key range; Parquet statistics skip the rest."""
-        least, greatest = children.agg(F.min(self._key), F.max(self._key)).first()
-        return self._parents.read().where(F.col(self._key).between(least, greatest))
+        alone_before = self._joined.read_or_empty(schema_of(alone), childless).join(parents, key, "left_anti")
+        alone = alone.unionByName(alone_before).join(candidates.select(key).distinct(), key, "left_anti")
+        alone = alone.withColumn(PARTITION, F.concat(F.lit(CHILDLESS), buckets.of_row)).hint("rebalance", PARTITION)
+        matched = self._finish(candidates.join(known, key)).withColumn(PARTITION, F.lit(MATCHED + batch))
+        self._joined.replace(matched.unionByName(alone), [MATCHED + batch, *childless])
+
+        self._waiting.replace(buckets.arrange(waiting.unionByName(arrived.join(known, key, "left_anti"))), touched)
+        self._parents.replace(buckets.arrange(known), touched)

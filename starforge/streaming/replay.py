@@ -20,7 +20,10 @@ _WAITING = "_waiting"
 
 
 def replay(
-    tables: Sequence[DataFrame], job: Callable[..., StreamingQuery], folder: str, waves: int = WAVES
+    tables: Sequence[DataFrame],
+    job: Callable[..., StreamingQuery | list[StreamingQuery]],
+    folder: str,
+    waves: int = WAVES,
 ) -> None:
     """Deliver every row of `tables` once, unchanged and in no particular order, in several waves.
 
@@ -44,4 +47,6 @@ def replay(
         for inbox in inboxes:
             for waiting in work.glob(f"{inbox}/{_WAITING}/wave={wave}"):
                 work.publish(waiting, f"{inbox}/wave-{wave}")
-        job(*streams, run=StreamRun(work / "checkpoint")).awaitTermination()
+        started = job(*streams, run=StreamRun(work / "checkpoint"))
+        for query in started if isinstance(started, list) else [started]:
+            query.awaitTermination()

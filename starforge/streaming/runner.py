@@ -6,17 +6,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starforge.runtime import persisted
 from starforge.schemas import Schema, ddl
 from starforge.sources.files import as_listing
 from starforge.storage.paths import Folder, literal_glob
-from starforge.storage.table import MicroBatch
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-Sink = Callable[[DataFrame, MicroBatch], None]
+# Takes a micro-batch and its name, which is the same whenever that batch is replayed.
+Sink = Callable[[DataFrame, str], object]
 
 
 def parquet_stream(
@@ -57,8 +57,15 @@ class StreamRun:
             # The id is kept in the checkpoint, so it changes exactly when the numbering restarts.
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             with persisted(rows):
-                sink(rows, MicroBatch(query_id, number))
+                sink(rows, f"{query_id}-{number}")
 
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
+        writer = self._writer(stream).outputMode(output_mode)
         return writer.foreachBatch(process).start(checkpointLocation=self.checkpoint)
+
+    def append_to(self, stream: DataFrame, path: str, name: str) -> StreamingQuery:
+        """Append to a Parquet folder exactly once, through Spark's file sink. `name` tells a run's sinks apart."""
+        return self._writer(stream).start(path, "parquet", checkpointLocation=f"{self.checkpoint}/{name}")
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return stream.writeStream.trigger(**trigger)

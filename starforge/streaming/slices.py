@@ -1,32 +1,77 @@
 """Tables replaced by date, from streams that split a date's rows or deliver its runs out of order.
 
-There is no watermark: a date can be sent again years later, and the stored table is the state.
+There is no watermark: a date can be sent again years later. The state is one row per date.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starforge.storage.sliced import SlicedTable
-from starforge.storage.table import MicroBatch
+from starforge.operators.rows import union_all
+from starforge.runtime import checkpoint_with
+from starforge.storage.sliced import SlicedTable, period_name
+from starforge.storage.table import PARTITION, StoredTable
 from starforge.streaming.runner import StreamRun
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def maintain_slices(stream: DataFrame, table: SlicedTable, version: str, run: StreamRun) -> StreamingQuery:
-    """Keep, for each date, all rows with that date's greatest `version` and no others."""
-    return run.start(stream, lambda rows, batch: table.merge_newest(rows, version, batch))
+class NewestSlices:
+    """For each date in `column`, all rows with that date's greatest `version` and no others.
+
+    A partition holds what one micro-batch brought of one day, and a small side table has each day's newest
+    version. So a micro-batch reads no stored row and writes only its own, however long the history is.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, column: str, version: str) -> None:
+        self.table = StoredTable(spark, f"{path}/rows")
+        self._newest = StoredTable(spark, f"{path}/newest")
+        self._day, self._version = period_name(column, "day"), F.col(version)
+
+    def read_days(self, days: Collection[str]) -> DataFrame:
+        return self.table.read(self._partitions_of(days))
+
+    def merge(self, rows: DataFrame, batch: str) -> list[str]:
+        """A newer version replaces a date, the same version adds to it and an older one is ignored.
+
+        Returns the days that took rows. A replayed batch replaces its own partitions, so it adds nothing.
+        """
+        sent = rows.select(self._day.alias("_day"), self._version.alias("_newest"))
+        known = self._newest.read_or_empty(dict(sent.dtypes)).withColumnRenamed("_newest", "_known")
+        per_day = union_all([sent, known]).groupBy("_day")
+        days = per_day.agg(F.max("_newest").alias("sent"), F.max("_known").alias("known"))
+        days, found = checkpoint_with(
+            days.withColumn("_newest", F.greatest("sent", "known")),
+            taken=F.collect_list(F.when(F.col("sent") == F.col("_newest"), F.col("_day"))),
+            overtaken=F.collect_list(F.when(F.col("sent") > F.col("known"), F.col("_day"))),
+        )
+        newest = days.select("_day", "_newest")
+        # One row per day: even a century has only 36,525.
+        is_newest = (self._day == F.col("_day")) & (self._version == F.col("_newest"))
+        taken = rows.join(F.broadcast(newest), is_newest, "left_semi")
+        labelled = taken.withColumn(PARTITION, F.concat(self._day, F.lit(f"_{batch}"))).hint("rebalance", PARTITION)
+        own = [f"{day}_{batch}" for day in found["taken"]]
+        self.table.replace(labelled, [*own, *self._partitions_of(found["overtaken"])])
+        self._newest.overwrite(newest)
+        return found["taken"]
+
+    def _partitions_of(self, days: Collection[str]) -> list[str]:
+        return self.table.partitions([f"{day}_" for day in days])
+
+
+def maintain_slices(stream: DataFrame, slices: NewestSlices, run: StreamRun) -> StreamingQuery:
+    """Merge every micro-batch into `slices`."""
+    return run.start(stream, slices.merge)
 
 
 def maintain_totals(
     stream: DataFrame,
-    partials: SlicedTable,
+    partials: NewestSlices,
     totals: SlicedTable,
-    version: str,
     condense: Transform,
     finish: Transform,
     run: StreamRun,
@@ -35,12 +80,11 @@ def maintain_totals(
 
     `condense` reduces a micro-batch to partial results that keep date and version. `finish` turns
     all partial results of some dates into their totals, which allows exact distinct counts. Only
-    the dates that a micro-batch mentions are computed again.
+    the dates that a micro-batch changes are computed again.
     """
 
-    def update(rows: DataFrame, batch: MicroBatch) -> None:
-        partials.merge_newest(condense(rows), version, batch)
-        if partials.table.exists():
-            totals.replace(finish(partials.read_dates(rows)), batch)
+    def update(rows: DataFrame, batch: str) -> None:
+        days = partials.merge(condense(rows), batch)
+        totals.replace(finish(partials.read_days(days)))
 
     return run.start(stream, update)

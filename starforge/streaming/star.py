@@ -11,7 +11,6 @@ from starforge.model import StarModel
 from starforge.plans.gold import load_runs
 from starforge.sources.recorded_runs import RUN_SCHEMA, split_runs
 from starforge.storage.paths import Folder
-from starforge.storage.table import MicroBatch
 from starforge.storage.warehouse import Warehouse
 from starforge.streaming.runner import StreamRun, parquet_stream
 
@@ -39,7 +38,7 @@ def refresh_star(inbox: str, warehouse: Warehouse, run: StreamRun, export: bool
     a replayed micro-batch skip the runs that it had finished.
     """
 
-    def load(rows: DataFrame, _: MicroBatch) -> None:
+    def load(rows: DataFrame, _: str) -> None:
         load_runs(split_runs(rows), warehouse, export=export)
 
     for fact in warehouse.model.facts:

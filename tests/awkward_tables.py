@@ -18,6 +18,9 @@ REQUIRED = {
     "silver_dim_rows": ["row_id", "dim_name", "run_at", "file_path", "modified_at"],
     "api_pages": ["response_id", "pull_id", "page_no", "fetched_at"],
     "bucket_files": ["file_path", "modified_at", "content"],
+    "silver_files": ["file_path", "run_at", "modified_at", "content"],
+    "gold_dim_rows": ["surrogate_key", "dim_name"],
+    "gold_fact_rows": ["order_id"],
     "orders": ["o_orderkey"],
     "lineitem": ["l_orderkey"],
     "customer": ["c_custkey"],
@@ -35,6 +38,14 @@ DAMAGE = """
     UPDATE oltp_customers SET fax = '(555) 010-0000' WHERE rowid % 3 = 0;
     UPDATE oltp_employees SET reports_to = 8 WHERE employee_id = 2;
     UPDATE oltp_employees SET reports_to = employee_id WHERE employee_id = 12;
+    INSERT INTO gold_fact_rows FROM gold_fact_rows WHERE rowid % 9 = 0;
+    UPDATE gold_dim_rows SET dim_name = 'dim_unknown' WHERE rowid % 41 = 0;
+    UPDATE bucket_files SET content = content || encode(chr(10) || 'cut;off' || chr(13) || chr(10) || chr(10))
+        WHERE rowid % 4 = 0 AND octet_length(content) > 0 AND NOT starts_with(file_path, 'ledger/');
+    UPDATE bucket_files SET file_path = replace(file_path, '.csv', ' Łódź.csv')
+        WHERE rowid % 2 = 0 AND starts_with(file_path, 'drop/');
+    UPDATE api_pages SET body = body || ',1]' WHERE rowid % 19 = 4;
+    UPDATE api_pages SET body = '{"x": 1, "x": 2, ' || body[2:] WHERE rowid % 5 = 0;
     UPDATE silver_dim_rows SET dim_name = 'dim_unknown' WHERE rowid % 41 = 0;
     UPDATE silver_dim_rows SET run_at = TIMESTAMP '2025-03-09 02:30:00', modified_at = '2025-03-09 02:31:00'
         WHERE rowid % 23 = 0;

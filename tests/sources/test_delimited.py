@@ -89,7 +89,7 @@ def test_types_are_inferred_from_all_whole_records(files):
         ("day", "date"),
         ("blank", "string"),
     ]
-    assert list(infer_schema(files(*contents), UTF8).items()) == expected
+    assert list(infer_schema(split_records(files(*contents), UTF8)).items()) == expected
 
 
 def test_a_prefix_without_files_is_an_error(files):

@@ -5,11 +5,9 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
-from starforge import LATIN1, UTF8, Dialect, Layer
+from starforge import LATIN1, UTF8, Layer
 from starforge.errors import UnencodableTextError
-from starforge.sources import layers
 from starforge.sources.files import list_files
 from tests.support import bag, write_file
 
@@ -58,9 +56,9 @@ def test_text_outside_latin1_is_refused_and_the_old_snapshot_stays(frame, raw):
     assert bag(raw.read("things", SCHEMA)) == bag([(1, "old")])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0], ids=["small files", "large files"])
-def test_other_systems_files_stack_on_a_snapshot_by_prefix(frame, raw, folder, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr(layers, "WHOLE_FILE_BYTES", whole_file_bytes)
+@pytest.mark.parametrize("block_bytes", ["128m", "16"], ids=["small files", "large files"])
+def test_other_systems_files_stack_on_a_snapshot_by_prefix(frame, raw, folder, configure, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
     raw.write("part", frame("extra int, id bigint", (0, 1)))
     write_file(folder / "part_x/a b+c.csv", b'name;id\r\n"two\nlines";1.0\r\nshort\r\nbad;x\r\na;1;long\r\n')
     write_file(folder / "part_x/deeper/d.csv", b"id;name\n3;\xdf\n")
@@ -74,18 +72,6 @@ def test_other_systems_files_stack_on_a_snapshot_by_prefix(frame, raw, folder, m
     assert bag(found.quarantined, "file_path", "reason") == bag(faults)
 
 
-def test_a_large_file_of_one_line_records_is_split_among_tasks(spark, folder, configure, monkeypatch):
-    monkeypatch.setattr(layers, "WHOLE_FILE_BYTES", 0)
-    configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    lines = ["name;id", *(f'"é;{number}";{number}' for number in range(1000)), "cut off"]
-    write_file(folder / "things/all.csv", "\r\n".join(lines).encode("latin-1"))
-
-    found = Layer(spark, str(folder), Dialect(one_line_records=True)).read_stacked("things", SCHEMA)
-    assert bag(found.rows) == bag([(number, f"é;{number}") for number in range(1000)])
-    assert bag(found.quarantined, "reason") == bag([("field_count",)])
-    assert found.rows.select(F.spark_partition_id()).distinct().count() > 4
-
-
 def test_parquet_is_found_in_partitioned_and_in_plain_subfolders(spark, frame, folder):
     frame(SCHEMA, (1, "a"), (2, "b")).write.partitionBy("name").parquet(str(folder / "things"))
     frame(SCHEMA, (3, "c")).write.parquet(str(folder / "things_x/2024/january"))
@@ -99,6 +85,10 @@ def test_a_folder_that_came_from_elsewhere_is_not_overwritten(frame, raw, folder
         raw.write("things", frame(SCHEMA, (2, "ours")))
     assert theirs.exists()
 
+    Layer(raw.spark, str(folder), LATIN1, take_over=True).write("things", frame(SCHEMA, (2, "ours")))
+    assert bag(raw.read_stacked("things", SCHEMA).rows) == bag([(2, "ours")])
+    assert (folder / "_replaced/things/theirs.csv").exists()
+
 
 def test_a_table_without_files_is_an_error(raw):
     with pytest.raises(FileNotFoundError, match="orders"):

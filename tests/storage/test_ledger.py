@@ -5,7 +5,7 @@ import pytest
 from starforge.operators.file_versions import gate_measures, is_watched, unseen, with_novelty, with_seen
 from starforge.sales.ledgers.takeover import take_unseen_rows
 from starforge.sources.text_ledger import read_text_ledger
-from starforge.storage import table as table_module
+from starforge.storage import ledger as ledger_module
 from starforge.storage.ledger import Ledger
 from tests.shop import MONDAY, TUESDAY
 from tests.support import bag
@@ -65,11 +65,18 @@ def test_an_unreadable_ledger_is_not_taken_for_an_empty_one(frame, ledger, tmp_p
         ledger.entries().collect()
 
 
+def test_a_version_that_is_committed_again_is_recorded_once(frame, ledger):
+    ledger.commit(frame(LISTING, ("a", MONDAY)), "one", MONDAY)
+    ledger.commit(frame(LISTING, ("a", MONDAY), ("a", SAME_SECOND)), "one", TUESDAY)
+    entries = bag(ledger.entries(), "source_modified_at", "first_recorded_at")
+    assert entries == bag([(MONDAY, MONDAY), (SAME_SECOND, TUESDAY)])
+
+
 def test_many_commits_are_merged_without_losing_one(frame, ledger, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(ledger_module, "COMMITS_PER_MERGE", 2)
     for number in range(4):
         ledger.commit(frame(LISTING, (str(number), MONDAY)), "one", datetime(2025, 1, 1))
-    assert (ledger.entries().count(), ledger.table.folder_count()) == (4, 2)
+    assert (ledger.entries().count(), len(ledger.entries().inputFiles())) == (4, 2)
 
 
 def test_rows_of_committed_files_are_not_taken_again(frame, ledger, tmp_path):

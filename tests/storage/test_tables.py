@@ -1,15 +1,14 @@
-from pathlib import Path
+from itertools import count
 
 import pytest
 
 from starforge.errors import KeyConflictError
 from starforge.storage import dimension_table as dimension_module
-from starforge.storage import sliced as sliced_module
-from starforge.storage import table as table_module
 from starforge.storage.dimension_table import DimensionTable
-from starforge.storage.keyed import KeyedTable
+from starforge.storage.paths import Folder
 from starforge.storage.sliced import SlicedTable
-from starforge.storage.table import MicroBatch, StoredTable
+from starforge.storage.table import PARTITION, StoredTable, save_table
+from starforge.storage.upsert import Buckets, upsert
 from tests.shop import CUSTOMER_SCHEMA, CUSTOMERS, FEB_1, JAN_1, JAN_2, MAR_1
 from tests.support import bag, stored_files
 
@@ -35,11 +34,37 @@ def test_an_absent_table_is_an_error_unless_a_schema_is_given(table):
     assert table.read_or_empty({"id": "bigint"}).dtypes == [("id", "bigint")]
 
 
-def test_a_table_can_be_rewritten_from_itself_while_it_is_being_read(spark, table):
+def test_a_table_can_be_rewritten_from_itself(spark, table):
     table.append(spark.range(2))
-    before = table.read()
-    table.overwrite(before.selectExpr("id + 10 AS id"))
-    assert (bag(before), bag(table.read())) == (bag([(0,), (1,)]), bag([(10,), (11,)]))
+    table.overwrite(table.read().selectExpr("id + 10 AS id"))
+    assert bag(table.read()) == bag([(10,), (11,)])
+
+
+def test_any_parquet_reader_sees_just_the_live_rows(spark, frame, tmp_path):
+    sliced(frame, tmp_path / "fact").replace(frame(DATED, (JAN_1, 2), (None, 2)))
+    live = bag([(JAN_1, 2), (JAN_2, 1), (FEB_1, 1), (MAR_1, 1), (None, 2)])
+    for reader in (spark.read, spark.read.option("recursiveFileLookup", True)):
+        assert bag(reader.parquet(str(tmp_path / "fact")).drop(PARTITION)) == live
+    save_table(spark.range(2), str(tmp_path / "report"))
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 2
+
+
+@pytest.mark.parametrize("renames_before_failure", range(9))
+def test_a_crash_between_any_two_renames_leaves_the_old_or_the_new_rows(
+    spark, frame, tmp_path, monkeypatch, renames_before_failure
+):
+    table, publish, renames = sliced(frame, tmp_path), Folder.publish, count()
+
+    def fail_in_turn(*arguments):
+        if next(renames) == renames_before_failure:
+            raise OSError("power cut")
+        publish(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "publish", fail_in_turn)
+        table.replace(frame(DATED, (JAN_1, 2), (FEB_1, 2)))
+    replaced = [(JAN_1, 2), (JAN_2, 1), (FEB_1, 2), (MAR_1, 1), (None, 1)]
+    assert bag(StoredTable(spark, str(tmp_path)).read()) == bag(HISTORY if renames_before_failure < 2 else replaced)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -60,42 +85,39 @@ def test_a_table_sees_what_another_instance_wrote(spark, tmp_path):
     assert not reader.exists()
     for _ in range(2):
         writer.append(spark.range(1))
-    assert (reader.version(), reader.read().count()) == (2, 2)
+    assert (reader.last_write(), reader.read().count()) == (writer.last_write(), 2)
 
 
-def test_a_draft_is_invisible_and_refused_once_another_writer_got_ahead(spark, tmp_path):
-    slow, fast = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
-    draft = slow.write_draft(spark.range(5))
-    assert not fast.exists()
-    fast.append(spark.range(1))
-    with pytest.raises(RuntimeError, match="another job"):
-        slow.publish([draft])
-    assert slow.read().count() == 1
+def test_a_write_is_refused_once_another_writer_got_ahead(spark, table, monkeypatch):
+    writer_class = type(spark.range(0).write)
+    write = writer_class.parquet
 
+    def write_while_overtaken(*arguments, **options):
+        monkeypatch.undo()
+        write(*arguments, **options)
+        assert not table.exists()
+        table.append(spark.range(1))
 
-def test_upserts_append_until_the_table_is_crowded(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_FOLDERS", 2)
-    keyed, expected, folder_counts = KeyedTable(spark, str(tmp_path), "id"), {}, []
-    for rows in [{1: "a", 2: "a", None: "a"}, {1: None, 3: "b"}, {None: "c", 3: "c"}, {2: "d"}]:
-        keyed.upsert(frame("id int, value string", *rows.items()))
-        expected |= rows
-        assert bag(keyed.read()) == bag(list(expected.items()))
-        folder_counts.append(keyed.table.folder_count())
-    assert folder_counts == [1, 2, 1, 2]
+    monkeypatch.setattr(writer_class, "parquet", write_while_overtaken)
+    with pytest.raises(RuntimeError, match="another job"):
+        table.append(spark.range(5))
+    assert table.read().count() == 1
 
 
-def test_a_micro_batch_is_taken_once_per_stream(spark, table):
-    for batch in [MicroBatch("a", 0), MicroBatch("a", 0), MicroBatch("a", 1), MicroBatch("b", 0)]:
-        table.append(spark.range(1), batch)
-    assert table.read().count() == 3
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(frame, table):
+    buckets, expected = Buckets("id", width=10), {}
+    for rows in [{1: "a", 2: "a", None: "a", 15: "a"}, {1: None, 3: "b"}, {None: "c", 3: "c"}, {}]:
+        upsert(table, frame("id int, value string", *rows.items()), buckets)
+        expected |= rows
+        assert bag(table.read()) == bag(list(expected.items()))
+    assert table.folder.glob(f"_replaced/*/{PARTITION}=0") and not table.folder.glob(f"_replaced/*/{PARTITION}=1")
 
 
-def test_unused_folders_are_exactly_those_that_no_read_opens(frame, tmp_path):
+def test_unused_folders_hold_the_replaced_files_and_no_live_one(spark, frame, tmp_path):
     table = sliced(frame, tmp_path)
     table.replace(frame(DATED, (JAN_1, 2)))
-    (unused,) = table.table.unused_folders()
-    assert "v0000000001" in unused and unused.endswith("=2024-01")
-    assert not any(Path(unused).parts[-2:] == Path(name).parts[-3:-1] for name in table.read().inputFiles())
+    unused = spark.read.option("recursiveFileLookup", True).parquet(*table.table.unused_folders())
+    assert bag(unused) == bag(HISTORY[:3])
 
 
 @pytest.mark.parametrize("period, untouched_files", [("day", 3), ("month", 2), ("year", 0)])
@@ -109,10 +131,9 @@ def test_replacing_dates_rewrites_only_their_periods(frame, tmp_path, period, un
     assert len(before.intersection(table.read().inputFiles())) == untouched_files
 
 
-@pytest.mark.parametrize("busy_day_rows, period", [(1, "day"), (2, "month")])
-def test_first_rows_decide_the_period_for_good(spark, frame, tmp_path, monkeypatch, busy_day_rows, period):
-    monkeypatch.setattr(sliced_module, "BUSY_DAY_ROWS", busy_day_rows)
-    sliced(frame, tmp_path, period=None)
+@pytest.mark.parametrize("period", ["day", "month"])
+def test_a_table_keeps_the_period_that_it_was_created_with(spark, frame, tmp_path, period):
+    sliced(frame, tmp_path, period)
     redeclared = SlicedTable(spark, str(tmp_path), "day", period="year")
     redeclared.replace(frame(DATED, (JAN_1, 2)))
     assert redeclared.period == period
@@ -136,15 +157,6 @@ def test_a_period_whose_dates_are_all_deleted_disappears(frame, tmp_path):
     assert table.read().dtypes == [("day", "date"), ("n", "bigint")] and table.read().isEmpty()
 
 
-def test_merging_rewrites_only_the_periods_in_which_a_date_is_overtaken(frame, tmp_path):
-    table = sliced(frame, tmp_path)
-    before = set(table.read().inputFiles())
-    table.merge_newest(frame(DATED, (JAN_1, 2), (JAN_1, 1), (FEB_1, 1), (MAR_1, 0)), "n")
-    assert bag(table.read()) == bag([(JAN_1, 2), (JAN_2, 1), (FEB_1, 1), (FEB_1, 1), (MAR_1, 1), (None, 1)])
-    (rewritten,) = before.difference(table.read().inputFiles())
-    assert "=2024-01/" in rewritten
-
-
 def test_the_range_of_dates_needs_only_the_outer_periods(frame, tmp_path):
     assert set(bag(sliced(frame, tmp_path).read_ends(), "day")) == {(JAN_1,), (JAN_2,), (MAR_1,)}
 

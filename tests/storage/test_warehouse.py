@@ -2,10 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge import Warehouse
-from starforge.errors import KeyConflictError
+from starforge.errors import KeyConflictError, UnfinishedTableError
+from starforge.plans.gold import load_tables
 from starforge.storage import export as export_module
 from starforge.storage.export import rows_to_export
-from starforge.storage.metastore import register_warehouse
 from tests.shop import (
     CUSTOMER_SCHEMA,
     JAN_1,
@@ -81,9 +81,9 @@ def test_a_snapshot_reloads_only_dates_that_changed_or_had_rejects(frame, wareho
     expected = [(1, MONDAY), (1, MONDAY), (3, TUESDAY), (4, TUESDAY), (None, TUESDAY)]
     assert bag(warehouse.read_fact(SALES), "order_id", "loaded_at") == bag(expected)
 
-    version = sales.table.version()
+    last_write = sales.table.last_write()
     sales.load_changed_dates(snapshot, WEDNESDAY, "c")
-    assert sales.table.version() == version
+    assert sales.table.last_write() == last_write
 
 
 def test_fingerprints_do_not_outlive_another_write_to_the_fact(frame, warehouse, sales):
@@ -116,22 +116,33 @@ def test_another_session_can_query_the_star_by_name(spark, warehouse):
     assert bag(rows) == bag([("ann", 2024, 5)])
 
 
-def test_registered_views_show_a_load_once_it_is_registered_again(spark, frame, warehouse):
+def test_published_names_follow_every_later_load(spark, frame, warehouse):
     def seen_by_others():
         session = spark.newSession()
         sales = session.sql("SELECT order_id, code FROM shop.sale JOIN shop.customer USING (customer_key)")
         return bag(sales), session.table("shop.shop_days").count()
 
-    register_warehouse(warehouse, "shop")
-    warehouse.load_fact(SALES, frame(SALE_SCHEMA, (3, JAN_3, "ann", 1)), TUESDAY, "second")
+    warehouse.publish_in_catalog("shop")
     assert seen_by_others() == (bag([(1, "ann"), (2, None)]), 1)
-    register_warehouse(warehouse, "shop")
+    reopened = Warehouse(spark, SHOP, warehouse.folder.path)
+    load_tables({"sale": frame(SALE_SCHEMA, (3, JAN_3, "ann", 1))}, reopened, TUESDAY)
     assert seen_by_others() == (bag([(1, "ann"), (2, None), (3, "ann")]), 3)
     warehouse.facts["sale"].delete(warehouse.read_fact(SALES))
-    register_warehouse(warehouse, "shop")
+    warehouse.publish_in_catalog()
     assert seen_by_others() == (bag([]), 0)
 
 
+def test_an_export_whose_rewrite_failed_is_not_taken_for_an_empty_one(warehouse):
+    assert warehouse.read_export(SALES).isEmpty()
+    assert warehouse.refresh_export(SALES).row_count == 2
+    failing = warehouse.read_flat(SALES).withColumn("note", F.raise_error("disk full").cast("string"))
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.export(SALES).write(failing, versions={})
+    with pytest.raises(UnfinishedTableError):
+        warehouse.read_export(SALES)
+    assert warehouse.refresh_export(SALES).row_count == warehouse.read_export(SALES).count() == 2
+
+
 def test_an_adopted_warehouse_keeps_its_surrogates_and_continues_after_them(frame, empty):
     members = frame(MEMBERS, ("bob", "1", None, 1), ("ann", "2", None, 7))
     empty.adopt({"customer": members, "sale": frame(STORED_SALES, (1, JAN_1, 5, 7, MONDAY))})

@@ -1,3 +1,4 @@
+from datetime import timedelta
 from functools import partial
 from itertools import count
 
@@ -9,14 +10,14 @@ from starforge import LATIN1, Warehouse
 from starforge.schemas import schema_of
 from starforge.sources.pages import RESPONSE_SCHEMA
 from starforge.sources.recorded_runs import stack_runs
-from starforge.storage.keyed import KeyedTable
 from starforge.storage.sliced import SlicedTable
-from starforge.storage.table import MicroBatch, StoredTable
+from starforge.storage.table import StoredTable
+from starforge.storage.upsert import Buckets
 from starforge.streaming.dimensions import UnorderedDimension
 from starforge.streaming.ingest import append_files, keep_latest_records
 from starforge.streaming.parent_child import ParentChildJoin
 from starforge.streaming.runner import StreamRun, file_stream, parquet_stream
-from starforge.streaming.slices import maintain_slices, maintain_totals
+from starforge.streaming.slices import NewestSlices, maintain_slices, maintain_totals
 from starforge.streaming.star import refresh_star, send_runs
 from tests.shop import (
     CUSTOMER_SCHEMA,
@@ -30,7 +31,7 @@ from tests.shop import (
     SHOP,
     TUESDAY,
 )
-from tests.support import bag, write_file
+from tests.support import bag, counting_rows, write_file
 
 
 class CrashingRun(StreamRun):
@@ -63,8 +64,8 @@ def feed(spark, tmp_path):
 
 
 def test_newer_runs_replace_a_date_the_same_run_adds_and_older_runs_are_ignored(spark, frame, feed, tmp_path):
-    table = SlicedTable(spark, str(tmp_path / "table"), "day")
-    job = partial(maintain_slices, table=table, version="run")
+    slices = NewestSlices(spark, str(tmp_path / "table"), "day", "run")
+    job, table = partial(maintain_slices, slices=slices), slices.table
     feed(job, frame("day date, run int", (JAN_1, 2), (JAN_2, 2), (None, 2), (JAN_3, 2)))
     feed(job, frame("day date, run int", (JAN_1, 1), (JAN_2, 2), (None, 3)))
     assert bag(table.read()) == bag([(JAN_1, 2), (JAN_2, 2), (JAN_2, 2), (None, 3), (JAN_3, 2)])
@@ -74,9 +75,8 @@ def test_totals_count_distinct_values_across_micro_batches(spark, frame, feed, t
     totals, cell = SlicedTable(spark, str(tmp_path / "totals"), "day"), ["day", "run", "kind"]
     job = partial(
         maintain_totals,
-        partials=SlicedTable(spark, str(tmp_path / "partials"), "day"),
+        partials=NewestSlices(spark, str(tmp_path / "partials"), "day", "run"),
         totals=totals,
-        version="run",
         condense=lambda rows: rows.groupBy(*cell, "id").count(),
         finish=lambda rows: rows.groupBy(cell).agg(
             F.sum("count").alias("n"), F.count_distinct("id").alias("ids")
@@ -98,8 +98,8 @@ def test_late_member_rows_change_only_what_they_are_first_for(spark, frame, feed
 
 
 def test_a_late_response_is_counted_but_does_not_win(spark, frame, feed, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), "id")
-    job = partial(keep_latest_records, schema={"id": "string", "v": "string"}, table=table)
+    table = StoredTable(spark, str(tmp_path / "table"))
+    job = partial(keep_latest_records, schema={"id": "string", "v": "string"}, table=table, buckets=Buckets("id"))
     # Made-up responses; the last is cut off on purpose.
     first = (1, 1, 1, TUESDAY, 200, '{"data": [{"id": "a"}, {"id": "b"}, {"v": "x"}]}')
     feed(job, frame(RESPONSE_SCHEMA, first))
@@ -109,15 +109,21 @@ def test_a_late_response_is_counted_but_does_not_win(spark, frame, feed, tmp_pat
 
 
 def test_arriving_files_are_appended_once(spark, tmp_path):
-    table, quarantine = (StoredTable(spark, str(tmp_path / name)) for name in ("table", "quarantine"))
+    table, quarantine = (str(tmp_path / name) for name in ("table", "quarantine"))
     # Made-up files, each with one broken record.
-    for name, content in {"a.csv": b"id;n\n1;2\n1;2\nx;2\n", "b.csv": b"n;id\n4;3\n5\n"}.items():
+    arrivals = {"a.csv": b"id;n\n1;2\n1;2\nx;2\n", "b.csv": b"n;id\n4;3\n5\n"}
+    for number, (name, content) in enumerate(arrivals.items()):
         write_file(tmp_path / "inbox" / name, content)
         files = file_stream(spark, str(tmp_path / "inbox"))
-        job = partial(append_files, files, {"id": "int", "n": "int"}, LATIN1, table, quarantine)
-        run_with_replay(job, tmp_path)
-    assert bag(table.read()) == bag([("a.csv", 1, 2), ("a.csv", 1, 2), ("b.csv", 3, 4)])
-    faults = bag(quarantine.read(), "file_path", "reason")
+        run = StreamRun(str(tmp_path / "checkpoint"))
+        for replayed in (False, True):
+            for query in append_files(files, {"id": "int", "n": "int"}, LATIN1, table, quarantine, run):
+                query.awaitTermination()
+            # Without the note that the last micro-batch was done, Spark runs it again.
+            for note in [] if replayed else tmp_path.glob(f"checkpoint/*/commits/*{number}*"):
+                note.unlink()
+    assert bag(spark.read.parquet(table)) == bag([("a.csv", 1, 2), ("a.csv", 1, 2), ("b.csv", 3, 4)])
+    faults = bag(spark.read.parquet(quarantine), "file_path", "reason")
     assert faults == bag([("a.csv", "bad_value"), ("b.csv", "field_count")])
 
 
@@ -125,11 +131,11 @@ def test_arriving_files_are_appended_once(spark, tmp_path):
 def test_parents_and_children_meet_whichever_write_fails(
     spark, frame, tmp_path, monkeypatch, writes_before_failure
 ):
-    joined = ParentChildJoin(spark, str(tmp_path), "id", finish=lambda rows: rows.select("id", "p", "c"))
+    joined = ParentChildJoin(spark, str(tmp_path), Buckets("id", width=2), lambda rows: rows.select("id", "p", "c"))
 
     def add(number, parents, children):
         sides = frame("id int, p string", *parents), frame("id int, c string", *children)
-        joined.add(*sides, MicroBatch("stream", number))
+        joined.add(*sides, str(number))
 
     add(0, [(1, "early"), (2, "alone")], [(3, "waits"), (3, "waits"), (4, "waits longer"), (9, "orphan")])
     second = (1, [(3, "late")], [(1, "late"), (3, "together")])
@@ -171,10 +177,10 @@ def test_replaying_two_runs_does_not_accept_a_row_whose_member_came_later(spark,
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, frame, tmp_path):
-    inbox, table = str(tmp_path / "inbox"), SlicedTable(spark, str(tmp_path / "table"), "day")
+    inbox, slices = str(tmp_path / "inbox"), NewestSlices(spark, str(tmp_path / "table"), "day", "run")
     frame("day date, run int", (JAN_1, 1)).write.parquet(inbox)
     stream = parquet_stream(spark, inbox, {"day": "date", "run": "int"})
-    query = maintain_slices(stream, table, "run", StreamRun(str(tmp_path / "checkpoint"), "100 milliseconds"))
+    query = maintain_slices(stream, slices, StreamRun(str(tmp_path / "checkpoint"), "100 milliseconds"))
     try:
         query.processAllAvailable()
         frame("day date, run int", (JAN_1, 2)).write.mode("append").parquet(inbox)
@@ -182,4 +188,29 @@ def test_a_stream_with_an_interval_keeps_running(spark, frame, tmp_path):
             query.processAllAvailable()
     finally:
         query.stop()
-    assert bag(table.read()) == bag([(JAN_1, 2)])
+    assert bag(slices.table.read()) == bag([(JAN_1, 2)])
+
+
+def test_replacing_a_date_costs_the_same_however_many_rows_are_stored(spark, frame, tmp_path):
+    def cost(history_rows):
+        slices = NewestSlices(spark, str(tmp_path / str(history_rows)), "day", "run")
+        day = F.date_add(F.lit(JAN_1), (F.col("id") % 10).cast("int"))
+        slices.merge(spark.range(history_rows).select(day.alias("day"), F.lit(1).alias("run")), "history")
+        with counting_rows(spark) as counts:
+            slices.merge(frame("day date, run int", (JAN_1, 2), (JAN_2, 1), (JAN_1 + timedelta(20), 1)), "next")
+        return counts
+
+    assert cost(100) == cost(100_000)
+
+
+def test_a_late_child_costs_the_same_however_many_parents_and_orphans_are_stored(spark, frame, tmp_path):
+    def cost(history_rows):
+        joined = ParentChildJoin(spark, str(tmp_path / str(history_rows)), Buckets("id", 64, 100), lambda rows: rows)
+        history = spark.range(history_rows)
+        joined.add(history.where("id % 2 = 0"), history.where("id % 2 = 1").withColumn("c", F.lit("orphan")), "history")
+        with counting_rows(spark) as counts:
+            joined.add(frame("id bigint", (6000,)), frame("id bigint, c string", (0, "late"), (6000, "new")), "next")
+        return counts
+
+    small = cost(200)
+    assert small == cost(2000) and small["written"] > 0

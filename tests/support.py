@@ -1,10 +1,14 @@
 """Helpers that the tests share."""
 
 import math
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 
 def bag(rows, *columns):
@@ -49,6 +53,15 @@ def write_file(path, content):
     return path
 
 
+def write_tables(tables, template, folder):
+    """Write tables, each given as column names and rows, typed as in the `template` folder. Other columns are null."""
+    for name, (columns, *rows) in tables.items():
+        records = [dict(zip(columns.split(), row, strict=True)) for row in rows]
+        schema = pq.read_schema(f"{template}/{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def stored_files(folder):
     """Every file below a folder with its modification time, to show that nothing was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
@@ -58,3 +71,28 @@ def final_plan(rows):
     """Run a frame and return the physical plan that adaptive execution ended with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def plans_since(spark, first):
+    """The physical plan of each statement from execution id `first` on, writes and checkpoints included."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    store = spark._jsparkSession.sharedState().statusStore()
+    last = store.executionsList().last().executionId()
+    executions = {number: store.execution(number) for number in range(first, last + 1)}
+    return {number: each.get().physicalPlanDescription() for number, each in executions.items() if each.isDefined()}
+
+
+@contextmanager
+def counting_rows(spark):
+    """Yield a counter that afterwards holds the rows that the block's jobs have `read` and `written`."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        attempt = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        counts.update(read=attempt.inputRecords(), written=attempt.outputRecords())

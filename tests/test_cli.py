@@ -39,7 +39,9 @@ def test_the_stages_run_one_after_another(spark, run, small_tables, fact_rows, t
     assert f"{fact_rows}|" in run(f"sql {gold} '{statement}'")
     run(f"register {gold} --catalog-database sales")
     assert spark.table("sales.fato_pedidos").count() == fact_rows
-    assert run(f"unused {gold}") == ""
+    assert run(f"repair {gold}") + run(f"backfill {raw} {gold}") == "merged 0 members, removed 0 rows\n"
+    unused = run(f"unused {gold}").splitlines()
+    assert all("/_replaced/" in folder for folder in unused) and any("/ledger/" in folder for folder in unused)
 
 
 def test_a_refresh_that_skips_unchanged_dates_keeps_the_export(run, small_tables, fact_rows, tmp_path):
