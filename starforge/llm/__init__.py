@@ -3,10 +3,3 @@
 Documents are frames with a `doc_id` and a `text`. Each operator reads only the columns that it
 names, so other columns may have any name.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the few functions that they run, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
