@@ -62,21 +62,23 @@ def plan_mix(
     )
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def apply_mix(docs: DataFrame, plan: DataFrame, length_column: str = "n_chars") -> DataFrame:
     """The documents of a plan with all their columns, once for each epoch that takes them.
 
-    The document on which a budget ends is cut after its last taken word. Documents without words are
-    left out, since the plan takes nothing of them.
+    The document on which a budget ends is cut after its last taken word, and its `length_column`, if there
+    is one, follows. Documents without words are left out, since the plan takes nothing of them.
     """
     wanted = plan.where("taken > 0").groupBy("key", "size").agg(F.sum("taken").alias("taken"))
     size, taken = F.col("size"), F.col("taken")
     copies = join_documents(docs, document_key("text", "source"), wanted).withColumn(
         "left", F.explode(F.sequence(taken, F.lit(1), -size))
     )
-    text = F.col("document.text")
-    first_words = F.regexp_substr(text, F.format_string(r"^(?:\s*+\S++){%d}+", "left"))
-    cut = F.col("document").withField("text", F.when(F.col("left") < size, first_words).otherwise(text))
-    return copies.select(cut.alias("document")).select("document.*")
+    first_words = F.regexp_substr("document.text", F.format_string(r"^(?:\s*+\S++){%d}+", "left"))
+    cut = F.col("document").withField("text", first_words)
+    if length_column in docs.columns:
+        cut = cut.withField(length_column, F.length(first_words).cast(docs.schema[length_column].dataType))
+    document = F.when(F.col("left") < size, cut).otherwise(F.col("document"))
+    return copies.select(F.inline(F.array(document)))
 
 
 def _targets(sources: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:
