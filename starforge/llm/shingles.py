@@ -77,8 +77,7 @@ def shared_vectors(
     def rarity(holders: Column) -> Column:
         return F.floor(WEIGHT_SCALE * (1 + F.log((1 + text_count) / (1 + holders))) + 0.5)
 
-    weighed = entries.join(F.broadcast(keep(common.coalesce(1))), "shingle", "left")
-    weighed = weighed.where(about_text | (holders > 1))
+    weighed = entries.join(F.broadcast(common), "shingle", "left").where(about_text | (holders > 1))
     weighed = weighed.withColumn("weight", F.when(~about_text, occurrences * rarity(holders)))
     # What the shared entries leave of a text's own negative count are its private occurrences.
     total = F.sum("weight") - F.sum(occurrences) * rarity(F.lit(1))
