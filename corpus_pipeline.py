@@ -8,7 +8,6 @@ empty table passes through every stage as an empty table, and no stage shortens
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starforge.llm.exact_dedup import drop_exact_copies
 from starforge.llm.jobs import CLEAN, packing_manifest, production_mix, quality_model, read_table
@@ -48,10 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source of its own, repeated rows count each time, and texts without words are left out.
     """
-    mixed = apply_mix(docs, production_mix(docs))
-    if "n_chars" not in docs.columns:
-        return mixed
-    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return apply_mix(docs, production_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
