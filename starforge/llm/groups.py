@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_PROMPT_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each statement delete its shuffle files when it ends, instead of at some later garbage collection.
+
+    For a series of steps that each store their result, the disk then holds one step's shuffles at a time.
+    """
+    before = spark.conf.get(_PROMPT_CLEANUP)
+    spark.conf.set(_PROMPT_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PROMPT_CLEANUP, before)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm.arrays import per_row
 from starforge.llm.columns import utf8
-from starforge.llm.groups import document_key, elect, kept_documents, with_group_values
+from starforge.llm.groups import document_key, elect, kept_documents, releasing_shuffles, with_group_values
 from starforge.llm.links import linked_groups
 from starforge.llm.shingles import shared_vectors
 from starforge.llm.weighted_sampling import band_keys, consistent_samples
@@ -80,7 +80,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     texts are read whole, and an empty table gives no rows.
     """
     texts = docs.select(document_key("text"), utf8("text").alias("text")).withColumn("node", F.xxhash64("text"))
-    with Scratch(docs.sparkSession) as scratch:
+    with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         rows = texts.select("key", "node", F.length("text").alias("bytes"))
         rows = scratch.keep(rows.withColumn("row_no", F.monotonically_increasing_id()))
         size = measure(rows, rows=F.count("*"), bytes=F.sum("bytes"))

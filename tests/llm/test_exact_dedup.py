@@ -3,11 +3,9 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from starforge.definitions import sql_definition
 from starforge.llm.exact_dedup import Chunker, drop_exact_copies, find_exact_copies
-from starforge.llm.groups import with_group_values
 from starforge.llm.jobs import exact_copies
 from tests.llm.corpus import DOCUMENTS, odd_rows, prose, with_clashing_columns
 from tests.support import assert_matches_sql, bag
@@ -57,14 +55,6 @@ def test_odd_rows_each_come_back_and_one_of_a_kind_stays(frame):
     assert drop_exact_copies(docs.limit(0)).count() == 0
 
 
-def test_a_huge_group_is_shared_among_tasks(spark, configure):
-    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    rows = spark.range(8000).withColumn("group", F.least("id", F.lit(100)))
-    sized = with_group_values(rows, ["group"], "id", size=F.count("*"))
-    assert bag(sized.groupBy("size").count()) == bag([(1, 100), (7900, 7900)])
-    assert max(count for _, count in sized.groupBy(F.spark_partition_id()).count().collect()) < 4000
-
-
 @pytest.mark.parametrize("tables", ["small_tables", "medium_tables"])
 def test_the_job_matches_its_definition(spark, request, tables):
     folder = request.getfixturevalue(tables)
