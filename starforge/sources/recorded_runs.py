@@ -43,10 +43,10 @@ class RecordedRun:
     def deliver(self, model: StarModel, ledger: Ledger) -> Delivery:
         """Each table that has an unseen file, whole: a date's rows may be spread over all its files."""
         run, listing = batch_name(self.run_at), self.rows.select(*VERSION, "table_name", "is_fact").distinct()
-        if ledger.has_finished(run):
-            return Delivery({}, listing.limit(0), dimension_files=0, fact_files=0, name=run)
-        # A file may hold several runs, and an entry made before this one cannot cover its rows.
-        entries = ledger.entries(GOLD_STAGE).where(F.col("first_recorded_at") >= time_literal(self.run_at))
+        entries = ledger.entries(GOLD_STAGE)
+        if not ledger.has_finished(run):
+            # A file may hold several runs, and an entry made before this one cannot cover its rows.
+            entries = entries.where(F.col("first_recorded_at") >= time_literal(self.run_at))
         files, found = checkpoint_with(
             unseen(listing, entries),
             pending=F.collect_set(F.struct("table_name", "is_fact")),

@@ -21,7 +21,7 @@ from starforge.storage.metastore import create_views
 from starforge.storage.paths import Folder
 from starforge.storage.table import PARTITION, StoredTable
 
-# Holds an empty file for each catalog namespace in which the warehouse is published.
+# Holds a file for each catalog namespace in which the warehouse is published.
 _NAMESPACES = "audit/namespaces"
 
 
@@ -134,9 +134,9 @@ class Warehouse:
 
         The warehouse remembers its namespaces, and every load ends with this call.
         """
-        if namespace and not self.folder.exists(f"{_NAMESPACES}/{namespace}"):
-            self.folder.write_line(f"{_NAMESPACES}/{namespace}", "")
-        namespaces = [name.rpartition("/")[2] for name in self.folder.glob(f"{_NAMESPACES}/*")]
+        if namespace and not self.folder.exists(f"{_NAMESPACES}/{namespace}.txt"):
+            self.folder.write_line(f"{_NAMESPACES}/{namespace}.txt", namespace)
+        namespaces = list(map(self.folder.read_line, self.folder.glob(f"{_NAMESPACES}/*.txt")))
         if not namespaces:
             return
         views = {name: each.table.as_sql(each.schema) for name, each in (self.dimensions | self.facts).items()}

@@ -206,7 +206,7 @@ def test_replacing_a_date_costs_the_same_however_many_rows_are_stored(spark, fra
 def test_a_late_child_costs_the_same_however_many_parents_and_orphans_are_stored(spark, frame, tmp_path):
     def cost(history_rows):
         joined = ParentChildJoin(spark, str(tmp_path / str(history_rows)), Buckets("id", 64, 100), lambda rows: rows)
-        history = spark.range(history_rows)
+        history = spark.range(history_rows).select("id")
         joined.add(history.where("id % 2 = 0"), history.where("id % 2 = 1").withColumn("c", F.lit("orphan")), "history")
         with counting_rows(spark) as counts:
             joined.add(frame("id bigint", (6000,)), frame("id bigint, c string", (0, "late"), (6000, "new")), "next")
