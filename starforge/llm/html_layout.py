@@ -55,8 +55,9 @@ class Layout:
         inside = self._within(each for each in self._elements if each.marked_article or each.marked_main)
 
         def holds_the_story(element: Element) -> bool:
-            is_large = prose[element] > max(TITLED_SHARE * prose[self._root], MASTHEAD_CHARS) and element.tag != "header"
-            return bool(mains[element] or titles[element] and (is_large or element in inside))
+            is_large = prose[element] > max(TITLED_SHARE * prose[self._root], MASTHEAD_CHARS)
+            is_masthead = element not in inside and (element.tag == "header" or not is_large)
+            return bool(mains[element] or titles[element] and not is_masthead)
 
         return [element for element in marked if not holds_the_story(element)]
 
