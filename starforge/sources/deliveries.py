@@ -80,18 +80,24 @@ class SilverFolder:
             F.hex(F.bit_xor(F.when(is_new, F.xxhash64(*VERSION)))).alias("digest"),
         )
         pending = {row.table_name: row for row in per_table.where("new_files > 0").collect()}
+        files = listing.where(is_new)
+
+        def paths_of(table: str) -> list[str]:
+            if pending[table].all_new and not self.named_like_table:
+                return [self.layer.path_of(table)]
+            # Only some of the folder's files are wanted. Spark plans any scan from such a list of paths.
+            return [row.uri for row in files.where(F.col("table_name") == table).select("uri").collect()]
 
         def read(table: str) -> TableRead:
-            files, paths = listing.where(is_new & (F.col("table_name") == table)), [self.layer.path_of(table)]
-            if self.named_like_table or not pending[table].all_new:
-                # Only some of the folder's files are wanted. Spark plans any scan from such a list of paths.
-                paths = [row.uri for row in files.select("uri").collect()]
-            return self._read(paths, self._schema_of(table, model), files)
+            return self._read(paths[table], self._schema_of(table, model), scanned, times)
 
+        paths = concurrently(self.layer.spark, paths_of, pending)
+        scanned = self.layer.foreign_records([path for own in paths.values() for path in own], checkpoint)
+        times = broadcast_if_small(files.select(VERSION).toDF(FROM_FILE, _MODIFIED_AT)) if self.newest_wins else None
         found = concurrently(self.layer.spark, read, pending)
         return Delivery(
             tables={table: each.rows for table, each in found.items()},
-            files=listing.where(is_new),
+            files=files,
             dimension_files=sum(row.new_files for table, row in pending.items() if table not in facts),
             fact_files=sum(row.new_files for table, row in pending.items() if table in facts),
             name="-".join(pending[table].digest for table in facts if table in pending),
@@ -115,13 +121,11 @@ class SilverFolder:
                 return schema_of(with_derived(empty_frame(self.layer.spark, schema), dimension))
         return schema
 
-    def _read(self, paths: list[str], schema: Schema, files: DataFrame) -> TableRead:
-        found = self.layer.read_paths(paths, schema, with_places=self.newest_wins)
+    def _read(self, paths: list[str], schema: Schema, scanned: DataFrame | None, times: DataFrame | None) -> TableRead:
+        found = self.layer.read_paths(paths, schema, with_places=self.newest_wins, scanned=scanned)
         if found.quarantined and not self.skip_bad_records and (bad := found.quarantined.first()):
             raise ValueError(f"{bad.file_path} has an unreadable record ({bad.reason})")
-        rows = found.rows
-        if self.newest_wins:
-            rows = rows.join(broadcast_if_small(files.select(VERSION).toDF(FROM_FILE, _MODIFIED_AT)), FROM_FILE)
+        rows = found.rows.join(times, FROM_FILE) if self.newest_wins else found.rows
         return TableRead(rows, found.quarantined if self.skip_bad_records else None)
 
 

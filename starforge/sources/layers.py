@@ -116,9 +116,17 @@ class Layer:
                 raise UnfinishedTableError(f"there is no complete table at {self.folder / name}")
 
     def read_paths(
-        self, paths: Sequence[str], schema: Schema, with_places: bool = False, keep: Keep = recompute
+        self,
+        paths: Sequence[str],
+        schema: Schema,
+        with_places: bool = False,
+        keep: Keep = recompute,
+        scanned: DataFrame | None = None,
     ) -> TableRead:
-        """Read files or folders of this layer by column name, if asked with where each row stood."""
+        """Read files or folders of this layer by column name, if asked with where each row stood.
+
+        `scanned` are the `foreign_records` of these paths and those of other tables, if they are at hand.
+        """
 
         def declared(scan: DataFrame) -> DataFrame:
             return scan.select(*schema, *(self._place_in_scan() if with_places else ()))
@@ -127,18 +135,24 @@ class Layer:
         for name, own in self._by_folder(paths).items():
             if self.dialect is None:
                 parts.append(declared(self._scan_parquet(name, own, schema)))
-            elif self.folder.exists(f"{name}/{HEADER_FILE}"):
-                scan = scan_snapshot(self.spark, self.folder / name, schema, self.dialect, own)
-                parts.append(keep(declared(scan)))
+            elif self._is_foreign(name):
+                foreign.append(name)
             else:
-                foreign += own
+                parts.append(keep(declared(scan_snapshot(self.spark, self.folder / name, schema, self.dialect, own))))
         if not foreign:
             return TableRead(union_all(parts))
-        records = apply_schema(scan_records(self.spark, foreign, self.dialect, self._base), schema).kept(keep)
+        in_own_folders = F.split_part("file_path", F.lit("/"), F.lit(2)).isin(foreign)
+        split = self.foreign_records(paths) if scanned is None else scanned.where(in_own_folders)
+        records = apply_schema(split, schema).kept(keep)
         good = records.good.withColumnsRenamed({"file_path": FROM_FILE, "record_no": POSITION})
         parts.append(good.select(*schema, *((FROM_FILE, POSITION) if with_places else ())))
         return TableRead(union_all(parts), records.quarantined)
 
+    def foreign_records(self, paths: Sequence[str], keep: Keep = recompute) -> DataFrame | None:
+        """The split records of those `paths` that hold other systems' delimited files, if any do."""
+        foreign = [path for name, own in self._by_folder(paths).items() if self._is_foreign(name) for path in own]
+        return keep(scan_records(self.spark, foreign, self.dialect, self._base)) if foreign else None
+
     def cannot_hold(self, rows: DataFrame) -> Column:
         """Whether a row has text outside this layer's encoding."""
         return unencodable(rows, self.dialect) if self.dialect else F.lit(False)
@@ -160,6 +174,9 @@ class Layer:
         table.overwrite(rows.hint("rebalance"))
         return table.read()
 
+    def _is_foreign(self, name: str) -> bool:
+        return self.dialect is not None and not self.folder.exists(f"{name}/{HEADER_FILE}")
+
     def _by_folder(self, paths: Sequence[str]) -> dict[str, list[str]]:
         """Group paths by the table folder that they are, or lie in."""
         groups = defaultdict(list)

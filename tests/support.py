@@ -57,7 +57,7 @@ def write_tables(tables, template, folder):
     """Write tables, each given as column names and rows, typed as in the `template` folder. Other columns are null."""
     for name, (columns, *rows) in tables.items():
         records = [dict(zip(columns.split(), row, strict=True)) for row in rows]
-        schema = pq.read_schema(f"{template}/{name}.parquet")
+        schema = pa.schema(field.with_nullable(True) for field in pq.read_schema(f"{template}/{name}.parquet"))
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)
 
