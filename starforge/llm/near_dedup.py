@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,20 +20,29 @@ from pyspark.sql import functions as F
 
 from starforge.llm.arrays import per_row
 from starforge.llm.columns import utf8
-from starforge.llm.groups import document_key, elect, kept_documents, releasing_shuffles, with_group_values
+from starforge.llm.groups import (
+    document_key,
+    elect,
+    kept_documents,
+    releasing_shuffles,
+    shuffle_partitions,
+    with_group_values,
+)
 from starforge.llm.links import linked_groups
 from starforge.llm.shingles import shared_vectors
 from starforge.llm.weighted_sampling import band_keys, consistent_samples
-from starforge.runtime import checkpoint, measure
+from starforge.runtime import checkpoint, checkpoint_with, measure
 from starforge.storage.scratch import Keep, Scratch
 
+TILES_PER_TASK = 2
+
 
 @dataclass(frozen=True)
 class Similarity:
     """When texts are near duplicates, and how they are searched for.
 
     With the defaults, a pair at the threshold fails to meet in any band once in 20,000 times. Each side
-    of a tile holds about `tile_shingles` shingles.
+    of a tile holds up to about `tile_shingles` shingles.
     """
 
     threshold: float = 0.8
@@ -154,11 +164,18 @@ def _tile_links(members: DataFrame, vectors: DataFrame, similarity: Similarity)
     buckets = parts.groupBy("bucket").agg(*sums, F.max(F.struct("load", "group")).alias("largest"))
     # Several bands often bring the same nodes together; one such bucket is enough.
     divided = buckets.where("load > largest.load").groupBy("node", "load", "largest")
-    divided = divided.agg(F.min("bucket").alias("bucket")).select(
+    load, probing = F.col("load"), F.col("load") - F.col("largest.load")
+    divided, work = checkpoint_with(
+        divided.agg(F.min("bucket").alias("bucket")), area=F.sum(load.cast("double") * probing)
+    )
+    # Large tiles copy each vector less often, but every task should get a few of them.
+    even_side = math.sqrt((work["area"] or 0) / (TILES_PER_TASK * shuffle_partitions(members.sparkSession)))
+    side = min(max(even_side, similarity.tile_shingles / 8), similarity.tile_shingles)
+    divided = divided.select(
         "bucket",
         F.col("largest.group").alias("largest"),
-        F.ceil((F.col("load") - F.col("largest.load")) / similarity.tile_shingles).alias("rows"),
-        F.ceil(F.col("load") / similarity.tile_shingles).alias("columns"),
+        F.ceil(probing / side).alias("rows"),
+        F.ceil(load / side).alias("columns"),
     )
 
     def tile(row: Column, column: Column, is_probe: bool) -> Column:
