@@ -146,15 +146,21 @@ def _restricted(buckets: np.ndarray, values: np.ndarray, known: np.ndarray) -> t
     """The features whose bucket is among the sorted `known` ones, each by its place there."""
     slots = np.searchsorted(known, buckets)
     found = known.take(slots, mode="clip") == buckets if len(known) else slots < 0
-    return slots[found], values[found]
+    return slots[found].astype(np.int32), values[found]
+
+
+def _frequent(buckets: np.ndarray, times: int) -> np.ndarray:
+    """The values that occur at least so many times. Sorts `buckets` in place, and needs little other memory."""
+    buckets.sort()
+    later = buckets[times - 1 :]
+    return np.unique(later[later == buckets[: len(later)]])
 
 
 def _fit(
     buckets: Sequence[np.ndarray], values: Sequence[np.ndarray], levels: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Thresholds, buckets and weights that maximize the penalized likelihood of `levels`, which count from 0."""
-    seen, documents = np.unique(np.concatenate(buckets), return_counts=True)
-    used = seen[documents >= training.min_documents]
+    used = _frequent(np.concatenate(buckets), training.min_documents)
     examples = [_restricted(*features, used) for features in zip(buckets, values, strict=True)]
     below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     thresholds, weights = np.log(below / (1 - below)), np.zeros(len(used))
