@@ -122,7 +122,8 @@ class SilverFolder:
         return schema
 
     def _read(self, paths: list[str], schema: Schema, scanned: DataFrame | None, times: DataFrame | None) -> TableRead:
-        found = self.layer.read_paths(paths, schema, with_places=self.newest_wins, scanned=scanned)
+        # Text is typed once, though a load uses its rows several times. Parquet needs no keeping and gets none.
+        found = self.layer.read_paths(paths, schema, self.newest_wins, checkpoint, scanned)
         if found.quarantined and not self.skip_bad_records and (bad := found.quarantined.first()):
             raise ValueError(f"{bad.file_path} has an unreadable record ({bad.reason})")
         rows = found.rows.join(times, FROM_FILE) if self.newest_wins else found.rows
