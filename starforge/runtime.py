@@ -92,7 +92,10 @@ def measure(rows: DataFrame, /, **aggregates: Column) -> dict[str, Any]:
 
 
 def checkpoint_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint `rows`, and evaluate named aggregates over them in the same pass."""
+    """Checkpoint `rows`, and evaluate named aggregates over them in the same pass.
+
+    Tasks report in any order, so use `measure` where a sum of floats must come out the same every time.
+    """
     observation = Observation()
     saved = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return saved, observation.get

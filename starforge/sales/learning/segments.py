@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.runtime import checkpoint_with, concurrently
+from starforge.runtime import checkpoint, measure, concurrently
 from starforge.sales.amounts import customer_activity, revenue
 from starforge.sales.tables import SalesTables
 
@@ -21,8 +21,9 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     The measures are taken on a log scale and standardised, so no huge account dominates.
     """
     logs = {name: F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES}
-    customers, stats = checkpoint_with(
-        customer_activity(SalesTables(spark, folder), revenue()),
+    customers = checkpoint(customer_activity(SalesTables(spark, folder), revenue()))
+    stats = measure(
+        customers,
         customers=F.count("*"),
         **{f"mean_{name}": F.avg(value) for name, value in logs.items()},
         **{f"spread_{name}": F.stddev_pop(value) for name, value in logs.items()},
