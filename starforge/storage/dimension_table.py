@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +37,15 @@ class DimensionTable:
     def __init__(self, spark: SparkSession, path: str, dimension: Dimension, schema: Schema) -> None:
         self.table = StoredTable(spark, path)
         self.dimension = dimension
-        nothing = empty_frame(spark, {**schema, dimension.surrogate_key: "bigint"})
-        self.schema = schema_of(with_derived(nothing, dimension).select(dimension.columns))
+        self._batch_schema = schema
+
+    @cached_property
+    def schema(self) -> dict[str, str]:
+        nothing = empty_frame(self.table.spark, {**self._batch_schema, self.dimension.surrogate_key: "bigint"})
+        return schema_of(with_derived(nothing, self.dimension).select(self.dimension.columns))
 
     def read(self) -> DataFrame:
-        return self.table.read_or_empty(self.schema)
+        return self.table.read() if self.table.exists() else empty_frame(self.table.spark, self.schema)
 
     def is_small(self) -> bool:
         """Whether the table's files are small enough for Spark to broadcast it."""
