@@ -54,15 +54,15 @@ class FactTable(SlicedTable):
 
         The batch is looked up once, and its dates are noted on the way.
         """
-        fact = self.fact
+        fact, accepted = self.fact, is_accepted(self.fact)
         looked_up = lookup_keys(batch, fact, self._keys_for(batch))
-        looked_up, found = checkpoint_with(looked_up, slices=self.slices(among=is_accepted(fact)))
+        looked_up, found = checkpoint_with(looked_up, slices=self.slices(among=accepted), rejects=F.count_if(~accepted))
 
         def replace_accepted() -> None:
             self.replace_slices(accepted_rows(looked_up, fact, loaded_at), found["slices"])
 
         def set_aside_rejected() -> None:
-            rows = rejected_rows(looked_up, fact, loaded_at)
+            rows = rejected_rows(looked_up if found["rejects"] else looked_up.limit(0), fact, loaded_at)
             self.rejects.replace(rows.withColumn(PARTITION, F.lit(batch_name)), [batch_name])
 
         side_by_side(self.table.spark, replace_accepted, set_aside_rejected)
