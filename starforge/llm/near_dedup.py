@@ -41,6 +41,9 @@ TILES_PER_TASK = 2
 class Similarity:
     """When texts are near duplicates, and how they are searched for.
 
+    Shingles in up to `rare_share` of all texts weigh the same, and more common ones less. With 0, the
+    textbook weights, every further version of a text lightens what the versions share against their edits.
+
     With the defaults, a pair at the threshold fails to meet in any band once in 20,000 times. Each side
     of a tile holds up to about `tile_shingles` shingles.
     """
@@ -50,6 +53,7 @@ class Similarity:
     bands: int = 25
     band_samples: int = 5
     tile_shingles: int = 1 << 15
+    rare_share: float = 0.01
 
     def reached(self, overlap, total, other_total):
         """Whether vectors with these total weights and this sum of lesser weights are near duplicates."""
@@ -95,7 +99,13 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         rows = scratch.keep(rows.withColumn("row_no", F.monotonically_increasing_id()))
         size = measure(rows, rows=F.count("*"), bytes=F.sum("bytes"))
         vectors = shared_vectors(
-            texts, size["rows"], size["bytes"] or 0, similarity.shingle_words, similarity.threshold, scratch.keep
+            texts,
+            row_count=size["rows"],
+            byte_count=size["bytes"] or 0,
+            size=similarity.shingle_words,
+            min_shared=similarity.threshold,
+            rare_share=similarity.rare_share,
+            keep=scratch.keep,
         )
         members = _bucket_members(vectors, similarity, scratch.keep)
         groups = scratch.keep(linked_groups(_pivot_links(members, vectors, similarity)))

@@ -54,7 +54,7 @@ def shingle_counts(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_vectors(
-    texts: DataFrame, row_count: int, byte_count: int, size: int, min_shared: float, keep: Keep
+    texts: DataFrame, row_count: int, byte_count: int, size: int, min_shared: float, rare_share: float, keep: Keep
 ) -> DataFrame:
     """The vector of each distinct text that shares at least `min_shared` of its weight with any others.
 
@@ -63,7 +63,8 @@ def shared_vectors(
     with its private shingles, and its `rarity`, the mean weight of one occurrence.
 
     A weight is the count in the text times `1 + ln((1 + texts) / (1 + texts with the shingle))`. Copies of
-    a text count once, so that much copying doesn't make a text less like its edited versions.
+    a text count once, and no shingle counts as held by less than `rare_share` of the texts, so that much
+    copying doesn't make a text less like its edited versions.
     """
     shard_count = max(shuffle_partitions(texts.sparkSession), byte_count // SHARD_BYTES)
     shards = _Shards(size, shard_count, _common_shingles(texts, row_count, size))
@@ -75,7 +76,8 @@ def shared_vectors(
     common = entries.where("holders IS NULL").groupBy("shingle").agg(F.count("*").alias("all_holders"))
 
     def rarity(holders: Column) -> Column:
-        return F.floor(WEIGHT_SCALE * (1 + F.log((1 + text_count) / (1 + holders))) + 0.5)
+        counted = F.greatest(holders, F.lit(rare_share * text_count))
+        return F.floor(WEIGHT_SCALE * (1 + F.log((1 + text_count) / (1 + counted))) + 0.5)
 
     weighed = entries.join(F.broadcast(common), "shingle", "left").where(about_text | (holders > 1))
     weighed = weighed.withColumn("weight", F.when(~about_text, occurrences * rarity(holders)))
