@@ -20,7 +20,7 @@ ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 def brute_force(text):
     rules = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, shortest) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -45,6 +45,12 @@ def test_spans_are_those_of_a_plain_search(frame, ledger):
     assert bag(spans) == bag([(doc_id, tuple(brute_force(text))) for doc_id, text in rows])
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(frame, ledger):
+    (row,) = scan_secrets(frame(DOCUMENTS, (1, f"😀 Token: '{HEX}' password=short")), ledger, BASE_RULES).collect()
+    assert list(map(tuple, row.secrets)) == [("assign", 2, 42), ("hex", 10, 42)]
+    assert replace(BASE_RULES[0], whole_match=False).version != BASE_RULES[0].version
+
+
 def test_known_formats_add_spans(frame, ledger):
     secrets = {
         "private_key": "-----BEGIN RSA PRIVATE KEY-----\nTWFkZSB1cA==\n-----END RSA PRIVATE KEY-----",
