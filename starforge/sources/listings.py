@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import replace
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from starforge.schemas import Schema, ddl
 from starforge.sources.paged_service import PageClient, SignIn, is_usable, response_batch
 from starforge.sources.pages import RESPONSE_SCHEMA, page_records, parse_responses
 
+RESPONSES_PER_BATCH = 64
+
 
 def fetch_listings(
     listings: DataFrame, client: PageClient, sign_in: SignIn | None, schema: Schema, connections: int = 8
@@ -28,19 +31,24 @@ def fetch_listings(
     with client.connect() as session:
         headers = client.headers_for(session, sign_in)
 
-    def fetch_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         with client.connect() as session:
             for run in (row for batch in batches for row in batch.to_pylist()):
                 own = replace(client, url=client.url.replace("{listing}", str(run["pull_id"])))
                 for page in range(run["first"], run["last"] + 1, connections):
                     responses = list(own.fetch(session, headers, run["pull_id"], page))
-                    yield response_batch(responses[-1:])
+                    yield responses[-1]
                     # One failure decides the listing, so an absurd page count costs only a few requests.
                     if not is_usable(*responses[-1][-2:]):
                         break
 
+    def fetch_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        responses = ask(batches)
+        while some := list(islice(responses, RESPONSES_PER_BATCH)):
+            yield response_batch(some)
+
     def fetch(runs: DataFrame) -> DataFrame:
-        spread = runs.repartition(connections, "pull_id", "first")
+        spread = runs.repartition(connections, "pull_id", "first").sortWithinPartitions("pull_id", "first")
         return checkpoint(parse_responses(spread.mapInArrow(fetch_runs, ddl(RESPONSE_SCHEMA)), schema))
 
     first_pages = fetch(listings.selectExpr("pull_id", "1 AS first", "1 AS last"))
