@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 
 
 def bag(rows, *columns):
@@ -82,9 +83,18 @@ def plans_since(spark, first):
     return {number: each.get().physicalPlanDescription() for number, each in executions.items() if each.isDefined()}
 
 
-@contextmanager
 def counting_rows(spark):
     """Yield a counter that afterwards holds the rows that the block's jobs have `read` and `written`."""
+    return _counting(spark, lambda stage: {"read": stage.inputRecords(), "written": stage.outputRecords()})
+
+
+def counting_shuffles(spark):
+    """Like `counting_rows`, for the `rows` and `bytes` that were shuffled."""
+    return _counting(spark, lambda stage: {"rows": stage.shuffleWriteRecords(), "bytes": stage.shuffleWriteBytes()})
+
+
+@contextmanager
+def _counting(spark, figures):
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -94,5 +104,9 @@ def counting_rows(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        attempt = context._jsc.sc().statusStore().lastStageAttempt(stage)
-        counts.update(read=attempt.inputRecords(), written=attempt.outputRecords())
+        try:
+            counts.update(figures(context._jsc.sc().statusStore().lastStageAttempt(stage)))
+        except Py4JJavaError as error:
+            # A full status store forgets skipped stages first, however recent. They did no work.
+            if error.java_exception.getClass().getName() != "java.util.NoSuchElementException":
+                raise
