@@ -7,8 +7,9 @@ from starforge.functions.numbers import total
 from starforge.operators.baskets import frequent_pairs
 from starforge.operators.joins import null_safe_join
 from starforge.operators.ordering import assign_keys
+from starforge.operators.pieces import PIECE, Pieces, join_in_pieces
 from starforge.operators.rows import union_all
-from starforge.runtime import broadcast_if_small, checkpoint, checkpoint_with
+from starforge.runtime import broadcast_if_small, checkpoint, checkpoint_with, measure
 from starforge.sales.amounts import last_order_date, ordered_products
 from starforge.sales.tables import SalesTables
 
@@ -51,21 +52,40 @@ def recommend(purchases: DataFrame) -> DataFrame:
         bought.groupBy("customer_id").agg(F.count("*").alias("products")), customers=F.count("*")
     )
     popular = _by_popularity(bought)
+    popularity = F.col("buyers") * (POPULARITY_WEIGHT / max(found["customers"], 1))
 
-    related = bought.join(_rules(items.drop("customer_id")), "item").select(
-        "customer_id", F.col("partner").alias("item"), (F.col("count") * F.col("gain")).alias("affinity")
-    )
-    candidates = (
-        union_all([related, _popular_candidates(bought, customers, popular)])
-        .groupBy(PURCHASE)
-        .agg(total("affinity").alias("affinity"))
-        .join(bought, PURCHASE, "left_anti")
-        .join(popular, "item")
+    related = _related_candidates(bought, _rules(items.drop("customer_id")), popular)
+    best_related = _best(related.withColumn("score", F.col("affinity") + popularity), PIECE, "customer_id")
+    lacking = _popular_candidates(bought, customers, popular).join(bought, PURCHASE, "left_anti")
+    # A popular item whose affinity was cut above is behind five others even with it.
+    finalists = union_all([best_related, lacking.withColumn("score", popularity)]).select(*PURCHASE, "score")
+    scores = finalists.repartition("customer_id").groupBy(PURCHASE).agg(F.max("score").alias("score"))
+    return _best(scores, "customer_id").select("customer_id", "place", F.col("item").alias("product_id"))
+
+
+def _best(scored: DataFrame, *groups: str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("score"), "item"))
+    return scored.withColumn("place", place).where(F.col("place") <= PLACES)
+
+
+def _related_candidates(bought: DataFrame, rules: DataFrame, popular: DataFrame) -> DataFrame:
+    """The `affinity` and `buyers` of each item that a customer lacks and that a rule leads to.
+
+    There are several for every purchase, so they are made and added up in the task that holds the customer.
+    """
+    size = measure(rules.join(popular, "item").select("buyers").union(popular.select("buyers")), rows=total("buyers"))
+    pieces = Pieces.holding(bought.sparkSession, size["rows"])
+    owned = bought.withColumn(PIECE, pieces.by_hash(["customer_id"]))
+    leads = rules.withColumnRenamed("item", "cause").join(popular.selectExpr("item AS partner", "buyers"), "partner")
+    joined = join_in_pieces(pieces.gather(owned), pieces.share(leads, owned, ["item"], ["cause"]), ["item"], ["cause"])
+    votes = joined.selectExpr(
+        PIECE,
+        "customer_id",
+        "stack(2, item, NULL, NULL, true, partner, count * gain, buyers, false) AS (item, affinity, buyers, owned)",
     )
-    score = F.col("affinity") + F.col("buyers") * (POPULARITY_WEIGHT / max(found["customers"], 1))
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(score.desc(), "item"))
-    ranked = candidates.select("customer_id", place.alias("place"), F.col("item").alias("product_id"))
-    return ranked.where(F.col("place") <= PLACES)
+    sums = votes.where("item IS NOT NULL").groupBy(PIECE, *PURCHASE)
+    sums = sums.agg(total("affinity").alias("affinity"), F.max("buyers").alias("buyers"), F.max("owned").alias("owned"))
+    return sums.where("NOT owned")
 
 
 def _by_popularity(bought: DataFrame) -> DataFrame:
@@ -105,4 +125,4 @@ def _popular_candidates(bought: DataFrame, customers: DataFrame, popular: DataFr
     near_top = ranked.where(F.col("rank") < F.col("products") + PLACES).select("customer_id", "rank")
     starts = near_top.unionByName(customers.select("customer_id", F.lit(0).alias("rank")))
     following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + PLACES))
-    return starts.withColumn("rank", following).join(popular, "rank").select(PURCHASE)
+    return starts.withColumn("rank", following).join(popular, "rank").select(*PURCHASE, "buyers")
