@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.numbers import or_zero
-from starforge.operators.joins import drop_matching, join_suffixed, repeated_keys
+from starforge.operators.joins import as_lookup, drop_matching, join_suffixed, repeated_keys
 from starforge.operators.rows import key_text, union_all
 from starforge.operators.wide import denormalize
 from starforge.sales.model import SALES, SOURCES
@@ -30,7 +30,7 @@ def join_drop_suffixed(spark: SparkSession, folder: str) -> DataFrame:
     So `unit_price` is the price that was charged, not the list price.
     """
     tables = SalesTables(spark, folder)
-    lines, products = tables.source("order_details"), tables.source("products")
+    lines, products = tables.source("order_details"), as_lookup(tables.source("products"))
     return drop_matching(join_suffixed(lines, products, ["product_id"], suffixes=("", "_y")), "_y$")
 
 

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from starforge import Join, JoinTree, denormalize, split_star
 from starforge.errors import ModelError
-from starforge.operators.joins import drop_matching, join_suffixed, left_join_many, null_safe_join
+from starforge.operators.joins import as_lookup, drop_matching, join_suffixed, left_join_many, null_safe_join
 from starforge.operators.rows import latest_per_key, union_all
 from starforge.operators.skew import SALT, with_salt
 from starforge.operators.wide import repeated_lookup_keys
@@ -83,6 +83,15 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(configure, skewed):
     assert "skew=true" in final_plan(null_safe_join(skewed, skewed.groupBy("key").count(), ["key"]))
 
 
+def test_rows_of_a_hot_key_stream_past_a_large_lookup_unsorted(spark, configure, skewed):
+    names = spark.range(1_000).selectExpr("id AS key", "string(id) AS name")
+    assert "BroadcastHashJoin" in final_plan(join_suffixed(skewed, as_lookup(names), ["key"]))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    joined = join_suffixed(skewed, as_lookup(names), ["key"])
+    assert "Sort" not in final_plan(joined)
+    assert tuple(joined.agg(F.count("*"), F.count("name")).first()) == (40_000, 20_500)
+
+
 def test_salt_splits_a_hot_group_evenly_and_leaves_the_others_whole(skewed):
     salted = with_salt(skewed, ["key"], tasks=8)
     pieces = dict(salted.where("key = 0").groupBy(SALT).count().collect())
