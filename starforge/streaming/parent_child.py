@@ -8,13 +8,14 @@ and a micro-batch touches only the buckets that it names.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.operators.rows import union_all
+from starforge.runtime import persisted
 from starforge.schemas import schema_of
 from starforge.storage.table import PARTITION, StoredTable
 from starforge.storage.upsert import Buckets
@@ -59,6 +60,8 @@ class ParentChildJoin:
         Whatever this batch has stored already is left out when the working tables are read, and a child
         stays among the waiting until the batch after its parent's. So a replay computes the same rows,
         whichever of the three writes it follows.
+
+        Children meet parents in one join, from which both the matches and the waiting are taken.
         """
         buckets, key = self._buckets, self._buckets.key
         touched = buckets.named_by(parents.select(key).union(children.select(key)))
@@ -66,16 +69,27 @@ class ParentChildJoin:
         known = earlier.unionByName(parents)
         arrived = children.withColumn("arrived_in", F.lit(batch))
         waiting = self._waiting.read_or_empty(schema_of(arrived), touched).where(F.col("arrived_in") != batch)
-        waiting = waiting.join(earlier, key, "left_anti")
-        candidates = waiting.unionByName(arrived).drop("arrived_in")
+        # Copies of a new parent count from 1, so that a second one doesn't double its waiting children.
+        numbered = parents.withColumn("_copy", F.row_number().over(Window.partitionBy(key).orderBy(key)))
+        flagged = earlier.withColumn("_copy", F.lit(0)).unionByName(numbered)
+        padded = parents.unionByName(children.limit(0), allowMissingColumns=True)
+
+        with persisted(waiting.unionByName(arrived).join(flagged, key, "left")) as paired:
+            is_orphan, just_arrived = F.isnull("_copy"), F.col("arrived_in") == batch
+            has_waited = (F.col("_copy") > 0) & ~just_arrived
+            matches = paired.where(has_waited | (just_arrived & ~is_orphan)).drop("arrived_in", "_copy")
+            self._store_joined(matches, padded, touched, batch)
+            still_waiting = paired.where((has_waited & (F.col("_copy") == 1)) | is_orphan).select(arrived.columns)
+            self._waiting.replace(buckets.arrange(still_waiting), touched)
+        self._parents.replace(buckets.arrange(known), touched)
 
+    def _store_joined(self, matches: DataFrame, new_parents: DataFrame, touched: Sequence[str], batch: str) -> None:
+        """Add a batch's matches, and renew the childless parents of the buckets that it touched."""
+        buckets, key = self._buckets, self._buckets.key
         childless = [CHILDLESS + bucket for bucket in touched]
-        alone = self._finish(parents.unionByName(children.limit(0), allowMissingColumns=True))
-        alone_before = self._joined.read_or_empty(schema_of(alone), childless).join(parents, key, "left_anti")
-        alone = alone.unionByName(alone_before).join(candidates.select(key).distinct(), key, "left_anti")
+        alone = self._finish(new_parents)
+        alone_before = self._joined.read_or_empty(schema_of(alone), childless).join(new_parents, key, "left_anti")
+        alone = alone.unionByName(alone_before).join(matches.select(key).distinct(), key, "left_anti")
         alone = alone.withColumn(PARTITION, F.concat(F.lit(CHILDLESS), buckets.of_row)).hint("rebalance", PARTITION)
-        matched = self._finish(candidates.join(known, key)).withColumn(PARTITION, F.lit(MATCHED + batch))
+        matched = self._finish(matches).withColumn(PARTITION, F.lit(MATCHED + batch))
         self._joined.replace(matched.unionByName(alone), [MATCHED + batch, *childless])
-
-        self._waiting.replace(buckets.arrange(waiting.unionByName(arrived.join(known, key, "left_anti"))), touched)
-        self._parents.replace(buckets.arrange(known), touched)

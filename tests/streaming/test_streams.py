@@ -31,7 +31,7 @@ from tests.shop import (
     SHOP,
     TUESDAY,
 )
-from tests.support import bag, counting_rows, write_file
+from tests.support import bag, counting_rows, counting_shuffles, write_file
 
 
 class CrashingRun(StreamRun):
@@ -214,3 +214,12 @@ def test_a_late_child_costs_the_same_however_many_parents_and_orphans_are_stored
 
     small = cost(200)
     assert small == cost(2000) and small["written"] > 0
+
+
+def test_children_that_find_their_parent_are_shuffled_once(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = ParentChildJoin(spark, str(tmp_path), Buckets("id", 2), lambda rows: rows)
+    with counting_shuffles(spark) as shuffled:
+        joined.add(spark.range(100).select("id"), spark.range(10_000).selectExpr("id % 100 AS id", "id AS n"), "first")
+    assert joined.read().count() == 10_000
+    assert shuffled["rows"] < 15_000
