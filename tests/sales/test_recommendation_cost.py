@@ -3,9 +3,10 @@ from tests.support import bag, counting_shuffles
 
 
 def test_only_each_customers_best_candidates_are_shuffled(spark):
-    """Each of 300 customers buys item 0 alone, which ten large baskets tie to 200 other items."""
+    """Each of 300 customers buys item 0 alone, which large baskets tie to four sets of 50 other items."""
     alone = spark.range(300).selectExpr("string(id) AS customer_id", "id AS order_id", "0L AS product_id")
-    large = spark.range(10 * 201).selectExpr("'dealer'", "1000 + id DIV 201", "id % 201")
+    item = "if(id % 51 = 0, 0, id DIV 510 * 50 + id % 51)"
+    large = spark.range(4 * 10 * 51).selectExpr("'dealer'", "1000 + id DIV 51", item)
     unrelated = spark.range(1_000).selectExpr("'dealer'", "2000 + id", "999L")
     offers = recommend(alone.union(large).union(unrelated))
     with counting_shuffles(spark) as shuffled:

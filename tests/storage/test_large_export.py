@@ -18,7 +18,8 @@ def test_the_fact_is_shuffled_once_for_all_dimensions(spark, tmp_path, configure
     warehouse = Warehouse(spark, SALES, str(tmp_path))
     stored, hot_null_or_unknown = warehouse.facts[ORDER_LINES.name], F.expr("if(id % 2 = 0, 1, nullif(id % 23, 2))")
     members = {name: table(20, each.schema, F.col("id")) for name, each in warehouse.dimensions.items()}
-    warehouse.adopt(members | {ORDER_LINES.name: table(4_000, stored.schema, hot_null_or_unknown)})
+    lines = table(4_000, stored.schema, hot_null_or_unknown).withColumn("order_id", F.monotonically_increasing_id())
+    warehouse.adopt(members | {ORDER_LINES.name: lines})
     expected = bag(warehouse.read_flat(ORDER_LINES))
 
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
