@@ -1,11 +1,14 @@
 """Loads of more rows than one piece holds, with a dimension too large to broadcast."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators import pieces
+from starforge.plans.gold import build_gold
+from starforge.sources.layers import Layer
 from starforge.storage.warehouse import Warehouse
 from tests.shop import CUSTOMER_SCHEMA, JAN_1, MONDAY, SALE_SCHEMA, SALES, SHOP
-from tests.support import bag
+from tests.support import bag, counting_rows, counting_shuffles
 
 
 def test_a_batch_is_computed_once_and_finds_its_members(spark, frame, tmp_path, configure, monkeypatch):
@@ -24,3 +27,39 @@ def test_a_batch_is_computed_once_and_finds_its_members(spark, frame, tmp_path,
     assert bag(warehouse.read_fact(SALES), "order_id", "customer_key") == bag([(1, 1), (1, 1), (2, 2)])
     assert bag(rejected, "order_id") == bag([(3,)])
     assert computed.value == 4
+
+
+@pytest.fixture
+def shop(spark, frame, tmp_path, configure, monkeypatch):
+    warehouse = Warehouse(spark, SHOP, str(tmp_path / "gold"))
+    warehouse.load_dimensions({"customer": frame(CUSTOMER_SCHEMA, *((str(code), None, None) for code in range(7)))})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(pieces, "ROWS_PER_PIECE", 500)
+    return warehouse
+
+
+@pytest.fixture
+def year_of_sales(spark):
+    day = "date_add(DATE '2024-01-01', int(nullif(id % 360, 5))) AS day"
+    return spark.range(4_000, numPartitions=2).selectExpr("id AS order_id", day, "string(id % 7) AS buyer", "id amount")
+
+
+def test_one_shuffle_serves_the_lookup_and_the_periods(spark, shop, year_of_sales):
+    with counting_shuffles(spark) as shuffled:
+        shop.load_fact(SALES, year_of_sales, MONDAY, "first")
+    stored = shop.read_fact(SALES)
+    expected = year_of_sales.selectExpr("order_id", "day", "bigint(buyer) + 1")
+    assert bag(stored, "order_id", "day", "customer_key") == bag(expected)
+    assert 4_000 <= shuffled["rows"] < 6_000
+    periods, tasks = len(shop.facts[SALES.name].table.partitions()), pieces.Pieces.holding(spark, 4_000).count
+    assert periods == 13
+    assert len(stored.inputFiles()) <= 2 * (periods + tasks)
+
+
+def test_silver_files_are_not_copied_before_they_are_loaded(spark, tmp_path, shop, year_of_sales):
+    silver = Layer(spark, str(tmp_path / "silver"))
+    silver.write(SALES.name, year_of_sales)
+    with counting_rows(spark) as rows:
+        build_gold(silver, shop, export=False)
+    assert shop.read_fact(SALES).count() == 4_000
+    assert 4_000 <= rows["written"] < 4_100
