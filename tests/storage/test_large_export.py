@@ -6,7 +6,8 @@ from starforge.operators import pieces
 from starforge.sales.model import ORDER_LINES, SALES
 from starforge.storage.export import rows_to_export
 from starforge.storage.warehouse import Warehouse
-from tests.support import bag, counting_shuffles
+from tests import shop
+from tests.support import bag, counting_shuffles, final_plan
 
 
 def test_the_fact_is_shuffled_once_for_all_dimensions(spark, tmp_path, configure, monkeypatch):
@@ -29,3 +30,18 @@ def test_the_fact_is_shuffled_once_for_all_dimensions(spark, tmp_path, configure
     assert bag([row[:-1] for row in rows]) == expected
     assert shuffled["rows"] < 2 * 4_000
     assert max(bag([row[-1:] for row in rows]).values()) <= 3 * 500
+
+
+def test_rows_are_sorted_for_the_writer_before_they_grow_wide(spark, frame, tmp_path, configure, monkeypatch):
+    warehouse, fact = Warehouse(spark, shop.SHOP, str(tmp_path)), shop.SALES
+    warehouse.load_dimensions({"customer": frame(shop.CUSTOMER_SCHEMA, *shop.CUSTOMER_ROWS)})
+    warehouse.load_fact(fact, frame(shop.SALE_SCHEMA, *shop.SALE_ROWS), shop.MONDAY, "first")
+    expected = bag(warehouse.read_flat(fact))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(pieces, "ROWS_PER_PIECE", 2)
+    plan = final_plan(rows_to_export(warehouse.facts[fact.name]).sortWithinPartitions(*fact.export_by))
+    after_the_join, _ = plan.split("ShuffledHashJoin", 1)
+    assert "Sort " not in after_the_join
+    warehouse.refresh_export(fact)
+    assert bag(warehouse.read_export(fact)) == expected
