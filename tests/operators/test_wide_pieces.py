@@ -29,6 +29,16 @@ def test_lines_are_shuffled_once(spark, tables, monkeypatch):
     assert shuffled["rows"] < 30_000
 
 
+def test_each_piece_finds_its_own_products(spark, tables, monkeypatch):
+    monkeypatch.setattr(pieces, "ROWS_PER_PIECE", 5_000)
+    # Each input task holds 500 different products, but all lines of a product meet in one piece.
+    tables["lines"] = spark.range(20_000, numPartitions=40).selectExpr("id % 500 AS order_id", "id % 500 AS product_id")
+    with counting_shuffles(spark) as shuffled:
+        names = bag(denormalize(tables, TREE), "name")
+    assert names == {(None,): 18_000 + 1_500} | {(str(product),): 40 for product in range(50)}
+    assert 20_000 <= shuffled["rows"] < 25_000
+
+
 def test_no_task_joins_much_more_than_a_piece(tables, monkeypatch):
     monkeypatch.setattr(pieces, "ROWS_PER_PIECE", 1_000)
     per_task = denormalize(tables, JoinTree("orders", (LINES,))).select(F.spark_partition_id())
