@@ -63,3 +63,12 @@ def test_silver_files_are_not_copied_before_they_are_loaded(spark, tmp_path, sho
         build_gold(silver, shop, export=False)
     assert shop.read_fact(SALES).count() == 4_000
     assert 4_000 <= rows["written"] < 4_100
+
+
+def test_a_stored_snapshot_is_not_copied_before_its_changed_dates_are_loaded(spark, tmp_path, shop, year_of_sales):
+    silver = Layer(spark, str(tmp_path / "silver"))
+    silver.write(SALES.name, year_of_sales)
+    with counting_rows(spark) as rows:
+        build_gold(silver, shop, export=False, skip_unchanged=True)
+    assert shop.read_fact(SALES).count() == 4_000
+    assert 4_000 <= rows["written"] < 4_500
