@@ -1,5 +1,7 @@
 """Wide tables of more rows than one piece holds."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tests.support import bag, counting_shuffles
 LINES = Join("lines", on=("order_id",), to_many=True)
 TREE = JoinTree("orders", (LINES, Join("products", on=("product_id",))))
 
+LONG_TEXT = "array_join(transform(sequence(1, 8), part -> sha2(concat(id, '/', part), 512)), '')"
+
 
 @pytest.fixture
 def tables(spark, configure):
@@ -68,3 +72,51 @@ def test_a_star_is_cut_alike_from_pieces(frame, monkeypatch):
     monkeypatch.setattr(pieces, "ROWS_PER_PIECE", 2)
     targets = split_star(source_tables(frame), SHOP)
     assert (bag(targets["sale"]), bag(targets["customer"])) == (bag(SALE_ROWS), bag(CUSTOMER_ROWS))
+
+
+def test_orders_are_shuffled_once_and_without_their_customers_columns(spark, tables, monkeypatch):
+    monkeypatch.setattr(pieces, "ROWS_PER_PIECE", 5_000)
+    tables["orders"] = spark.range(20_000).selectExpr("id AS order_id", "id % 100 AS customer_id")
+    tables["customers"] = spark.range(100).selectExpr("id AS customer_id", f"{LONG_TEXT} AS notes")
+    tree = JoinTree("orders", (Join("customers", on=("customer_id",)), LINES))
+    with counting_shuffles(spark) as shuffled:
+        assert bag(denormalize(tables, tree), F.length("notes")) == {(1_024,): 38_000}
+    assert shuffled["bytes"] < 20_000 * 1_024 / 2
+    assert shuffled["rows"] < 50_000
+
+
+def test_products_are_not_sent_to_each_piece_with_their_suppliers_columns(spark, tables, monkeypatch):
+    monkeypatch.setattr(pieces, "ROWS_PER_PIECE", 5_000)
+    tables["lines"] = spark.range(20_000).selectExpr("id DIV 10 AS order_id", "id % 9973 AS product_id")
+    tables["products"] = spark.range(9_973).selectExpr("id AS product_id", "id % 100 AS supplier_id")
+    tables["suppliers"] = spark.range(100).selectExpr("id AS supplier_id", f"{LONG_TEXT} AS notes")
+    products = Join("products", on=("product_id",), joins=(Join("suppliers", on=("supplier_id",)),))
+    with counting_shuffles(spark) as shuffled:
+        assert bag(denormalize(tables, JoinTree("orders", (LINES, products))), F.length("notes")) == {(1_024,): 20_000}
+    assert shuffled["bytes"] < 20_000 * 1_024 / 2
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_lookups_of_parents_and_of_lookups_give_the_same_rows_in_pieces(
+    frame, configure, monkeypatch, null_safe, broadcast_limit
+):
+    tables = {
+        "orders": frame("order_id int, shop int", (1, 1), (1, 2), (2, 3), (3, None), (4, 1), (None, 1)),
+        "shops": frame("shop bigint, town string", (1, "here"), (1, "there"), (2, None), (None, "here")),
+        "towns": frame("town string, size int", ("here", 1), ("here", 2), (None, 3)),
+        "lines": frame("order_id int, product_id int", (1, 5), (1, 5), (2, None), (2, 7), (3, 6), (None, 6), (9, 5)),
+        "products": frame("product_id int, maker int", (5, 1), (5, 2), (6, None), (None, 1)),
+        "makers": frame("maker int, name string", (1, "a"), (1, "b"), (None, "none")),
+    }
+    join = partial(Join, null_safe=null_safe)
+    joins = (
+        join("shops", on=("shop",)),
+        join("towns", on=("town",)),
+        join("lines", on=("order_id",), to_many=True),
+        Join("products", on=("product_id",), joins=(join("makers", on=("maker",)),)),
+    )
+    expected = bag(denormalize(tables, JoinTree("orders", joins)))
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    monkeypatch.setattr(pieces, "ROWS_PER_PIECE", 3)
+    assert bag(denormalize(tables, JoinTree("orders", joins))) == expected
