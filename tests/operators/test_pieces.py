@@ -1,7 +1,7 @@
 """Lookups in pieces."""
 
 from starforge.operators.pieces import Pieces, look_up_in_pieces
-from tests.support import bag, counting_shuffles
+from tests.support import bag, counting_rows_per_task, counting_shuffles
 
 
 def test_keys_scattered_over_the_input_are_not_shuffled_once_per_row(spark, configure):
@@ -14,3 +14,14 @@ def test_keys_scattered_over_the_input_are_not_shuffled_once_per_row(spark, conf
         found = bag(look_up_in_pieces(rows, pieces, pieces.by_hash(["buyer"]), lookups), "id", "rating", "price")
     assert found == bag([(each, -(each % 200), 2 * (each % 100)) for each in range(4_000)])
     assert 4_000 <= shuffled["rows"] < 6_000
+
+
+def test_no_task_looks_up_the_keys_of_many_pieces(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(20_000).selectExpr("id", "id % 2000 AS item")
+    items = spark.range(2_000).selectExpr("id AS code", "2 * id AS price")
+    pieces = Pieces(20)
+    with counting_rows_per_task(spark) as per_task:
+        found = bag(look_up_in_pieces(rows, pieces, pieces.by_hash(["id"]), [(items, ["item"], ["code"])]), "price")
+    assert found == {(2 * item,): 10 for item in range(2_000)}
+    assert max(per_task.values()) <= 2_000

@@ -93,6 +93,11 @@ def counting_shuffles(spark):
     return _counting(spark, lambda stage: {"rows": stage.shuffleWriteRecords(), "bytes": stage.shuffleWriteBytes()})
 
 
+def counting_rows_per_task(spark):
+    """Like `counting_rows`, for the shuffled rows that an average task has read, by stage."""
+    return _counting(spark, lambda stage: {stage.stageId(): stage.shuffleReadRecords() / max(stage.numTasks(), 1)})
+
+
 @contextmanager
 def _counting(spark, figures):
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
