@@ -2,10 +2,13 @@ import pytest
 
 from starforge import LATIN1, Layer, build_silver
 from starforge.errors import KeyConflictError, UnencodableTextError, UnfinishedTableError
+from starforge.operators import pieces
 from starforge.operators.file_versions import ALL_NEW
 from starforge.plans.silver import silver_ledger
+from starforge.sales.model import SALES
+from starforge.sales.warehouse.drills import silver_restart_after_stop
 from tests.shop import CUSTOMER_ROWS, CUSTOMER_SCHEMA, SALE_ROWS, SALE_SCHEMA, SHOP, SOURCES, source_tables
-from tests.support import bag, stored_files, write_file
+from tests.support import bag, counting_relayed_rows, stored_files, write_file
 
 
 def fill(layer, tables):
@@ -79,3 +82,19 @@ def test_an_unfinished_table_is_refused_even_if_optional(raw, silver, tmp_path):
     (tmp_path / "raw/lines_x/_temporary").mkdir(parents=True)
     with pytest.raises(UnfinishedTableError, match="lines_x"):
         build_silver(SHOP, raw, silver, optional=["lines"])
+
+
+def test_a_restarted_build_of_many_lines_finds_their_products_in_small_tasks(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(pieces, "ROWS_PER_PIECE", 1_000)
+    sizes = {"orders": 2_000, "order_details": 20_000, "products": 997}
+    for name, schema in SALES.sources.items():
+        values = {"order_id": "id DIV 10", "product_id": "id % 997"} if name == "order_details" else {}
+        values = {next(iter(schema)): "id"} | values
+        columns = (f"CAST({values.get(column, 'NULL')} AS {kind}) AS {column}" for column, kind in schema.items())
+        spark.range(sizes.get(name, 1)).selectExpr(*columns).write.parquet(str(tmp_path / f"oltp_{name}.parquet"))
+    with counting_relayed_rows(spark) as per_task:
+        report = silver_restart_after_stop(spark, str(tmp_path))
+    stored = bag(report.where("attempt = 2 AND stored_rows > 1"), "target", "stored_rows")
+    assert stored == bag([("fato_pedidos", 20_000), ("dim_produtos", 997)])
+    assert max(per_task.values()) < 3_000

@@ -98,6 +98,16 @@ def counting_rows_per_task(spark):
     return _counting(spark, lambda stage: {stage.stageId(): stage.shuffleReadRecords() / max(stage.numTasks(), 1)})
 
 
+def counting_relayed_rows(spark):
+    """Like `counting_rows_per_task`, for the rows that a task has passed from one shuffle on to the next."""
+
+    def relayed(stage):
+        rows = min(stage.shuffleReadRecords(), stage.shuffleWriteRecords())
+        return {stage.stageId(): rows / max(stage.numTasks(), 1)}
+
+    return _counting(spark, relayed)
+
+
 @contextmanager
 def _counting(spark, figures):
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
