@@ -1,6 +1,8 @@
+from dataclasses import replace
+
 import pytest
 
-from starforge import LATIN1, Layer, build_silver
+from starforge import LATIN1, Layer, Link, build_silver
 from starforge.errors import KeyConflictError, UnencodableTextError, UnfinishedTableError
 from starforge.operators import pieces
 from starforge.operators.file_versions import ALL_NEW
@@ -8,7 +10,7 @@ from starforge.plans.silver import silver_ledger
 from starforge.sales.model import SALES
 from starforge.sales.warehouse.drills import silver_restart_after_stop
 from tests.shop import CUSTOMER_ROWS, CUSTOMER_SCHEMA, SALE_ROWS, SALE_SCHEMA, SHOP, SOURCES, source_tables
-from tests.support import bag, counting_relayed_rows, stored_files, write_file
+from tests.support import bag, counting_relayed_rows, counting_shuffles, stored_files, write_file
 
 
 def fill(layer, tables):
@@ -98,3 +100,33 @@ def test_a_restarted_build_of_many_lines_finds_their_products_in_small_tasks(spa
     stored = bag(report.where("attempt = 2 AND stored_rows > 1"), "target", "stored_rows")
     assert stored == bag([("fato_pedidos", 20_000), ("dim_produtos", 997)])
     assert max(per_task.values()) < 3_000
+
+
+def test_a_latin1_build_joins_the_lines_no_more_often_than_a_parquet_build(spark, frame, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = spark.range(10_000).selectExpr("id % 4 + 1 AS order_id", "id AS amount")
+    raw = fill(Layer(spark, str(tmp_path / "raw")), source_tables(frame) | {"lines": lines})
+    parquet, latin1 = Layer(spark, str(tmp_path / "parquet")), Layer(spark, str(tmp_path / "latin1"), LATIN1)
+    with counting_shuffles(spark) as for_parquet:
+        build_silver(SHOP, raw, parquet)
+    with counting_shuffles(spark) as for_latin1:
+        build_silver(SHOP, raw, latin1)
+    assert bag(latin1.read("sale", SALE_SCHEMA)) == bag(parquet.read("sale", SALE_SCHEMA))
+    assert 10_000 <= for_latin1["rows"] < for_parquet["rows"] + 100
+
+
+def test_text_outside_latin1_in_an_unused_member_does_not_stop_a_build(spark, frame, tmp_path):
+    customers = [("ann", "1", "first"), ("bob", "2", None), ("idle", "€", None)]
+    raw = fill(Layer(spark, str(tmp_path / "raw")), source_tables(frame, customers=customers))
+    silver = Layer(spark, str(tmp_path / "silver"), LATIN1)
+    build_silver(SHOP, raw, silver)
+    assert bag(silver.read("customer", CUSTOMER_SCHEMA)) == bag(CUSTOMER_ROWS)
+
+
+def test_derived_text_outside_latin1_is_refused_although_its_sources_fit(spark, raw, tmp_path):
+    (customers,), (sales,) = SHOP.dimensions, SHOP.facts
+    customers = replace(customers, attributes=(*customers.attributes, "label"), derived={"label": "concat(note, '€')"})
+    sales = replace(sales, links=(Link(customers, through=("buyer",)),))
+    silver = Layer(spark, str(tmp_path / "silver"), LATIN1)
+    with pytest.raises(UnencodableTextError):
+        build_silver(replace(SHOP, dimensions=(customers,), facts=(sales,)), raw, silver)
